@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.jobs.animals import tables
 from millrace.jobs.animals.tables import ANIMAL_CHANGELOG, CELL_COLUMNS, StatementTable
-from millrace.operators.cells import cell_versions, fold_cells
+from millrace.operators.cells import cell_versions, fold_cells, rows_as_of
 from millrace.sources.tables import ANIMAL_CELLS, ANIMAL_WRITES, ANIMALS
 from millrace.storage.folders import save
 from millrace.storage.keyed import FolderStore, KeyedTable
@@ -15,6 +17,7 @@ from millrace.storage.workspace import new_workspace
 from millrace.streaming.replay import Replay
 
 KEYSPACE = "zoo"
+PAST_MOMENT = datetime(2024, 3, 1, tzinfo=UTC)
 
 
 def stored_animals(spark: SparkSession, data_dir: str) -> KeyedTable:
@@ -58,8 +61,8 @@ def writes_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table after the stream of inserts and deletes, with a restart on the way."""
     table = _statement_table(spark, data_dir)
-    with Replay(spark, data_dir) as replay:
-        replay.run(table.follow, replay.daily(ANIMAL_WRITES), replay.output("quarantine"))
+    replay = Replay(spark, data_dir, ANIMAL_WRITES).restarted()
+    replay.run(table.follow, replay.output("quarantine"))
     return table.read()
 
 
@@ -92,6 +95,12 @@ def cells_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return save(versions, f"{new_workspace(spark)}/cell_history")
 
 
+def cells_as_of(spark: SparkSession, data_dir: str, moment: datetime = PAST_MOMENT) -> DataFrame:
+    """The rows of the wide-column table as they stood at a past moment, read from its history."""
+    rows = rows_as_of(cells_history(spark, data_dir), F.lit(moment), list(CELL_COLUMNS))
+    return rows.withColumnsRenamed(CELL_COLUMNS)
+
+
 def _new_store(spark: SparkSession) -> FolderStore:
     return FolderStore(spark, new_workspace(spark))
 

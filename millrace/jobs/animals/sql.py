@@ -111,10 +111,19 @@ FROM mutations put
 WHERE op = 'put'
 """
 
-CURRENT_CELLS_SQL = f"""
+
+def _rows_of_versions(condition: str) -> str:
+    return f"""
 SELECT row_key, max(cell_value) FILTER (WHERE cell_family = 'name') AS animal_name,
        max(cell_value) FILTER (WHERE cell_family = 'size') AS animal_size
 FROM ({CELL_VERSIONS_SQL})
-WHERE valid_to IS NULL
+WHERE {condition}
 GROUP BY row_key
 """
+
+
+CURRENT_CELLS_SQL = _rows_of_versions("valid_to IS NULL")
+
+PAST_CELLS_SQL = _rows_of_versions(
+    "valid_from <= '2024-03-01' AND (valid_to IS NULL OR valid_to > '2024-03-01')"
+)

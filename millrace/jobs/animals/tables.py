@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.operators.changelog import RowChangelog
 from millrace.operators.ordering import latest_per_key
 from millrace.session import cached
-from millrace.storage.folders import append_once, declare_schema, save
+from millrace.storage.folders import declare_schema, save
 from millrace.storage.keyed import FolderStore, KeyedTable, UpsertTable
+from millrace.streaming.batches import Batch, for_each_batch
 from millrace.streaming.settings import StreamSettings
-from millrace.streaming.sinks import Batch, for_each_batch
 
 ANIMAL_CHANGELOG = RowChangelog("animal_id", ("animal_name", "animal_size"))
 
@@ -89,7 +89,7 @@ class StatementTable:
 
         def apply(batch: Batch) -> None:
             with cached(batch.rows) as rows:
-                append_once(changelog.rejected(rows), quarantine, batch.tag)
+                batch.append(changelog.rejected(rows), quarantine)
                 self._states.upsert(changelog.states_of_statements(rows), batch.tag)
 
         declare_schema(statements.sparkSession, quarantine, changelog.rejected(statements).schema)

@@ -11,5 +11,4 @@ from millrace.streaming.replay import Replay
 
 def even_jubilee(spark: SparkSession, data_dir: str) -> DataFrame:
     """The even ticks of the stream, with every multiple of ten labelled."""
-    with Replay(spark, data_dir) as replay:
-        return replay.appended(label_even_ticks(replay.at_once(RATE_TICKS)))
+    return Replay(spark, data_dir, RATE_TICKS).appended(label_even_ticks)

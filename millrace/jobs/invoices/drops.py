@@ -1,49 +1,58 @@
-"""Turning the recorded lines of dropped files back into files in a watched folder."""
+"""Turning the recorded lines of dropped files back into CSV files in a watched folder."""
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.jobs.invoices.records import HEADER
-from millrace.sources.tables import INVOICE_CSV
-from millrace.storage.filesystem import FileSystem
-from millrace.streaming.replay import Replay
+from millrace.sources.files import percent_decoded
+from millrace.streaming.inbox import Inbox, staged_deliveries
+
+# The CSV writer starts every file with a header, which the text writer cannot do. All its special
+# characters are set to ones that no line holds, so that it passes a single column on unchanged.
+_LINES_AS_THEY_ARE = {
+    "header": "true",
+    "sep": "\r",
+    "comment": "\n",
+    "quote": "￿",
+    "escape": "￿",
+    "escapeQuotes": "false",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def dropped_lines(recorded: DataFrame, delivery: Column) -> AbstractContextManager[Inbox]:
+    """Stage the recorded lines by ``delivery``, for jobs that do not care which file holds a line.
+
+    Each task writes its own share of a delivery as a file with a header. Nothing is shuffled, and
+    a giant recorded file costs no more than many small ones.
+    """
+    return _staged(recorded.where(F.col("line_no") > 1), delivery)
 
-LINES_PER_PIECE = 250_000
 
-_FILE = ("delivery", "file_name", "piece")
+def dropped_files(recorded: DataFrame) -> AbstractContextManager[Inbox]:
+    """Stage each recorded file as one file again, in a delivery that is named after it.
 
+    A file has a single writer, so this takes as long as writing the longest one does.
+    """
+    lines = recorded.where(F.col("line_no") > 1)
+    named = lines.withColumn("delivery", F.concat(F.lit("file-"), "file_name"))
+    in_order = named.repartition("delivery").sortWithinPartitions("delivery", "line_no")
+    return _staged(in_order, F.col("delivery"))
 
-def drop_in_pieces(
-    replay: Replay, delivery: Column | None = None, lines_per_piece: int = LINES_PER_PIECE
-) -> str:
-    """Queue the recorded files by ``delivery``, or all in one; return the folder to watch.
 
-    A long file is restored as several pieces with a header each, so no task writes much of it.
-    """
-    piece = F.floor(F.col("line_no") / lines_per_piece)
-    return replay.enqueue(_write(replay, F.lit("all") if delivery is None else delivery, piece))
-
-
-def drop_whole_files(replay: Replay) -> str:
-    """Queue the recorded files as they were, each under its own name, in a single delivery."""
-    files = FileSystem(replay.spark)
-    staged = _write(replay, delivery=F.lit("all"), piece=F.lit(0))
-    for path in files.data_files(staged):
-        delivery, file_name, *_ = path.split("/")
-        name = unquote(file_name.removeprefix("file_name="))
-        files.move(f"{staged}/{path}", f"{staged}/{delivery}/{name}")
-    return replay.enqueue(staged)
-
-
-def _write(replay: Replay, delivery: Column, piece: Column) -> str:
-    lines = replay.read(INVOICE_CSV).withColumns({"delivery": delivery, "piece": piece})
-    headers = lines.select(*_FILE).distinct().select("*", F.lit(1), F.lit(HEADER))
-    body = lines.where(F.col("line_no") > 1).select(*_FILE, "line_no", "line_text")
-    in_order = body.union(headers).repartition(*_FILE).sortWithinPartitions(*_FILE, "line_no")
-    staged = f"{replay.scratch()}/staged"
-    in_order.drop("line_no").write.partitionBy(*_FILE).text(staged)
-    return staged
+def recorded_file_name() -> Column:
+    """For a line read from :func:`dropped_files`, the name under which its file was recorded."""
+    label = F.regexp_extract("_metadata.file_path", "/delivery=file-([^/]*)/[^/]*$", 1)
+    # The name was escaped once to make a folder name, and again to make a URI.
+    return percent_decoded(percent_decoded(label))
+
+
+def _staged(lines: DataFrame, delivery: Column) -> AbstractContextManager[Inbox]:
+    labelled = lines.select(F.col("line_text").alias(HEADER), delivery.alias("delivery"))
+    return staged_deliveries(labelled, "csv", _LINES_AS_THEY_ARE)

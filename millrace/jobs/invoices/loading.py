@@ -20,8 +20,8 @@ from millrace.operators.joins import new_rows
 from millrace.sources.tables import INVOICE_ARCHIVE
 from millrace.storage.filesystem import FileSystem
 from millrace.storage.folders import append_once
+from millrace.streaming.batches import Batch, for_each_batch
 from millrace.streaming.settings import StreamSettings
-from millrace.streaming.sinks import Batch, for_each_batch
 
 log = logging.getLogger(__name__)
 
@@ -33,13 +33,14 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
 
 def load_all(spark: SparkSession, source: str, archive: str, load_time: str) -> None:
     """Load every file in ``source``. Running a load time again completes it and adds nothing."""
-    _append(read_drops(spark, source), archive, load_time, tag=f"load-{load_time}")
+    _append(FileSystem(spark), read_drops(spark, source), archive, load_time, f"load-{load_time}")
 
 
 def load_new_rows(spark: SparkSession, source: str, archive: str, load_time: str) -> DataFrame:
     """Load only the lines that no earlier load has, once each, and return them."""
-    added = new_rows(read_drops(spark, source), read_archive(spark, archive))
-    return _read(spark, archive, _append(added, archive, load_time, tag=uuid.uuid4().hex))
+    lines = new_rows(read_drops(spark, source), read_archive(spark, archive))
+    added = _append(FileSystem(spark), lines, archive, load_time, f"merge-{uuid.uuid4().hex}")
+    return _read(spark, archive, added)
 
 
 def load_per_run(
@@ -59,16 +60,18 @@ def load_per_batch(
     """
 
     def load(batch: Batch) -> None:
-        _append(batch.rows, archive, clock(), batch.tag)
+        _append(batch.files, batch.rows, archive, clock(), batch.tag)
 
     return for_each_batch(lines, load, settings)
 
 
-def _append(lines: DataFrame, archive: str, load_time: str, tag: str) -> list[str]:
+def _append(
+    files: FileSystem, lines: DataFrame, archive: str, load_time: str, tag: str
+) -> list[str]:
     stamped = lines.withColumn("p_date", F.lit(check_load_stamp(load_time)))
     log.info("load %s into %s started", load_time, archive)
-    added = append_once(stamped, archive, tag, partition_by=["p_date"])
-    log.info("load %s finished with %d new files", load_time, len(added))
+    added = append_once(files, stamped, archive, tag, partition_by=["p_date"])
+    log.info("load %s into %s finished", load_time, archive)
     return added
 
 

@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import load_stamp, utc_day
-from millrace.jobs.invoices import archive, loading, records
+from millrace.functions.times import load_stamp
+from millrace.jobs.invoices import archive, loading, records, resends
 from millrace.jobs.invoices.baskets import frequent_sets
-from millrace.jobs.invoices.drops import drop_in_pieces, drop_whole_files
+from millrace.jobs.invoices.drops import dropped_files, dropped_lines, recorded_file_name
 from millrace.jobs.invoices.recommendations import recommend
 from millrace.jobs.invoices.revenue import REVENUE_KEYS, daily_revenue
 from millrace.jobs.invoices.segments import segment_customers
-from millrace.sources.files import source_file_name
-from millrace.sources.tables import INVOICE_ARCHIVE
+from millrace.session import CONCURRENT_WRITERS, scoped_settings
+from millrace.sources.tables import INVOICE_ARCHIVE, INVOICE_CSV
 from millrace.storage.catalog import unique_table_name
 from millrace.storage.folders import read_folder, save
 from millrace.storage.keyed import KeyedTable
 from millrace.storage.workspace import new_workspace, scratch_workspace
 from millrace.streaming import sinks
 from millrace.streaming.replay import Replay
+from millrace.streaming.settings import AS_SOON_AS_POSSIBLE
+from millrace.streaming.supervisor import Supervisor
 
 LOAD_TIME = "20240303010000"
 FIRST_RUN = datetime(2024, 3, 1, tzinfo=UTC)
@@ -33,18 +36,16 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 def batch_load(spark: SparkSession, data_dir: str, load_time: str = LOAD_TIME) -> DataFrame:
     """The archive after all dropped files have been added to it as one new load."""
-    with Replay(spark, data_dir) as replay:
-        source, target = drop_in_pieces(replay), _copy_of_archive(replay)
-        replay.release()
+    target = _copy_of_archive(spark, data_dir)
+    with _all_drops(spark, data_dir) as source:
         loading.load_all(spark, source, target, load_time)
     return loading.read_archive(spark, target)
 
 
 def merge_new_rows(spark: SparkSession, data_dir: str, load_time: str = LOAD_TIME) -> DataFrame:
     """The dropped lines that a merge adds to the archive because it does not hold them yet."""
-    with Replay(spark, data_dir) as replay:
-        source, target = drop_in_pieces(replay), _copy_of_archive(replay)
-        replay.release()
+    target = _copy_of_archive(spark, data_dir)
+    with _all_drops(spark, data_dir) as source:
         return loading.load_new_rows(spark, source, target, load_time)
 
 
@@ -52,48 +53,69 @@ def stream_run_folder(
     spark: SparkSession, data_dir: str, first_run: datetime = FIRST_RUN, load_time: str = LOAD_TIME
 ) -> DataFrame:
     """Two runs on one checkpoint: one at ``first_run``, and one for the files dropped since."""
-    run = F.when(F.col("dropped_at") < first_run, load_stamp(first_run)).otherwise(load_time)
-    with Replay(spark, data_dir) as replay:
-        lines = records.watch_drops(spark, drop_in_pieces(replay, run))
-        target = replay.output("archive")
-        for stamp in replay.one_by_one():
-            replay.catch_up(loading.load_per_run, lines, target, stamp)
-    return loading.read_archive(spark, target)
+    replay = Replay(spark, data_dir, INVOICE_CSV)
+    run = F.when(F.col("dropped_at") < first_run, 0).otherwise(1)
+    stamps = {"0": load_stamp(first_run), "1": load_time}
+    with dropped_lines(INVOICE_CSV.read(spark, data_dir), run) as inbox:
+        lines = records.watch_drops(spark, inbox.folder)
+        for label in inbox.one_by_one():
+            replay.catch_up(loading.load_per_run, lines, replay.output("archive"), stamps[label])
+    return loading.read_archive(spark, replay.output("archive"))
 
 
 def stream_batch_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One batch and one load folder per drop, with the time of the drop as the clock."""
+    replay = Replay(spark, data_dir, INVOICE_CSV)
+    target, settings = replay.output("archive"), replay.settings(trigger=AS_SOON_AS_POSSIBLE)
     drop_micros = F.lpad(F.unix_micros("dropped_at").cast("string"), 20, "0")
-    with Replay(spark, data_dir) as replay:
-        lines = records.watch_drops(spark, drop_in_pieces(replay, drop_micros))
-        target = replay.output("archive")
-        for micros in replay.one_by_one():
-            clock = partial(load_stamp, _EPOCH + timedelta(microseconds=int(micros)))
-            replay.catch_up(loading.load_per_batch, lines, target, clock=clock)
+    with dropped_lines(INVOICE_CSV.read(spark, data_dir), drop_micros) as inbox:
+        drops = (_EPOCH + timedelta(microseconds=int(label)) for label in inbox.pending())
+        lines = records.watch_drops(spark, inbox.folder)
+        query = loading.load_per_batch(lines, target, settings, lambda: load_stamp(next(drops)))
+        with Supervisor([query]) as supervisor:
+            for _ in inbox.one_by_one():
+                supervisor.catch_up()
     return loading.read_archive(spark, target)
 
 
 def stream_file_by_file(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Every dropped line, with its file and the batch in which a throttled stream read it."""
-    with Replay(spark, data_dir) as replay:
-        lines = records.watch_drops(spark, drop_whole_files(replay), files_per_batch)
-        named, target = lines.withColumn("file_name", source_file_name()), replay.output("lines")
-        replay.run(sinks.to_folder, named, target, with_batch_id=True)
+    replay = Replay(spark, data_dir, INVOICE_CSV)
+    with dropped_files(INVOICE_CSV.read(spark, data_dir)) as inbox:
+        inbox.release()
+        lines = records.watch_drops(spark, inbox.folder, files_per_batch)
+        named, target = lines.withColumn("file_name", recorded_file_name()), replay.output("lines")
+        replay.catch_up(sinks.to_folder, named, target, with_batch_id=True)
     return read_folder(spark, target).select("file_name", "batch_id", *records.FIELDS)
 
 
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed lines that have a long description, with its length and their weekday."""
-    with Replay(spark, data_dir) as replay:
-        lines = records.watch_drops(spark, drop_in_pieces(replay))
-        return replay.appended(records.long_descriptions(lines))
+    replay = Replay(spark, data_dir, INVOICE_CSV)
+    with _all_drops(spark, data_dir) as source:
+        kept = records.long_descriptions(records.watch_drops(spark, source))
+        replay.catch_up(sinks.to_parquet, kept, replay.output("lines"))
+    return read_folder(spark, replay.output("lines"))
 
 
-def daily_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue_stream(
+    spark: SparkSession, data_dir: str, restarted_at: datetime = FIRST_RUN
+) -> DataFrame:
     """The table of revenue per day and country after all drops, with a restart on the way."""
-    with Replay(spark, data_dir) as replay:
-        lines = records.watch_drops(spark, drop_in_pieces(replay, utc_day("dropped_at")))
-        return replay.upserted(daily_revenue(lines), REVENUE_KEYS)
+    replay = Replay(spark, data_dir, INVOICE_CSV, small_state=True)
+    table = KeyedTable(spark, replay.output("revenue"), REVENUE_KEYS)
+    run = F.when(F.col("dropped_at") < restarted_at, 0).otherwise(1)
+    with dropped_lines(INVOICE_CSV.read(spark, data_dir), run) as inbox:
+        totals = daily_revenue(records.watch_drops(spark, inbox.folder))
+        for _ in inbox.one_by_one():
+            replay.catch_up(sinks.to_keyed_table, totals, table)
+    table.declare(totals.schema)
+    return table.read()
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dropped files that only repeat an earlier file under another name."""
+    return resends.resent_files(INVOICE_CSV.read(spark, data_dir))
 
 
 def day_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,8 +164,17 @@ def product_recommendations(
     return table.read()
 
 
-def _copy_of_archive(replay: Replay) -> str:
+@contextmanager
+def _all_drops(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A folder into which all recorded lines have been dropped."""
+    with dropped_lines(INVOICE_CSV.read(spark, data_dir), F.lit("all")) as inbox:
+        inbox.release()
+        yield inbox.folder
+
+
+def _copy_of_archive(spark: SparkSession, data_dir: str) -> str:
     """The recorded archive as a folder that loads may write to."""
-    folder = replay.output("archive")
-    replay.read(INVOICE_ARCHIVE).write.partitionBy("p_date").parquet(folder)
+    folder = f"{new_workspace(spark)}/archive"
+    with scoped_settings(spark, CONCURRENT_WRITERS):
+        INVOICE_ARCHIVE.read(spark, data_dir).write.partitionBy("p_date").parquet(folder)
     return folder

@@ -20,7 +20,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.ordering import top_per_key, with_position
@@ -78,14 +78,7 @@ def shelve_products(purchases: DataFrame, scratch: str, blocks: int, seed: int =
 
 def best_unbought(purchases: DataFrame, products: DataFrame, scratch: str, count: int) -> DataFrame:
     """Each customer's ``count`` products of highest score that they have not bought."""
-    shelf = Window.partitionBy("shelf")
-    products = products.withColumns(
-        {
-            "shelf_rank": F.row_number().over(shelf.orderBy("rank")).cast("long"),
-            "shelf_purchases": F.sum("buyers").over(shelf),
-        }
-    )
-    products = save(products, f"{scratch}/shelved")
+    products = save(_with_shelf_ranks(products, f"{scratch}/in_order"), f"{scratch}/shelved")
     tastes = purchases.join(products, "stock_code").groupBy("customer_id", "shelf").count()
     tastes = save(tastes.withColumnRenamed("count", "own"), f"{scratch}/tastes")
     totals = tastes.groupBy("customer_id").agg(F.sum("own").alias("own"))
@@ -108,3 +101,13 @@ def best_unbought(purchases: DataFrame, products: DataFrame, scratch: str, count
     )
     best = top_per_key(unbought, ["customer_id"], [F.desc("score"), "stock_code"], count)
     return best.select("customer_id", "place", "stock_code")
+
+
+def _with_shelf_ranks(products: DataFrame, scratch: str) -> DataFrame:
+    """Add ``shelf_rank`` and ``shelf_purchases`` without sorting a giant shelf in one task."""
+    in_order = with_position(products, ["shelf", "rank"], "position", scratch)
+    shelves = in_order.groupBy("shelf").agg(
+        F.min("position").alias("first"), F.sum("buyers").alias("shelf_purchases")
+    )
+    shelf_rank = (F.col("position") - F.col("first") + 1).alias("shelf_rank")
+    return in_order.join(shelves, "shelf").select(*products.columns, shelf_rank, "shelf_purchases")

@@ -118,3 +118,17 @@ SELECT customer_id, CAST((SELECT max(day) FROM sales) - max(day) AS INT) AS rece
 FROM sales
 GROUP BY customer_id
 """
+
+RESENT_FILES_SQL = f"""
+WITH files AS (
+    SELECT file_name, {utc("min(dropped_at)")} AS dropped_at, count(*) AS line_count,
+           list(line_text ORDER BY line_text) AS content
+    FROM invoice_csv
+    WHERE line_no > 1 AND trim(line_text, ' ') <> ''
+    GROUP BY file_name
+)
+SELECT file_name, dropped_at, line_count,
+       first(file_name) OVER (PARTITION BY content ORDER BY dropped_at, file_name) AS original_file
+FROM files
+QUALIFY file_name <> original_file
+"""

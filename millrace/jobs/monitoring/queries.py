@@ -3,66 +3,67 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from millrace.jobs.tips import counts, records
 from millrace.sources.tables import ORDER_FEED, RATE_TICKS, TIP_LOG
 from millrace.storage.folders import read_folder, save
 from millrace.streaming import sinks
-from millrace.streaming.progress import MetricsTable, batch_metrics, report_rows
+from millrace.streaming.progress import (
+    METRICS_SCHEMA,
+    MetricsTable,
+    batch_metrics,
+    report_rows,
+    window_progress,
+)
 from millrace.streaming.replay import Replay
-from millrace.streaming.settings import AS_SOON_AS_POSSIBLE
+from millrace.streaming.settings import AS_SOON_AS_POSSIBLE, StreamSettings
 from millrace.streaming.supervisor import Supervisor
 
-PROGRESS_SCHEMA = (
-    "delivery_day date, input_rows bigint, watermark timestamp, "
-    "closed_windows bigint, open_windows bigint"
-)
 COPIES_SCHEMA = "stream_name string, rows_written bigint, is_active boolean"
 
 
 def progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a windowed count of tips reports about itself after each day's delivery."""
-    report, closed_windows = [], 0
-    with Replay(spark, data_dir) as replay:
-        windows = counts.per_window(replay.daily(TIP_LOG, "received_at"))
-        for day in replay.one_by_one():
-            query = replay.catch_up(sinks.to_parquet, windows, replay.output("windows"))
-            batches = batch_metrics(query)
-            closed_windows += sum(batch["state_rows_removed"] for batch in batches)
-            report.append(
-                {
-                    "delivery_day": date.fromisoformat(day),
-                    "input_rows": sum(batch["input_rows"] for batch in batches),
-                    "watermark": batches[-1]["watermark"],
-                    "closed_windows": closed_windows,
-                    "open_windows": batches[-1]["state_rows"],
-                }
-            )
-    return save(report_rows(spark, report, PROGRESS_SCHEMA), replay.output("report"))
+    replay = Replay(spark, data_dir, TIP_LOG, small_state=True)
+    batches: dict[int, dict[str, Any]] = {}
+
+    def count_tips(arrivals: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        return sinks.to_parquet(counts.per_window(arrivals), replay.output("windows"), settings)
+
+    def note_batches(day: date, query: StreamingQuery) -> None:
+        for batch in batch_metrics(query):
+            batches.setdefault(batch["batch_id"], {"delivery_day": day, **batch})
+
+    replay.run_day_by_day(count_tips, columns=["received_at"], after_day=note_batches)
+    metrics = report_rows(spark, list(batches.values()), f"delivery_day date, {METRICS_SCHEMA}")
+    return save(window_progress(metrics, "delivery_day"), replay.output("report"))
 
 
 def runtime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring table of an ingest and a windowed count that run side by side."""
-    with Replay(spark, data_dir) as replay:
-        metrics, tips = MetricsTable(spark, replay.output("metrics")), replay.daily(TIP_LOG)
+    replay = Replay(spark, data_dir, TIP_LOG, small_state=True).restarted()
+    metrics = MetricsTable(spark, replay.output("metrics"))
+    for [tips] in replay.runs():
         streams = {"tips_ingest": records.tip_rows(tips), "tips_counts": counts.per_window(tips)}
         with Supervisor(on_heartbeat=metrics.record) as supervisor:
             _start_copies(replay, streams, supervisor)
-            for _ in replay.in_two_halves():
-                supervisor.catch_up()
+            supervisor.catch_up()
     return metrics.read()
 
 
 def supervise_stop_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that three streams have copied, although all were stopped together half-way."""
-    with Replay(spark, data_dir) as replay:
-        streams = {table.name: replay.daily(table) for table in (RATE_TICKS, TIP_LOG, ORDER_FEED)}
-        for _ in replay.in_two_halves():
-            with Supervisor() as supervisor:
-                _start_copies(replay, streams, supervisor)
-                supervisor.catch_up()
+    tables = RATE_TICKS, TIP_LOG, ORDER_FEED
+    replay = Replay(spark, data_dir, *tables).restarted()
+    for streams in replay.runs():
+        named = {table.name: rows for table, rows in zip(tables, streams, strict=True)}
+        with Supervisor() as supervisor:
+            _start_copies(replay, named, supervisor)
+            supervisor.catch_up()
     copies = [
         {
             "stream_name": query.name,

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.jobs.orders.records import ITEM_TIME, ORDER_TIME, TEN_MINUTES, select_items
-from millrace.operators.stream_joins import Timed, join_in_window, join_within, without_partner
+from millrace.operators.stream_joins import Side, join_in_window, join_within, without_partner
 from millrace.operators.windows import BOUNDS, Windows
 
 TOLERANCE = timedelta(minutes=10)
@@ -16,39 +18,80 @@ TOLERANCE = timedelta(minutes=10)
 _LINE = ("order_id", "order_item_id")
 
 
+class HotOrders(NamedTuple):
+    """The ids with a large share of the status messages, and of the lines. Joins salt them."""
+
+    in_feed: Sequence[str] = ()
+    in_items: Sequence[str] = ()
+
+
+NO_HOT_ORDERS = HotOrders()
+
+
+def find_hot_orders(
+    past_orders: DataFrame, past_item_records: DataFrame, fraction: float = 0.01
+) -> HotOrders:
+    """The orders with 1% or more of a recorded stream, judged by a ``fraction`` of its rows.
+
+    The answer only decides how a join spreads its work, and never what the join returns.
+    """
+
+    def hot(sampled: DataFrame, side: str) -> DataFrame:
+        frequent = frequent_keys(sampled, "order_id", share=0.01)
+        return frequent.where(F.col("approx_rows") >= 100).select("order_id", F.lit(side))
+
+    in_feed = hot(past_orders.sample(fraction, seed=0), "feed")
+    in_items = hot(select_items(past_item_records.sample(fraction, seed=0), "order_id"), "items")
+    found = sorted(in_feed.union(in_items).collect())
+    return HotOrders(
+        in_feed=[order for order, side in found if side == "feed"],
+        in_items=[order for order, side in found if side == "items"],
+    )
+
+
 def with_catalog_lines(orders: DataFrame, table: str) -> DataFrame:
     """Each status message once per line that the catalog table has for its order.
 
-    The table is large, so it is not broadcast. The join holds no state, which lets adaptive
-    execution choose a strategy for each batch and split the partitions of a giant order.
+    The join holds no state, so Spark plans it anew for each batch: it broadcasts whichever side is
+    small, and otherwise splits the partitions of a giant order.
     """
     lines = orders.sparkSession.table(table).select(*_LINE, "product_id")
     return orders.join(lines, "order_id")
 
 
 def in_same_window(
-    orders: DataFrame, item_records: DataFrame, how: str, windows: Windows = TEN_MINUTES
+    orders: DataFrame,
+    item_records: DataFrame,
+    how: str = "inner",
+    windows: Windows = TEN_MINUTES,
+    hot: HotOrders = NO_HOT_ORDERS,
 ) -> DataFrame:
     """Status messages and lines of one order that arrive in the same window."""
-    pairs = join_in_window(_orders(orders), _items(item_records), "order_id", windows, how)
+    pairs = join_in_window(*_sides(orders, item_records, hot), "order_id", windows, how)
     return pairs.select(*_LINE, "product_id", *BOUNDS)
 
 
 def close_in_time(
-    orders: DataFrame, item_records: DataFrame, tolerance: timedelta = TOLERANCE
+    orders: DataFrame,
+    item_records: DataFrame,
+    tolerance: timedelta = TOLERANCE,
+    hot: HotOrders = NO_HOT_ORDERS,
 ) -> DataFrame:
     """Status messages and lines of one order that arrive within ``tolerance`` of each other."""
-    pairs = join_within(_orders(orders), _items(item_records), "order_id", tolerance, tolerance)
+    pairs = join_within(*_sides(orders, item_records, hot), "order_id", tolerance, tolerance)
     return pairs.select("order_id", ORDER_TIME, "order_item_id", "product_id", ITEM_TIME)
 
 
 def created_without_lines(
-    orders: DataFrame, item_records: DataFrame, tolerance: timedelta = TOLERANCE
+    orders: DataFrame,
+    item_records: DataFrame,
+    tolerance: timedelta = TOLERANCE,
+    hot: HotOrders = NO_HOT_ORDERS,
 ) -> DataFrame:
     """New orders with no line within ``tolerance``, reported after twice that time."""
     unanswered = without_partner(
-        Timed(orders.select("order_id", "order_status", ORDER_TIME), ORDER_TIME),
-        Timed(select_items(item_records, "order_id", ITEM_TIME), ITEM_TIME),
+        Side(orders.select("order_id", "order_status", ORDER_TIME), ORDER_TIME, hot.in_feed),
+        Side(select_items(item_records, "order_id", ITEM_TIME), ITEM_TIME),
         "order_id",
         tolerance,
         grace=tolerance,
@@ -85,9 +128,8 @@ def reconcile(item_records: DataFrame, catalog_lines: DataFrame) -> DataFrame:
     return per_line.withColumn("finding", finding).dropna(subset="finding").drop("differs")
 
 
-def _orders(orders: DataFrame) -> Timed:
-    return Timed(orders.select("order_id", ORDER_TIME), ORDER_TIME)
-
-
-def _items(item_records: DataFrame) -> Timed:
-    return Timed(select_items(item_records, *_LINE, "product_id", ITEM_TIME), ITEM_TIME)
+def _sides(orders: DataFrame, item_records: DataFrame, hot: HotOrders) -> tuple[Side, Side]:
+    return (
+        Side(orders.select("order_id", ORDER_TIME), ORDER_TIME, hot.in_feed),
+        Side(select_items(item_records, *_LINE, "product_id", ITEM_TIME), ITEM_TIME, hot.in_items),
+    )

@@ -1,69 +1,63 @@
-"""The order jobs, run over the recorded streams and catalog of a data folder.
-
-A job that is replayed day by day is stopped half-way and restarted from its checkpoint.
-"""
+"""The order jobs, run over the recorded streams and catalog of a data folder."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs.orders import matching, records, revenue, status
 from millrace.sources.tables import ORDER_FEED, ORDER_ITEM_LOG, ORDER_ITEMS
 from millrace.storage.catalog import register_parquet, unique_table_name
-from millrace.streaming.replay import Replay
+from millrace.streaming.replay import Replay, Transform
 
 
 def items_parse_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic of order lines as columns, with arrival time and ten-minute window."""
-    with Replay(spark, data_dir) as replay:
-        return replay.appended(records.items_with_windows(replay.at_once(ORDER_ITEM_LOG)))
+    return Replay(spark, data_dir, ORDER_ITEM_LOG).appended(records.items_with_windows)
 
 
 def static_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of orders joined to the catalog table of their lines."""
-    with Replay(spark, data_dir) as replay:
-        table = unique_table_name(ORDER_ITEMS.name)
-        register_parquet(spark, table, ORDER_ITEMS.path(data_dir), replay.read(ORDER_ITEMS).schema)
-        return replay.appended(matching.with_catalog_lines(replay.daily(ORDER_FEED), table))
+    table, lines = unique_table_name(ORDER_ITEMS.name), ORDER_ITEMS.read(spark, data_dir)
+    register_parquet(spark, table, ORDER_ITEMS.path(data_dir), lines.schema)
+    replay = Replay(spark, data_dir, ORDER_FEED).restarted()
+    return replay.appended(matching.with_catalog_lines, table)
 
 
 def stream_inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and lines that arrive in the same ten-minute window."""
-    with Replay(spark, data_dir) as replay:
-        return replay.appended(matching.in_same_window(*_both_streams(replay), "inner"))
+    return _joined(spark, data_dir, partial(matching.in_same_window, how="inner"))
 
 
 def stream_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of :func:`stream_inner_join`, and the orders whose window closed without a line."""
-    with Replay(spark, data_dir) as replay:
-        return replay.appended(matching.in_same_window(*_both_streams(replay), "left"))
+    return _joined(spark, data_dir, partial(matching.in_same_window, how="left"))
 
 
 def items_time_range_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and lines that arrive within ten minutes of each other."""
-    with Replay(spark, data_dir) as replay:
-        return replay.appended(matching.close_in_time(*_both_streams(replay)))
+    return _joined(spark, data_dir, matching.close_in_time)
 
 
 def missing_items_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new orders for which no line arrived within ten minutes."""
-    with Replay(spark, data_dir) as replay:
-        return replay.appended(matching.created_without_lines(*_both_streams(replay)))
+    return _joined(spark, data_dir, matching.created_without_lines)
 
 
 def latest_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table of each order's latest status."""
-    with Replay(spark, data_dir) as replay:
-        table = status.status_table(spark, replay.output("status"))
-        replay.run(status.track_status, replay.daily(ORDER_FEED), table)
+    replay = Replay(spark, data_dir, ORDER_FEED).restarted()
+    table = status.status_table(spark, replay.output("status"))
+    replay.run(status.track_status, table)
     return table.read()
 
 
 def seller_window_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table of lines and revenue per seller and ten-minute window."""
-    with Replay(spark, data_dir) as replay:
-        table = revenue.revenue_table(spark, replay.output("revenue"))
-        replay.run(revenue.book_revenue, replay.daily(ORDER_FEED), replay.read(ORDER_ITEMS), table)
+    replay = Replay(spark, data_dir, ORDER_FEED).restarted()
+    table = revenue.revenue_table(spark, replay.output("revenue"))
+    replay.run(revenue.book_revenue, ORDER_ITEMS.read(spark, data_dir), table)
     return table.read()
 
 
@@ -73,5 +67,8 @@ def items_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.reconcile(logged, listed)
 
 
-def _both_streams(replay: Replay) -> tuple[DataFrame, DataFrame]:
-    return replay.daily(ORDER_FEED), replay.daily(ORDER_ITEM_LOG, "msg_value", "received_at")
+def _joined(spark: SparkSession, data_dir: str, join: Transform) -> DataFrame:
+    """Replay both streams through a join that salts the orders which are hot in the recording."""
+    tables = ORDER_FEED, ORDER_ITEM_LOG
+    hot = matching.find_hot_orders(*(table.read(spark, data_dir) for table in tables))
+    return Replay(spark, data_dir, *tables).restarted().appended(partial(join, hot=hot))

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.jobs.orders.records import ORDER_TIME, TEN_MINUTES
 from millrace.operators.windows import BOUNDS, Windows, tag_windows
 from millrace.storage.keyed import KeyedTable
+from millrace.streaming.batches import Batch, for_each_batch
 from millrace.streaming.settings import StreamSettings
-from millrace.streaming.sinks import Batch, for_each_batch
 
 _MONEY = "decimal(24,2)"
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import interval
 from millrace.jobs.tips.records import select_tips
+from millrace.operators.joins import sieve
 from millrace.operators.windows import with_watermark
+from millrace.session import cached
 from millrace.sources.topics import POSITION
 from millrace.storage.filesystem import FileSystem
-from millrace.storage.folders import read_folder
+from millrace.storage.folders import declare_schema, read_folder
 from millrace.streaming import sinks
+from millrace.streaming.batches import Batch, for_each_batch
 from millrace.streaming.settings import StreamSettings
 
 SESSION_PAUSE = timedelta(minutes=10)
@@ -26,19 +30,31 @@ _MERGE_BEFORE_SHUFFLE = {
 }
 
 
-def with_author(records: DataFrame, users: DataFrame) -> DataFrame:
-    """Each tip with its author's gender and home town, if the id is exactly that of a user.
+def add_authors(
+    records: DataFrame, read_users: Callable[[], DataFrame], folder: str, settings: StreamSettings
+) -> StreamingQuery:
+    """Append each tip with its author's gender and home town, if the id is exactly a user's.
 
-    The user table is large, so it is not broadcast. The stream holds no state, which lets
-    adaptive execution split the join partitions of a busy user and of the unknown ones.
+    The users are read anew for each batch. A plain join would shuffle all of them every time, so
+    an ordinary batch first sieves them by its ids. In the join of a huge batch, adaptive execution
+    splits the partitions of a busy user and of the tips without one.
     """
-    tips = select_tips(records, *POSITION, "user_id", "business_id")
-    authors = users.select(
-        F.col("user_id").cast("string").alias("author_id"), "gender", "home_town"
-    )
-    known = F.col("author_id").isNotNull().alias("known_user")
-    joined = tips.join(authors, F.col("user_id") == F.col("author_id"), "left")
-    return joined.select(*tips.columns, known, "gender", "home_town")
+
+    def authors() -> DataFrame:
+        as_text = F.col("user_id").cast("string")
+        return read_users().select(as_text, F.lit(True).alias("known_user"), "gender", "home_town")
+
+    def joined(tips: DataFrame, users: DataFrame) -> DataFrame:
+        found = tips.join(users, "user_id", "left").fillna({"known_user": False})
+        return found.select(*tips.columns, "known_user", "gender", "home_town")
+
+    def enrich(batch: Batch) -> None:
+        with cached(batch.rows) as tips:
+            batch.append(joined(tips, sieve(authors(), tips.select("user_id"))), folder)
+
+    stream = select_tips(records, *POSITION, "user_id", "business_id")
+    declare_schema(records.sparkSession, folder, joined(stream, authors()).schema)
+    return for_each_batch(stream, enrich, settings)
 
 
 def totals_per_user(records: DataFrame) -> DataFrame:

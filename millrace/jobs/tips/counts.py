@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -13,9 +14,10 @@ from millrace.operators.joins import matching
 from millrace.operators.ordering import top_per_key
 from millrace.operators.windows import BOUNDS, Windows, count_per_window
 from millrace.session import cached
-from millrace.storage.keyed import UpsertTable
+from millrace.storage.keyed import KeyedTable, UpsertTable
+from millrace.streaming import sinks
+from millrace.streaming.batches import Batch, for_each_batch
 from millrace.streaming.settings import StreamSettings
-from millrace.streaming.sinks import Batch, for_each_batch
 
 HOURLY = Windows(timedelta(hours=1), delay=timedelta(minutes=1))
 RANKING_KEYS = ("window_start", "place")
@@ -28,12 +30,19 @@ def per_window(
 ) -> DataFrame:
     """Records per window; no payload is parsed. The sink decides when a count is emitted.
 
-    ``to_keyed_table`` gets the counts that a batch changed, ``to_snapshot`` all of them, and
-    ``to_parquet`` each one once, when the watermark has passed its window.
+    ``to_keyed_table`` gets the counts that a batch changed, and ``to_parquet`` each one once, when
+    the watermark has passed its window.
     """
     return count_per_window(records, time, windows, "tip_count")
 
 
+def replace_all_counts(
+    records: DataFrame, table: KeyedTable, settings: StreamSettings, windows: Windows = TUMBLING
+) -> StreamingQuery:
+    """Rewrite the table with all windows after each batch. None is forgotten, so none is late."""
+    return sinks.to_snapshot(per_window(records, replace(windows, delay=None)), table, settings)
+
+
 def rank_businesses(
     records: DataFrame,
     ranking: UpsertTable,

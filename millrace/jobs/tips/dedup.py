@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 
 from millrace.functions.payloads import fingerprint
 from millrace.jobs.tips.records import select_tips, tip_rows, with_arrival
-from millrace.operators.dedup import keep_one, keep_one_per_window
+from millrace.operators.dedup import keep_one, keep_one_per_window, keep_one_within
 from millrace.operators.windows import BOUNDS, Windows, with_watermark
 from millrace.sources.topics import POSITION
 
 ARRIVALS_REMEMBERED = timedelta(days=1)
+RESENDS_EXPECTED_WITHIN = timedelta(hours=1)
 
 # Records that agree in these fields are copies of one tip.
 SAME_TIP = ("user_id", "business_id", "date", "text")
@@ -39,6 +40,22 @@ def without_resends(records: DataFrame) -> DataFrame:
 
     No watermark can bound that, so the state holds a 32-byte fingerprint per tip and not its text.
     """
-    tips = select_tips(records, *SAME_TIP, *POSITION).dropna(how="all", subset=list(SAME_TIP))
-    marked = tips.withColumn("fingerprint", fingerprint(*SAME_TIP))
-    return keep_one(marked, ["fingerprint"], POSITION).drop("fingerprint")
+    return keep_one(_fingerprinted(records), ["fingerprint"], POSITION).drop("fingerprint")
+
+
+def without_recent_resends(
+    records: DataFrame, horizon: timedelta = RESENDS_EXPECTED_WITHIN
+) -> DataFrame:
+    """Like :func:`without_resends`, but a copy that comes after ``horizon`` may be kept.
+
+    In return the state holds only the tips of that last stretch, so the stream can run for ever.
+    """
+    tips = _fingerprinted(records, "received_at")
+    kept = keep_one_within(tips, ["fingerprint"], "received_at", horizon, POSITION)
+    return kept.drop("fingerprint")
+
+
+def _fingerprinted(records: DataFrame, *more: str) -> DataFrame:
+    tips = select_tips(records, *SAME_TIP, *POSITION, *more)
+    with_content = tips.dropna(how="all", subset=list(SAME_TIP))
+    return with_content.withColumn("fingerprint", fingerprint(*SAME_TIP))

@@ -1,4 +1,4 @@
-"""Ingesting tips into Parquet: by day of arrival, or split into clean and quarantined ones."""
+"""Ingesting tips into Parquet: by day, stamped with their batch, or split by their quality."""
 
 from __future__ import annotations
 
@@ -13,8 +13,9 @@ from millrace.jobs.tips.records import TIP_SCHEMA, select_tips, tip_day, tip_row
 from millrace.session import cached
 from millrace.sources.topics import POSITION
 from millrace.storage.compaction import TARGET_FILE_BYTES, compact_partitions
-from millrace.storage.folders import append_once, declare_schema
+from millrace.storage.folders import declare_schema
 from millrace.streaming import sinks
+from millrace.streaming.batches import Batch, for_each_batch
 from millrace.streaming.settings import StreamSettings
 
 OK = "ok"
@@ -34,6 +35,15 @@ def compact_closed_days(
     return compact_partitions(spark, folder, "p_date", f"{today:%Y%m%d}", backup, file_bytes)
 
 
+def ingest_stamped(records: DataFrame, folder: str, settings: StreamSettings) -> StreamingQuery:
+    """Append tips with their ``batch_id``, and its clock time as ``tip_receive_time``.
+
+    Spark keeps that time in the checkpoint, so a retried batch is stamped as before.
+    """
+    stamped = tip_rows(records).withColumn("tip_receive_time", F.current_timestamp())
+    return sinks.to_folder(stamped, folder, settings, with_batch_id=True)
+
+
 def ingest_validated(
     records: DataFrame, clean: str, quarantine: str, settings: StreamSettings
 ) -> StreamingQuery:
@@ -50,14 +60,33 @@ def ingest_validated(
             quarantine: rows.where(~is_ok).select(*POSITION, "msg_key", "msg_value", "verdict"),
         }
 
-    def split(batch: sinks.Batch) -> None:
+    def split(batch: Batch) -> None:
         with cached(batch.rows) as rows:
             for folder, part in outputs(rows).items():
-                append_once(part, folder, batch.tag)
+                batch.append(part, folder)
 
     for folder, part in outputs(judged).items():
         declare_schema(records.sparkSession, folder, part.schema)
-    return sinks.for_each_batch(judged, split, settings)
+    return for_each_batch(judged, split, settings)
+
+
+def field_usage(records: DataFrame) -> DataFrame:
+    """Each top-level field that occurs in a payload: how often, when, and if it is ``declared``.
+
+    Parsing with a declared schema passes over a new or misspelt field without a word. This shows
+    what is being lost, and since when.
+    """
+    objects = select_tips(records, "msg_value", "received_at", "well_formed").where("well_formed")
+    names = F.array_distinct(F.json_object_keys(F.col("msg_value").cast("string")))
+    return (
+        objects.select(F.explode(names).alias("field_name"), "received_at")
+        .groupBy("field_name", F.col("field_name").isin(*TIP_SCHEMA.names).alias("declared"))
+        .agg(
+            F.count("*").alias("record_count"),
+            F.min("received_at").alias("first_received"),
+            F.max("received_at").alias("last_received"),
+        )
+    )
 
 
 def _verdict() -> Column:

@@ -6,17 +6,19 @@ import json
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.jobs.tips.counts import per_window
 from millrace.jobs.tips.records import TUMBLING
 from millrace.operators.ordering import max_before
-from millrace.operators.windows import Windows, tag_windows
+from millrace.operators.windows import BOUNDS, Windows, tag_windows
 from millrace.storage.filesystem import FileSystem
-from millrace.storage.folders import append_once, declare_schema
+from millrace.storage.folders import declare_schema, save
+from millrace.streaming import sinks
+from millrace.streaming.batches import Batch, for_each_batch
 from millrace.streaming.settings import StreamSettings
-from millrace.streaming.sinks import Batch, for_each_batch
 
 # The watermark delays that the jobs use.
 CANDIDATE_DELAYS = (
@@ -27,6 +29,13 @@ CANDIDATE_DELAYS = (
 )
 
 
+def count_in_time(
+    records: DataFrame, folder: str, settings: StreamSettings, windows: Windows = TUMBLING
+) -> StreamingQuery:
+    """Append each window of ``sent_at`` once it has closed; what comes after that is dropped."""
+    return sinks.to_parquet(per_window(records, windows, "sent_at"), folder, settings)
+
+
 def capture_late(
     records: DataFrame, folder: str, settings: StreamSettings, windows: Windows = TUMBLING
 ) -> StreamingQuery:
@@ -53,7 +62,7 @@ def capture_late(
             after = batch.rows.agg(latest).first()["latest"]
         else:
             seen = Observation()
-            append_once(late(batch.rows.observe(seen, latest), before), folder, batch.tag)
+            batch.append(late(batch.rows.observe(seen, latest), before), folder)
             after = seen.get["latest"]
         files.remember(high_mark_file(batch.id), lambda: json.dumps(after))
 
@@ -61,19 +70,32 @@ def capture_late(
     return for_each_batch(records, capture, settings)
 
 
-def watermark_loss(records: DataFrame, delays: Sequence[timedelta] = CANDIDATE_DELAYS) -> DataFrame:
-    """Per delay, the records that were behind such a watermark when they were fetched."""
-    times = records.groupBy("received_at", "sent_at").agg(F.count("*").alias("records"))
-    marks = max_before(records, "received_at", "sent_at", "high_mark")
+def with_late(counted: DataFrame, late: DataFrame) -> DataFrame:
+    """Correct the windows of :func:`count_in_time` with the records of :func:`capture_late`."""
+    in_time = counted.select(*BOUNDS, "tip_count", F.lit(False).alias("is_late"))
+    both = in_time.union(late.select(*BOUNDS, F.lit(1), F.lit(True)))
+    return both.groupBy(*BOUNDS).agg(
+        F.sum("tip_count").alias("tip_count"), F.count_if("is_late").alias("late_count")
+    )
+
+
+def watermark_loss(
+    records: DataFrame, scratch: str, delays: Sequence[timedelta] = CANDIDATE_DELAYS
+) -> DataFrame:
+    """Per delay, the records that were behind such a watermark when they were fetched.
+
+    The high mark of each fetch is stored in ``scratch``, from which the result reads. Spark then
+    knows their size, and shuffles the records only if there are too many fetches to broadcast.
+    """
+    marks = save(max_before(records, "received_at", "sent_at", "high_mark"), f"{scratch}/marks")
 
-    def loss(delay: timedelta):
-        is_behind = F.col("sent_at") < F.col("high_mark") - F.lit(delay)
-        behind = F.coalesce(F.sum(F.when(is_behind, F.col("records"))), F.lit(0))
+    def loss(delay: timedelta) -> Column:
+        behind = F.count_if(F.col("sent_at") < F.col("high_mark") - F.lit(delay))
         return F.struct(
             F.lit(int(delay.total_seconds())).alias("delay_seconds"),
             behind.alias("records_behind"),
-            (behind / F.sum("records")).alias("share_behind"),
+            F.try_divide(behind, F.count("*")).alias("share_behind"),
         )
 
-    losses = times.join(marks, "received_at").agg(F.array(*map(loss, delays)).alias("losses"))
+    losses = records.join(marks, "received_at").agg(F.array(*map(loss, delays)).alias("losses"))
     return losses.select(F.inline("losses"))

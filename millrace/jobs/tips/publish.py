@@ -27,48 +27,63 @@ MESSAGE_SCHEMA = (
 ACTIVE_USER_SCHEMA = "window_start timestamp, window_end timestamp, user_id string"
 
 
-def as_csv(records: DataFrame, seed: int = 0) -> DataFrame:
-    """One comma-separated message without a key per record."""
-    return _message_fields(records, seed).select(csv_message("*").alias("value"))
+def publish_csv(
+    records: DataFrame, broker: Broker, topic: str, settings: StreamSettings, seed: int = 0
+) -> StreamingQuery:
+    """Publish one comma-separated message without a key per record."""
+    messages = _message_fields(records, seed).select(csv_message("*").alias("value"))
+    return sinks.to_topic(messages, broker, settings, topic)
 
 
-def as_json(records: DataFrame, seed: int = 0) -> DataFrame:
-    """One JSON message without a key per record."""
-    return _message_fields(records, seed).select(json_message("*").alias("value"))
+def publish_json(
+    records: DataFrame, broker: Broker, topic: str, settings: StreamSettings, seed: int = 0
+) -> StreamingQuery:
+    """Publish one JSON message without a key per record."""
+    messages = _message_fields(records, seed).select(json_message("*").alias("value"))
+    return sinks.to_topic(messages, broker, settings, topic)
 
 
 def decode_csv(published: DataFrame) -> DataFrame:
-    """The records of a topic that :func:`as_csv` fills, as text and as fields."""
+    """The records of a topic that :func:`publish_csv` fills, as text and as fields."""
     fields = csv_fields(F.col("out_value"), MESSAGE_SCHEMA)
     decoded = _as_text(published).select("*", F.inline(F.array(fields)))
     return decoded.withColumnRenamed("offset", "msg_offset")
 
 
 def decode_json(published: DataFrame) -> DataFrame:
-    """The records of a topic that :func:`as_json` fills, as text and as fields."""
+    """The records of a topic that :func:`publish_json` fills, as text and as fields."""
     messages, schema = _as_text(published), StructType.fromDDL(MESSAGE_SCHEMA)
     decoded = select_json(messages, "out_value", schema, *messages.columns, *schema.names)
     return decoded.withColumnRenamed("offset", "msg_offset")
 
 
-def by_praise(records: DataFrame) -> DataFrame:
-    """Each record's key and value, untouched, with the topic that its compliments decide."""
+def route_by_praise(
+    records: DataFrame, broker: Broker, unsent: str, settings: StreamSettings
+) -> StreamingQuery:
+    """Relay each record untouched to the topic that its compliments decide.
+
+    Records without a value cannot be published and are kept in the folder ``unsent``.
+    """
     topic = F.when(F.col("compliment_count") > 0, PRAISED_TOPIC).otherwise(OTHER_TOPIC)
-    return select_tips(records, *POSITION, "msg_key", "msg_value", "compliment_count").select(
+    messages = select_tips(records, *POSITION, "msg_key", "msg_value", "compliment_count").select(
         *POSITION,
         topic.alias("topic"),
         F.col("msg_key").alias("key"),
         F.col("msg_value").alias("value"),
     )
+    return sinks.to_topic(messages, broker, settings, unsent=unsent)
 
 
-def active_users(records: DataFrame) -> DataFrame:
-    """One JSON message for each user and window in which they wrote a tip."""
+def publish_active_users(
+    records: DataFrame, broker: Broker, topic: str, settings: StreamSettings
+) -> StreamingQuery:
+    """Publish one JSON message for each user and window in which they wrote a tip."""
     tips = select_tips(records, *POSITION, "user_id", "received_at").dropna(subset="user_id")
     users = keep_one_per_window(tips, ["user_id"], "received_at", TUMBLING, POSITION)
-    return users.select(
+    messages = users.select(
         F.col("user_id").alias("key"), json_message(*BOUNDS, "user_id").alias("value")
     )
+    return sinks.to_topic(messages, broker, settings, topic)
 
 
 def user_count_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -79,7 +94,7 @@ def user_count_table(spark: SparkSession, folder: str) -> KeyedTable:
 def count_active_users(
     published: DataFrame, table: KeyedTable, settings: StreamSettings
 ) -> StreamingQuery:
-    """Count the messages of :func:`active_users` into a :func:`user_count_table`.
+    """Count the messages of :func:`publish_active_users` into a :func:`user_count_table`.
 
     A topic keeps no order across partitions. Since the table does the adding, this stream needs
     neither state nor a watermark, and no message comes too late.

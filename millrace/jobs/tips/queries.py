@@ -1,7 +1,4 @@
-"""The tip jobs, run over the recorded topic of a data folder.
-
-A job that is replayed day by day is stopped half-way and restarted from its checkpoint.
-"""
+"""The tip jobs, run over the recorded topic of a data folder."""
 
 from __future__ import annotations
 
@@ -9,6 +6,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from millrace.jobs.tips import (
     authors,
@@ -24,19 +22,17 @@ from millrace.jobs.tips import (
     sketches,
 )
 from millrace.jobs.tips.live import LiveTips
-from millrace.jobs.tips.records import SLIDING, TIP_SCHEMA, TUMBLING
-from millrace.operators.windows import BOUNDS, Windows
+from millrace.jobs.tips.records import SLIDING, TUMBLING
+from millrace.operators.windows import BOUNDS
 from millrace.sources.tables import TIP_LOG, USERS
 from millrace.sources.topics import POSITION, FolderBroker
 from millrace.storage.catalog import unique_table_name
-from millrace.storage.folders import read_folder
+from millrace.storage.folders import read_folder, save
 from millrace.storage.keyed import KeyedTable
-from millrace.storage.workspace import new_workspace
+from millrace.storage.workspace import new_workspace, scratch_workspace
 from millrace.streaming import sinks
 from millrace.streaming.progress import report_rows
 from millrace.streaming.replay import Replay
-from millrace.streaming.settings import AS_SOON_AS_POSSIBLE
-from millrace.streaming.supervisor import Supervisor
 
 START_OFFSETS = '{"tips": {"0": 10}}'
 TODAY = date(2024, 3, 3)
@@ -51,74 +47,71 @@ GROWTH_SCHEMA = "delivery_day date, table_rows bigint, one_compliment_tips bigin
 
 def parse_from_offset(spark: SparkSession, data_dir: str, start: str = START_OFFSETS) -> DataFrame:
     """All fields of the tips from the given offsets on."""
-    with Replay(spark, data_dir) as replay:
-        topic = TIP_LOG.topic(spark, data_dir)
-        stream = topic.stream(start, checkpoint=replay.settings().checkpoint)
-        return replay.appended(records.select_tips(stream, *POSITION, *TIP_SCHEMA.names))
+    replay = Replay(spark, data_dir, TIP_LOG)
+    stream = TIP_LOG.topic(spark, data_dir).stream(start, checkpoint=replay.settings().checkpoint)
+    replay.catch_up(sinks.to_parquet, records.whole_tips(stream), replay.output("tips"))
+    return read_folder(spark, replay.output("tips"))
 
 
 def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tip exactly once, from a Parquet folder that a restarted stream has filled."""
-    with Replay(spark, data_dir) as replay:
-        return replay.appended(records.tip_rows(replay.daily(TIP_LOG)))
+    return Replay(spark, data_dir, TIP_LOG).restarted().appended(records.tip_rows)
 
 
 def daily_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tip, from one folder per day of arrival."""
-    with Replay(spark, data_dir) as replay:
-        folder = replay.output("tips")
-        replay.run(ingest.ingest_by_day, replay.daily(TIP_LOG), folder)
-    return read_folder(spark, folder)
+    replay = Replay(spark, data_dir, TIP_LOG).restarted()
+    replay.run(ingest.ingest_by_day, replay.output("tips"))
+    return read_folder(spark, replay.output("tips"))
 
 
 def compact_closed_days(
     spark: SparkSession, data_dir: str, compacted_at: datetime = COMPACTED_AT
 ) -> DataFrame:
     """The daily folders, with the finished days compacted at a moment in mid-stream."""
-    with Replay(spark, data_dir) as replay:
-        folder = replay.output("tips")
-        delivery = F.when(F.col("received_at") < compacted_at, "earlier").otherwise("later")
-        stream = TIP_LOG.watch(spark, replay.deliver(TIP_LOG, delivery))
-        for label in replay.one_by_one():
-            replay.catch_up(ingest.ingest_by_day, stream, folder)
-            if label == "earlier":
-                today = compacted_at.astimezone(UTC).date()
-                ingest.compact_closed_days(spark, folder, today, replay.output("backup"))
+    replay = Replay(spark, data_dir, TIP_LOG).restarted(at=compacted_at)
+    folder, today = replay.output("tips"), compacted_at.astimezone(UTC).date()
+    [so_far], [everything] = replay.runs()
+    replay.catch_up(ingest.ingest_by_day, so_far, folder)
+    ingest.compact_closed_days(spark, folder, today, replay.output("backup"))
+    replay.catch_up(ingest.ingest_by_day, everything, folder)
     return read_folder(spark, folder)
 
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each record, from the clean table and the quarantine together."""
-    with Replay(spark, data_dir) as replay:
-        clean, quarantined = replay.output("clean"), replay.output("quarantine")
-        replay.run(ingest.ingest_validated, replay.at_once(TIP_LOG), clean, quarantined)
+    replay = Replay(spark, data_dir, TIP_LOG)
+    clean, quarantined = replay.output("clean"), replay.output("quarantine")
+    replay.run(ingest.ingest_validated, clean, quarantined)
     passed = read_folder(spark, clean).select(*POSITION, F.lit(ingest.OK).alias("verdict"))
     return passed.unionByName(read_folder(spark, quarantined).select(*POSITION, "verdict"))
 
 
+def payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that producers really send, and whether the declared schema knows them."""
+    return ingest.field_usage(TIP_LOG.read(spark, data_dir))
+
+
 def stamp_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tip with the number and the clock time of the batch that processed it."""
-    with Replay(spark, data_dir) as replay:
-        folder, tips = replay.output("tips"), records.with_batch_time(replay.daily(TIP_LOG))
-        replay.run(sinks.to_folder, tips, folder, with_batch_id=True)
+    replay = Replay(spark, data_dir, TIP_LOG).restarted()
+    replay.run(ingest.ingest_stamped, replay.output("tips"))
     columns = (*POSITION, *records.KEPT_FIELDS, "batch_id", "tip_receive_time")
-    return read_folder(spark, folder).select(*columns)
+    return read_folder(spark, replay.output("tips")).select(*columns)
 
 
 def score_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tip with a random score, from the low, average and high folders together."""
-    with Replay(spark, data_dir) as replay:
-        folder = replay.output("tips")
-        replay.run(fanout.split_by_score, replay.at_once(TIP_LOG), folder)
-    return read_folder(spark, folder)
+    replay = Replay(spark, data_dir, TIP_LOG)
+    replay.run(fanout.split_by_score, replay.output("tips"))
+    return read_folder(spark, replay.output("tips"))
 
 
 def recency_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated tip, from the recent and the old folder together."""
-    with Replay(spark, data_dir) as replay:
-        folder = replay.output("tips")
-        replay.run(fanout.split_by_recency, replay.daily(TIP_LOG), folder)
-    return read_folder(spark, folder)
+    replay = Replay(spark, data_dir, TIP_LOG).restarted()
+    replay.run(fanout.split_by_recency, replay.output("tips"))
+    return read_folder(spark, replay.output("tips"))
 
 
 # The live table
@@ -126,36 +119,32 @@ def recency_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_distinct_compliments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compliment counts that occur in the live table."""
-    return _filled_live_table(spark, data_dir).compliment_counts()
+    table = _new_live_table(spark)
+    Replay(spark, data_dir, TIP_LOG).run(table.fill)
+    return table.compliment_counts()
 
 
 def live_age(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The age of each tip in the live table."""
-    return _filled_live_table(spark, data_dir).ages(today)
+    table = _new_live_table(spark)
+    Replay(spark, data_dir, TIP_LOG).run(table.fill)
+    return table.ages(today)
 
 
 def live_one_compliment_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the live table grows: its tally after each day, taken while the stream is running."""
-    growth = []
-    with Replay(spark, data_dir) as replay, Supervisor() as supervisor:
-        table, stream = _live_table(replay), replay.daily(TIP_LOG)
-        supervisor.add(table.fill(stream, replay.settings(trigger=AS_SOON_AS_POSSIBLE)))
-        for day in replay.one_by_one():
-            supervisor.catch_up()
-            tally = table.tally().first().asDict()
-            growth.append({"delivery_day": date.fromisoformat(day), **tally})
-    return report_rows(spark, growth, GROWTH_SCHEMA)
+    table, growth = _new_live_table(spark), []
 
+    def take_tally(day: date, query: StreamingQuery) -> None:
+        growth.append({"delivery_day": day, **table.tally().first().asDict()})
 
-def _live_table(replay: Replay) -> LiveTips:
-    return LiveTips(replay.spark, unique_table_name("live_tips"), replay.output("live_tips"))
+    replay = Replay(spark, data_dir, TIP_LOG)
+    replay.run_day_by_day(table.fill, columns=[*POSITION, "msg_value"], after_day=take_tally)
+    return report_rows(spark, growth, GROWTH_SCHEMA)
 
 
-def _filled_live_table(spark: SparkSession, data_dir: str) -> LiveTips:
-    with Replay(spark, data_dir) as replay:
-        table = _live_table(replay)
-        replay.run(table.fill, replay.at_once(TIP_LOG))
-    return table
+def _new_live_table(spark: SparkSession) -> LiveTips:
+    return LiveTips(spark, unique_table_name("live_tips"), f"{new_workspace(spark)}/live_tips")
 
 
 # Publishing
@@ -163,43 +152,39 @@ def _filled_live_table(spark: SparkSession, data_dir: str) -> LiveTips:
 
 def publish_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comma-separated messages of the output topic, and the fields decoded from them."""
-    with Replay(spark, data_dir) as replay:
-        broker, messages = _broker(replay), publish.as_csv(replay.daily(TIP_LOG))
-        replay.run(sinks.to_topic, messages, broker, topic="tips_csv")
+    broker = _new_broker(spark)
+    Replay(spark, data_dir, TIP_LOG).restarted().run(publish.publish_csv, broker, "tips_csv")
     return publish.decode_csv(broker.topic("tips_csv").read())
 
 
 def publish_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON messages of the output topic, and the fields decoded from them."""
-    with Replay(spark, data_dir) as replay:
-        broker, messages = _broker(replay), publish.as_json(replay.daily(TIP_LOG))
-        replay.run(sinks.to_topic, messages, broker, topic="tips_json")
+    broker = _new_broker(spark)
+    Replay(spark, data_dir, TIP_LOG).restarted().run(publish.publish_json, broker, "tips_json")
     return publish.decode_json(broker.topic("tips_json").read())
 
 
 def route_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of the topics for praised and for other tips."""
-    with Replay(spark, data_dir) as replay:
-        broker, messages = _broker(replay), publish.by_praise(replay.daily(TIP_LOG))
-        replay.run(sinks.to_topic, messages, broker, unsent=replay.output("unsent"))
+    broker, replay = _new_broker(spark), Replay(spark, data_dir, TIP_LOG).restarted()
+    replay.run(publish.route_by_praise, broker, replay.output("unsent"))
     praised, other = broker.topic(publish.PRAISED_TOPIC), broker.topic(publish.OTHER_TOPIC)
     return praised.read().union(other.read()).select("topic", "msg_key", "msg_value")
 
 
 def relay_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per window, counted by a second stream from the messages of a first."""
-    with Replay(spark, data_dir) as replay:
-        broker, messages = _broker(replay), publish.active_users(replay.at_once(TIP_LOG))
-        upstream, downstream = replay.settings("publish_users"), replay.settings("count_users")
-        replay.run(sinks.to_topic, messages, broker, topic="active_users", settings=upstream)
-        published = broker.topic("active_users").stream()
-        table = publish.user_count_table(spark, replay.output("user_counts"))
-        replay.run(publish.count_active_users, published, table, settings=downstream)
+    broker, replay = _new_broker(spark), Replay(spark, data_dir, TIP_LOG)
+    table = publish.user_count_table(spark, replay.output("user_counts"))
+    upstream, downstream = replay.settings("publish_users"), replay.settings("count_users")
+    replay.run(publish.publish_active_users, broker, "active_users", settings=upstream)
+    published = broker.topic("active_users").stream()
+    replay.catch_up(publish.count_active_users, published, table, settings=downstream)
     return table.read()
 
 
-def _broker(replay: Replay) -> FolderBroker:
-    return FolderBroker(replay.spark, replay.output("topics"))
+def _new_broker(spark: SparkSession) -> FolderBroker:
+    return FolderBroker(spark, f"{new_workspace(spark)}/topics")
 
 
 # Deduplicating
@@ -207,26 +192,27 @@ def _broker(replay: Replay) -> FolderBroker:
 
 def drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct tip once, with the position of one of its copies."""
-    with Replay(spark, data_dir) as replay:
-        return replay.appended(dedup.without_resends(replay.daily(TIP_LOG)))
+    return Replay(spark, data_dir, TIP_LOG).restarted().appended(dedup.without_resends)
+
+
+def drop_recent_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tips without copies that arrive within an hour, from state that covers only that hour."""
+    return Replay(spark, data_dir, TIP_LOG).restarted().appended(dedup.without_recent_resends)
 
 
 def dedup_per_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """One tip per user and time of arrival."""
-    with Replay(spark, data_dir) as replay:
-        return replay.appended(dedup.one_per_arrival(replay.daily(TIP_LOG)))
+    return Replay(spark, data_dir, TIP_LOG).restarted().appended(dedup.one_per_arrival)
 
 
 def dedup_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
     """One tip per user in each two-minute window."""
-    with Replay(spark, data_dir) as replay:
-        return replay.appended(dedup.one_per_window(replay.daily(TIP_LOG), TUMBLING))
+    return Replay(spark, data_dir, TIP_LOG).restarted().appended(dedup.one_per_window, TUMBLING)
 
 
 def dedup_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """One tip per user in each sliding one-minute window."""
-    with Replay(spark, data_dir) as replay:
-        return replay.appended(dedup.one_per_window(replay.daily(TIP_LOG), SLIDING))
+    return Replay(spark, data_dir, TIP_LOG).restarted().appended(dedup.one_per_window, SLIDING)
 
 
 # Windows
@@ -234,49 +220,45 @@ def dedup_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tumbling_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tip with its two-minute window of arrival."""
-    with Replay(spark, data_dir) as replay:
-        return replay.appended(records.with_windows(replay.at_once(TIP_LOG), TUMBLING))
+    return Replay(spark, data_dir, TIP_LOG).appended(records.with_windows, TUMBLING)
 
 
 def sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tip with each of the two sliding windows that hold its arrival."""
-    with Replay(spark, data_dir) as replay:
-        return replay.appended(records.with_windows(replay.at_once(TIP_LOG), SLIDING))
+    return Replay(spark, data_dir, TIP_LOG).appended(records.with_windows, SLIDING)
 
 
 def window_counts_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tips per two-minute window, from a table that gets only the counts each batch changed."""
-    with Replay(spark, data_dir) as replay:
-        return replay.upserted(counts.per_window(replay.daily(TIP_LOG, "received_at")), BOUNDS)
+    replay = Replay(spark, data_dir, TIP_LOG, small_state=True).restarted()
+    return replay.upserted(counts.per_window, TUMBLING, keys=BOUNDS)
 
 
 def window_counts_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tips per two-minute window, from a table that is replaced whole after each batch."""
-    with Replay(spark, data_dir) as replay:
-        table = KeyedTable(spark, replay.output("counts"), BOUNDS)
-        arrivals = replay.daily(TIP_LOG, "received_at")
-        replay.run(sinks.to_snapshot, counts.per_window(arrivals, Windows(TUMBLING.length)), table)
+    replay = Replay(spark, data_dir, TIP_LOG, small_state=True).restarted()
+    table = KeyedTable(spark, replay.output("counts"), BOUNDS)
+    replay.run(counts.replace_all_counts, table)
     return table.read()
 
 
 def window_counts_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tips per two-minute window, for the windows that the watermark has closed."""
-    with Replay(spark, data_dir) as replay:
-        return replay.appended(counts.per_window(replay.daily(TIP_LOG, "received_at")))
+    replay = Replay(spark, data_dir, TIP_LOG, small_state=True).restarted()
+    return replay.appended(counts.per_window, TUMBLING)
 
 
 def sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tips per sliding one-minute window."""
-    with Replay(spark, data_dir) as replay:
-        arrivals = replay.daily(TIP_LOG, "received_at")
-        return replay.upserted(counts.per_window(arrivals, SLIDING), BOUNDS)
+    replay = Replay(spark, data_dir, TIP_LOG, small_state=True).restarted()
+    return replay.upserted(counts.per_window, SLIDING, keys=BOUNDS)
 
 
 def window_top_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three businesses with the most tips in each hour."""
-    with Replay(spark, data_dir) as replay:
-        ranking = KeyedTable(spark, replay.output("ranking"), counts.RANKING_KEYS)
-        replay.run(counts.rank_businesses, replay.at_once(TIP_LOG), ranking)
+    replay = Replay(spark, data_dir, TIP_LOG)
+    ranking = KeyedTable(spark, replay.output("ranking"), counts.RANKING_KEYS)
+    replay.run(counts.rank_businesses, ranking)
     return ranking.read()
 
 
@@ -285,24 +267,29 @@ def window_top_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tips per closed window of the producer's time, without those that came after it closed."""
-    with Replay(spark, data_dir) as replay:
-        windows = counts.per_window(replay.daily(TIP_LOG, "sent_at"), time="sent_at")
-        folder = replay.output("windows")
-        replay.run_each_delivery(sinks.to_parquet, windows, folder)
-    return read_folder(spark, folder)
+    replay = Replay(spark, data_dir, TIP_LOG, small_state=True)
+    replay.run_day_by_day(lateness.count_in_time, replay.output("windows"), columns=["sent_at"])
+    return read_folder(spark, replay.output("windows"))
 
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that :func:`event_time_counts` drops, with the watermark that they missed."""
-    with Replay(spark, data_dir) as replay:
-        folder = replay.output("late")
-        replay.run_each_delivery(lateness.capture_late, replay.daily(TIP_LOG), folder)
-    return read_folder(spark, folder).select(*POSITION, "sent_at", *BOUNDS, "watermark")
+    replay = Replay(spark, data_dir, TIP_LOG)
+    replay.run_day_by_day(lateness.capture_late, replay.output("late"))
+    late = read_folder(spark, replay.output("late"))
+    return late.select(*POSITION, "sent_at", *BOUNDS, "watermark")
+
+
+def late_corrected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed windows of :func:`event_time_counts` once the late records are replayed."""
+    return lateness.with_late(event_time_counts(spark, data_dir), late_records(spark, data_dir))
 
 
 def watermark_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each candidate watermark delay would leave behind."""
-    return lateness.watermark_loss(TIP_LOG.read(spark, data_dir))
+    with scratch_workspace(spark) as scratch:
+        losses = lateness.watermark_loss(TIP_LOG.read(spark, data_dir), scratch)
+        return save(losses, f"{new_workspace(spark)}/losses")
 
 
 # Users and businesses
@@ -310,38 +297,35 @@ def watermark_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tip with what the user table knows about its author."""
-    with Replay(spark, data_dir) as replay:
-        return replay.appended(authors.with_author(replay.at_once(TIP_LOG), replay.read(USERS)))
+    replay = Replay(spark, data_dir, TIP_LOG)
+    replay.run(authors.add_authors, lambda: USERS.read(spark, data_dir), replay.output("tips"))
+    return read_folder(spark, replay.output("tips"))
 
 
 def user_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table of each user's running totals."""
-    with Replay(spark, data_dir) as replay:
-        stream = replay.daily(TIP_LOG, "msg_value", "received_at")
-        return replay.upserted(authors.totals_per_user(stream), ["user_id"])
+    replay = Replay(spark, data_dir, TIP_LOG).restarted()
+    return replay.upserted(authors.totals_per_user, keys=["user_id"])
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions of activity, finished or not."""
-    with Replay(spark, data_dir) as replay:
-        folder = replay.output("sessions")
-        stream = replay.daily(TIP_LOG, "msg_value", "received_at")
-        replay.run(authors.track_sessions, stream, folder)
-    return authors.read_sessions(spark, folder, replay.settings().checkpoint)
+    replay = Replay(spark, data_dir, TIP_LOG).restarted()
+    replay.run(authors.track_sessions, replay.output("sessions"))
+    return authors.read_sessions(spark, replay.output("sessions"), replay.settings().checkpoint)
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users per day and overall, estimated from one stored sketch per day."""
-    with Replay(spark, data_dir) as replay:
-        stored = replay.upserted(sketches.daily_user_sketches(replay.at_once(TIP_LOG)), ["day"])
-    return sketches.distinct_users(stored)
+    replay = Replay(spark, data_dir, TIP_LOG, small_state=True)
+    return sketches.distinct_users(replay.upserted(sketches.daily_user_sketches, keys=["day"]))
 
 
 def heavy_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The businesses that dominate the stream, with an estimate of their tips."""
-    with Replay(spark, data_dir) as replay:
-        table = KeyedTable(spark, replay.output("businesses"), ["business_id"])
-        replay.run(sinks.to_snapshot, sketches.heavy_businesses(replay.at_once(TIP_LOG)), table)
+    replay = Replay(spark, data_dir, TIP_LOG, small_state=True)
+    table = KeyedTable(spark, replay.output("businesses"), ["business_id"])
+    replay.run(sketches.track_heavy_businesses, table)
     return table.read()
 
 
@@ -360,8 +344,7 @@ def compliment_model(
     spark: SparkSession, data_dir: str, trained_at: datetime = TRAINED_AT
 ) -> DataFrame:
     """The chance of praise for each tip from ``trained_at`` on, learned from the earlier ones."""
-    is_past = F.col("received_at") < trained_at
-    with Replay(spark, data_dir) as replay:
-        model = replay.output("model")
-        praise.train(replay.read(TIP_LOG).where(is_past), model)
-        return replay.appended(praise.score(replay.at_once(TIP_LOG).where(~is_past), model))
+    replay, is_past = Replay(spark, data_dir, TIP_LOG), F.col("received_at") < trained_at
+    model = replay.output("model")
+    praise.train(TIP_LOG.read(spark, data_dir).where(is_past), model)
+    return replay.appended(lambda stream: praise.score(stream.where(~is_past), model))

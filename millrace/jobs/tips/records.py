@@ -36,6 +36,11 @@ def select_tips(records: DataFrame, *columns: str) -> DataFrame:
     return select_json(records, "msg_value", TIP_SCHEMA, *columns)
 
 
+def whole_tips(records: DataFrame) -> DataFrame:
+    """Each record's position and all fields of its tip."""
+    return select_tips(records, *POSITION, *TIP_SCHEMA.names)
+
+
 def tip_rows(records: DataFrame, *more: str) -> DataFrame:
     """Each record's position and kept fields, followed by ``more`` columns."""
     return select_tips(records, *POSITION, *KEPT_FIELDS, *more)
@@ -51,14 +56,6 @@ def with_arrival(records: DataFrame) -> DataFrame:
     return tip_rows(records, "received_at").withColumnRenamed("received_at", "tip_receive_time")
 
 
-def with_batch_time(records: DataFrame) -> DataFrame:
-    """Tips with the clock time of their batch as ``tip_receive_time``.
-
-    Spark keeps that time in the checkpoint, so a retried batch is stamped as before.
-    """
-    return tip_rows(records).withColumn("tip_receive_time", F.current_timestamp())
-
-
 def with_windows(records: DataFrame, windows: Windows) -> DataFrame:
     """Each tip once for every window that holds its arrival."""
     return tag_windows(with_arrival(records), "tip_receive_time", windows)

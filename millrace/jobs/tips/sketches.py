@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import utc_day
 from millrace.jobs.tips.records import select_tips
+from millrace.operators.skew import frequent_keys
+from millrace.storage.keyed import KeyedTable
+from millrace.streaming import sinks
+from millrace.streaming.settings import StreamSettings
 
 # 2**14 buckets take 8 KiB and give a standard error of 0.8%.
 USER_SKETCH_BITS = 14
 
+# Far enough below 1% that the sketch's error cannot hide a business which has that much.
 HEAVY_SHARE = 0.008
-# With this many counters a count is off by less than 0.05% of all tips.
-TRACKED_BUSINESSES = 6000
 
 
 def daily_user_sketches(records: DataFrame) -> DataFrame:
@@ -41,20 +43,9 @@ def distinct_users(daily_sketches: DataFrame) -> DataFrame:
     )
 
 
-def heavy_businesses(
-    records: DataFrame, share: float = HEAVY_SHARE, tracked: int = TRACKED_BUSINESSES
-) -> DataFrame:
-    """The businesses with about ``share`` of all tips or more.
-
-    Every task sums up its records in a frequent-items sketch of ``tracked`` counters, and the
-    state is one such sketch, however many businesses occur.
-    """
-    most = F.lit(math.ceil(1 / share) + 1)
-    leaders = F.call_function("approx_top_k", F.col("business_id"), most, F.lit(tracked))
-    tips = select_tips(records, "business_id").dropna()
-    summary = tips.agg(F.count("*").alias("total"), leaders.alias("leaders"))
-    return (
-        summary.select("total", F.inline("leaders"))
-        .where(F.col("count") >= F.col("total") * share)
-        .select(F.col("item").alias("business_id"), F.col("count").alias("approx_tips"))
-    )
+def track_heavy_businesses(
+    records: DataFrame, table: KeyedTable, settings: StreamSettings, share: float = HEAVY_SHARE
+) -> StreamingQuery:
+    """Keep a table of the businesses with about ``share`` of all tips so far, or more."""
+    heavy = frequent_keys(select_tips(records, "business_id"), "business_id", share)
+    return sinks.to_snapshot(heavy.withColumnRenamed("approx_rows", "approx_tips"), table, settings)

@@ -62,6 +62,16 @@ SELECT partition_no, msg_offset,
 FROM tips
 """
 
+FIELD_USAGE_SQL = f"""
+WITH {_TIPS}
+SELECT field_name,
+       field_name IN ('user_id', 'business_id', 'text', 'date', 'compliment_count') AS declared,
+       count(*) AS record_count,
+       {utc("min(received_at)")} AS first_received, {utc("max(received_at)")} AS last_received
+FROM (SELECT unnest(list_distinct(json_keys(body))) AS field_name, received_at FROM tips)
+GROUP BY field_name
+"""
+
 COMPLIMENT_COUNTS_SQL = f"WITH {_TIPS} SELECT DISTINCT compliment_count FROM tips"
 
 TIP_AGES_SQL = f"""
@@ -155,6 +165,15 @@ GROUP BY window_start, window_end
 
 LATE_RECORDS_SQL = f"WITH {_DELIVERED} SELECT * FROM delivered WHERE window_end <= watermark"
 
+CORRECTED_COUNTS_SQL = f"""
+WITH {_DELIVERED}
+SELECT window_start, window_end, count(*) AS tip_count,
+       count(*) FILTER (WHERE window_end <= watermark) AS late_count
+FROM delivered
+WHERE window_end <= (SELECT max(sent_at) - INTERVAL 1 MINUTE FROM delivered)
+GROUP BY window_start, window_end
+"""
+
 WATERMARK_LOSS_SQL = """
 WITH lags AS (
     SELECT epoch_us(max(sent_at) OVER (

@@ -9,21 +9,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import MAX_BROADCAST_VALUES
-from millrace.operators.ordering import latest_per_key, with_count_at_most
+from millrace.operators.ordering import latest_per_key, with_count_at_most, with_successor
 from millrace.sources.files import read_parquet
 from millrace.sources.offsets import offsets_json
 from millrace.sources.tables import TIP_LOG_COMMITS
-from millrace.sources.topics import RECORD_SCHEMA, Topic, end_offsets
+from millrace.sources.topics import RECORD_SCHEMA, Topic, end_offsets, fetch_per_partition
 from millrace.storage.filesystem import FileSystem
 from millrace.storage.folders import write_once
 
 log = logging.getLogger(__name__)
 
+_READER = ("consumer_group", "partition_no")
+_COMMIT_ORDER = ("committed_at", "next_offset")
+
 
 def current_positions(commits: DataFrame) -> DataFrame:
     """Each group's latest commit per partition. A rewind counts: the highest offset does not."""
-    keys = ["consumer_group", "partition_no"]
-    return latest_per_key(commits, keys, ["committed_at", "next_offset"])
+    return latest_per_key(commits, _READER, _COMMIT_ORDER)
+
+
+def rewinds(commits: DataFrame) -> DataFrame:
+    """The commits that lie before the one that they replaced. They explain repeats downstream."""
+    steps = commits.select(*_READER, F.struct(*_COMMIT_ORDER).alias("old")).distinct()
+    moves = with_successor(steps, _READER, "old", "new").select(
+        *_READER,
+        "new.committed_at",
+        F.col("old.next_offset").alias("from_offset"),
+        F.col("new.next_offset").alias("to_offset"),
+    )
+    return moves.where(F.col("to_offset") < F.col("from_offset"))
 
 
 def consumer_lag(
@@ -83,7 +97,7 @@ def take_over(
     stored = current_positions(commits).select(
         "partition_no", "next_offset", F.unix_micros("committed_at")
     )
-    per_partition = sorted(map(tuple, stored.collect()))
+    per_partition = fetch_per_partition(stored)
 
     name = hashlib.sha256(repr((group, per_partition)).encode()).hexdigest()
     start = {partition: max(0, offset) for partition, offset, _ in per_partition}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.ordering import with_successor
@@ -12,13 +12,12 @@ QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 def offset_gaps(records: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between two records of a partition."""
-    offsets = records.select("partition_no", "msg_offset")
-    neighbours = with_successor(offsets, ["partition_no"], "msg_offset", "next_offset")
-    missing = F.col("next_offset") - F.col("msg_offset") - 1
-    return neighbours.where(missing > 0).select(
+    runs = with_successor(_offset_runs(records), ["partition_no"], "first", "next_first")
+    missing = F.col("next_first") - F.col("last") - 1
+    return runs.where(missing > 0).select(
         "partition_no",
-        (F.col("msg_offset") + 1).alias("first_missing"),
-        (F.col("next_offset") - 1).alias("last_missing"),
+        (F.col("last") + 1).alias("first_missing"),
+        (F.col("next_first") - 1).alias("last_missing"),
         missing.alias("missing_count"),
     )
 
@@ -37,3 +36,22 @@ def delay_quantiles(records: DataFrame, rank_error: float = 0.0005) -> DataFrame
     )
     quantiles = (F.col("found")[index].alias(name) for index, name in enumerate(QUANTILES))
     return summary.select("partition_no", "record_count", *quantiles, "max_delay")
+
+
+def _offset_runs(records: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` offset of each unbroken run, with runs cut at multiples of 64.
+
+    Each task folds 64 neighbouring offsets into the bits of one number before the shuffle.
+    """
+    base, bits = F.col("base"), F.col("bits")
+    words = records.groupBy("partition_no", F.expr("msg_offset & ~63").alias("base")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(msg_offset & 63))")).alias("bits")
+    )
+
+    def offsets_without(neighbours: Column) -> Column:
+        ends = bits.bitwiseAND(F.bitwise_not(neighbours))
+        return F.filter(F.sequence(base, base + 63), lambda _, bit: F.getbit(ends, bit) == 1)
+
+    firsts = offsets_without(F.shiftleft(bits, 1)).alias("first")
+    lasts = offsets_without(F.shiftrightunsigned(bits, 1)).alias("last")
+    return words.select("partition_no", F.inline(F.arrays_zip(firsts, lasts)))

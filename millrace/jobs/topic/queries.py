@@ -8,14 +8,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import day_stamp
 from millrace.jobs.topic import consumers, health
 from millrace.sources import offsets
 from millrace.sources.tables import TIP_LOG, TIP_LOG_COMMITS
 from millrace.sources.topics import FolderTopic, end_offsets
 from millrace.storage.folders import read_folder
-from millrace.storage.workspace import new_workspace
+from millrace.storage.workspace import new_workspace, scratch_workspace
 from millrace.streaming import sinks
+from millrace.streaming.inbox import staged_deliveries
 from millrace.streaming.replay import Replay
 
 END_OFFSETS = '{"tips": {"0": 10}}'
@@ -36,32 +36,31 @@ def stream_throttled(
     spark: SparkSession, data_dir: str, records_per_batch: int | None = None
 ) -> DataFrame:
     """The backlog with the batch that delivered each record; by default a fifth per batch."""
-    with Replay(spark, data_dir) as replay:
-        backlog, target = replay.read(TIP_LOG), replay.output("records")
-        limit = records_per_batch or max(1, math.ceil(backlog.count() / 5))
+    replay, backlog = Replay(spark, data_dir, TIP_LOG), TIP_LOG.read(spark, data_dir)
+    limit = records_per_batch or max(1, math.ceil(backlog.count() / 5))
+    with scratch_workspace(spark) as segments:
         # Several segments make up a batch, so that the short ones do not leave it half empty.
-        topic = FolderTopic(spark, TIP_LOG.topic_name, replay.scratch(), max(1, limit // 4))
+        topic = FolderTopic(spark, TIP_LOG.topic_name, segments, max(1, limit // 4))
         topic.append(backlog)
         records = _as_stored(topic.stream(offsets.EARLIEST, limit))
-        replay.run(sinks.to_folder, records, target, with_batch_id=True)
-    return read_folder(spark, target)
+        replay.catch_up(sinks.to_folder, records, replay.output("records"), with_batch_id=True)
+    return read_folder(spark, replay.output("records"))
 
 
 def stream_new_only(
     spark: SparkSession, data_dir: str, subscribed_at: datetime = SUBSCRIBED_AT
 ) -> DataFrame:
     """What a stream gets that subscribes at the topic's end, stops at once and resumes later."""
-    with Replay(spark, data_dir) as replay:
-        recorded, target = replay.read(TIP_LOG), replay.output("records")
-        held = end_offsets(recorded.where(F.col("received_at") < subscribed_at))
-        arrives_later = offsets.at_or_after(offsets.Position(offsets.EARLIEST_OFFSET, held))
-        delivery = F.when(arrives_later, day_stamp("received_at")).otherwise("0")
-        topic = FolderTopic(spark, TIP_LOG.topic_name, replay.deliver(TIP_LOG, delivery))
+    replay, recorded = Replay(spark, data_dir, TIP_LOG), TIP_LOG.read(spark, data_dir)
+    held = end_offsets(recorded.where(F.col("received_at") < subscribed_at))
+    arrives_later = offsets.at_or_after(offsets.Position(offsets.EARLIEST_OFFSET, held))
+    with staged_deliveries(recorded.withColumn("delivery", arrives_later.cast("int"))) as inbox:
+        topic = FolderTopic(spark, TIP_LOG.topic_name, inbox.folder)
         for deliveries in (1 if held else 0, None):
-            replay.release(deliveries)
+            inbox.release(deliveries)
             records = topic.stream(offsets.LATEST, checkpoint=replay.settings().checkpoint)
-            replay.catch_up(sinks.to_parquet, _as_stored(records), target)
-    return read_folder(spark, target)
+            replay.catch_up(sinks.to_parquet, _as_stored(records), replay.output("records"))
+    return read_folder(spark, replay.output("records"))
 
 
 def resume_from_commits(spark: SparkSession, data_dir: str, group: str = "audit") -> DataFrame:
@@ -83,6 +82,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.consumer_lag(TIP_LOG.read(spark, data_dir), commits)
 
 
+def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commits with which a consumer group went back, and so read records again."""
+    return consumers.rewinds(TIP_LOG_COMMITS.read(spark, data_dir))
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets that are missing from each partition."""
     return health.offset_gaps(TIP_LOG.read(spark, data_dir))

@@ -48,6 +48,16 @@ FROM records LEFT JOIN positions USING (consumer_group, partition_no)
 GROUP BY consumer_group, partition_no, next_offset
 """
 
+REWINDS_SQL = f"""
+SELECT consumer_group, partition_no, {utc("committed_at")} AS committed_at,
+       lag(next_offset) OVER (
+           PARTITION BY consumer_group, partition_no ORDER BY committed_at, next_offset
+       ) AS from_offset,
+       next_offset AS to_offset
+FROM tip_log_commits
+QUALIFY to_offset < from_offset
+"""
+
 OFFSET_GAPS_SQL = """
 SELECT partition_no, msg_offset + 1 AS first_missing, next_offset - 1 AS last_missing,
        next_offset - msg_offset - 1 AS missing_count

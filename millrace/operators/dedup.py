@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.windows import Windows, in_windows, with_bounds
-
-SPREAD = 64
+from millrace.operators.skew import SPREAD
+from millrace.operators.windows import Windows, in_windows, with_bounds, with_watermark
 
 
 def keep_one(
@@ -23,8 +23,7 @@ def keep_one(
     of 1 saves the first pass for input that is known to have no hot key.
     """
     if rows.isStreaming and spread > 1:
-        sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*identity), F.lit(spread)))
-        rows = sliced.dropDuplicates([*keys, "_slice"]).drop("_slice")
+        rows = _sliced(rows, identity, spread).dropDuplicates([*keys, "_slice"]).drop("_slice")
     return rows.dropDuplicates(list(keys))
 
 
@@ -39,3 +38,24 @@ def keep_one_per_window(
     """Keep one row per key and window, emitted as soon as it arrives."""
     windowed = in_windows(rows, time, windows)
     return with_bounds(keep_one(windowed, [*keys, "window"], identity, spread))
+
+
+def keep_one_within(
+    stream: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    horizon: timedelta,
+    identity: Sequence[str],
+    spread: int = SPREAD,
+) -> DataFrame:
+    """Keep one of the rows of a key that lie within ``horizon`` of each other, then forget the key.
+
+    A row that comes later than that may be kept again. Hot keys are sliced as in :func:`keep_one`.
+    """
+    sliced = _sliced(with_watermark(stream, time, horizon), identity, spread)
+    thinned = sliced.dropDuplicatesWithinWatermark([*keys, "_slice"]).drop("_slice")
+    return thinned.dropDuplicatesWithinWatermark(list(keys))
+
+
+def _sliced(rows: DataFrame, identity: Sequence[str], spread: int) -> DataFrame:
+    return rows.withColumn("_slice", F.pmod(F.xxhash64(*identity), F.lit(spread)))

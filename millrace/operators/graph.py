@@ -2,7 +2,8 @@
 
 ``links`` holds distinct pairs of non-null ``left`` and ``right`` ids. Both algorithms iterate, and
 write their intermediate tables to ``scratch``, a folder that all executors can reach. Their
-results read from it, so store them before that folder goes.
+results read from it, so store them before that folder goes. Storing both sides of a join also
+lets adaptive execution split the partition of a hub, which it does not do above an aggregation.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def connected_groups(links: DataFrame, scratch: str) -> DataFrame:
     """Per node: ``is_left``, ``node``, ``group_id`` (its smallest right id) and ``group_size``."""
     links = save(links, f"{scratch}/links")
     # A left node only ties its right nodes together, so it is replaced by its smallest one.
-    anchors = links.groupBy("left").agg(F.min("right").alias("anchor"))
+    anchors = save(links.groupBy("left").agg(F.min("right").alias("anchor")), f"{scratch}/anchors")
     ties = links.join(anchors, "left").select(F.col("anchor").alias("a"), F.col("right").alias("b"))
     nodes = anchors.select(F.lit(True).alias("is_left"), F.col("left").alias("node"), "anchor")
     nodes = nodes.union(links.select(F.lit(False), "right", F.col("right").alias("a")).distinct())
@@ -36,7 +37,6 @@ def connected_groups(links: DataFrame, scratch: str) -> DataFrame:
         F.min(F.when(~F.col("is_left"), F.col("node"))).alias("group_id"),
         F.count("*").alias("group_size"),
     )
-    # Stored first: adaptive execution splits a giant group only in a join of plain shuffles.
     return members.join(save(groups, f"{scratch}/groups"), "anchor").drop("anchor")
 
 

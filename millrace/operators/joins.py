@@ -26,19 +26,29 @@ def _filter_by(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str
     return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
 
 
+def sieve(
+    table: DataFrame, wanted: DataFrame, max_broadcast: int = MAX_BROADCAST_VALUES
+) -> DataFrame:
+    """Thin out a large table before a join on the columns of ``wanted``; every partner stays.
+
+    If few rows are wanted, their hashes are broadcast, so that the table is scanned but only the
+    rows that may match are shuffled. Beyond ``max_broadcast`` rows the table is left whole.
+    """
+    if wanted.count() > max_broadcast:
+        return table
+    hashed = F.xxhash64(*wanted.columns)
+    hashes = wanted.select(hashed.alias("_hash"))
+    return table.join(F.broadcast(hashes), hashed == F.col("_hash"), "left_semi")
+
+
 def new_rows(
     incoming: DataFrame, held: DataFrame, max_broadcast: int = MAX_BROADCAST_VALUES
 ) -> DataFrame:
     """The distinct incoming rows that ``held`` does not have. Null equals null.
 
-    Both sides go through one aggregation, which folds copies before the shuffle. When few rows
-    come in, their hashes first sieve ``held``, so that a large table is scanned but not shuffled.
+    Both sides go through one aggregation, which folds copies before the shuffle.
     """
-    columns = incoming.columns
-    held = held.select(*columns)
-    if incoming.count() <= max_broadcast:
-        hashes = incoming.select(F.xxhash64(*columns).alias("_hash")).distinct()
-        held = held.join(F.broadcast(hashes), F.xxhash64(*columns) == F.col("_hash"), "left_semi")
+    held = sieve(held.select(*incoming.columns), incoming, max_broadcast)
     both = incoming.withColumn("_held", F.lit(False)).union(held.withColumn("_held", F.lit(True)))
-    verdicts = both.groupBy(*columns).agg(F.max("_held").alias("_held"))
+    verdicts = both.groupBy(*incoming.columns).agg(F.max("_held").alias("_held"))
     return verdicts.where(~F.col("_held")).drop("_held")

@@ -1,31 +1,42 @@
 """Joins of two streams, with state that the watermark keeps bounded.
 
-Time is always part of the join key. A key that is busy all day is thereby spread over all state
-partitions, and a row is compared only with the rows of its key that are close in time.
+Time is always part of the join key, so a row is compared only with the rows of its key that are
+close in time, and a backlog of one key is spread over all state partitions. A key that is too
+busy for one task even within minutes is salted as well, if its side names it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import interval
+from millrace.operators.skew import salt_hot_keys
 from millrace.operators.windows import Windows, in_windows, with_bounds, with_watermark
 
 
 @dataclass(frozen=True)
-class Timed:
-    """One side of a join: its rows and the name of their event time."""
+class Side:
+    """One side of a join.
+
+    Attributes:
+        rows: The stream.
+        time: The name of its event time.
+        hot_keys: The keys with a large share of its rows. They decide where rows wait, so they
+            must stay the same for the life of a checkpoint.
+    """
 
     rows: DataFrame
     time: str
+    hot_keys: Sequence[object] = ()
 
 
 def join_in_window(
-    left: Timed, right: Timed, key: str, windows: Windows, how: str = "inner"
+    left: Side, right: Side, key: str, windows: Windows, how: str = "inner"
 ) -> DataFrame:
     """Pair the rows with equal key whose times fall in the same tumbling window.
 
@@ -34,21 +45,22 @@ def join_in_window(
     """
     if windows.slide is not None or windows.delay is None:
         raise ValueError("a window join needs tumbling windows with a watermark delay")
-    sides = [in_windows(side.rows, side.time, windows) for side in (left, right)]
-    return with_bounds(sides[0].join(sides[1], [key, "window"], how))
+    windowed = [replace(s, rows=in_windows(s.rows, s.time, windows)) for s in (left, right)]
+    left_rows, right_rows, keys = _keyed(*windowed, key, how)
+    return with_bounds(left_rows.join(right_rows, [*keys, "window"], how).drop(*keys[1:]))
 
 
 def join_within(
-    left: Timed, right: Timed, key: str, tolerance: timedelta, delay: timedelta
+    left: Side, right: Side, key: str, tolerance: timedelta, delay: timedelta
 ) -> DataFrame:
     """Pair the rows with equal key whose times differ by at most ``tolerance``."""
-    marked = [Timed(with_watermark(s.rows, s.time, delay), s.time) for s in (left, right)]
+    marked = [replace(s, rows=with_watermark(s.rows, s.time, delay)) for s in (left, right)]
     return _range_join(*marked, key, tolerance, tolerance, F.lit(True), "inner")
 
 
 def without_partner(
-    left: Timed,
-    right: Timed,
+    left: Side,
+    right: Side,
     key: str,
     tolerance: timedelta,
     grace: timedelta,
@@ -69,7 +81,6 @@ def without_partner(
     seen = F.unix_micros(right.time)
     spans = (
         with_watermark(right.rows.select(key, right.time), right.time, span)
-        .where(F.col(key).isNotNull())
         .groupBy(key, F.window(right.time, interval(span)))
         .agg(F.min(seen).alias("_first"), F.max(seen).alias("_last"))
         .select(key, "_first", "_last", F.window_time("window").alias("_span_end"))
@@ -79,8 +90,8 @@ def without_partner(
     at, reach = F.unix_micros(left.time), tolerance // timedelta(microseconds=1)
     overlaps = (F.col("_first") <= at + reach) & (F.col("_last") >= at - reach)
     joined = _range_join(
-        Timed(waiting, left.time),
-        Timed(spans, "_span_end"),
+        replace(left, rows=waiting),
+        Side(spans, "_span_end"),
         key,
         before=tolerance,
         after=tolerance + span,
@@ -90,9 +101,24 @@ def without_partner(
     return joined.where(F.col("_first").isNull()).select(*left.rows.columns)
 
 
+def _keyed(left: Side, right: Side, key: str, how: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides ready to be joined, and the columns to join on: the key and any salts."""
+    if how not in ("inner", "left"):
+        raise ValueError(f"a join of streams is 'inner' or 'left', not {how!r}")
+    left_rows, right_rows, keys = left.rows, right.rows.dropna(subset=key), [key]
+    if left.hot_keys:
+        keys.append("_left_salt")
+        left_rows, right_rows = salt_hot_keys(left_rows, right_rows, key, left.hot_keys, keys[-1])
+    # In an outer join each copy of a left row would be reported as unmatched on its own.
+    if right.hot_keys and how == "inner":
+        keys.append("_right_salt")
+        right_rows, left_rows = salt_hot_keys(right_rows, left_rows, key, right.hot_keys, keys[-1])
+    return left_rows, right_rows, keys
+
+
 def _range_join(
-    left: Timed,
-    right: Timed,
+    left: Side,
+    right: Side,
     key: str,
     before: timedelta,
     after: timedelta,
@@ -111,16 +137,16 @@ def _range_join(
         micros = F.unix_micros(time)
         return micros - F.pmod(micros, F.lit(slot_micros))
 
+    left_rows, right_rows, keys = _keyed(left, right, key, how)
     first_slot = slot(right_time - F.lit(after))
-    waiting = left.rows.withColumn("_slot", slot(left_time))
-    offered = right.rows.withColumnRenamed(key, "_key").withColumn(
-        "_offered_to", F.explode(F.array(first_slot, first_slot + slot_micros))
-    )
+    both_slots = F.explode(F.array(first_slot, first_slot + slot_micros))
+    on_the_right = {name: f"_offered_{name}" for name in (*keys, "_slot")}
+    waiting = left_rows.withColumn("_slot", slot(left_time))
+    offered = right_rows.withColumn("_slot", both_slots).withColumnsRenamed(on_the_right)
     meets = [
-        F.col(key) == F.col("_key"),
-        F.col("_slot") == F.col("_offered_to"),
+        *(F.col(name) == F.col(other) for name, other in on_the_right.items()),
         right_time >= left_time - F.lit(before),
         right_time <= left_time + F.lit(after),
         condition,
     ]
-    return waiting.join(offered, meets, how).drop("_key", "_slot", "_offered_to")
+    return waiting.join(offered, meets, how).drop(*keys[1:], "_slot", *on_the_right.values())

@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MIB = 1024 * 1024
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's default encoding, this one has statistics by which a time filter skips data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
 }
+# Lets a task write a few partition folders side by side instead of sorting its rows first.
+CONCURRENT_WRITERS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 
 def build_session(
@@ -52,13 +62,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item], threads: int = 8
+) -> list[Result]:
+    """Submit the Spark jobs of several items at once, where one alone would leave cores idle."""
+    with ThreadPoolExecutor(threads) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in started]
+
+
 def cluster_width(spark: SparkSession) -> int:
     """How many tasks it takes to keep the session busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def partitions_for(spark: SparkSession, parquet_bytes: int) -> int:
+def partitions_for(spark: SparkSession, parquet_bytes: float) -> int:
     """A partition count for work that adaptive execution cannot resize, such as stream state.
 
     Small inputs get a partition per 2 MiB until every core has one. Beyond that the count grows

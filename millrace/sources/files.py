@@ -51,8 +51,12 @@ def watch_parquet(
 
 def source_file_name() -> Column:
     """The name of the file that a row was read from."""
-    # Spark gives the name as part of a URI, in which a plus sign is not an encoded space.
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return percent_decoded(F.col("_metadata.file_name"))
+
+
+def percent_decoded(text: Column) -> Column:
+    """Undo the escapes of a path, in which a plus sign does not stand for a space."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def _required(schema: str) -> str:

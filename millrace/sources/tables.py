@@ -19,11 +19,17 @@ class Table:
     arrival: str | None = None
 
     def path(self, data_dir: str) -> str:
+        """Where the table lies: a file, or a folder of files."""
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table as bounded input."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
+    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table as a stream that delivers all of it in the first batch."""
+        return self.watch(spark, self.path(data_dir))
+
     def watch(self, spark: SparkSession, path: str) -> DataFrame:
         """Stream the rows of this table's schema that are, or will appear, at ``path``."""
         return watch_parquet(spark, path, self.schema)
@@ -38,11 +44,9 @@ class TopicTable(Table):
     arrival: str = "received_at"
 
     def topic(self, spark: SparkSession, data_dir: str) -> FolderTopic:
+        """The table as a topic that can be read from and up to given offsets."""
         return FolderTopic(spark, self.topic_name, self.path(data_dir))
 
-    def watch(self, spark: SparkSession, path: str) -> DataFrame:
-        return FolderTopic(spark, self.topic_name, path).stream()
-
 
 TIP_LOG = TopicTable("tip_log", topic_name="tips")
 TIP_LOG_COMMITS = Table(

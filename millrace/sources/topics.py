@@ -27,6 +27,9 @@ RECORD_SCHEMA = (
 )
 POSITION = ("partition_no", "msg_offset")
 
+# Positions hold one number per partition, and no broker runs a topic with more partitions.
+MAX_PARTITIONS = 200_000
+
 
 class Topic(Protocol):
     """A position is ``earliest``, ``latest`` or JSON such as ``{"tips": {"0": 10}}``."""
@@ -56,10 +59,17 @@ class Broker(Protocol):
         """Publish rows of ``topic``, ``key`` and ``value``. A retry brings the same tag."""
 
 
+def fetch_per_partition(rows: DataFrame) -> list[tuple]:
+    """Fetch a table with one row per topic partition, sorted; refuse one that is too long."""
+    fetched = rows.take(MAX_PARTITIONS + 1)
+    if len(fetched) > MAX_PARTITIONS:
+        raise ValueError(f"a topic can have at most {MAX_PARTITIONS} partitions")
+    return sorted(map(tuple, fetched))
+
+
 def end_offsets(records: DataFrame) -> dict[int, int]:
-    """The offset after the last record of each partition: one number per partition."""
-    ends = records.groupBy("partition_no").agg(F.max("msg_offset") + 1)
-    return dict(ends.collect())
+    """The offset after the last record of each partition."""
+    return dict(fetch_per_partition(records.groupBy("partition_no").agg(F.max("msg_offset") + 1)))
 
 
 @dataclass(frozen=True)
@@ -163,4 +173,4 @@ class FolderBroker:
             F.lit(0).alias("timestamp_type"),
             F.current_timestamp().alias("received_at"),
         )
-        append_once(records, self.root, tag, partition_by=["topic"])
+        append_once(FileSystem(self.spark), records, self.root, tag, partition_by=["topic"])

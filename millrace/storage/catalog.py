@@ -5,10 +5,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.session import cluster_width, scoped_settings
+from millrace.session import scoped_settings
 
 
 def unique_table_name(prefix: str) -> str:
@@ -40,7 +39,5 @@ def overwrite_partitions(rows: DataFrame, name: str, partition: str) -> None:
 
 
 def _clustered(rows: DataFrame, partition: str) -> DataFrame:
-    """Ranges of equal size: a small partition becomes one file, a large one is shared by tasks."""
-    return rows.repartitionByRange(
-        cluster_width(rows.sparkSession), F.col(partition), F.xxhash64(*rows.columns)
-    )
+    """A small partition becomes one file; adaptive execution shares a large one among tasks."""
+    return rows.hint("rebalance", partition)

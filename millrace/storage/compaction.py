@@ -7,11 +7,12 @@ import logging
 import math
 import posixpath
 import uuid
+from itertools import compress
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.session import MIB
+from millrace.session import MIB, side_by_side
 from millrace.storage.filesystem import FileSystem
 from millrace.storage.folders import FILE_SINK_LOG, save
 
@@ -53,19 +54,20 @@ def compact_folder(
     if len(originals) <= file_count:
         return False
 
-    replaced = list(originals)
-    if files.exists(f"{folder}/{FILE_SINK_LOG}"):
-        if not stream_finished:
-            raise ValueError(f"{folder} belongs to a file sink that could not resume afterwards")
-        replaced.insert(0, FILE_SINK_LOG)
+    if files.exists(f"{folder}/{FILE_SINK_LOG}") and not stream_finished:
+        raise ValueError(f"{folder} belongs to a file sink that could not resume afterwards")
     rows = _read_listed(spark, folder, originals)
 
-    copied, expected = save(rows.coalesce(file_count), f"{folder}/{_COPY}").count(), rows.count()
-    if copied == expected:
-        files.write_text(f"{folder}/{_MANIFEST}", json.dumps(replaced))
+    files.move(files.new_folder(folder, "_draft"), f"{folder}/{_WORK_FOLDER}")
+    try:
+        copied = save(rows.coalesce(file_count), f"{folder}/{_COPY}").count()
+        if copied != (expected := rows.count()):
+            raise RuntimeError(f"the copy of {folder} has {copied} rows instead of {expected}")
+    except Exception:
+        files.discard(f"{folder}/{_WORK_FOLDER}")
+        raise
+    files.write_text(f"{folder}/{_MANIFEST}", json.dumps(list(originals)))
     _complete_exchange(files, folder, backup)
-    if copied != expected:
-        raise RuntimeError(f"the copy of {folder} has {copied} rows instead of {expected}")
     log.info("compacted %s: %d rows, %d files into %d", folder, copied, len(originals), file_count)
     return True
 
@@ -85,13 +87,14 @@ def compact_partitions(
     files = FileSystem(spark)
     if files.exists(f"{folder}/{FILE_SINK_LOG}"):
         raise ValueError(f"{folder} belongs to a file sink, whose log would hide compacted files")
-    compacted = []
-    for name in files.names(folder):
-        key, _, value = name.partition("=")
-        closed = key == column and value < before
-        if closed and compact_folder(spark, f"{folder}/{name}", f"{backup}/{name}", file_bytes):
-            compacted.append(value)
-    return compacted
+    partitions = (name.partition("=") for name in files.names(folder))
+    closed = [value for key, _, value in partitions if key == column and value < before]
+
+    def compact(value: str) -> bool:
+        name = f"{column}={value}"
+        return compact_folder(spark, f"{folder}/{name}", f"{backup}/{name}", file_bytes)
+
+    return list(compress(closed, side_by_side(spark, compact, closed)))
 
 
 def _read_listed(spark: SparkSession, folder: str, listed: dict[str, int]) -> DataFrame:
@@ -105,13 +108,19 @@ def _read_listed(spark: SparkSession, folder: str, listed: dict[str, int]) -> Da
 
 def _complete_exchange(files: FileSystem, folder: str, backup: str) -> None:
     """Carry out the manifest if there is one, and clear the working sub-folder out of the way."""
-    if not files.exists(f"{folder}/{_WORK_FOLDER}"):
+    work, kept = f"{folder}/{_WORK_FOLDER}", f"{backup}/{uuid.uuid4().hex}"
+    if not files.exists(work):
         return
-    kept = f"{backup}/{uuid.uuid4().hex}"
     if files.exists(f"{folder}/{_MANIFEST}"):
-        for name in files.names(f"{folder}/{_COPY}"):
-            files.move(f"{folder}/{_COPY}/{name}", f"{folder}/{name}")
-        for name in json.loads(files.read_text(f"{folder}/{_MANIFEST}")):
-            if files.exists(f"{folder}/{name}"):
-                files.move(f"{folder}/{name}", f"{kept}/{name}")
-    files.move(f"{folder}/{_WORK_FOLDER}", f"{kept}/{_WORK_FOLDER}")
+        files.move_content(f"{folder}/{_COPY}", folder)
+        if files.exists(f"{folder}/{FILE_SINK_LOG}"):
+            files.move(f"{folder}/{FILE_SINK_LOG}", f"{kept}/{FILE_SINK_LOG}")
+        replaced = set(json.loads(files.read_text(f"{folder}/{_MANIFEST}")))
+        left = [name for name in files.names(folder) if name in replaced]
+        files.make_folder(kept)
+        files.move_all([(f"{folder}/{name}", f"{kept}/{name}") for name in left])
+    if files.owns(work):
+        files.discard(work)
+    else:
+        # What a stopped run left behind is kept with the originals.
+        files.move(work, f"{kept}/{_WORK_FOLDER}")

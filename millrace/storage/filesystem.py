@@ -5,11 +5,15 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# A rename waits for the file system's server, so many of them are sent side by side.
+_MOVES_AT_ONCE = 32
+
 
 def is_hidden(name: str) -> bool:
     """Whether Spark's file readers pass over a file or folder of this name."""
@@ -93,6 +97,31 @@ class FileSystem:
             self._own_folders.remove(source)
             self._own_folders.add(target)
 
+    def move_all(self, moves: Sequence[tuple[str, str]]) -> None:
+        """Carry out pairs of source and target, in any order."""
+        if len(moves) <= _MOVES_AT_ONCE:
+            for source, target in moves:
+                self.move(source, target)
+            return
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(self.move, *zip(*moves, strict=True)))
+
+    def move_content(self, source: str, target: str) -> list[str]:
+        """Add what is visible in one folder to another, in the fewest renames; return the paths."""
+        moves = list(self._merging_moves(source, target))
+        self.move_all(moves)
+        return [added for _, added in moves]
+
+    def _merging_moves(self, source: str, target: str) -> Iterator[tuple[str, str]]:
+        for status in self._entries(source):
+            name = status.getPath().getName()
+            if is_hidden(name):
+                continue
+            if status.isDirectory() and self.exists(f"{target}/{name}"):
+                yield from self._merging_moves(f"{source}/{name}", f"{target}/{name}")
+            else:
+                yield f"{source}/{name}", f"{target}/{name}"
+
     def set_modified(self, path: str, epoch_millis: int) -> None:
         system, location = self._locate(path)
         system.setTimes(location, epoch_millis, -1)
@@ -137,6 +166,11 @@ class FileSystem:
         system.delete(location, True)
         self._own_folders.remove(folder)
 
+    def discard_all(self) -> None:
+        """Remove every folder that this object has created."""
+        for folder in list(self._own_folders):
+            self.discard(folder)
+
     @contextmanager
     def scratch(self, parent: str, prefix: str = "_draft") -> Iterator[str]:
         """A new folder that is discarded after the block, unless the block has moved it."""

@@ -32,6 +32,7 @@ def declare_schema(spark: SparkSession, folder: str, schema: StructType) -> None
 
 
 def declared_schema(spark: SparkSession, folder: str) -> StructType:
+    """The columns that :func:`declare_schema` has recorded."""
     return _parse_schema(FileSystem(spark).read_text(f"{folder}/{SCHEMA_FILE}"))
 
 
@@ -73,21 +74,17 @@ def write_once(
 
 
 def append_once(
-    rows: DataFrame, folder: str, tag: str, partition_by: Sequence[str] = ()
+    files: FileSystem, rows: DataFrame, folder: str, tag: str, partition_by: Sequence[str] = ()
 ) -> list[str]:
-    """Append rows exactly once per ``tag``, and return the files that this call added.
+    """Append rows exactly once per ``tag``; return the files and folders that this call added.
 
-    The rows are first written whole to a journal entry named by the tag, and its files are then
-    moved into place. A repeated call finds the entry and moves only what is left in it, so the
-    sub-folders of one append stay consistent with each other even if the rows are random.
+    The rows are first written whole to a journal entry named by the tag, and then moved into
+    place; a new partition appears in one rename. A repeated call finds the entry and moves only
+    what is left in it, so the partitions of one append agree even if the rows are random.
     """
-    files = FileSystem(rows.sparkSession)
     entry = f"{folder}/{JOURNAL_FOLDER}/{tag}"
     write_once(files, rows, entry, partition_by)
-    left = files.data_files(entry)
-    for path in left:
-        files.move(f"{entry}/{path}", f"{folder}/{path}")
-    return [f"{folder}/{path}" for path in left]
+    return files.move_content(entry, folder)
 
 
 def count_appends(spark: SparkSession, folder: str) -> int:

@@ -118,7 +118,8 @@ class KeyedTable:
             self._publish(self._combine(layers), layers[-1]._replace(first=layers[0].first))
 
     def _publish(self, rows: DataFrame, layer: _Layer) -> None:
-        write_once(self._files, rows, self._path(layer))
+        # In key order, Parquet's statistics lead a lookup to one page of each file.
+        write_once(self._files, rows.sortWithinPartitions(*self.keys), self._path(layer))
         # Readers may still be scanning a superseded layer, so it stays for a while. Layers that
         # another run wrote stay for good; superseded() lists them for a retention job.
         now = time.monotonic()

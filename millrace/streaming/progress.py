@@ -8,7 +8,8 @@ from datetime import UTC, datetime
 from typing import Any
 
 import pyarrow
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -62,6 +63,18 @@ def _figures(report: Mapping[str, Any]) -> dict[str, Any]:
     }
 
 
+def window_progress(metrics: DataFrame, period: str) -> DataFrame:
+    """From the batch metrics of a windowed aggregation, its standing at the end of each period."""
+    periods = metrics.groupBy(period).agg(
+        F.sum("input_rows").alias("input_rows"),
+        F.max("watermark").alias("watermark"),
+        F.sum("state_rows_removed").alias("closed_windows"),
+        F.max_by("state_rows", "batch_id").alias("open_windows"),
+    )
+    so_far = Window.orderBy(period)
+    return periods.withColumn("closed_windows", F.sum("closed_windows").over(so_far))
+
+
 def report_rows(spark: SparkSession, rows: list[dict[str, Any]], schema: str) -> DataFrame:
     """A few rows of figures as a DataFrame, built without starting Python workers."""
     columns = StructType.fromDDL(schema)
@@ -94,4 +107,5 @@ class MetricsTable:
             self._last_recorded.update({batch["run_id"]: batch["batch_id"] for batch in new})
 
     def read(self) -> DataFrame:
+        """All batches recorded so far."""
         return read_folder(self._spark, self._folder)

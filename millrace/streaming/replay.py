@@ -1,169 +1,153 @@
-"""Feeding recorded tables through streaming jobs, for backfills and rehearsals."""
+"""Running streaming jobs over recorded tables, for backfills and rehearsals."""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack
+from datetime import date, datetime
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import utc_day
-from millrace.session import MIB, partitions_for, scoped_settings
+from millrace.session import MIB, partitions_for
 from millrace.sources.tables import Table
 from millrace.storage.filesystem import FileSystem
 from millrace.storage.folders import read_folder
 from millrace.storage.keyed import KeyedTable
-from millrace.storage.workspace import new_workspace, scratch_workspace
+from millrace.storage.workspace import new_workspace
 from millrace.streaming import sinks
-from millrace.streaming.settings import (
-    AS_SOON_AS_POSSIBLE,
-    CONCURRENT_WRITERS,
-    UNTIL_CAUGHT_UP,
-    StreamSettings,
-)
+from millrace.streaming.inbox import staged_deliveries
+from millrace.streaming.settings import AS_SOON_AS_POSSIBLE, UNTIL_CAUGHT_UP, StreamSettings
 from millrace.streaming.supervisor import Supervisor
 
 # The state that a smaller recording can cause fits on any heap, where it is faster to reach.
 _STATE_ON_DISK_FROM = 32 * MIB
+# What is left of the input once every task has reduced it to a row per window.
+_SMALL_STATE_SHARE = 0.02
+# Counting the rows in RocksDB costs a read for every write, and only metrics need the count.
+_UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 
 Job = Callable[..., StreamingQuery]
+Transform = Callable[..., DataFrame]
 
 
 class Replay:
-    """One replay of tables from ``data_dir``.
+    """One replay of recorded tables, with a workspace for its outputs and checkpoints.
 
-    A table is either streamed from where it lies, or cut into labelled deliveries that appear in
-    a watched folder in the order of their labels. Deliveries of several tables that share a label
-    appear together. They are removed when the ``with`` block ends; outputs and checkpoints stay.
+    A *transform* takes one stream per table as its first arguments and returns a stream. A *job*
+    takes the same, and ``settings`` as a keyword, and returns the query that it has started.
 
-    A job is any function that starts a stream and takes its ``settings`` as a keyword.
+    State is sized for the tables. ``small_state`` says that it grows with the time they span and
+    not with their rows, as for counts per window.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        self.spark = spark
+    def __init__(
+        self, spark: SparkSession, data_dir: str, *tables: Table, small_state: bool = False
+    ) -> None:
+        self._spark = spark
         self._data_dir = data_dir
+        self._tables = tables
+        self._small_state = small_state
         self._files = FileSystem(spark)
         self._workspace = new_workspace(spark)
-        self._cleanup = ExitStack()
-        self._moves: dict[str, list[tuple[str, str]]] = defaultdict(list)
-        self._table_bytes: dict[str, int] = {}
+        self._input_bytes = sum(self._files.size(table.path(data_dir)) for table in tables)
+        self._restart_at: Column | None = None
 
-    def __enter__(self) -> Replay:
-        return self
+    def restarted(self, at: datetime | None = None) -> Replay:
+        """End the job after the rows that arrived before ``at``, and resume it for the rest.
 
-    def __exit__(self, *error: object) -> None:
-        self._cleanup.close()
+        By default that happens in the middle of the time that the tables span.
+        """
+        self._restart_at = self._half_way() if at is None else F.lit(at)
+        return self
 
     def output(self, name: str) -> str:
-        """A path for something that outlives the replay."""
+        """A path in the replay's workspace."""
         return f"{self._workspace}/{name}"
 
-    def scratch(self) -> str:
-        """A new folder that is removed with the replay."""
-        return self._cleanup.enter_context(scratch_workspace(self.spark))
-
     def settings(self, name: str | None = None, trigger: str = UNTIL_CAUGHT_UP) -> StreamSettings:
-        """A checkpoint per name, and state that is sized for the tables being replayed."""
-        input_bytes = sum(self._table_bytes.values())
+        """Settings with one checkpoint per name."""
+        share = _SMALL_STATE_SHARE if self._small_state else 1
         return StreamSettings(
             checkpoint=self.output(f"checkpoints/{name or 'stream'}"),
             trigger=trigger,
             name=name,
-            state_partitions=partitions_for(self.spark, input_bytes),
-            state_on_disk=input_bytes >= _STATE_ON_DISK_FROM,
+            state_partitions=partitions_for(self._spark, self._input_bytes * share),
+            state_on_disk=not self._small_state and self._input_bytes >= _STATE_ON_DISK_FROM,
+            spark_settings=_UNCOUNTED_STATE,
         )
 
-    def read(self, table: Table) -> DataFrame:
-        """A table as bounded input, such as the static side of a join."""
-        self._measure(table)
-        return table.read(self.spark, self._data_dir)
-
-    def at_once(self, table: Table) -> DataFrame:
-        """Stream a table from where it lies, all of it in the first batch."""
-        self._measure(table)
-        return table.watch(self.spark, table.path(self._data_dir))
-
-    def daily(self, table: Table, *columns: str) -> DataFrame:
-        """Stream a table, or only some of its columns, in one delivery per UTC day of arrival."""
-        wanted = columns or ("*",)
-        inbox = self.deliver(table, utc_day(table.arrival), wanted)
-        return table.watch(self.spark, inbox).select(*wanted)
-
-    def deliver(self, table: Table, label: Column, columns: Sequence[str] = ("*",)) -> str:
-        """Cut a table into Parquet deliveries without a shuffle; return the folder to watch."""
-        labelled = self.read(table).select(*columns, label.alias("delivery"))
-        staged = f"{self.scratch()}/staged"
-        with scoped_settings(self.spark, CONCURRENT_WRITERS):
-            labelled.write.partitionBy("delivery").parquet(staged)
-        return self.enqueue(staged)
-
-    def enqueue(self, staged: str) -> str:
-        """Queue the sub-folders ``delivery=<label>`` of a folder; return the folder to watch."""
-        inbox = f"{staged}-inbox"
-        self._files.make_folder(inbox)
-        for name in self._files.names(staged):
-            label = name.removeprefix("delivery=")
-            self._moves[label].append((f"{staged}/{name}", f"{inbox}/{name}"))
-        return inbox
-
-    @property
-    def pending(self) -> list[str]:
-        """The labels that have not been released, in order."""
-        return sorted(self._moves)
-
-    def release(self, count: int | None = None) -> None:
-        """Let the next ``count`` deliveries appear, or all that are left."""
-        for label in self.pending[:count]:
-            for source, target in self._moves.pop(label):
-                self._files.move(source, target)
-
-    def one_by_one(self) -> Iterator[str]:
-        """Release one delivery per step and yield its label."""
-        for label in self.pending:
-            self.release(1)
-            yield label
-
-    def in_two_halves(self) -> Iterator[None]:
-        """Release half of the deliveries in one step, and the rest, if any, in another."""
-        self.release((len(self.pending) + 1) // 2)
-        yield
-        if self.pending:
-            self.release()
-            yield
-
-    def catch_up(self, job: Job, *arguments: Any, **keywords: Any) -> StreamingQuery:
-        """Start a job from its checkpoint and wait until it has processed what was released."""
+    def runs(self) -> Iterator[list[DataFrame]]:
+        """For each start of the job, one stream per table. No table is copied for this."""
+        if self._restart_at is None:
+            yield [table.stream(self._spark, self._data_dir) for table in self._tables]
+            return
+        nothing_yet = self._files.new_folder(self._workspace, "empty")
+        yield [self._in_two_parts(table, nothing_yet) for table in self._tables]
+        yield [self._in_two_parts(table, table.path(self._data_dir)) for table in self._tables]
+
+    def catch_up(self, job: Job, *arguments: Any, **keywords: Any) -> None:
+        """Start a job with exactly these arguments and wait until it has processed its input."""
         keywords.setdefault("settings", self.settings())
-        query = job(*arguments, **keywords)
-        Supervisor([query]).wait()
-        return query
+        Supervisor([job(*arguments, **keywords)]).wait()
 
     def run(self, job: Job, *arguments: Any, **keywords: Any) -> None:
-        """Run a job over everything. Given several deliveries, it is restarted half-way."""
-        for _ in self.in_two_halves():
-            self.catch_up(job, *arguments, **keywords)
-
-    def run_each_delivery(self, job: Job, *arguments: Any, **keywords: Any) -> None:
-        """Keep a job running, and let it finish each delivery before the next one appears."""
-        keywords.setdefault("settings", self.settings(trigger=AS_SOON_AS_POSSIBLE))
-        with Supervisor([job(*arguments, **keywords)]) as supervisor:
-            for _ in self.one_by_one():
-                supervisor.catch_up()
-
-    def appended(self, stream: DataFrame) -> DataFrame:
-        """:meth:`run` a stream into a Parquet folder and read that back."""
-        folder = self.output("rows")
-        self.run(sinks.to_parquet, stream, folder)
-        return read_folder(self.spark, folder)
+        """Run a job over the tables."""
+        for streams in self.runs():
+            self.catch_up(job, *streams, *arguments, **keywords)
 
-    def upserted(self, stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """:meth:`run` the changes of an aggregation into a keyed table and read that back."""
-        table = KeyedTable(self.spark, self.output("table"), keys)
-        self.run(sinks.to_keyed_table, stream, table)
+    def appended(self, transform: Transform, *arguments: Any) -> DataFrame:
+        """Stream the tables through a transform into a Parquet folder, and read that back."""
+        folder = self.output("rows")
+        for streams in self.runs():
+            self.catch_up(sinks.to_parquet, transform(*streams, *arguments), folder)
+        return read_folder(self._spark, folder)
+
+    def upserted(self, transform: Transform, *arguments: Any, keys: Sequence[str]) -> DataFrame:
+        """Stream the tables through an aggregation into a keyed table, and read that back."""
+        table = KeyedTable(self._spark, self.output("table"), keys)
+        for streams in self.runs():
+            self.catch_up(sinks.to_keyed_table, transform(*streams, *arguments), table)
         return table.read()
 
-    def _measure(self, table: Table) -> None:
-        self._table_bytes[table.name] = self._files.size(table.path(self._data_dir))
+    def run_day_by_day(
+        self,
+        job: Job,
+        *arguments: Any,
+        columns: Sequence[str] = ("*",),
+        after_day: Callable[[date, StreamingQuery], None] = lambda day, query: None,
+    ) -> None:
+        """Keep a job running on one table, which arrives in one delivery per UTC day.
+
+        The job finishes each delivery, and ``after_day`` is called, before the next one appears.
+        The deliveries are a temporary copy of ``columns``.
+        """
+        [table] = self._tables
+        rows = table.read(self._spark, self._data_dir)
+        dated = rows.select(*columns, utc_day(table.arrival).alias("delivery"))
+        with staged_deliveries(dated) as inbox:
+            stream = table.watch(self._spark, inbox.folder).select(*columns)
+            query = job(stream, *arguments, settings=self.settings(trigger=AS_SOON_AS_POSSIBLE))
+            with Supervisor([query]) as supervisor:
+                for day in inbox.one_by_one():
+                    supervisor.catch_up()
+                    after_day(date.fromisoformat(day), query)
+
+    def _in_two_parts(self, table: Table, later_path: str) -> DataFrame:
+        """Two sources, split at the restart. Only the checkpoint knows that the first is read."""
+        arrival = F.col(table.arrival)
+        earlier = table.stream(self._spark, self._data_dir).where(arrival < self._restart_at)
+        is_later = (arrival >= self._restart_at) | arrival.isNull()
+        return earlier.union(table.watch(self._spark, later_path).where(is_later))
+
+    def _half_way(self) -> Column:
+        arrivals = [
+            table.read(self._spark, self._data_dir).select(F.unix_seconds(table.arrival))
+            for table in self._tables
+        ]
+        seconds = reduce(DataFrame.union, arrivals).toDF("second")
+        [middle] = seconds.agg((F.min("second") + F.max("second")) / 2).first()
+        return F.timestamp_seconds(F.lit(middle or 0))

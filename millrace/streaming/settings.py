@@ -4,21 +4,19 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.session import scoped_settings
+from millrace.session import CONCURRENT_WRITERS, scoped_settings
 from millrace.storage.filesystem import FileSystem
 
 UNTIL_CAUGHT_UP = "until caught up"
 AS_SOON_AS_POSSIBLE = "0 seconds"
 
-# Lets a task write a few partition folders side by side instead of sorting its rows first.
-CONCURRENT_WRITERS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
-
 _EVERY_STREAM = {
     **CONCURRENT_WRITERS,
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
@@ -62,17 +60,23 @@ class StreamSettings:
     spark_settings: Mapping[str, str] = field(default_factory=dict)
 
     def with_spark_settings(self, more: Mapping[str, str]) -> StreamSettings:
+        """A copy with further SQL settings."""
         return replace(self, spark_settings={**self.spark_settings, **more})
 
+    def decide_once(self, spark: SparkSession, subject: str, decide: Callable[[], Any]) -> Any:
+        """A JSON value that the first start decides and every restart finds in the checkpoint."""
+        if not self.checkpoint:
+            raise ValueError("this stream needs a checkpoint location to resume from")
+        path = f"{self.checkpoint}/{subject}.json"
+        return json.loads(FileSystem(spark).remember(path, lambda: json.dumps(decide())))
+
     def claim_checkpoint(self, spark: SparkSession) -> str:
         """Return an id that lasts as long as the checkpoint; refuse a missing or foreign one.
 
         A stream that took over another's checkpoint would skip all that the other has read.
         """
-        if not self.checkpoint:
-            raise ValueError("this stream needs a checkpoint location to resume from")
-        claim = json.dumps({"name": self.name, "id": uuid.uuid4().hex})
-        owner = json.loads(FileSystem(spark).remember(f"{self.checkpoint}/owner", lambda: claim))
+        claim = {"name": self.name, "id": uuid.uuid4().hex}
+        owner = self.decide_once(spark, "owner", lambda: claim)
         if owner["name"] != self.name:
             raise ValueError(f"checkpoint {self.checkpoint} belongs to stream {owner['name']!r}")
         return owner["id"]

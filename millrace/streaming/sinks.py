@@ -3,55 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from millrace.session import cached, scoped_settings
+from millrace.session import cached
 from millrace.sources.topics import Broker
 from millrace.storage.catalog import register_parquet
 from millrace.storage.filesystem import FileSystem
-from millrace.storage.folders import append_once, declare_schema
+from millrace.storage.folders import declare_schema
 from millrace.storage.keyed import KeyedTable, UpsertTable
+from millrace.streaming.batches import Batch, for_each_batch, stream_writer
 from millrace.streaming.settings import StreamSettings
 
 log = logging.getLogger(__name__)
 
-# Spark turns adaptive execution off for a stateful stream. The work on a finished batch holds no
-# state, and needs it to split skewed joins and to size its shuffles.
-_BATCH_WORK = {"spark.sql.adaptive.enabled": "true"}
-
-
-class Batch(NamedTuple):
-    """One micro-batch. ``tag`` is unique among all streams and the same in every retry."""
-
-    rows: DataFrame
-    id: int
-    tag: str
-
-
-def for_each_batch(
-    stream: DataFrame,
-    handle: Callable[[Batch], None],
-    settings: StreamSettings,
-    mode: str = "append",
-) -> StreamingQuery:
-    """Hand each batch to ``handle``, which has to cope with getting the last one again."""
-    writer = _writer(stream, mode)
-    stream_id = settings.claim_checkpoint(stream.sparkSession)
-    name = settings.name or stream_id
-
-    def run(rows: DataFrame, batch_id: int) -> None:
-        log.info("stream %s: batch %d started", name, batch_id)
-        with scoped_settings(rows.sparkSession, _BATCH_WORK):
-            handle(Batch(rows, batch_id, f"{stream_id}-{batch_id}"))
-        log.info("stream %s: batch %d finished", name, batch_id)
-
-    return settings.start(stream.sparkSession, writer.foreachBatch(run))
-
 
 def to_console(
     stream: DataFrame,
@@ -61,13 +29,13 @@ def to_console(
     rows_shown: int = 20,
 ) -> StreamingQuery:
     """Print the start of each batch. For trying out small streams: batches leave the executors."""
-    writer = _writer(stream, mode).format("console").options(truncate=truncate, numRows=rows_shown)
-    return settings.start(stream.sparkSession, writer)
+    writer = stream_writer(stream, mode).options(truncate=truncate, numRows=rows_shown)
+    return settings.start(stream.sparkSession, writer.format("console"))
 
 
 def to_memory(stream: DataFrame, settings: StreamSettings, mode: str = "append") -> StreamingQuery:
     """Hold a small stream in a view named like the stream. :func:`to_live_table` takes any size."""
-    return settings.start(stream.sparkSession, _writer(stream, mode).format("memory"))
+    return settings.start(stream.sparkSession, stream_writer(stream, mode).format("memory"))
 
 
 def to_parquet(
@@ -75,7 +43,7 @@ def to_parquet(
 ) -> StreamingQuery:
     """Append through Spark's file sink, whose log shows readers only completed batches."""
     spark = stream.sparkSession
-    writer = _writer(stream, "append").format("parquet").option("path", folder)
+    writer = stream_writer(stream, "append").format("parquet").option("path", folder)
     stream_id = settings.claim_checkpoint(spark)
     # The sink passes over batch numbers that it has seen, so a second stream would lose rows.
     if FileSystem(spark).remember(f"{folder}/_writer", lambda: stream_id) != stream_id:
@@ -102,7 +70,7 @@ def to_folder(
         return rows.withColumn("batch_id", F.lit(batch_id).cast("long")) if with_batch_id else rows
 
     def append(batch: Batch) -> None:
-        append_once(numbered(batch.rows, batch.id), folder, batch.tag, partition_by)
+        batch.append(numbered(batch.rows, batch.id), folder, partition_by)
 
     declare_schema(stream.sparkSession, folder, numbered(stream, 0).schema)
     return for_each_batch(stream, append, settings, mode)
@@ -119,7 +87,7 @@ def to_routes(
     def deliver(batch: Batch) -> None:
         written = Observation()
         counts = [F.count_if(F.col(column) == route).alias(route) for route in routes]
-        append_once(batch.rows.observe(written, *counts), folder, batch.tag, [column])
+        batch.append(batch.rows.observe(written, *counts), folder, [column])
         for route, rows in written.get.items():
             log.info("batch %d: %d rows in %s/%s=%s", batch.id, rows, folder, column, route)
 
@@ -180,7 +148,7 @@ def to_topic(
             broker.send(as_messages(batch.rows, topic), batch.tag)
             return
         with cached(batch.rows) as rows:
-            append_once(rows.where(~sendable), unsent, batch.tag)
+            batch.append(rows.where(~sendable), unsent)
             broker.send(as_messages(rows.where(sendable), topic), batch.tag)
 
     if unsent is not None:
@@ -204,9 +172,3 @@ def as_messages(rows: DataFrame, topic: str | None = None) -> DataFrame:
         (F.col("key") if "key" in types else F.lit(None)).cast("binary").alias("key"),
         F.coalesce("value", F.raise_error("a message has no value")).cast("binary").alias("value"),
     )
-
-
-def _writer(stream: DataFrame, mode: str) -> DataStreamWriter:
-    if not stream.isStreaming:
-        raise ValueError("a bounded table was given where a stream is needed")
-    return stream.writeStream.outputMode(mode)
