@@ -12,7 +12,7 @@ from millrace.functions.payloads import csv_fields, csv_message, json_message, s
 from millrace.jobs.tips.records import KEPT_FIELDS, TUMBLING, select_tips, tip_rows
 from millrace.operators.dedup import keep_one_per_window
 from millrace.operators.windows import BOUNDS
-from millrace.sources.topics import POSITION
+from millrace.sources.topics import POSITION, Broker
 from millrace.storage.keyed import KeyedTable
 from millrace.streaming import sinks
 from millrace.streaming.settings import StreamSettings

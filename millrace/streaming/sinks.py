@@ -102,7 +102,7 @@ def to_live_table(
     spark = stream.sparkSession
 
     def append(batch: Batch) -> None:
-        append_once(batch.rows, folder, batch.tag)
+        batch.append(batch.rows, folder)
         spark.catalog.refreshTable(table)
 
     declare_schema(spark, folder, stream.schema)
