@@ -11,14 +11,16 @@ from millrace.jobs.invoices.records import HEADER
 from millrace.sources.files import percent_decoded
 from millrace.streaming.inbox import Inbox, staged_deliveries
 
+LINES_PER_WRITER = 250_000
+
 # The CSV writer starts every file with a header, which the text writer cannot do. All its special
 # characters are set to ones that no line holds, so that it passes a single column on unchanged.
 _LINES_AS_THEY_ARE = {
     "header": "true",
     "sep": "\r",
     "comment": "\n",
-    "quote": "￿",
-    "escape": "￿",
+    "quote": "\uffff",
+    "escape": "\uffff",
     "escapeQuotes": "false",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
@@ -35,15 +37,18 @@ def dropped_lines(recorded: DataFrame, delivery: Column) -> AbstractContextManag
     return _staged(recorded.where(F.col("line_no") > 1), delivery)
 
 
-def dropped_files(recorded: DataFrame) -> AbstractContextManager[Inbox]:
-    """Stage each recorded file as one file again, in a delivery that is named after it.
+def dropped_files(
+    recorded: DataFrame, lines_per_writer: int = LINES_PER_WRITER
+) -> AbstractContextManager[Inbox]:
+    """Stage each recorded file as a delivery that is named after it.
 
-    A file has a single writer, so this takes as long as writing the longest one does.
+    The delivery is one file again, unless the recorded one has more than ``lines_per_writer``
+    lines. Then several tasks each write a part with its own header.
     """
     lines = recorded.where(F.col("line_no") > 1)
     named = lines.withColumn("delivery", F.concat(F.lit("file-"), "file_name"))
-    in_order = named.repartition("delivery").sortWithinPartitions("delivery", "line_no")
-    return _staged(in_order, F.col("delivery"))
+    by_writer = named.repartition("delivery", F.floor((F.col("line_no") - 1) / lines_per_writer))
+    return _staged(by_writer.sortWithinPartitions("delivery", "line_no"), F.col("delivery"))
 
 
 def recorded_file_name() -> Column:

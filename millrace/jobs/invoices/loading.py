@@ -19,7 +19,7 @@ from millrace.jobs.invoices.records import read_drops
 from millrace.operators.joins import new_rows
 from millrace.sources.tables import INVOICE_ARCHIVE
 from millrace.storage.filesystem import FileSystem
-from millrace.storage.folders import append_once
+from millrace.storage.folders import Journal
 from millrace.streaming.batches import Batch, for_each_batch
 from millrace.streaming.settings import StreamSettings
 
@@ -33,13 +33,13 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
 
 def load_all(spark: SparkSession, source: str, archive: str, load_time: str) -> None:
     """Load every file in ``source``. Running a load time again completes it and adds nothing."""
-    _append(FileSystem(spark), read_drops(spark, source), archive, load_time, f"load-{load_time}")
+    _append(Journal(spark), read_drops(spark, source), archive, load_time, f"load-{load_time}")
 
 
 def load_new_rows(spark: SparkSession, source: str, archive: str, load_time: str) -> DataFrame:
     """Load only the lines that no earlier load has, once each, and return them."""
     lines = new_rows(read_drops(spark, source), read_archive(spark, archive))
-    added = _append(FileSystem(spark), lines, archive, load_time, f"merge-{uuid.uuid4().hex}")
+    added = _append(Journal(spark), lines, archive, load_time, f"merge-{uuid.uuid4().hex}")
     return _read(spark, archive, added)
 
 
@@ -60,17 +60,15 @@ def load_per_batch(
     """
 
     def load(batch: Batch) -> None:
-        _append(batch.files, batch.rows, archive, clock(), batch.tag)
+        _append(batch.journal, batch.rows, archive, clock(), batch.tag)
 
     return for_each_batch(lines, load, settings)
 
 
-def _append(
-    files: FileSystem, lines: DataFrame, archive: str, load_time: str, tag: str
-) -> list[str]:
-    stamped = lines.withColumn("p_date", F.lit(check_load_stamp(load_time)))
+def _append(journal: Journal, rows: DataFrame, archive: str, load_time: str, tag: str) -> list[str]:
+    stamped = rows.withColumn("p_date", F.lit(check_load_stamp(load_time)))
     log.info("load %s into %s started", load_time, archive)
-    added = append_once(files, stamped, archive, tag, partition_by=["p_date"])
+    added = journal.append(stamped, archive, tag, partition_by=["p_date"])
     log.info("load %s into %s finished", load_time, archive)
     return added
 

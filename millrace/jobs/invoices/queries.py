@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import load_stamp
-from millrace.jobs.invoices import archive, loading, records, resends
+from millrace.jobs.invoices import archive, drops, loading, records, resends
 from millrace.jobs.invoices.baskets import frequent_sets
-from millrace.jobs.invoices.drops import dropped_files, dropped_lines, recorded_file_name
 from millrace.jobs.invoices.recommendations import recommend
 from millrace.jobs.invoices.revenue import REVENUE_KEYS, daily_revenue
 from millrace.jobs.invoices.segments import segment_customers
@@ -56,7 +55,7 @@ def stream_run_folder(
     replay = Replay(spark, data_dir, INVOICE_CSV)
     run = F.when(F.col("dropped_at") < first_run, 0).otherwise(1)
     stamps = {"0": load_stamp(first_run), "1": load_time}
-    with dropped_lines(INVOICE_CSV.read(spark, data_dir), run) as inbox:
+    with drops.dropped_lines(INVOICE_CSV.read(spark, data_dir), run) as inbox:
         lines = records.watch_drops(spark, inbox.folder)
         for label in inbox.one_by_one():
             replay.catch_up(loading.load_per_run, lines, replay.output("archive"), stamps[label])
@@ -68,24 +67,39 @@ def stream_batch_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir, INVOICE_CSV)
     target, settings = replay.output("archive"), replay.settings(trigger=AS_SOON_AS_POSSIBLE)
     drop_micros = F.lpad(F.unix_micros("dropped_at").cast("string"), 20, "0")
-    with dropped_lines(INVOICE_CSV.read(spark, data_dir), drop_micros) as inbox:
-        drops = (_EPOCH + timedelta(microseconds=int(label)) for label in inbox.pending())
+    with drops.dropped_lines(INVOICE_CSV.read(spark, data_dir), drop_micros) as inbox:
+        times = (_EPOCH + timedelta(microseconds=int(label)) for label in inbox.pending())
         lines = records.watch_drops(spark, inbox.folder)
-        query = loading.load_per_batch(lines, target, settings, lambda: load_stamp(next(drops)))
+        query = loading.load_per_batch(lines, target, settings, lambda: load_stamp(next(times)))
         with Supervisor([query]) as supervisor:
             for _ in inbox.one_by_one():
                 supervisor.catch_up()
     return loading.read_archive(spark, target)
 
 
-def stream_file_by_file(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Every dropped line, with its file and the batch in which a throttled stream read it."""
+def stream_file_by_file(
+    spark: SparkSession,
+    data_dir: str,
+    files_per_batch: int = 1,
+    lines_per_writer: int = drops.LINES_PER_WRITER,
+) -> DataFrame:
+    """Every dropped line, with its file and the batch in which a throttled stream read it.
+
+    A recorded file that was too long for one writer comes last, with its parts as one batch.
+    """
     replay = Replay(spark, data_dir, INVOICE_CSV)
-    with dropped_files(INVOICE_CSV.read(spark, data_dir)) as inbox:
-        inbox.release()
-        lines = records.watch_drops(spark, inbox.folder, files_per_batch)
-        named, target = lines.withColumn("file_name", recorded_file_name()), replay.output("lines")
+    target = replay.output("lines")
+
+    def load(folder: str, throttle: int | None) -> None:
+        lines = records.watch_drops(spark, folder, throttle)
+        named = lines.withColumn("file_name", drops.recorded_file_name())
         replay.catch_up(sinks.to_folder, named, target, with_batch_id=True)
+
+    with drops.dropped_files(INVOICE_CSV.read(spark, data_dir), lines_per_writer) as inbox:
+        inbox.release(*(name for name in inbox.pending() if inbox.file_count(name) == 1))
+        load(inbox.folder, files_per_batch)
+        for _ in inbox.one_by_one():
+            load(inbox.folder, throttle=None)
     return read_folder(spark, target).select("file_name", "batch_id", *records.FIELDS)
 
 
@@ -105,7 +119,7 @@ def daily_revenue_stream(
     replay = Replay(spark, data_dir, INVOICE_CSV, small_state=True)
     table = KeyedTable(spark, replay.output("revenue"), REVENUE_KEYS)
     run = F.when(F.col("dropped_at") < restarted_at, 0).otherwise(1)
-    with dropped_lines(INVOICE_CSV.read(spark, data_dir), run) as inbox:
+    with drops.dropped_lines(INVOICE_CSV.read(spark, data_dir), run) as inbox:
         totals = daily_revenue(records.watch_drops(spark, inbox.folder))
         for _ in inbox.one_by_one():
             replay.catch_up(sinks.to_keyed_table, totals, table)
@@ -167,8 +181,8 @@ def product_recommendations(
 @contextmanager
 def _all_drops(spark: SparkSession, data_dir: str) -> Iterator[str]:
     """A folder into which all recorded lines have been dropped."""
-    with dropped_lines(INVOICE_CSV.read(spark, data_dir), F.lit("all")) as inbox:
-        inbox.release()
+    with drops.dropped_lines(INVOICE_CSV.read(spark, data_dir), F.lit("all")) as inbox:
+        inbox.release_all()
         yield inbox.folder
 
 

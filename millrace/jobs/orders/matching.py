@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.jobs.orders.records import ITEM_TIME, ORDER_TIME, TEN_MINUTES, select_items
-from millrace.operators.skew import frequent_keys
+from millrace.operators.skew import find_hot_keys, probe
 from millrace.operators.stream_joins import Side, join_in_window, join_within, without_partner
 from millrace.operators.windows import BOUNDS, Windows
 
@@ -29,24 +29,11 @@ class HotOrders(NamedTuple):
 NO_HOT_ORDERS = HotOrders()
 
 
-def find_hot_orders(
-    past_orders: DataFrame, past_item_records: DataFrame, fraction: float = 0.01
-) -> HotOrders:
-    """The orders with 1% or more of a recorded stream, judged by a ``fraction`` of its rows.
-
-    The answer only decides how a join spreads its work, and never what the join returns.
-    """
-
-    def hot(sampled: DataFrame, side: str) -> DataFrame:
-        frequent = frequent_keys(sampled, "order_id", share=0.01)
-        return frequent.where(F.col("approx_rows") >= 100).select("order_id", F.lit(side))
-
-    in_feed = hot(past_orders.sample(fraction, seed=0), "feed")
-    in_items = hot(select_items(past_item_records.sample(fraction, seed=0), "order_id"), "items")
-    found = sorted(in_feed.union(in_items).collect())
+def find_hot_orders(past_orders: DataFrame, past_item_records: DataFrame) -> HotOrders:
+    """The orders that are hot in the history of each stream."""
     return HotOrders(
-        in_feed=[order for order, side in found if side == "feed"],
-        in_items=[order for order, side in found if side == "items"],
+        in_feed=find_hot_keys(probe(past_orders), "order_id"),
+        in_items=find_hot_keys(select_items(probe(past_item_records), "order_id"), "order_id"),
     )
 
 

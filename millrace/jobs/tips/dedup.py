@@ -1,4 +1,8 @@
-"""Thinning out the stream of tips."""
+"""Thinning out the stream of tips.
+
+``spread`` is how many tasks may share the rows of one key. Any value above 1 costs a second pass,
+and it has to stay the same for the life of a checkpoint.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +11,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from millrace.functions.payloads import fingerprint
-from millrace.jobs.tips.records import select_tips, tip_rows, with_arrival
+from millrace.jobs.tips.records import TUMBLING, select_tips, tip_rows, with_arrival
 from millrace.operators.dedup import keep_one, keep_one_per_window, keep_one_within
-from millrace.operators.windows import BOUNDS, Windows, with_watermark
+from millrace.operators.skew import SPREAD, probe, spread_for
+from millrace.operators.windows import BOUNDS, Windows, tag_windows, with_watermark
 from millrace.sources.topics import POSITION
 
 ARRIVALS_REMEMBERED = timedelta(days=1)
@@ -21,40 +26,56 @@ SAME_TIP = ("user_id", "business_id", "date", "text")
 _OF_KEPT_RECORD = (*POSITION, "text", "date", "compliment_count")
 
 
-def one_per_arrival(records: DataFrame, remembered: timedelta = ARRIVALS_REMEMBERED) -> DataFrame:
+def one_per_arrival(
+    records: DataFrame, spread: int = SPREAD, remembered: timedelta = ARRIVALS_REMEMBERED
+) -> DataFrame:
     """One tip per user and time of arrival."""
     keys = ["user_id", "tip_receive_time"]
     tips = with_watermark(with_arrival(records), "tip_receive_time", remembered)
-    return keep_one(tips, keys, POSITION).select(*keys, *_OF_KEPT_RECORD)
+    return keep_one(tips, keys, POSITION, spread).select(*keys, *_OF_KEPT_RECORD)
 
 
-def one_per_window(records: DataFrame, windows: Windows) -> DataFrame:
+def one_per_window(records: DataFrame, windows: Windows, spread: int = SPREAD) -> DataFrame:
     """One tip per user in each window of arrival."""
     tips = tip_rows(records, "received_at")
-    kept = keep_one_per_window(tips, ["user_id"], "received_at", windows, POSITION)
+    kept = keep_one_per_window(tips, ["user_id"], "received_at", windows, POSITION, spread)
     return kept.select("user_id", *BOUNDS, *_OF_KEPT_RECORD)
 
 
-def without_resends(records: DataFrame) -> DataFrame:
+def without_resends(records: DataFrame, spread: int = SPREAD) -> DataFrame:
     """Each tip once, however far apart its copies arrive. Records without any field are dropped.
 
     No watermark can bound that, so the state holds a 32-byte fingerprint per tip and not its text.
     """
-    return keep_one(_fingerprinted(records), ["fingerprint"], POSITION).drop("fingerprint")
+    return keep_one(_fingerprinted(records), ["fingerprint"], POSITION, spread).drop("fingerprint")
 
 
 def without_recent_resends(
-    records: DataFrame, horizon: timedelta = RESENDS_EXPECTED_WITHIN
+    records: DataFrame, spread: int = SPREAD, horizon: timedelta = RESENDS_EXPECTED_WITHIN
 ) -> DataFrame:
     """Like :func:`without_resends`, but a copy that comes after ``horizon`` may be kept.
 
     In return the state holds only the tips of that last stretch, so the stream can run for ever.
     """
     tips = _fingerprinted(records, "received_at")
-    kept = keep_one_within(tips, ["fingerprint"], "received_at", horizon, POSITION)
+    kept = keep_one_within(tips, ["fingerprint"], "received_at", horizon, POSITION, spread)
     return kept.drop("fingerprint")
 
 
+def spread_for_users(backlog: DataFrame) -> int:
+    """The spread for deduplicating a backlog by user and time.
+
+    In a backlog, time already spreads a busy user. Only a burst within one window needs more.
+    """
+    tips = select_tips(probe(backlog), "user_id", "received_at")
+    return spread_for(tag_windows(tips, "received_at", TUMBLING), "user_id", "window_start")
+
+
+def spread_for_resends(backlog: DataFrame) -> int:
+    """The spread for removing resends from a backlog: above 1 if one tip is sent over and over."""
+    return spread_for(_fingerprinted(probe(backlog)), "fingerprint")
+
+
 def _fingerprinted(records: DataFrame, *more: str) -> DataFrame:
     tips = select_tips(records, *SAME_TIP, *POSITION, *more)
     with_content = tips.dropna(how="all", subset=list(SAME_TIP))

@@ -11,6 +11,7 @@ from millrace.functions.numbers import random_score
 from millrace.functions.payloads import csv_fields, csv_message, json_message, select_json
 from millrace.jobs.tips.records import KEPT_FIELDS, TUMBLING, select_tips, tip_rows
 from millrace.operators.dedup import keep_one_per_window
+from millrace.operators.skew import SPREAD
 from millrace.operators.windows import BOUNDS
 from millrace.sources.topics import POSITION, Broker
 from millrace.storage.keyed import KeyedTable
@@ -75,11 +76,11 @@ def route_by_praise(
 
 
 def publish_active_users(
-    records: DataFrame, broker: Broker, topic: str, settings: StreamSettings
+    records: DataFrame, broker: Broker, topic: str, settings: StreamSettings, spread: int = SPREAD
 ) -> StreamingQuery:
     """Publish one JSON message for each user and window in which they wrote a tip."""
     tips = select_tips(records, *POSITION, "user_id", "received_at").dropna(subset="user_id")
-    users = keep_one_per_window(tips, ["user_id"], "received_at", TUMBLING, POSITION)
+    users = keep_one_per_window(tips, ["user_id"], "received_at", TUMBLING, POSITION, spread)
     messages = users.select(
         F.col("user_id").alias("key"), json_message(*BOUNDS, "user_id").alias("value")
     )

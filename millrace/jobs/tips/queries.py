@@ -35,6 +35,7 @@ from millrace.streaming.progress import report_rows
 from millrace.streaming.replay import Replay
 
 START_OFFSETS = '{"tips": {"0": 10}}'
+RELAY_TOPIC = "active_users"
 TODAY = date(2024, 3, 3)
 COMPACTED_AT = datetime(2024, 3, 1, 12, tzinfo=UTC)
 TRAINED_AT = datetime(2024, 3, 2, tzinfo=UTC)
@@ -177,8 +178,9 @@ def relay_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
     broker, replay = _new_broker(spark), Replay(spark, data_dir, TIP_LOG)
     table = publish.user_count_table(spark, replay.output("user_counts"))
     upstream, downstream = replay.settings("publish_users"), replay.settings("count_users")
-    replay.run(publish.publish_active_users, broker, "active_users", settings=upstream)
-    published = broker.topic("active_users").stream()
+    spread = dedup.spread_for_users(TIP_LOG.read(spark, data_dir))
+    replay.run(publish.publish_active_users, broker, RELAY_TOPIC, settings=upstream, spread=spread)
+    published = broker.topic(RELAY_TOPIC).stream()
     replay.catch_up(publish.count_active_users, published, table, settings=downstream)
     return table.read()
 
@@ -192,27 +194,37 @@ def _new_broker(spark: SparkSession) -> FolderBroker:
 
 def drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct tip once, with the position of one of its copies."""
-    return Replay(spark, data_dir, TIP_LOG).restarted().appended(dedup.without_resends)
+    replay = Replay(spark, data_dir, TIP_LOG).restarted()
+    spread = dedup.spread_for_resends(TIP_LOG.read(spark, data_dir))
+    return replay.appended(dedup.without_resends, spread)
 
 
 def drop_recent_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tips without copies that arrive within an hour, from state that covers only that hour."""
-    return Replay(spark, data_dir, TIP_LOG).restarted().appended(dedup.without_recent_resends)
+    replay = Replay(spark, data_dir, TIP_LOG).restarted()
+    spread = dedup.spread_for_resends(TIP_LOG.read(spark, data_dir))
+    return replay.appended(dedup.without_recent_resends, spread)
 
 
 def dedup_per_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """One tip per user and time of arrival."""
-    return Replay(spark, data_dir, TIP_LOG).restarted().appended(dedup.one_per_arrival)
+    replay = Replay(spark, data_dir, TIP_LOG).restarted()
+    spread = dedup.spread_for_users(TIP_LOG.read(spark, data_dir))
+    return replay.appended(dedup.one_per_arrival, spread)
 
 
 def dedup_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
     """One tip per user in each two-minute window."""
-    return Replay(spark, data_dir, TIP_LOG).restarted().appended(dedup.one_per_window, TUMBLING)
+    replay = Replay(spark, data_dir, TIP_LOG).restarted()
+    spread = dedup.spread_for_users(TIP_LOG.read(spark, data_dir))
+    return replay.appended(dedup.one_per_window, TUMBLING, spread)
 
 
 def dedup_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """One tip per user in each sliding one-minute window."""
-    return Replay(spark, data_dir, TIP_LOG).restarted().appended(dedup.one_per_window, SLIDING)
+    replay = Replay(spark, data_dir, TIP_LOG).restarted()
+    spread = dedup.spread_for_users(TIP_LOG.read(spark, data_dir))
+    return replay.appended(dedup.one_per_window, SLIDING, spread)
 
 
 # Windows

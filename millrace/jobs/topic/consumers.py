@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
 
 from pyspark.sql import DataFrame, Window
@@ -63,8 +64,8 @@ def consumer_lag(
         .agg(F.count("*").alias("records"))
     )
 
-    ends = [F.lit(number).cast("long") for end in end_offsets(records).items() for number in end]
-    partitions = F.explode(F.create_map(*ends).cast("map<bigint, bigint>"))
+    ends = F.from_json(F.lit(json.dumps(end_offsets(records))), "map<string, bigint>")
+    partitions = F.explode(ends.cast("map<bigint, bigint>"))
     groups = positions.select("consumer_group").distinct()
     report = groups.select("*", partitions.alias("partition_no", "end_offset")).join(
         positions, ["consumer_group", "partition_no"], "left"

@@ -54,12 +54,19 @@ def stream_new_only(
     replay, recorded = Replay(spark, data_dir, TIP_LOG), TIP_LOG.read(spark, data_dir)
     held = end_offsets(recorded.where(F.col("received_at") < subscribed_at))
     arrives_later = offsets.at_or_after(offsets.Position(offsets.EARLIEST_OFFSET, held))
-    with staged_deliveries(recorded.withColumn("delivery", arrives_later.cast("int"))) as inbox:
-        topic = FolderTopic(spark, TIP_LOG.topic_name, inbox.folder)
-        for deliveries in (1 if held else 0, None):
-            inbox.release(deliveries)
-            records = topic.stream(offsets.LATEST, checkpoint=replay.settings().checkpoint)
-            replay.catch_up(sinks.to_parquet, _as_stored(records), replay.output("records"))
+    delivery = F.when(arrives_later, "later").otherwise("held")
+
+    def consume(folder: str) -> None:
+        topic = FolderTopic(spark, TIP_LOG.topic_name, folder)
+        records = topic.stream(offsets.LATEST, checkpoint=replay.settings().checkpoint)
+        replay.catch_up(sinks.to_parquet, _as_stored(records), replay.output("records"))
+
+    with staged_deliveries(recorded.withColumn("delivery", delivery)) as inbox:
+        if held:
+            inbox.release("held")
+        consume(inbox.folder)
+        inbox.release_all()
+        consume(inbox.folder)
     return read_folder(spark, replay.output("records"))
 
 

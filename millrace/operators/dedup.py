@@ -52,9 +52,11 @@ def keep_one_within(
 
     A row that comes later than that may be kept again. Hot keys are sliced as in :func:`keep_one`.
     """
-    sliced = _sliced(with_watermark(stream, time, horizon), identity, spread)
-    thinned = sliced.dropDuplicatesWithinWatermark([*keys, "_slice"]).drop("_slice")
-    return thinned.dropDuplicatesWithinWatermark(list(keys))
+    rows = with_watermark(stream, time, horizon)
+    if spread > 1:
+        sliced = _sliced(rows, identity, spread)
+        rows = sliced.dropDuplicatesWithinWatermark([*keys, "_slice"]).drop("_slice")
+    return rows.dropDuplicatesWithinWatermark(list(keys))
 
 
 def _sliced(rows: DataFrame, identity: Sequence[str], spread: int) -> DataFrame:

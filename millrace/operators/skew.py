@@ -5,13 +5,19 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # How many tasks share the rows of one hot key.
 SPREAD = 64
 # With this many counters a count is off by less than 0.05% of all rows.
 TRACKED_KEYS = 6000
+# A key counts as hot from this share of all rows on.
+HOT_SHARE = 0.01
+
+_PROBED_FRACTION = 0.01
+# A key with fewer rows than this in a probe is no burden for one task, whatever its share.
+_FEWEST_PROBED_ROWS = 100
 
 
 def frequent_keys(
@@ -33,6 +39,25 @@ def frequent_keys(
     )
 
 
+def probe(past_rows: DataFrame) -> DataFrame:
+    """A small sample of a stream's history, in which to look for hot keys before it starts.
+
+    What is found only decides how a job spreads its work, and never what the job returns.
+    """
+    return past_rows.sample(_PROBED_FRACTION, seed=0)
+
+
+def find_hot_keys(probed: DataFrame, key: str) -> list:
+    """The hot values of a column of a :func:`probe`; about ``1 / HOT_SHARE`` of them at most."""
+    hot = frequent_keys(probed, key, HOT_SHARE).where(F.col("approx_rows") >= _FEWEST_PROBED_ROWS)
+    return sorted(row[key] for row in hot.collect())
+
+
+def spread_for(probed: DataFrame, *keys: Column | str) -> int:
+    """:data:`SPREAD` if a :func:`probe` has a hot combination of keys, null included, else 1."""
+    return SPREAD if find_hot_keys(probed.select(F.xxhash64(*keys).alias("key")), "key") else 1
+
+
 def salt_hot_keys(
     skewed: DataFrame, partners: DataFrame, key: str, hot_keys: Sequence[object], salt: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -18,7 +18,7 @@ from millrace.sources import offsets
 from millrace.sources.files import read_parquet, watch_parquet
 from millrace.sources.offsets import EARLIEST, LATEST, Position
 from millrace.storage.filesystem import FileSystem
-from millrace.storage.folders import append_once, count_appends
+from millrace.storage.folders import Journal
 
 # sent_at is the producer's clock; received_at is when the reader fetched the record.
 RECORD_SCHEMA = (
@@ -30,6 +30,9 @@ POSITION = ("partition_no", "msg_offset")
 # Positions hold one number per partition, and no broker runs a topic with more partitions.
 MAX_PARTITIONS = 200_000
 
+# The low bits of Spark's monotonically increasing id count the rows within a task.
+_ROW_BITS = 33
+
 
 class Topic(Protocol):
     """A position is ``earliest``, ``latest`` or JSON such as ``{"tips": {"0": 10}}``."""
@@ -161,8 +164,9 @@ class FolderBroker:
         Each task writes a partition of its own, so nothing is shuffled. Each send takes the next
         range of 2**33 offsets, which is as many rows as Spark numbers within one task.
         """
-        first_offset = count_appends(self.spark, self.root) << 33
-        row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+        journal = Journal(self.spark)
+        first_offset = journal.entry_count(self.root) << _ROW_BITS
+        row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
         records = messages.select(
             F.spark_partition_id().cast("bigint").alias("partition_no"),
             (row_in_task + first_offset).alias("msg_offset"),
@@ -173,4 +177,4 @@ class FolderBroker:
             F.lit(0).alias("timestamp_type"),
             F.current_timestamp().alias("received_at"),
         )
-        append_once(FileSystem(self.spark), records, self.root, tag, partition_by=["topic"])
+        journal.append(records, self.root, tag, partition_by=["topic"])

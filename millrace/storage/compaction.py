@@ -8,6 +8,7 @@ import math
 import posixpath
 import uuid
 from itertools import compress
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,7 @@ def compact_folder(
     """
     if file_bytes <= 0:
         raise ValueError("the target file size must be positive")
+    _check_outside(backup, folder)
     files = FileSystem(spark)
     _complete_exchange(files, folder, backup)
 
@@ -84,6 +86,7 @@ def compact_partitions(
 
     A stream may go on appending meanwhile. Returns the values that needed compaction.
     """
+    _check_outside(backup, folder)
     files = FileSystem(spark)
     if files.exists(f"{folder}/{FILE_SINK_LOG}"):
         raise ValueError(f"{folder} belongs to a file sink, whose log would hide compacted files")
@@ -97,6 +100,11 @@ def compact_partitions(
     return list(compress(closed, side_by_side(spark, compact, closed)))
 
 
+def _check_outside(backup: str, folder: str) -> None:
+    if PurePosixPath(backup).is_relative_to(folder):
+        raise ValueError(f"the backup {backup} lies in {folder}, where its rows would count twice")
+
+
 def _read_listed(spark: SparkSession, folder: str, listed: dict[str, int]) -> DataFrame:
     """Read the folder, and so obey a file sink's log, but leave out files newer than the list."""
     reader = spark.read.option("mergeSchema", "true")

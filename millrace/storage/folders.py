@@ -73,20 +73,29 @@ def write_once(
         files.move(draft, folder)
 
 
-def append_once(
-    files: FileSystem, rows: DataFrame, folder: str, tag: str, partition_by: Sequence[str] = ()
-) -> list[str]:
-    """Append rows exactly once per ``tag``; return the files and folders that this call added.
-
-    The rows are first written whole to a journal entry named by the tag, and then moved into
-    place; a new partition appears in one rename. A repeated call finds the entry and moves only
-    what is left in it, so the partitions of one append agree even if the rows are random.
+class Journal:
+    """Appends rows to Parquet folders exactly once per tag.
+
+    The rows are first written whole to a hidden entry named by the tag, and then moved into place;
+    a new partition appears in one rename. A repeated call finds the entry and moves only what is
+    left in it, so the partitions of one append agree even if the rows are random.
     """
-    entry = f"{folder}/{JOURNAL_FOLDER}/{tag}"
-    write_once(files, rows, entry, partition_by)
-    return files.move_content(entry, folder)
 
+    def __init__(self, spark: SparkSession) -> None:
+        self._files = FileSystem(spark)
+
+    def append(
+        self, rows: DataFrame, folder: str, tag: str, partition_by: Sequence[str] = ()
+    ) -> list[str]:
+        """Append unless ``tag`` is in the folder already; return the paths that this call added."""
+        entry = f"{folder}/{JOURNAL_FOLDER}/{tag}"
+        write_once(self._files, rows, entry, partition_by)
+        return self._files.move_content(entry, folder)
+
+    def entry_count(self, folder: str) -> int:
+        """A number that grows with every new tag of a folder, as long as none is forgotten."""
+        return self._files.count(f"{folder}/{JOURNAL_FOLDER}")
 
-def count_appends(spark: SparkSession, folder: str) -> int:
-    """A number that grows with every new tag that :func:`append_once` writes to the folder."""
-    return FileSystem(spark).count(f"{folder}/{JOURNAL_FOLDER}")
+    def forget(self) -> None:
+        """Remove the emptied entries that this object wrote, once their tags cannot come again."""
+        self._files.discard_all()

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.session import scoped_settings
-from millrace.storage.filesystem import FileSystem
-from millrace.storage.folders import append_once
+from millrace.storage.folders import Journal
 from millrace.streaming.settings import StreamSettings
 
 log = logging.getLogger(__name__)
@@ -28,11 +27,11 @@ class Batch:
     rows: DataFrame
     id: int
     tag: str
-    files: FileSystem
+    journal: Journal
 
     def append(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
         """Append to a Parquet folder, once for this batch however often it is retried."""
-        append_once(self.files, rows, folder, self.tag, partition_by)
+        self.journal.append(rows, folder, self.tag, partition_by)
 
 
 def for_each_batch(
@@ -45,14 +44,14 @@ def for_each_batch(
     spark, writer = stream.sparkSession, stream_writer(stream, mode)
     stream_id = settings.claim_checkpoint(spark)
     name = settings.name or stream_id
-    journals = FileSystem(spark)
+    journal = Journal(spark)
 
     def run(rows: DataFrame, batch_id: int) -> None:
-        # The batch before is committed and cannot come again, so its journal entries can go.
-        journals.discard_all()
+        # The batch before is committed by now, and cannot come again.
+        journal.forget()
         log.info("stream %s: batch %d started", name, batch_id)
         with scoped_settings(rows.sparkSession, _BATCH_WORK):
-            handle(Batch(rows, batch_id, f"{stream_id}-{batch_id}", journals))
+            handle(Batch(rows, batch_id, f"{stream_id}-{batch_id}", journal))
         log.info("stream %s: batch %d finished", name, batch_id)
 
     return settings.start(spark, writer.foreachBatch(run))

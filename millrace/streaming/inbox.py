@@ -28,20 +28,25 @@ class Inbox:
         """The labels of the deliveries that have not appeared yet."""
         return [name.removeprefix("delivery=") for name in self._files.names(self.staged)]
 
-    def release(self, count: int | None = None) -> None:
-        """Let the next ``count`` deliveries appear, or all that are left."""
-        for label in self.pending()[:count]:
-            self._release(label)
+    def file_count(self, label: str) -> int:
+        """How many files a pending delivery has."""
+        return len(self._files.names(f"{self.staged}/delivery={label}"))
+
+    def release(self, *labels: str) -> None:
+        """Let the given deliveries appear."""
+        for label in labels:
+            self._files.move(f"{self.staged}/delivery={label}", f"{self.folder}/delivery={label}")
+
+    def release_all(self) -> None:
+        """Let all pending deliveries appear."""
+        self.release(*self.pending())
 
     def one_by_one(self) -> Iterator[str]:
         """Release one delivery per step and yield its label."""
         for label in self.pending():
-            self._release(label)
+            self.release(label)
             yield label
 
-    def _release(self, label: str) -> None:
-        self._files.move(f"{self.staged}/delivery={label}", f"{self.folder}/delivery={label}")
-
 
 @contextmanager
 def staged_deliveries(

@@ -27,8 +27,15 @@ from millrace.streaming.supervisor import Supervisor
 _STATE_ON_DISK_FROM = 32 * MIB
 # What is left of the input once every task has reduced it to a row per window.
 _SMALL_STATE_SHARE = 0.02
-# Counting the rows in RocksDB costs a read for every write, and only metrics need the count.
-_UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+_STATE_FOR_FEW_LARGE_BATCHES = {
+    # Counting the rows costs a read for every write, and only metrics need the count.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A batch changes most of the state, so a changelog would be as long as a snapshot, and a
+    # restart would have to play it back row by row.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+    # Otherwise every later scan steps over the markers of all the rows that a batch has evicted.
+    "spark.sql.streaming.stateStore.rocksdb.compactOnCommit": "true",
+}
 
 Job = Callable[..., StreamingQuery]
 Transform = Callable[..., DataFrame]
@@ -77,7 +84,7 @@ class Replay:
             name=name,
             state_partitions=partitions_for(self._spark, self._input_bytes * share),
             state_on_disk=not self._small_state and self._input_bytes >= _STATE_ON_DISK_FROM,
-            spark_settings=_UNCOUNTED_STATE,
+            spark_settings=_STATE_FOR_FEW_LARGE_BATCHES,
         )
 
     def runs(self) -> Iterator[list[DataFrame]]:

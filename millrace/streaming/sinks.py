@@ -28,9 +28,19 @@ def to_console(
     truncate: bool = True,
     rows_shown: int = 20,
 ) -> StreamingQuery:
-    """Print the start of each batch. For trying out small streams: batches leave the executors."""
-    writer = stream_writer(stream, mode).options(truncate=truncate, numRows=rows_shown)
-    return settings.start(stream.sparkSession, writer.format("console"))
+    """Print the first rows of each batch.
+
+    Spark's own console sink fetches every row of a batch in order to print a few. Here the batch
+    stays on the executors, so a stream of any size can be looked at.
+    """
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as rows:
+            # Counting computes the whole batch, which a stateful stream needs to commit its state.
+            print(f"Batch {batch_id}: {rows.count()} rows")
+            rows.show(rows_shown, truncate)
+
+    return settings.start(stream.sparkSession, stream_writer(stream, mode).foreachBatch(show))
 
 
 def to_memory(stream: DataFrame, settings: StreamSettings, mode: str = "append") -> StreamingQuery:

@@ -20,6 +20,7 @@ class StreamFailed(RuntimeError):
 
 
 def stream_label(query: StreamingQuery) -> str:
+    """What a stream is called in logs and metrics."""
     return query.name or query.id
 
 
@@ -38,11 +39,11 @@ class Supervisor:
         self,
         queries: Iterable[StreamingQuery] = (),
         heartbeat_seconds: float = HEARTBEAT_SECONDS,
-        on_heartbeat: Callable[[list[StreamingQuery]], None] = lambda queries: None,
+        on_heartbeat: Callable[[list[StreamingQuery]], None] | None = None,
     ) -> None:
         self.queries = list(queries)
         self._heartbeat_seconds = heartbeat_seconds
-        self._on_heartbeat = on_heartbeat
+        self._on_heartbeat = on_heartbeat or (lambda queries: None)
 
     def __enter__(self) -> Supervisor:
         return self
@@ -51,6 +52,7 @@ class Supervisor:
         self.stop_all()
 
     def add(self, query: StreamingQuery) -> None:
+        """Watch one more stream."""
         self.queries.append(query)
 
     def wait(self, timeout_seconds: float | None = None) -> None:
@@ -62,6 +64,7 @@ class Supervisor:
         self._wait_for(StreamingQuery.processAllAvailable, None)
 
     def stop_all(self) -> None:
+        """Stop the streams that still run, and log each."""
         for query in self.queries:
             if query.isActive:
                 log.info("stopping stream %s", stream_label(query))
