@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType
@@ -14,6 +16,8 @@ RFC_4180 = {
 }
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# No payload can know this name, and so none can pretend that the text has ended.
+_END = secrets.token_hex(6)
 
 
 def select_json(rows: DataFrame, payload: str, schema: StructType, *columns: str) -> DataFrame:
@@ -27,12 +31,12 @@ def select_json(rows: DataFrame, payload: str, schema: StructType, *columns: str
     text = F.try_validate_utf8(F.col(payload).cast("string"))
     # from_json stops at the end of the first value and reads "{}" like an error. As the first of
     # two map entries, the payload has to end where the text ends, and only an object is non-null.
-    framed = F.concat(F.lit('{"body":'), text, F.lit(',"end":{}}'))
+    framed = F.concat(F.lit('{"body":'), text, F.lit(',"' + _END + '":{}}'))
     entries = F.from_json(framed, MapType(StringType(), wanted), _STRICT_JSON)
     # Behind a generator the payload is parsed once. In a projection, every filter on a field would
     # be pushed below it and parse the payload again.
     parsed = rows.withColumn("_entries", F.explode(F.array(entries)))
-    body = F.when(F.map_keys("_entries") == F.lit(["body", "end"]), F.col("_entries")["body"])
+    body = F.when(F.map_keys("_entries") == F.lit(["body", _END]), F.col("_entries")["body"])
     decoded = {name: F.col("_body")[name] for name in wanted.names}
     decoded["well_formed"] = F.col("_body").isNotNull()
     return parsed.withColumn("_body", body).withColumns(decoded).select(*columns)

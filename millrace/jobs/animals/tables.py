@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.operators.changelog import RowChangelog
 from millrace.operators.ordering import latest_per_key
 from millrace.session import cached
-from millrace.storage.folders import declare_schema, save
+from millrace.storage.folders import save
 from millrace.storage.keyed import FolderStore, KeyedTable, UpsertTable
 from millrace.streaming.batches import Batch, for_each_batch
 from millrace.streaming.settings import StreamSettings
@@ -92,9 +92,9 @@ class StatementTable:
                 batch.append(changelog.rejected(rows), quarantine)
                 self._states.upsert(changelog.states_of_statements(rows), batch.tag)
 
-        declare_schema(statements.sparkSession, quarantine, changelog.rejected(statements).schema)
         self._states.declare(changelog.states_of_statements(statements).schema)
-        return for_each_batch(statements, apply, settings)
+        folders = {quarantine: changelog.rejected(statements).schema}
+        return for_each_batch(statements, apply, settings, folders=folders)
 
     def read(self) -> DataFrame:
         """All rows that exist, also those whose columns are all null."""

@@ -16,7 +16,7 @@ from millrace.operators.windows import with_watermark
 from millrace.session import cached
 from millrace.sources.topics import POSITION
 from millrace.storage.filesystem import FileSystem
-from millrace.storage.folders import declare_schema, read_folder
+from millrace.storage.folders import read_folder
 from millrace.streaming import sinks
 from millrace.streaming.batches import Batch, for_each_batch
 from millrace.streaming.settings import StreamSettings
@@ -53,8 +53,8 @@ def add_authors(
             batch.append(joined(tips, sieve(authors(), tips.select("user_id"))), folder)
 
     stream = select_tips(records, *POSITION, "user_id", "business_id")
-    declare_schema(records.sparkSession, folder, joined(stream, authors()).schema)
-    return for_each_batch(stream, enrich, settings)
+    folders = {folder: joined(stream, authors()).schema}
+    return for_each_batch(stream, enrich, settings, folders=folders)
 
 
 def totals_per_user(records: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from millrace.jobs.tips.records import TIP_SCHEMA, select_tips, tip_day, tip_row
 from millrace.session import cached
 from millrace.sources.topics import POSITION
 from millrace.storage.compaction import TARGET_FILE_BYTES, compact_partitions
-from millrace.storage.folders import declare_schema
 from millrace.streaming import sinks
 from millrace.streaming.batches import Batch, for_each_batch
 from millrace.streaming.settings import StreamSettings
@@ -65,9 +64,8 @@ def ingest_validated(
             for folder, part in outputs(rows).items():
                 batch.append(part, folder)
 
-    for folder, part in outputs(judged).items():
-        declare_schema(records.sparkSession, folder, part.schema)
-    return for_each_batch(judged, split, settings)
+    folders = {folder: part.schema for folder, part in outputs(judged).items()}
+    return for_each_batch(judged, split, settings, folders=folders)
 
 
 def field_usage(records: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from millrace.jobs.tips.records import TUMBLING
 from millrace.operators.ordering import max_before
 from millrace.operators.windows import BOUNDS, Windows, tag_windows
 from millrace.storage.filesystem import FileSystem
-from millrace.storage.folders import declare_schema, save
+from millrace.storage.folders import save
 from millrace.streaming import sinks
 from millrace.streaming.batches import Batch, for_each_batch
 from millrace.streaming.settings import StreamSettings
@@ -66,8 +66,7 @@ def capture_late(
             after = seen.get["latest"]
         files.remember(high_mark_file(batch.id), lambda: json.dumps(after))
 
-    declare_schema(records.sparkSession, folder, late(records, None).schema)
-    return for_each_batch(records, capture, settings)
+    return for_each_batch(records, capture, settings, folders={folder: late(records, None).schema})
 
 
 def with_late(counted: DataFrame, late: DataFrame) -> DataFrame:

@@ -42,6 +42,8 @@ FROM tips
 WHERE partition_no <> 0 OR msg_offset >= 10
 """
 
+WHOLE_TIPS_SQL = f"WITH {_TIPS} SELECT {_KEPT}, business_id, {_ARRIVAL} FROM tips"
+
 TIP_ROWS_SQL = f"WITH {_TIPS} SELECT {_KEPT} FROM tips"
 
 TIPS_BY_DAY_SQL = f"""
@@ -62,6 +64,15 @@ SELECT partition_no, msg_offset,
 FROM tips
 """
 
+TIPS_BY_RECENCY_SQL = f"""
+WITH {_TIPS}
+SELECT partition_no, msg_offset, text, date,
+       CASE WHEN {utc_day("received_at")} - {_TIP_DAY} <= 2000
+            THEN 'recent' ELSE 'old' END AS recency
+FROM tips
+WHERE {_TIP_DAY} IS NOT NULL
+"""
+
 FIELD_USAGE_SQL = f"""
 WITH {_TIPS}
 SELECT field_name,

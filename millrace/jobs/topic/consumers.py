@@ -90,7 +90,7 @@ def take_over(
     committing therefore finds the records written, and only commits them.
     """
     spark, files = topic.spark, FileSystem(topic.spark)
-    files.make_folder(commit_log)
+    files.ensure_folder(commit_log)
     commits = read_parquet(spark, commit_log, TIP_LOG_COMMITS.schema)
     if earlier is not None:
         commits = commits.unionByName(earlier)

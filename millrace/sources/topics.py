@@ -155,7 +155,7 @@ class FolderBroker:
 
     def topic(self, name: str) -> FolderTopic:
         folder = f"{self.root}/topic={name}"
-        FileSystem(self.spark).make_folder(folder)
+        FileSystem(self.spark).ensure_folder(folder)
         return FolderTopic(self.spark, name, folder)
 
     def send(self, messages: DataFrame, tag: str) -> None:

@@ -60,7 +60,7 @@ def compact_folder(
         raise ValueError(f"{folder} belongs to a file sink that could not resume afterwards")
     rows = _read_listed(spark, folder, originals)
 
-    files.move(files.new_folder(folder, "_draft"), f"{folder}/{_WORK_FOLDER}")
+    files.create_folder(f"{folder}/{_WORK_FOLDER}")
     try:
         copied = save(rows.coalesce(file_count), f"{folder}/{_COPY}").count()
         if copied != (expected := rows.count()):
@@ -125,7 +125,7 @@ def _complete_exchange(files: FileSystem, folder: str, backup: str) -> None:
             files.move(f"{folder}/{FILE_SINK_LOG}", f"{kept}/{FILE_SINK_LOG}")
         replaced = set(json.loads(files.read_text(f"{folder}/{_MANIFEST}")))
         left = [name for name in files.names(folder) if name in replaced]
-        files.make_folder(kept)
+        files.ensure_folder(kept)
         files.move_all([(f"{folder}/{name}", f"{kept}/{name}") for name in left])
     if files.owns(work):
         files.discard(work)

@@ -80,7 +80,7 @@ class FileSystem:
                 sizes[name] = status.getLen()
         return dict(sorted(sizes.items()))
 
-    def make_folder(self, folder: str) -> None:
+    def ensure_folder(self, folder: str) -> None:
         system, location = self._locate(folder)
         if not system.exists(location) and not system.mkdirs(location):
             raise OSError(f"could not create {folder}")
@@ -90,7 +90,7 @@ class FileSystem:
         system, destination = self._locate(target)
         if system.exists(destination):
             raise FileExistsError(target)
-        self.make_folder(destination.getParent().toString() or ".")
+        self.ensure_folder(destination.getParent().toString() or ".")
         if not system.rename(self._path_class(source), destination):
             raise OSError(f"could not move {source} to {target}")
         if source in self._own_folders:
@@ -147,19 +147,24 @@ class FileSystem:
         self.write_text(path, text)
         return text
 
-    def new_folder(self, parent: str, prefix: str) -> str:
-        """Create an empty folder with a name that nothing else uses."""
-        folder = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")
-        self.make_folder(folder)
+    def create_folder(self, folder: str) -> str:
+        """Create an empty folder that must not exist yet, and that this object may discard."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self.ensure_folder(folder)
         self._own_folders.add(folder)
         return folder
 
+    def new_folder(self, parent: str, prefix: str) -> str:
+        """Create an empty folder with a name that nothing else uses."""
+        return self.create_folder(posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}"))
+
     def owns(self, folder: str) -> bool:
         """Whether this object created the folder, possibly under another name."""
         return folder in self._own_folders
 
     def discard(self, folder: str) -> None:
-        """Remove a folder that came from :meth:`new_folder`; any other path is refused."""
+        """Remove a folder that this object has created; any other path is refused."""
         if not self.owns(folder):
             raise PermissionError(f"{folder} was not created by this run")
         system, location = self._locate(folder)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -191,11 +191,15 @@ class FolderStore:
 
 @dataclass(frozen=True)
 class CassandraTable:
-    """An existing Cassandra table. The connector has to be on Spark's class path."""
+    """An existing Cassandra table. The connector has to be on Spark's class path.
+
+    ``options`` go to the connector, such as a consistency level.
+    """
 
     spark: SparkSession
     keyspace: str
     name: str
+    options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "org.apache.spark.sql.cassandra"
 
     def declare(self, schema: StructType) -> None:
@@ -205,9 +209,11 @@ class CassandraTable:
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Writing the same rows twice is harmless in Cassandra, so the tag is not needed."""
-        rows.write.save(
-            format=self.connector, mode="append", keyspace=self.keyspace, table=self.name
-        )
+        rows.write.save(mode="append", **self._address())
 
     def read(self) -> DataFrame:
-        return self.spark.read.load(format=self.connector, keyspace=self.keyspace, table=self.name)
+        return self.spark.read.load(**self._address())
+
+    def _address(self) -> dict[str, str]:
+        table = {"keyspace": self.keyspace, "table": self.name}
+        return {"format": self.connector, **table, **self.options}

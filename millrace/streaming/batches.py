@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from millrace.session import scoped_settings
-from millrace.storage.folders import Journal
+from millrace.storage.folders import Journal, declare_schema
 from millrace.streaming.settings import StreamSettings
 
 log = logging.getLogger(__name__)
@@ -39,10 +40,17 @@ def for_each_batch(
     handle: Callable[[Batch], None],
     settings: StreamSettings,
     mode: str = "append",
+    folders: Mapping[str, StructType] | None = None,
 ) -> StreamingQuery:
-    """Hand each batch to ``handle``, which has to cope with getting the last one again."""
+    """Hand each batch to ``handle``, which has to cope with getting the last one again.
+
+    ``folders`` are those that it appends to, with their columns. They are declared before the
+    first batch, so that they can be read while empty and a clash of columns is found at once.
+    """
     spark, writer = stream.sparkSession, stream_writer(stream, mode)
     stream_id = settings.claim_checkpoint(spark)
+    for folder, schema in (folders or {}).items():
+        declare_schema(spark, folder, schema)
     name = settings.name or stream_id
     journal = Journal(spark)
 

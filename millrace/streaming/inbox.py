@@ -22,7 +22,7 @@ class Inbox:
         self.staged = f"{root}/staged"
         self.folder = f"{root}/inbox"
         self._files = FileSystem(spark)
-        self._files.make_folder(self.folder)
+        self._files.ensure_folder(self.folder)
 
     def pending(self) -> list[str]:
         """The labels of the deliveries that have not appeared yet."""

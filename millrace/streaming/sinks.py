@@ -82,8 +82,7 @@ def to_folder(
     def append(batch: Batch) -> None:
         batch.append(numbered(batch.rows, batch.id), folder, partition_by)
 
-    declare_schema(stream.sparkSession, folder, numbered(stream, 0).schema)
-    return for_each_batch(stream, append, settings, mode)
+    return for_each_batch(stream, append, settings, mode, {folder: numbered(stream, 0).schema})
 
 
 def to_routes(
@@ -101,8 +100,8 @@ def to_routes(
         for route, rows in written.get.items():
             log.info("batch %d: %d rows in %s/%s=%s", batch.id, rows, folder, column, route)
 
-    declare_schema(stream.sparkSession, folder, stream.schema)
-    return for_each_batch(stream.where(F.col(column).isin(*routes)), deliver, settings)
+    routed = stream.where(F.col(column).isin(*routes))
+    return for_each_batch(routed, deliver, settings, folders={folder: stream.schema})
 
 
 def to_live_table(
@@ -115,9 +114,9 @@ def to_live_table(
         batch.append(batch.rows, folder)
         spark.catalog.refreshTable(table)
 
-    declare_schema(spark, folder, stream.schema)
+    FileSystem(spark).ensure_folder(folder)
     register_parquet(spark, table, folder, stream.schema)
-    return for_each_batch(stream, append, settings)
+    return for_each_batch(stream, append, settings, folders={folder: stream.schema})
 
 
 def to_keyed_table(
@@ -161,9 +160,8 @@ def to_topic(
             batch.append(rows.where(~sendable), unsent)
             broker.send(as_messages(rows.where(sendable), topic), batch.tag)
 
-    if unsent is not None:
-        declare_schema(stream.sparkSession, unsent, stream.schema)
-    return for_each_batch(stream, publish, settings)
+    folders = None if unsent is None else {unsent: stream.schema}
+    return for_each_batch(stream, publish, settings, folders=folders)
 
 
 def as_messages(rows: DataFrame, topic: str | None = None) -> DataFrame:
