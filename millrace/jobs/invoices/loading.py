@@ -74,4 +74,5 @@ def _append(journal: Journal, rows: DataFrame, archive: str, load_time: str, tag
 
 
 def _read(spark: SparkSession, archive: str, paths: list[str]) -> DataFrame:
-    return spark.read.schema(INVOICE_ARCHIVE.schema).option("basePath", archive).parquet(*paths)
+    reader = spark.read.schema(INVOICE_ARCHIVE.schema)
+    return reader.option("basePath", archive).parquet(*paths) if paths else reader.parquet()

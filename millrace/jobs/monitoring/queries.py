@@ -44,13 +44,14 @@ def progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def runtime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monitoring table of an ingest and a windowed count that run side by side."""
-    replay = Replay(spark, data_dir, TIP_LOG, small_state=True).restarted()
+    """The monitoring table of an ingest and a windowed count that share each day's delivery."""
+    replay = Replay(spark, data_dir, TIP_LOG, small_state=True)
     metrics = MetricsTable(spark, replay.output("metrics"))
-    for [tips] in replay.runs():
+    with replay.daily_deliveries() as inbox, Supervisor(on_heartbeat=metrics.record) as supervisor:
+        tips = TIP_LOG.watch(spark, inbox.folder)
         streams = {"tips_ingest": records.tip_rows(tips), "tips_counts": counts.per_window(tips)}
-        with Supervisor(on_heartbeat=metrics.record) as supervisor:
-            _start_copies(replay, streams, supervisor)
+        _start_copies(replay, streams, supervisor)
+        for _ in inbox.one_by_one():
             supervisor.catch_up()
     return metrics.read()
 

@@ -2,39 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.jobs.tips.records import select_tips
+from millrace.session import cached
 from millrace.sources.topics import POSITION
 
 WORD_BUCKETS = 2**16
+ITERATIONS = 15
 
 
 def train(records: DataFrame, model_folder: str) -> None:
-    """Fit naive Bayes on the words of all tips with a text and a count, and save it.
+    """Fit a logistic regression on the words of all tips with a text and a count, and save it.
 
-    Words are hashed, so training is one pass and the model's size is fixed.
+    Words are hashed, so there is no vocabulary to gather and the model's size is fixed. Each tip's
+    words are scaled to unit length, so that a very long text weighs no more than a short one.
     """
     tips = select_tips(records, "text", "compliment_count").dropna()
-    examples = tips.select(_words(), (F.col("compliment_count") > 0).cast("double").alias("label"))
+    labelled = tips.select(_words(), (F.col("compliment_count") > 0).cast("double").alias("label"))
     # One wordless example of each class keeps the model defined if the tips lack a class.
-    prior = records.sparkSession.range(2).select(F.array().alias("words"), F.col("id"))
-    stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True),
-        NaiveBayes(predictionCol="", rawPredictionCol="", probabilityCol="chances"),
+    prior = records.sparkSession.range(2, numPartitions=1).select(F.array(), "id")
+    encoding = [
+        HashingTF(inputCol="words", outputCol="present", numFeatures=WORD_BUCKETS, binary=True),
+        Normalizer(inputCol="present", outputCol="features"),
     ]
-    Pipeline(stages=stages).fit(examples.union(prior)).save(model_folder)
+    encoded = PipelineModel(encoding).transform(labelled.union(prior))
+    with cached(encoded.select("features", "label")) as examples:
+        # This penalty is a unit normal prior on each weight, which fades as examples accumulate.
+        penalty = 1 / examples.count()
+        learner = LogisticRegression(maxIter=ITERATIONS, regParam=penalty, standardization=False)
+        PipelineModel([*encoding, learner.fit(examples)]).save(model_folder)
 
 
 def score(records: DataFrame, model_folder: str) -> DataFrame:
     """Each record's chance of praise by the saved model; null without a text."""
     tips = select_tips(records, *POSITION, "text").select("*", _words())
-    chance = F.when(F.col("text").isNotNull(), vector_to_array(F.col("chances"))[1])
+    chance = F.when(F.col("text").isNotNull(), vector_to_array(F.col("probability"))[1])
     scored = PipelineModel.load(model_folder).transform(tips)
     return scored.select(*POSITION, chance.alias("probability"))
 

@@ -25,19 +25,20 @@ def where_equal(table: DataFrame, column: str, text: str) -> DataFrame:
 
 def where_between(table: DataFrame, view: str, column: str, low: int, high: int) -> DataFrame:
     """Expose the table to SQL as ``view`` and select a range that includes both ends."""
-    return _select(table, view, column, "BETWEEN ? AND ?", [low, high])
+    return _select(table, view, column, "BETWEEN :low AND :high", {"low": low, "high": high})
 
 
 def where_listed(table: DataFrame, view: str, column: str, values: Sequence[int]) -> DataFrame:
     """Expose the table to SQL as ``view`` and select the rows with one of the values."""
-    listed = list(values) or [None]
-    return _select(table, view, column, f"IN ({', '.join('?' * len(listed))})", listed)
+    listed = {f"value_{number}": value for number, value in enumerate(values or [None])}
+    return _select(table, view, column, f"IN ({', '.join(':' + name for name in listed)})", listed)
 
 
-def _select(table: DataFrame, view: str, column: str, test: str, values: list) -> DataFrame:
+def _select(table: DataFrame, view: str, column: str, test: str, values: dict) -> DataFrame:
     table.createOrReplaceTempView(view)
-    statement = f"SELECT * FROM IDENTIFIER(?) WHERE IDENTIFIER(?) {test}"
-    return _reported(table.sparkSession.sql(statement, args=[view, column, *values]), column)
+    statement = f"SELECT * FROM IDENTIFIER(:view) WHERE IDENTIFIER(:column) {test}"
+    found = table.sparkSession.sql(statement, args={"view": view, "column": column, **values})
+    return _reported(found, column)
 
 
 def _reported(found: DataFrame, column: str) -> DataFrame:

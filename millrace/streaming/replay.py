@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from datetime import date, datetime
 from functools import reduce
 from typing import Any
@@ -19,7 +20,7 @@ from millrace.storage.folders import read_folder
 from millrace.storage.keyed import KeyedTable
 from millrace.storage.workspace import new_workspace
 from millrace.streaming import sinks
-from millrace.streaming.inbox import staged_deliveries
+from millrace.streaming.inbox import Inbox, staged_deliveries
 from millrace.streaming.settings import AS_SOON_AS_POSSIBLE, UNTIL_CAUGHT_UP, StreamSettings
 from millrace.streaming.supervisor import Supervisor
 
@@ -120,6 +121,12 @@ class Replay:
             self.catch_up(sinks.to_keyed_table, transform(*streams, *arguments), table)
         return table.read()
 
+    def daily_deliveries(self, columns: Sequence[str] = ("*",)) -> AbstractContextManager[Inbox]:
+        """A temporary copy of ``columns`` of the one table, cut into a delivery per UTC day."""
+        [table] = self._tables
+        rows = table.read(self._spark, self._data_dir)
+        return staged_deliveries(rows.select(*columns, utc_day(table.arrival).alias("delivery")))
+
     def run_day_by_day(
         self,
         job: Job,
@@ -127,15 +134,12 @@ class Replay:
         columns: Sequence[str] = ("*",),
         after_day: Callable[[date, StreamingQuery], None] = lambda day, query: None,
     ) -> None:
-        """Keep a job running on one table, which arrives in one delivery per UTC day.
+        """Keep a job running while the :meth:`daily_deliveries` appear.
 
         The job finishes each delivery, and ``after_day`` is called, before the next one appears.
-        The deliveries are a temporary copy of ``columns``.
         """
         [table] = self._tables
-        rows = table.read(self._spark, self._data_dir)
-        dated = rows.select(*columns, utc_day(table.arrival).alias("delivery"))
-        with staged_deliveries(dated) as inbox:
+        with self.daily_deliveries(columns) as inbox:
             stream = table.watch(self._spark, inbox.folder).select(*columns)
             query = job(stream, *arguments, settings=self.settings(trigger=AS_SOON_AS_POSSIBLE))
             with Supervisor([query]) as supervisor:

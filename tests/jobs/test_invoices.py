@@ -79,9 +79,9 @@ def test_frequent_sets_are_those_of_counting_all_subsets(spark, out):
         for size in range(2, len(codes) + 1)
         for subset in combinations(sorted(codes), size)
     )
-    found = frequent_sets(frame(spark, "invoice_no string, stock_code string", lines + ignored), out)
+    sold = frame(spark, "invoice_no string, stock_code string", lines + ignored)
     expected = [(list(codes), len(codes), n) for codes, n in subsets.items() if n >= 3]
-    assert sorted(tuples(found)) == sorted(expected)
+    assert sorted(tuples(frequent_sets(sold, out))) == sorted(expected)
 
 
 def test_segments_are_tight_clusters_of_exact_measures(spark, data_root):

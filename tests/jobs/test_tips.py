@@ -47,8 +47,8 @@ def test_deduplication_keeps_one_real_record_of_every_group(spark, data, query,
 
 
 def test_bounded_deduplication_loses_no_tip_and_keeps_no_close_copy(spark, data):
-    arrivals = {}
-    for *tip, received in tuples(queries.drop_recent_resends(spark, data), *SAME_TIP, "received_at"):
+    kept, arrivals = queries.drop_recent_resends(spark, data), {}
+    for *tip, received in tuples(kept, *SAME_TIP, "received_at"):
         earlier = arrivals.setdefault(tuple(tip), [])
         assert all(abs(received - other) >= timedelta(hours=1) for other in earlier)
         earlier.append(received)
@@ -132,11 +132,11 @@ def test_the_model_ranks_unseen_praised_tips_higher(spark, data_root):
     chances = {row[:2]: row[2] for row in tuples(queries.compliment_model(spark, folder))}
     unseen = f"{sql.WHOLE_TIPS_SQL} WHERE tip_receive_time >= '2024-03-02'"
     tips = sql_rows(unseen, folder, "row(partition_no, msg_offset)", "text", "compliment_count")
-    assert {at for at, text, _ in tips if text is None} == {
-        at for at, chance in chances.items() if chance is None
-    }
-    judged = [(chances[at], n > 0) for at, text, n in tips if text is not None and n is not None]
-    praised, others = ([chance for chance, label in judged if label is kind] for kind in (True, False))
+    unscored = {position: chance is None for position, chance in chances.items()}
+    assert unscored == {position: text is None for position, text, _ in tips}
+    judged = [(chances[position], n) for position, text, n in tips if None not in (text, n)]
+    praised = [chance for chance, compliments in judged if compliments > 0]
+    others = [chance for chance, compliments in judged if compliments <= 0]
     wins = sum((high > low) + (high == low) / 2 for high in praised for low in others)
     assert wins / (len(praised) * len(others)) >= 0.72
 
@@ -192,7 +192,8 @@ def test_a_session_spans_a_restart_and_is_forgotten_once_finished(spark, feed, o
     finished, unfinished = ("u", at(0), at(1200), 2), ("u", at(HOUR), at(HOUR + 600), 1)
     assert tuples(read_folder(spark, out)) == [finished]
     assert state_rows(query) == 1
-    assert bag(authors.read_sessions(spark, out, settings.checkpoint)) == bag([finished, unfinished])
+    all_sessions = authors.read_sessions(spark, out, settings.checkpoint)
+    assert bag(all_sessions) == bag([finished, unfinished])
 
 
 def test_each_batch_sees_the_users_who_have_signed_up_by_then(spark, feed, tmp_path, out, settings):

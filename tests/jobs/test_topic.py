@@ -59,7 +59,8 @@ def test_a_takeover_delivers_each_record_once_even_if_it_dies_before_committing(
 
     def take_over():
         topic, commits = FolderTopic(spark, "tips", feed.path), f"{tmp_path}/positions"
-        return values(consumers.take_over(topic, "audit", out, commits, from_the_future), "msg_offset")
+        delivered = consumers.take_over(topic, "audit", out, commits, from_the_future)
+        return values(delivered, "msg_offset")
 
     with failing_move(0, Crash(), into="/positions/"), pytest.raises(Crash):
         take_over()

@@ -28,6 +28,8 @@ from tests.support.streams import Feed
 TIPS = "--topic tips --records {data}/tip_log.parquet"
 ITEMS = "--topic order_items --records {data}/order_item_log.parquet"
 ORDERS = "--orders {data}/order_feed.parquet"
+COMMITS = "--commits {data}/tip_log_commits.parquet"
+UNTIL_OFFSET = """--end '{{"tips": {{"0": 10}}}}'"""
 ONCE = "--checkpoint {tmp}/checkpoint --until-caught-up --state-partitions 1"
 TABLE = "--store {tmp}/store --keyspace zoo --table animals --key id"
 
@@ -170,7 +172,8 @@ def test_a_stream_keeps_the_right_number_of_tips(spark, data, run, out, command,
 
 def test_published_tips_can_be_watched(spark, data, run, out, capsys):
     run(f"tips republish {TIPS} {ONCE} --to-folder {{out}} --to-topic copies")
-    assert FolderBroker(spark, out).topic("copies").read().count() == TIP_LOG.read(spark, data).count()
+    copies = FolderBroker(spark, out).topic("copies").read()
+    assert copies.count() == TIP_LOG.read(spark, data).count()
     run("topics watch --topic copies --records {out}/topic=copies --until-caught-up --untruncated")
     assert '"random_number":' in capsys.readouterr().out
 
@@ -178,9 +181,9 @@ def test_published_tips_can_be_watched(spark, data, run, out, capsys):
 @pytest.mark.parametrize(
     ("command", "stated"),
     [
-        ("""topics read --end '{{"tips": {{"0": 10}}}}' """ + TIPS, topic_sql.RECORDS_UNTIL_OFFSET_SQL),
+        (f"topics read {UNTIL_OFFSET} {TIPS}", topic_sql.RECORDS_UNTIL_OFFSET_SQL),
         (f"topics gaps {TIPS}", topic_sql.OFFSET_GAPS_SQL),
-        (f"topics lag --commits {{data}}/tip_log_commits.parquet {TIPS}", topic_sql.CONSUMER_LAG_SQL),
+        (f"topics lag {COMMITS} {TIPS}", topic_sql.CONSUMER_LAG_SQL),
         ("recordings replay tips.payload_fields --data {data}", tips_sql.FIELD_USAGE_SQL),
     ],
     ids=["read", "gaps", "lag", "replay"],
