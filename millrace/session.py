@@ -21,6 +21,13 @@ SESSION_SETTINGS = {
 }
 # Lets a task write a few partition folders side by side instead of sorting its rows first.
 CONCURRENT_WRITERS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+# By default a join's partition is split only at five times the median, which a key with a third of
+# all rows does not reach among few partitions, and only if that costs no further shuffle.
+SPLIT_SKEWED_JOINS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -52,6 +59,11 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings on which the session's owner has not decided."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions read them."""

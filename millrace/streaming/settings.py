@@ -11,17 +11,16 @@ from typing import Any
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.session import CONCURRENT_WRITERS, scoped_settings
+from millrace.session import CONCURRENT_WRITERS, SPLIT_SKEWED_JOINS, scoped_settings, unless_set
 from millrace.storage.filesystem import FileSystem
 
 UNTIL_CAUGHT_UP = "until caught up"
 AS_SOON_AS_POSSIBLE = "0 seconds"
 
-_EVERY_STREAM = {
-    **CONCURRENT_WRITERS,
-    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+# Without batches that bring no data, a window would not close until further input came.
+_CLOSE_WINDOWS = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+_OTHER_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -93,11 +92,13 @@ class StreamSettings:
             return writer.start(queryName=self.name)
 
     def _sql_settings(self, spark: SparkSession) -> dict[str, str]:
-        settings = dict(_EVERY_STREAM)
+        # Shuffles without state, such as a join with a large table, keep the session's width.
+        width = {_OTHER_PARTITIONS: spark.conf.get(_STATE_PARTITIONS)}
+        settings = unless_set(spark, CONCURRENT_WRITERS | SPLIT_SKEWED_JOINS | width)
         if self.state_on_disk:
             settings |= _STATE_ON_DISK
         if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+            settings[_STATE_PARTITIONS] = str(self.state_partitions)
         if self.checkpoint and FileSystem(spark).is_local(self.checkpoint):
             settings |= _MOUNTED_CHECKPOINT
-        return settings | dict(self.spark_settings)
+        return settings | _CLOSE_WINDOWS | dict(self.spark_settings)
