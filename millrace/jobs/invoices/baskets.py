@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.itemsets import frequent_itemsets
 from millrace.storage.folders import save
 
 MIN_SHARE = Fraction(1, 1000)
@@ -18,31 +18,14 @@ MIN_BASKETS = 3
 def frequent_sets(
     lines: DataFrame, scratch: str, min_share: Fraction = MIN_SHARE, min_baskets: int = MIN_BASKETS
 ) -> DataFrame:
-    """Every set of two or more stock codes that enough baskets contain. Returns are left out.
+    """Every set of two or more stock codes that enough invoices contain. Returns are left out.
 
-    Rare products are removed before baskets are assembled, which bounds even a giant invoice by
-    the number of frequent products. Parallel FP-growth then finds sets of any size without
-    listing the combinations within a basket. The result reads from ``scratch``.
+    The result reads from ``scratch``.
     """
     is_sale = ~F.col("invoice_no").startswith("C") & F.col("stock_code").isNotNull()
     sold = lines.where(is_sale).select("invoice_no", "stock_code").distinct()
-    sold = save(sold, f"{scratch}/sold")
-    needed = max(min_baskets, math.ceil(min_share * sold.select("invoice_no").distinct().count()))
-
-    frequent = sold.groupBy("stock_code").count().where(F.col("count") >= needed)
-    baskets = (
-        sold.join(save(frequent, f"{scratch}/frequent"), "stock_code", "left_semi")
-        .groupBy("invoice_no")
-        .agg(F.collect_list("stock_code").alias("items"))
-        .where(F.size("items") >= 2)
-    )
-    baskets = save(baskets.select("items"), f"{scratch}/baskets")
-
-    # FP-growth takes a share and rounds the count up; half a basket less absorbs rounding errors.
-    support = (needed - 0.5) / max(baskets.count(), needed)
-    found = FPGrowth(minSupport=support).fit(baskets).freqItemsets
-    return found.where(F.size("items") >= 2).where(F.col("freq") >= needed).select(
-        F.sort_array("items").alias("stock_codes"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("basket_count"),
+    members = save(sold.toDF("basket", "item"), f"{scratch}/members")
+    needed = max(min_baskets, math.ceil(min_share * members.select("basket").distinct().count()))
+    return frequent_itemsets(members, needed, scratch).select(
+        F.col("items").alias("stock_codes"), F.size("items").alias("set_size"), "basket_count"
     )

@@ -34,6 +34,7 @@ PRODUCTS_PER_SHELF = 10
 
 _FACTORS = 24
 _ITERATIONS = 5
+_PURCHASES_PER_ID = 1_000_000
 
 
 def purchases_of(lines: DataFrame) -> DataFrame:
@@ -62,13 +63,8 @@ def shelve_products(purchases: DataFrame, scratch: str, blocks: int, seed: int =
     if shelves < 2:
         return products.withColumn("shelf", F.lit(0))
 
-    # ALS wants 32-bit ids. Only the products' factors are kept, and two customers who share a
-    # hash look to them like one customer with two tastes.
-    ratings = purchases.join(products, "stock_code").select(
-        F.hash("customer_id").alias("user"), F.col("rank").alias("item"), F.lit(1).alias("rating")
-    )
     als = ALS(rank=_FACTORS, maxIter=_ITERATIONS, implicitPrefs=True, alpha=5.0, seed=seed)
-    factors = als.setNumBlocks(blocks).fit(ratings).itemFactors
+    factors = als.setNumBlocks(blocks).fit(_ratings(purchases, products)).itemFactors
     factors = factors.select(F.col("id").alias("rank"), array_to_vector("features").alias("taste"))
     directions = Normalizer(inputCol="taste", outputCol="features").transform(factors)
     clustering = KMeans(k=shelves, maxIter=_ITERATIONS, seed=seed, predictionCol="shelf")
@@ -103,6 +99,22 @@ def best_unbought(purchases: DataFrame, products: DataFrame, scratch: str, count
     return best.select("customer_id", "place", "stock_code")
 
 
+def _ratings(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """All purchases under the 32-bit ids that ALS wants. A product's id is its rank.
+
+    ALS handles the purchases of one id in one task. So a best seller shares its buyers at random
+    with stand-ins that have negative ids, and a customer has an id for each stretch of a huge
+    catalog. Two customers who share a hash look to the products like one with two tastes.
+    """
+    share = F.pmod(F.xxhash64("customer_id"), F.ceil(F.col("buyers") / _PURCHASES_PER_ID))
+    stand_in = -F.pmod(F.hash("rank", share), F.lit(2**31))
+    return purchases.join(products, "stock_code").select(
+        F.hash("customer_id", F.floor(F.col("rank") / _PURCHASES_PER_ID)).alias("user"),
+        F.when(share == 0, F.col("rank")).otherwise(stand_in).alias("item"),
+        F.lit(1).alias("rating"),
+    )
+
+
 def _with_shelf_ranks(products: DataFrame, scratch: str) -> DataFrame:
     """Add ``shelf_rank`` and ``shelf_purchases`` without sorting a giant shelf in one task."""
     in_order = with_position(products, ["shelf", "rank"], "position", scratch)

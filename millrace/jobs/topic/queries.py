@@ -37,11 +37,12 @@ def stream_throttled(
 ) -> DataFrame:
     """The backlog with the batch that delivered each record; by default a fifth per batch."""
     replay, backlog = Replay(spark, data_dir, TIP_LOG), TIP_LOG.read(spark, data_dir)
-    limit = records_per_batch or max(1, math.ceil(backlog.count() / 5))
+    total = backlog.count()
+    limit = records_per_batch or max(1, math.ceil(total / 5))
     with scratch_workspace(spark) as segments:
+        topic = FolderTopic(spark, TIP_LOG.topic_name, segments, None if total else limit)
         # Several segments make up a batch, so that the short ones do not leave it half empty.
-        topic = FolderTopic(spark, TIP_LOG.topic_name, segments, max(1, limit // 4))
-        topic.append(backlog)
+        topic.append(backlog, records_per_file=max(1, limit // 4))
         records = _as_stored(topic.stream(offsets.EARLIEST, limit))
         replay.catch_up(sinks.to_folder, records, replay.output("records"), with_batch_id=True)
     return read_folder(spark, replay.output("records"))

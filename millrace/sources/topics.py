@@ -79,8 +79,9 @@ def end_offsets(records: DataFrame) -> dict[int, int]:
 class FolderTopic:
     """A topic held as Parquet files of records, such as an archived or recorded topic.
 
-    ``segment_records`` is the most records that one file holds. It is needed only to limit the
-    records per batch, since a folder is streamed in whole files.
+    A folder is streamed in whole files, so a limit on records per batch has to know how many
+    records one file can hold. That is ``segment_records``, or else the most that any file holds
+    when the stream starts.
     """
 
     spark: SparkSession
@@ -103,12 +104,12 @@ class FolderTopic:
         records = self._named(watch_parquet(self.spark, self.path, RECORD_SCHEMA, segments))
         return records.where(offsets.at_or_after(self._first_start(start, checkpoint)))
 
-    def append(self, records: DataFrame) -> None:
+    def append(self, records: DataFrame, records_per_file: int) -> None:
         """Add records that have their offsets already, so that a stream meets them in order."""
         files = FileSystem(self.spark)
         in_order = records.repartitionByRange(*POSITION).sortWithinPartitions(*POSITION)
         with files.scratch(self.path) as draft:
-            writer = in_order.write.option("maxRecordsPerFile", self.segment_records or 0)
+            writer = in_order.write.option("maxRecordsPerFile", records_per_file)
             writer.mode("append").parquet(draft)
             # A file stream goes by modification time, but the tasks finished in any order.
             now = time.time_ns() // 1_000_000
@@ -120,11 +121,16 @@ class FolderTopic:
         return records.withColumn("topic", F.coalesce("topic", F.lit(self.name)))
 
     def _segments_within(self, records_per_batch: int) -> int:
-        if self.segment_records is None or self.segment_records > records_per_batch:
+        largest = self.segment_records or self._largest_segment()
+        if largest is None or largest > records_per_batch:
             raise ValueError(
-                f"batches of {records_per_batch} records need segments that are no larger"
+                f"batches of {records_per_batch} records need segments known to be no larger"
             )
-        return records_per_batch // self.segment_records
+        return records_per_batch // largest
+
+    def _largest_segment(self) -> int | None:
+        by_file = read_parquet(self.spark, self.path, RECORD_SCHEMA).groupBy("_metadata.file_path")
+        return by_file.count().agg(F.max("count")).first()[0]
 
     def _first_start(self, start: str, checkpoint: str | None) -> Position:
         """Turn ``start`` into offsets once, and keep them with the checkpoint for restarts."""

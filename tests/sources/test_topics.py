@@ -61,10 +61,22 @@ def test_only_the_first_start_decides_where_a_stream_begins(spark, tmp_path, out
     assert bag(read_folder(spark, out), *POSITION) == bag([(0, 6), (1, 0)])
 
 
-@pytest.mark.parametrize("segment_records", [None, 6])
-def test_a_limit_that_whole_segments_cannot_keep_is_refused(spark, tmp_path, segment_records):
+@pytest.mark.parametrize(("segment_records", "stored"), [(None, 0), (None, 6), (6, 1)])
+def test_a_limit_that_whole_segments_cannot_keep_is_refused(
+    spark, tmp_path, segment_records, stored
+):
+    feed = Feed(spark, tmp_path / "in").add(map(record, range(stored)))
     with pytest.raises(ValueError, match="segments"):
-        FolderTopic(spark, "tips", str(tmp_path), segment_records).stream(records_per_batch=5)
+        FolderTopic(spark, "tips", feed.path, segment_records).stream(records_per_batch=5)
+
+
+def test_a_batch_takes_as_many_segments_as_its_limit_allows(spark, tmp_path, out, settings):
+    feed = Feed(spark, tmp_path / "in")
+    for first in range(0, 10, 2):
+        feed.add([record(first), record(first + 1)])
+    limited = FolderTopic(spark, "tips", feed.path).stream(records_per_batch=7)
+    finish(sinks.to_folder(limited, out, settings, with_batch_id=True))
+    assert values(read_folder(spark, out), "batch_id") == [0] * 6 + [1] * 4
 
 
 def test_a_folder_of_topics_takes_each_tag_once_under_rising_offsets(spark, out):

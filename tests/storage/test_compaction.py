@@ -39,7 +39,7 @@ def test_a_compact_folder_is_left_alone(spark, small_files, out):
     assert data_files(small_files.path) == compacted
 
 
-@pytest.mark.parametrize("rename", range(6))
+@pytest.mark.parametrize("rename", range(5), ids=["manifest", "copy", "first", "second", "third"])
 def test_a_death_at_any_rename_loses_no_row(spark, small_files, out, rename):
     folder = small_files.path
     with failing_move(rename, Crash()), pytest.raises(Crash):
