@@ -30,12 +30,9 @@ statements AS (
     FROM animals
 ),
 since_removal AS (
-    SELECT * FROM statements this
-    WHERE NOT EXISTS (
-        SELECT 1 FROM statements removal
-        WHERE removal.animal_id = this.animal_id AND removal.step >= this.step
-          AND removal.op = 'delete' AND len(removal.named_columns) = 0
-    )
+    SELECT * FROM statements
+    QUALIFY step > max(CASE WHEN op = 'delete' AND len(named_columns) = 0 THEN step ELSE -1 END)
+        OVER (PARTITION BY animal_id)
 ),
 final AS (
     SELECT animal_id,
@@ -100,15 +97,14 @@ CELL_VERSIONS_SQL = f"""
 WITH mutations AS (
     SELECT DISTINCT * FROM animal_cells
     WHERE op = 'delete' OR op = 'put' AND cell_family IN ('name', 'size') AND cell_value IS NOT NULL
-)
+),
+cells AS (SELECT *, unnest(['name', 'size']) AS family FROM mutations)
 SELECT mutation_id, row_key, cell_family, cell_value, {utc("cell_time")} AS valid_from,
-       (SELECT {utc("min(later.cell_time)")} FROM mutations later
-        WHERE later.row_key = put.row_key
-          AND coalesce(later.cell_family, put.cell_family) = put.cell_family
-          AND (later.cell_time, later.mutation_id) > (put.cell_time, put.mutation_id)
-       ) AS valid_to
-FROM mutations put
-WHERE op = 'put'
+       lead(valid_from) OVER (PARTITION BY row_key, family ORDER BY cell_time, mutation_id)
+           AS valid_to
+FROM cells
+WHERE coalesce(cell_family, family) = family
+QUALIFY op = 'put'
 """
 
 

@@ -6,7 +6,7 @@ import json
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,6 +29,27 @@ CANDIDATE_DELAYS = (
 )
 
 
+class _HighMarks:
+    """The latest producer time up to each of the last batches, in microseconds."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._files = FileSystem(spark)
+        self._folder = folder
+
+    def before(self, batch_id: int) -> int | None:
+        if batch_id == 0:
+            return None
+        return json.loads(self._files.read_text(f"{self._folder}/{batch_id - 1}/mark"))
+
+    def store(self, batch_id: int, mark: int | None) -> None:
+        own, outdated = f"{self._folder}/{batch_id}", f"{self._folder}/{batch_id - 2}"
+        if not self._files.exists(own):
+            self._files.create_folder(own)
+        self._files.remember(f"{own}/mark", lambda: json.dumps(mark))
+        if self._files.owns(outdated):
+            self._files.discard(outdated)
+
+
 def count_in_time(
     records: DataFrame, folder: str, settings: StreamSettings, windows: Windows = TUMBLING
 ) -> StreamingQuery:
@@ -45,10 +66,7 @@ def capture_late(
     latest ``sent_at`` up to each batch is kept with the checkpoint, where a retry finds the value
     that the first attempt used.
     """
-    files = FileSystem(records.sparkSession)
-
-    def high_mark_file(batch_id: int) -> str:
-        return f"{settings.checkpoint}/high_marks/{batch_id}"
+    high_marks = _HighMarks(records.sparkSession, f"{settings.checkpoint}/high_marks")
 
     def late(rows: DataFrame, high_mark_micros: int | None) -> DataFrame:
         watermark = F.timestamp_micros(F.lit(high_mark_micros).cast("long")) - F.lit(windows.delay)
@@ -56,7 +74,7 @@ def capture_late(
         return tagged.where(F.col("window_end") <= F.col("watermark"))
 
     def capture(batch: Batch) -> None:
-        before = json.loads(files.read_text(high_mark_file(batch.id - 1))) if batch.id else None
+        before = high_marks.before(batch.id)
         latest = F.greatest(F.max(F.unix_micros("sent_at")), F.lit(before)).alias("latest")
         if before is None:
             after = batch.rows.agg(latest).first()["latest"]
@@ -64,7 +82,7 @@ def capture_late(
             seen = Observation()
             batch.append(late(batch.rows.observe(seen, latest), before), folder)
             after = seen.get["latest"]
-        files.remember(high_mark_file(batch.id), lambda: json.dumps(after))
+        high_marks.store(batch.id, after)
 
     return for_each_batch(records, capture, settings, folders={folder: late(records, None).schema})
 

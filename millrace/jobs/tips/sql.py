@@ -191,13 +191,14 @@ WITH lags AS (
                ORDER BY received_at RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP
            )) - epoch_us(sent_at) AS micros_behind
     FROM tip_log
+),
+losses AS (
+    SELECT delay_seconds,
+           (SELECT count(*) FROM lags WHERE micros_behind > CAST(delay_seconds AS BIGINT) * 1000000)
+               AS records_behind
+    FROM (SELECT unnest([60, 120, 600, 86400]) AS delay_seconds)
 )
-SELECT delay_seconds,
-       count(*) FILTER (WHERE micros_behind > CAST(delay_seconds AS BIGINT) * 1000000)
-           AS records_behind,
-       records_behind / count(*) AS share_behind
-FROM (SELECT micros_behind, unnest([60, 120, 600, 86400]) AS delay_seconds FROM lags)
-GROUP BY delay_seconds
+SELECT *, records_behind / (SELECT nullif(count(*), 0) FROM lags) AS share_behind FROM losses
 """
 
 TIPS_WITH_AUTHORS_SQL = f"""

@@ -21,11 +21,10 @@ RECORDS_UNTIL_OFFSET_SQL = f"{ALL_RECORDS_SQL} WHERE partition_no <> 0 OR msg_of
 
 RECORDS_AFTER_SUBSCRIBING_SQL = f"""
 {ALL_RECORDS_SQL}
-WHERE msg_offset > ALL (
-    SELECT held.msg_offset FROM tip_log held
-    WHERE held.partition_no = tip_log.partition_no
-      AND {utc("held.received_at")} < TIMESTAMP '2024-02-29 12:00:00'
-)
+QUALIFY (
+    msg_offset <= max(msg_offset) FILTER (WHERE {utc("received_at")} < '2024-02-29 12:00:00')
+        OVER (PARTITION BY partition_no)
+) IS NOT TRUE
 """
 
 UNREAD_RECORDS_SQL = f"""

@@ -64,10 +64,11 @@ def salt_hot_keys(
     """Give both sides of a join the column ``salt``, to be joined on together with ``key``.
 
     Skewed rows with a hot key are dealt out over :data:`SPREAD` values, and their partners are
-    copied to each, so every pair still meets exactly once. All other rows get 0. The deal goes by
-    the task that read a row: that also spreads exact copies, and a retried task repeats it.
+    copied to each, so every pair still meets exactly once. All other rows get 0. The deal goes by a
+    row's content and the task that read it: that also spreads exact copies, and a retry repeats it.
     """
     is_hot = F.col(key).isin(*hot_keys)
-    own = F.when(is_hot, F.spark_partition_id() % SPREAD).otherwise(0)
+    dealt = F.pmod(F.hash(F.spark_partition_id(), *skewed.columns), F.lit(SPREAD))
+    own = F.when(is_hot, dealt).otherwise(0)
     each = F.explode(F.sequence(F.lit(0), F.when(is_hot, SPREAD - 1).otherwise(0)))
     return skewed.withColumn(salt, own), partners.withColumn(salt, each)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.session import scoped_settings
+from millrace.storage.filesystem import FileSystem
 
 
 def unique_table_name(prefix: str) -> str:
@@ -18,16 +19,15 @@ def unique_table_name(prefix: str) -> str:
 def register_parquet(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
     """Give Parquet data a table name without copying it, unless the name exists already."""
     if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+        spark.catalog.createTable(name, _location(spark, path), source="parquet", schema=schema)
 
 
 def create_partitioned_table(
     rows: DataFrame, name: str, folder: str, partition: str, compression: str
 ) -> None:
     """Write a new table with one sub-folder per value of ``partition``."""
-    _clustered(rows, partition).write.saveAsTable(
-        name, format="parquet", partitionBy=partition, path=folder, compression=compression
-    )
+    writer = _clustered(rows, partition).write.format("parquet").partitionBy(partition)
+    writer.saveAsTable(name, path=_location(rows.sparkSession, folder), compression=compression)
 
 
 def overwrite_partitions(rows: DataFrame, name: str, partition: str) -> None:
@@ -38,6 +38,11 @@ def overwrite_partitions(rows: DataFrame, name: str, partition: str) -> None:
         _clustered(in_table_order, partition).write.insertInto(name, overwrite=True)
 
 
+def _location(spark: SparkSession, path: str) -> str:
+    """The catalog would look for a relative path in its warehouse, and find an empty table."""
+    return FileSystem(spark).qualified(path)
+
+
 def _clustered(rows: DataFrame, partition: str) -> DataFrame:
     """A small partition becomes one file; adaptive execution shares a large one among tasks."""
     return rows.hint("rebalance", partition)

@@ -52,6 +52,11 @@ class FileSystem:
         system, _ = self._locate(path)
         return system.getUri().getScheme() == "file"
 
+    def qualified(self, path: str) -> str:
+        """The path from the root of its file system, with that system's scheme."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def size(self, path: str) -> int:
         """The bytes of a file, or of everything below a folder."""
         system, location = self._locate(path)

@@ -67,7 +67,9 @@ class Replay:
     def restarted(self, at: datetime | None = None) -> Replay:
         """End the job after the rows that arrived before ``at``, and resume it for the rest.
 
-        By default that happens in the middle of the time that the tables span.
+        By default that happens half-way to the end of the table that ends first. A checkpoint
+        keeps only the slowest input's watermark, so an input without rows after the restart would
+        hold it back for good.
         """
         self._restart_at = self._half_way() if at is None else F.lit(at)
         return self
@@ -155,10 +157,11 @@ class Replay:
         return earlier.union(table.watch(self._spark, later_path).where(is_later))
 
     def _half_way(self) -> Column:
-        arrivals = [
-            table.read(self._spark, self._data_dir).select(F.unix_seconds(table.arrival))
+        spans = [
+            table.read(self._spark, self._data_dir)
+            .select(F.unix_seconds(table.arrival).alias("second"))
+            .agg(F.min("second").alias("start"), F.max("second").alias("end"))
             for table in self._tables
         ]
-        seconds = reduce(DataFrame.union, arrivals).toDF("second")
-        [middle] = seconds.agg((F.min("second") + F.max("second")) / 2).first()
+        [middle] = reduce(DataFrame.union, spans).agg((F.min("start") + F.min("end")) / 2).first()
         return F.timestamp_seconds(F.lit(middle or 0))

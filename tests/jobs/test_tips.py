@@ -6,6 +6,7 @@ import json
 import math
 from collections import Counter
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -185,6 +186,14 @@ def test_a_retried_batch_is_judged_by_the_watermark_of_its_first_attempt(
     assert late == [(1, b"raw", at(130))]
 
 
+def test_capturing_late_records_keeps_only_the_marks_that_a_retry_needs(spark, feed, out, settings):
+    for offset, sent in enumerate((HOUR, 0, 0, 0)):
+        feed.add([record(offset, sent=sent)])
+    finish(lateness.capture_late(feed.stream(), out, settings))
+    assert values(read_folder(spark, out), "msg_offset") == [1, 2, 3]
+    assert len(list(Path(settings.checkpoint, "high_marks").iterdir())) == 2
+
+
 def test_a_session_spans_a_restart_and_is_forgotten_once_finished(spark, feed, out, settings):
     for arrivals in ([0], [600, HOUR]):
         feed.add(record(0, {"user_id": "u"}, received) for received in arrivals)

@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,7 +7,7 @@ from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from millrace.storage.catalog import create_partitioned_table, overwrite_partitions
+from millrace.storage import catalog
 from millrace.storage.filesystem import FileSystem
 from millrace.storage.folders import Journal, declare_schema, read_folder, save
 from millrace.storage.workspace import new_workspace, scratch_workspace, shared_root
@@ -96,10 +97,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_table_can_be_registered_by_a_relative_path(spark, out):
+    stored = save(spark.range(2), out)
+    catalog.register_parquet(spark, "relative", os.path.relpath(out), stored.schema)
+    assert values(spark.table("relative"), "id") == [0, 1]
+
+
 def test_overwriting_a_table_touches_only_the_partitions_of_the_new_rows(spark, out):
-    create_partitioned_table(frame(spark, SCHEMA, ROWS), "by_day", out, "day", "gzip")
+    catalog.create_partitioned_table(frame(spark, SCHEMA, ROWS), "by_day", out, "day", "gzip")
     untouched = set(Path(out).glob("day=01/*"))
-    overwrite_partitions(frame(spark, SCHEMA, [(8, "02"), (9, None)]), "by_day", "day")
+    catalog.overwrite_partitions(frame(spark, SCHEMA, [(8, "02"), (9, None)]), "by_day", "day")
     assert bag(spark.table("by_day")) == bag([(1, "01"), (8, "02"), (9, None)])
     assert set(Path(out).glob("day=01/*")) == untouched
     assert {path.suffixes[-2] for path in Path(out).glob("*/part-*")} == {".gz"}

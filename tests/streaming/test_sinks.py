@@ -1,14 +1,17 @@
 import logging
+import re
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from millrace.plans.pushdown import plan_text
 from millrace.sources.topics import FolderBroker
-from millrace.storage.folders import JOURNAL_FOLDER, read_folder
+from millrace.storage.folders import JOURNAL_FOLDER, consume, read_folder
 from millrace.storage.keyed import KeyedTable
 from millrace.streaming import sinks
+from millrace.streaming.batches import for_each_batch
 from millrace.streaming.settings import AS_SOON_AS_POSSIBLE, StreamSettings
 from tests.support.rows import bag, tuples, values
 from tests.support.streams import Feed, failing_move, finish, lose_last_commit
@@ -62,6 +65,18 @@ def test_starting_a_stream_leaves_the_session_as_it_was(spark, feed, out, settin
     assert spark.conf.getAll == before
 
 
+def test_few_state_partitions_do_not_narrow_the_work_on_a_batch(feed, settings):
+    plans = []
+
+    def regroup(batch):
+        consume(batch.rows)
+        plans.append(plan_text(batch.rows.groupBy("n").count()))
+
+    query = finish(for_each_batch(feed.stream().distinct(), regroup, settings))
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert re.search(r"hashpartitioning\(n#\d+, 4\)", plans[0])
+
+
 def test_the_journal_does_not_grow_with_the_batches(feed, out, settings):
     finish(sinks.to_folder(feed.add([(3, "a")]).add([(4, "a")]).stream(), out, settings))
     assert len(list(Path(out, JOURNAL_FOLDER).iterdir())) == 1

@@ -22,7 +22,7 @@ from millrace.sources.topics import FolderBroker
 from millrace.storage.folders import read_folder
 from millrace.storage.keyed import KeyedTable
 from tests.support.oracle import assert_matches_sql, sql_rows
-from tests.support.rows import bag, tuples, values
+from tests.support.rows import HOUR, bag, record, tuples, values
 from tests.support.streams import Feed
 
 TIPS = "--topic tips --records {data}/tip_log.parquet"
@@ -154,6 +154,7 @@ def test_a_stream_fills_its_keyed_table(spark, data, run, out, command, keys, st
     ("command", "as_many_as"),
     [
         ("split --by score --target {out}", tips_sql.TIP_ROWS_SQL),
+        ("route --to-folder {tmp}/topics --unsent {out}", "FROM tip_log WHERE msg_value IS NULL"),
         (
             "validate --clean {out} --quarantine {tmp}/quarantine",
             f"FROM ({tips_sql.VERDICTS_SQL}) WHERE verdict = 'ok'",
@@ -163,13 +164,28 @@ def test_a_stream_fills_its_keyed_table(spark, data, run, out, command, keys, st
             f"SELECT DISTINCT user_id, window_start FROM ({tips_sql.SLIDING_WINDOWS_SQL})",
         ),
     ],
-    ids=["split", "validate", "deduplicate"],
+    ids=["split", "route", "validate", "deduplicate"],
 )
 def test_a_stream_keeps_the_right_number_of_tips(spark, data, run, out, command, as_many_as):
     run(f"tips {command} {TIPS} {ONCE}")
     assert read_folder(spark, out).count() == len(sql_rows(as_many_as, data))
 
 
+@pytest.mark.parametrize("command", ["capture-late", "sessions"])
+def test_a_stream_resumes_with_its_watermark(spark, run, tmp_path, out, command):
+    feed = Feed(spark, tmp_path / "in")
+    for received, sent in ((0, 0), (HOUR, -HOUR)):
+        feed.add([record(received, {"user_id": "u"}, received, sent)])
+        run(f"tips {command} --topic tips --records {{tmp}}/in --target {{out}} {ONCE}")
+    assert read_folder(spark, out).count() == 1
+
+
+def test_a_group_that_was_taken_over_has_no_lag(spark, run, out):
+    run(f"topics take-over {TIPS} --group new --commits {{tmp}}/commits --target {{tmp}}/records")
+    run(f"topics lag {TIPS} --commits {{tmp}}/commits --output {{out}}")
+    assert set(values(spark.read.parquet(out), "unread_records")) == {0}
+
+
 def test_published_tips_can_be_watched(spark, data, run, out, capsys):
     run(f"tips republish {TIPS} {ONCE} --to-folder {{out}} --to-topic copies")
     copies = FolderBroker(spark, out).topic("copies").read()
