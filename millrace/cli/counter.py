@@ -15,6 +15,7 @@ from millrace.streaming.settings import AS_SOON_AS_POSSIBLE
 
 
 def add_commands(commands: Action) -> None:
+    """Register this subject's commands and their options."""
     parser = add_command(commands, watch, add_stream)
     parser.add_argument("--ticks-per-second", type=int, default=1, metavar="N")
     parser.add_argument("--untruncated", action="store_true", help="print long values in full")

@@ -20,6 +20,7 @@ _ARCHIVE = "the archive, with a sub-folder per load"
 
 
 def add_commands(commands: Action) -> None:
+    """Register this subject's commands and their options."""
     add_command(commands, load, _add_load_time, source=_DROPS, target=_ARCHIVE)
     add_command(commands, merge, _add_load_time, source=_DROPS, target=_ARCHIVE)
     add_command(

@@ -30,6 +30,7 @@ _JOINS = {
 
 
 def add_commands(commands: Action) -> None:
+    """Register this subject's commands and their options."""
     add_command(commands, join_topic, _add_join, add_topic_stream, orders=_ORDERS, target=_FOLDER)
     parser = add_command(commands, join_table, add_stream, orders=_ORDERS, target=_FOLDER)
     parser.add_argument("--table", required=True, help="the catalog table of order lines")

@@ -11,6 +11,7 @@ from millrace.jobs.index import all_queries
 
 
 def add_commands(commands: Action) -> None:
+    """Register this subject's commands and their options."""
     queries = all_queries()
     parser = add_command(commands, replay, add_report, data="the folder of <table>.parquet")
     parser.add_argument("query", choices=queries, metavar="QUERY", help="one of those listed below")

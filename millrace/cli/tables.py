@@ -20,6 +20,7 @@ _VIEW = "looked_up"
 
 
 def add_commands(commands: Action) -> None:
+    """Register this subject's commands and their options."""
     parser = add_command(commands, upsert, _add_table, source="Parquet files of whole rows")
     parser.add_argument(
         "--latest-by",

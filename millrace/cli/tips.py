@@ -40,6 +40,7 @@ _DEDUPLICATIONS = {
 
 
 def add_commands(commands: Action) -> None:
+    """Register this subject's commands and their options."""
     add_command(commands, store, add_topic_stream, target=_FOLDER)
     add_command(commands, validate, add_topic_stream, clean=_FOLDER, quarantine=_FOLDER)
     add_command(commands, split, _add_split, add_topic_stream, target=_FOLDER)

@@ -28,6 +28,7 @@ _COMMITS = "the positions that consumer groups have stored, as Parquet"
 
 
 def add_commands(commands: Action) -> None:
+    """Register this subject's commands and their options."""
     parser = add_command(commands, read, add_topic, add_report)
     parser.add_argument("--start", default=EARLIEST, help="earliest, or offsets as JSON")
     parser.add_argument("--end", default=LATEST, help="latest, or excluded offsets as JSON")

@@ -22,7 +22,7 @@ from millrace.storage.folders import read_folder, save
 from millrace.storage.keyed import KeyedTable
 from millrace.storage.workspace import new_workspace, scratch_workspace
 from millrace.streaming import sinks
-from millrace.streaming.replay import Replay
+from millrace.streaming.replay import Replay, State
 from millrace.streaming.settings import AS_SOON_AS_POSSIBLE
 from millrace.streaming.supervisor import Supervisor
 
@@ -116,7 +116,7 @@ def daily_revenue_stream(
     spark: SparkSession, data_dir: str, restarted_at: datetime = FIRST_RUN
 ) -> DataFrame:
     """The table of revenue per day and country after all drops, with a restart on the way."""
-    replay = Replay(spark, data_dir, INVOICE_CSV, small_state=True)
+    replay = Replay(spark, data_dir, INVOICE_CSV, state=State.PER_WINDOW)
     table = KeyedTable(spark, replay.output("revenue"), REVENUE_KEYS)
     run = F.when(F.col("dropped_at") < restarted_at, 0).otherwise(1)
     with drops.dropped_lines(INVOICE_CSV.read(spark, data_dir), run) as inbox:

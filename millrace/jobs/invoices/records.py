@@ -48,6 +48,7 @@ def long_descriptions(lines: DataFrame, longer_than: int = SHORT_DESCRIPTION) ->
 
 
 def invoice_day() -> Column:
+    """The day of the invoice; null unless ``invoice_date`` starts with an ISO day."""
     return leading_day(F.col("invoice_date"))
 
 

@@ -19,7 +19,7 @@ from millrace.streaming.progress import (
     report_rows,
     window_progress,
 )
-from millrace.streaming.replay import Replay
+from millrace.streaming.replay import Replay, State
 from millrace.streaming.settings import AS_SOON_AS_POSSIBLE, StreamSettings
 from millrace.streaming.supervisor import Supervisor
 
@@ -28,7 +28,7 @@ COPIES_SCHEMA = "stream_name string, rows_written bigint, is_active boolean"
 
 def progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a windowed count of tips reports about itself after each day's delivery."""
-    replay = Replay(spark, data_dir, TIP_LOG, small_state=True)
+    replay = Replay(spark, data_dir, TIP_LOG, state=State.PER_WINDOW)
     batches: dict[int, dict[str, Any]] = {}
 
     def count_tips(arrivals: DataFrame, settings: StreamSettings) -> StreamingQuery:
@@ -45,7 +45,7 @@ def progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def runtime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring table of an ingest and a windowed count that share each day's delivery."""
-    replay = Replay(spark, data_dir, TIP_LOG, small_state=True)
+    replay = Replay(spark, data_dir, TIP_LOG, state=State.PER_WINDOW)
     metrics = MetricsTable(spark, replay.output("metrics"))
     with replay.daily_deliveries() as inbox, Supervisor(on_heartbeat=metrics.record) as supervisor:
         tips = TIP_LOG.watch(spark, inbox.folder)

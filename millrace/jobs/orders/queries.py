@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.jobs.orders import matching, records, revenue, status
 from millrace.sources.tables import ORDER_FEED, ORDER_ITEM_LOG, ORDER_ITEMS
 from millrace.storage.catalog import register_parquet, unique_table_name
-from millrace.streaming.replay import Replay, Transform
+from millrace.streaming.replay import Replay, State, Transform
 
 
 def items_parse_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def latest_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_window_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table of lines and revenue per seller and ten-minute window."""
-    replay = Replay(spark, data_dir, ORDER_FEED).restarted()
+    replay = Replay(spark, data_dir, ORDER_FEED, state=State.PER_KEY).restarted()
     table = revenue.revenue_table(spark, replay.output("revenue"))
     replay.run(revenue.book_revenue, ORDER_ITEMS.read(spark, data_dir), table)
     return table.read()
@@ -71,4 +71,5 @@ def _joined(spark: SparkSession, data_dir: str, join: Transform) -> DataFrame:
     """Replay both streams through a join that salts the orders which are hot in the recording."""
     tables = ORDER_FEED, ORDER_ITEM_LOG
     hot = matching.find_hot_orders(*(table.read(spark, data_dir) for table in tables))
-    return Replay(spark, data_dir, *tables).restarted().appended(partial(join, hot=hot))
+    replay = Replay(spark, data_dir, *tables, state=State.PER_KEY).restarted()
+    return replay.appended(partial(join, hot=hot))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.jobs.orders.records import ORDER_TIME, TEN_MINUTES
+from millrace.operators.joins import sieve
 from millrace.operators.windows import BOUNDS, Windows, tag_windows
+from millrace.session import cached
 from millrace.storage.keyed import KeyedTable
 from millrace.streaming.batches import Batch, for_each_batch
 from millrace.streaming.settings import StreamSettings
@@ -31,10 +33,13 @@ def book_revenue(
     settings: StreamSettings,
     windows: Windows = TEN_MINUTES,
 ) -> StreamingQuery:
-    """Add the distinct lines of each newly approved order to a :func:`revenue_table`."""
+    """Add the distinct lines of each newly approved order to a :func:`revenue_table`.
 
-    def bookings(approvals: DataFrame) -> DataFrame:
-        sold = approvals.join(lines, "order_id").distinct()
+    An ordinary batch first sieves the catalog by its orders, so that only their lines are shuffled.
+    """
+
+    def bookings(approvals: DataFrame, their_lines: DataFrame) -> DataFrame:
+        sold = approvals.join(their_lines, "order_id").distinct()
         amount = F.coalesce("price", F.lit(0)) + F.coalesce("freight_value", F.lit(0))
         return tag_windows(sold, ORDER_TIME, windows).select(
             *BOUNDS,
@@ -44,10 +49,11 @@ def book_revenue(
         )
 
     def book(batch: Batch) -> None:
-        table.upsert(bookings(batch.rows), batch.tag)
+        with cached(batch.rows) as approved:
+            table.upsert(bookings(approved, sieve(lines, approved.select("order_id"))), batch.tag)
 
     approvals = first_approvals(orders)
-    table.declare(bookings(approvals).schema)
+    table.declare(bookings(approvals, lines).schema)
     return for_each_batch(approvals, book, settings, "update")
 
 

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 
 def utc(instant: str) -> str:
+    """An instant as a timestamp in UTC, whatever the session's time zone is."""
     return f"make_timestamp(epoch_us({instant}))"
 
 
 def utc_day(instant: str) -> str:
+    """The UTC day on which an instant falls."""
     return f"CAST({utc(instant)} AS DATE)"
 
 
 def leading_day(text: str) -> str:
+    """The day in the first ten characters, if they are a real ISO day."""
     return f"""CASE
         WHEN regexp_matches({text}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {text} NOT LIKE '0000%'
         THEN TRY_CAST(left({text}, 10) AS DATE) END"""

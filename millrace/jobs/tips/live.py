@@ -24,6 +24,7 @@ class LiveTips:
     folder: str
 
     def fill(self, records: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        """Start the stream that appends the tips of these records to the table."""
         return sinks.to_live_table(tip_rows(records), self.name, self.folder, settings)
 
     def compliment_counts(self) -> DataFrame:

@@ -32,7 +32,7 @@ from millrace.storage.keyed import KeyedTable
 from millrace.storage.workspace import new_workspace, scratch_workspace
 from millrace.streaming import sinks
 from millrace.streaming.progress import report_rows
-from millrace.streaming.replay import Replay
+from millrace.streaming.replay import Replay, State
 
 START_OFFSETS = '{"tips": {"0": 10}}'
 RELAY_TOPIC = "active_users"
@@ -175,7 +175,7 @@ def route_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relay_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per window, counted by a second stream from the messages of a first."""
-    broker, replay = _new_broker(spark), Replay(spark, data_dir, TIP_LOG)
+    broker, replay = _new_broker(spark), Replay(spark, data_dir, TIP_LOG, state=State.PER_KEY)
     table = publish.user_count_table(spark, replay.output("user_counts"))
     upstream, downstream = replay.settings("publish_users"), replay.settings("count_users")
     spread = dedup.spread_for_users(TIP_LOG.read(spark, data_dir))
@@ -194,35 +194,35 @@ def _new_broker(spark: SparkSession) -> FolderBroker:
 
 def drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct tip once, with the position of one of its copies."""
-    replay = Replay(spark, data_dir, TIP_LOG).restarted()
+    replay = Replay(spark, data_dir, TIP_LOG, state=State.PER_KEY).restarted()
     spread = dedup.spread_for_resends(TIP_LOG.read(spark, data_dir))
     return replay.appended(dedup.without_resends, spread)
 
 
 def drop_recent_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tips without copies that arrive within an hour, from state that covers only that hour."""
-    replay = Replay(spark, data_dir, TIP_LOG).restarted()
+    replay = Replay(spark, data_dir, TIP_LOG, state=State.PER_KEY).restarted()
     spread = dedup.spread_for_resends(TIP_LOG.read(spark, data_dir))
     return replay.appended(dedup.without_recent_resends, spread)
 
 
 def dedup_per_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """One tip per user and time of arrival."""
-    replay = Replay(spark, data_dir, TIP_LOG).restarted()
+    replay = Replay(spark, data_dir, TIP_LOG, state=State.PER_KEY).restarted()
     spread = dedup.spread_for_users(TIP_LOG.read(spark, data_dir))
     return replay.appended(dedup.one_per_arrival, spread)
 
 
 def dedup_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
     """One tip per user in each two-minute window."""
-    replay = Replay(spark, data_dir, TIP_LOG).restarted()
+    replay = Replay(spark, data_dir, TIP_LOG, state=State.PER_KEY).restarted()
     spread = dedup.spread_for_users(TIP_LOG.read(spark, data_dir))
     return replay.appended(dedup.one_per_window, TUMBLING, spread)
 
 
 def dedup_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """One tip per user in each sliding one-minute window."""
-    replay = Replay(spark, data_dir, TIP_LOG).restarted()
+    replay = Replay(spark, data_dir, TIP_LOG, state=State.PER_KEY).restarted()
     spread = dedup.spread_for_users(TIP_LOG.read(spark, data_dir))
     return replay.appended(dedup.one_per_window, SLIDING, spread)
 
@@ -242,13 +242,13 @@ def sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_counts_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tips per two-minute window, from a table that gets only the counts each batch changed."""
-    replay = Replay(spark, data_dir, TIP_LOG, small_state=True).restarted()
+    replay = Replay(spark, data_dir, TIP_LOG, state=State.PER_WINDOW).restarted()
     return replay.upserted(counts.per_window, TUMBLING, keys=BOUNDS)
 
 
 def window_counts_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tips per two-minute window, from a table that is replaced whole after each batch."""
-    replay = Replay(spark, data_dir, TIP_LOG, small_state=True).restarted()
+    replay = Replay(spark, data_dir, TIP_LOG, state=State.PER_WINDOW).restarted()
     table = KeyedTable(spark, replay.output("counts"), BOUNDS)
     replay.run(counts.replace_all_counts, table)
     return table.read()
@@ -256,19 +256,19 @@ def window_counts_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_counts_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tips per two-minute window, for the windows that the watermark has closed."""
-    replay = Replay(spark, data_dir, TIP_LOG, small_state=True).restarted()
+    replay = Replay(spark, data_dir, TIP_LOG, state=State.PER_WINDOW).restarted()
     return replay.appended(counts.per_window, TUMBLING)
 
 
 def sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tips per sliding one-minute window."""
-    replay = Replay(spark, data_dir, TIP_LOG, small_state=True).restarted()
+    replay = Replay(spark, data_dir, TIP_LOG, state=State.PER_WINDOW).restarted()
     return replay.upserted(counts.per_window, SLIDING, keys=BOUNDS)
 
 
 def window_top_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three businesses with the most tips in each hour."""
-    replay = Replay(spark, data_dir, TIP_LOG)
+    replay = Replay(spark, data_dir, TIP_LOG, state=State.PER_KEY)
     ranking = KeyedTable(spark, replay.output("ranking"), counts.RANKING_KEYS)
     replay.run(counts.rank_businesses, ranking)
     return ranking.read()
@@ -279,7 +279,7 @@ def window_top_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tips per closed window of the producer's time, without those that came after it closed."""
-    replay = Replay(spark, data_dir, TIP_LOG, small_state=True)
+    replay = Replay(spark, data_dir, TIP_LOG, state=State.PER_WINDOW)
     replay.run_day_by_day(lateness.count_in_time, replay.output("windows"), columns=["sent_at"])
     return read_folder(spark, replay.output("windows"))
 
@@ -316,26 +316,26 @@ def enrich_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table of each user's running totals."""
-    replay = Replay(spark, data_dir, TIP_LOG).restarted()
+    replay = Replay(spark, data_dir, TIP_LOG, state=State.PER_KEY).restarted()
     return replay.upserted(authors.totals_per_user, keys=["user_id"])
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions of activity, finished or not."""
-    replay = Replay(spark, data_dir, TIP_LOG).restarted()
+    replay = Replay(spark, data_dir, TIP_LOG, state=State.PER_KEY).restarted()
     replay.run(authors.track_sessions, replay.output("sessions"))
     return authors.read_sessions(spark, replay.output("sessions"), replay.settings().checkpoint)
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users per day and overall, estimated from one stored sketch per day."""
-    replay = Replay(spark, data_dir, TIP_LOG, small_state=True)
+    replay = Replay(spark, data_dir, TIP_LOG, state=State.PER_WINDOW)
     return sketches.distinct_users(replay.upserted(sketches.daily_user_sketches, keys=["day"]))
 
 
 def heavy_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The businesses that dominate the stream, with an estimate of their tips."""
-    replay = Replay(spark, data_dir, TIP_LOG, small_state=True)
+    replay = Replay(spark, data_dir, TIP_LOG, state=State.PER_WINDOW)
     table = KeyedTable(spark, replay.output("businesses"), ["business_id"])
     replay.run(sketches.track_heavy_businesses, table)
     return table.read()

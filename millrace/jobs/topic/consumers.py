@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,6 +81,18 @@ def consumer_lag(
     )
 
 
+def lost_to_retention(
+    records: DataFrame, commits: DataFrame, retention: timedelta, now: datetime
+) -> DataFrame:
+    """Per group and partition, the unread records that are older than a topic's retention time.
+
+    Run it before shortening that time. A broker goes by the time that the producer has set.
+    """
+    expired = records.where(F.col("sent_at") < now - retention)
+    behind = consumer_lag(expired, commits).where(F.col("unread_records") > 0)
+    return behind.select(*_READER, F.col("unread_records").alias("lost_records"))
+
+
 def take_over(
     topic: Topic, group: str, target: str, commit_log: str, earlier: DataFrame | None = None
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from millrace.streaming.replay import Replay
 
 END_OFFSETS = '{"tips": {"0": 10}}'
 SUBSCRIBED_AT = datetime(2024, 2, 29, 12, tzinfo=UTC)
+NOW = datetime(2024, 3, 3, tzinfo=UTC)
+RETENTION = timedelta(days=1)
 
 
 def batch_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +92,14 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.consumer_lag(TIP_LOG.read(spark, data_dir), commits)
 
 
+def retention_loss(
+    spark: SparkSession, data_dir: str, retention: timedelta = RETENTION, now: datetime = NOW
+) -> DataFrame:
+    """The records that each consumer group would lose unread to a shorter retention time."""
+    commits = TIP_LOG_COMMITS.read(spark, data_dir)
+    return consumers.lost_to_retention(TIP_LOG.read(spark, data_dir), commits, retention, now)
+
+
 def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commits with which a consumer group went back, and so read records again."""
     return consumers.rewinds(TIP_LOG_COMMITS.read(spark, data_dir))

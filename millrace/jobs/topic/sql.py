@@ -11,6 +11,13 @@ positions AS (
     ) = 1
 )"""
 
+_RECORDS_PER_GROUP = f"""{_POSITIONS},
+records AS (
+    SELECT partition_no, msg_offset, {utc("sent_at")} AS sent_at,
+           unnest((SELECT list(DISTINCT consumer_group) FROM positions)) AS consumer_group
+    FROM tip_log
+)"""
+
 ALL_RECORDS_SQL = f"""
 SELECT partition_no, msg_offset, topic, msg_key, msg_value, {utc("sent_at")} AS sent_at,
        timestamp_type
@@ -35,18 +42,21 @@ WHERE next_offset IS NULL OR msg_offset >= next_offset
 """
 
 CONSUMER_LAG_SQL = f"""
-WITH {_POSITIONS},
-records AS (
-    SELECT partition_no, msg_offset,
-           unnest((SELECT list(DISTINCT consumer_group) FROM positions)) AS consumer_group
-    FROM tip_log
-)
+WITH {_RECORDS_PER_GROUP}
 SELECT consumer_group, partition_no, next_offset, max(msg_offset) + 1 AS end_offset,
        count(*) FILTER (WHERE next_offset IS NULL OR msg_offset >= next_offset) AS unread_records
 FROM records LEFT JOIN positions USING (consumer_group, partition_no)
 GROUP BY consumer_group, partition_no, next_offset
 """
 
+EXPIRED_UNREAD_SQL = f"""
+WITH {_RECORDS_PER_GROUP}
+SELECT consumer_group, partition_no, count(*) AS lost_records
+FROM records LEFT JOIN positions USING (consumer_group, partition_no)
+WHERE sent_at < '2024-03-02' AND (next_offset IS NULL OR msg_offset >= next_offset)
+GROUP BY consumer_group, partition_no
+"""
+
 REWINDS_SQL = f"""
 SELECT consumer_group, partition_no, {utc("committed_at")} AS committed_at,
        lag(next_offset) OVER (

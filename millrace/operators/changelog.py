@@ -46,6 +46,7 @@ class RowChangelog:
         )
 
     def valid(self, statements: DataFrame) -> DataFrame:
+        """The statements that can be applied, unchanged."""
         return statements.where(self.rejection().isNull())
 
     def rejected(self, statements: DataFrame) -> DataFrame:
@@ -53,9 +54,11 @@ class RowChangelog:
         return statements.withColumn("reason", self.rejection()).where(F.col("reason").isNotNull())
 
     def inserts(self, statements: DataFrame) -> DataFrame:
+        """The valid inserts."""
         return self.valid(statements).where(F.col("op") == "insert")
 
     def whole_row_inserts(self, statements: DataFrame) -> DataFrame:
+        """The valid inserts that name every column."""
         names_all = F.size(F.array_distinct(self._named())) == len(self.columns)
         return self.inserts(statements).where(names_all)
 

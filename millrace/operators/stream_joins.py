@@ -18,6 +18,9 @@ from millrace.functions.times import interval
 from millrace.operators.skew import salt_hot_keys
 from millrace.operators.windows import Windows, in_windows, with_bounds, with_watermark
 
+# Longer slots mean fewer rows that wait twice, but more comparisons for a busy key.
+_RANGES_PER_SLOT = 4
+
 
 @dataclass(frozen=True)
 class Side:
@@ -127,22 +130,22 @@ def _range_join(
 ) -> DataFrame:
     """Join right rows from ``before`` a left row's time to ``after`` it, both ends included.
 
-    Time is cut into slots as long as that range. A left row waits in its own slot, and a right
-    row is offered to the two slots in which its partners can be.
+    Time is cut into slots a few times as long as that range. A left row waits in its own slot, and
+    a right row in the slot in which its partners can be, or in two if it is near their border.
     """
     left_time, right_time = F.col(left.time), F.col(right.time)
-    slot_micros = max(1, (before + after) // timedelta(microseconds=1))
+    slot_micros = max(1, _RANGES_PER_SLOT * (before + after) // timedelta(microseconds=1))
 
     def slot(time: Column) -> Column:
         micros = F.unix_micros(time)
         return micros - F.pmod(micros, F.lit(slot_micros))
 
     left_rows, right_rows, keys = _keyed(left, right, key, how)
-    first_slot = slot(right_time - F.lit(after))
-    both_slots = F.explode(F.array(first_slot, first_slot + slot_micros))
+    reach = F.array(slot(right_time - F.lit(after)), slot(right_time + F.lit(before)))
+    each_slot = F.explode(F.array_distinct(reach))
     on_the_right = {name: f"_offered_{name}" for name in (*keys, "_slot")}
     waiting = left_rows.withColumn("_slot", slot(left_time))
-    offered = right_rows.withColumn("_slot", both_slots).withColumnsRenamed(on_the_right)
+    offered = right_rows.withColumn("_slot", each_slot).withColumnsRenamed(on_the_right)
     meets = [
         *(F.col(name) == F.col(other) for name, other in on_the_right.items()),
         right_time >= left_time - F.lit(before),

@@ -22,6 +22,7 @@ class Pushdown:
 
     @property
     def applied(self) -> bool:
+        """Whether the source can skip data by this column."""
         return bool(self.comparisons)
 
     def __str__(self) -> str:

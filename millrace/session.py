@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -83,18 +84,28 @@ def side_by_side(
         return [future.result() for future in started]
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def assured_heap_bytes(spark: SparkSession) -> int:
+    """The heap that tasks can count on: all of it on one machine, Spark's default on a cluster."""
+    return spark._jvm.Runtime.getRuntime().maxMemory() if is_single_machine(spark) else 1024 * MIB
+
+
 def cluster_width(spark: SparkSession) -> int:
     """How many tasks it takes to keep the session busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def partitions_for(spark: SparkSession, parquet_bytes: float) -> int:
+def partitions_for(spark: SparkSession, data_bytes: float) -> int:
     """A partition count for work that adaptive execution cannot resize, such as stream state.
 
     Small inputs get a partition per 2 MiB until every core has one. Beyond that the count grows
     by one per 64 MiB, up to four times the width of the cluster.
     """
     cores = spark.sparkContext.defaultParallelism
-    wanted = max(2, min(parquet_bytes / (2 * MIB), cores), parquet_bytes / (64 * MIB))
+    wanted = max(2, min(data_bytes / (2 * MIB), cores), data_bytes / (64 * MIB))
     return min(math.ceil(wanted), 4 * cluster_width(spark))

@@ -22,6 +22,7 @@ class KafkaBroker:
     connector: str = "kafka"
 
     def topic(self, name: str, partitions: int | None = None) -> KafkaTopic:
+        """The topic of this name."""
         return KafkaTopic(self.spark, name, self._connection(), partitions)
 
     def send(self, messages: DataFrame, tag: str) -> None:
@@ -46,6 +47,7 @@ class KafkaTopic:
     partitions: int | None = None
 
     def read(self, start: str = EARLIEST, end: str = LATEST) -> DataFrame:
+        """The records from ``start`` up to, but without, ``end``."""
         first, last = offsets.parse_range(start, end, self.name)
         bounds = {"startingOffsets": self._written(first), "endingOffsets": self._written(last)}
         return _as_records(self.spark.read.load(subscribe=self.name, **bounds, **self.connection))

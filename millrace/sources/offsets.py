@@ -31,6 +31,7 @@ class Position:
         return self.offsets.get(partition, self.others)
 
     def uses(self, end: int) -> bool:
+        """Whether any partition stands at this end."""
         return end == self.others or end in self.offsets.values()
 
 
@@ -65,10 +66,12 @@ def resolve_start(start: Position, end_offsets: Callable[[], Mapping[int, int]])
 
 
 def at_or_after(start: Position) -> Column:
+    """Whether a record has reached its partition's explicit offset, if there is one."""
     return _compare_offsets(start, ">=")
 
 
 def before(end: Position) -> Column:
+    """Whether a record lies before its partition's explicit offset, if there is one."""
     return _compare_offsets(end, "<")
 
 

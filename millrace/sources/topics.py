@@ -90,6 +90,7 @@ class FolderTopic:
     segment_records: int | None = None
 
     def read(self, start: str = EARLIEST, end: str = LATEST) -> DataFrame:
+        """The records between two positions. Parquet statistics skip the data outside them."""
         first, last = offsets.parse_range(start, end, self.name)
         records = self._named(read_parquet(self.spark, self.path, RECORD_SCHEMA))
         return records.where(offsets.at_or_after(first) & offsets.before(last))
@@ -100,6 +101,7 @@ class FolderTopic:
         records_per_batch: int | None = None,
         checkpoint: str | None = None,
     ) -> DataFrame:
+        """The records from ``start`` on. With a ``checkpoint``, only the first start counts."""
         segments = None if records_per_batch is None else self._segments_within(records_per_batch)
         records = self._named(watch_parquet(self.spark, self.path, RECORD_SCHEMA, segments))
         return records.where(offsets.at_or_after(self._first_start(start, checkpoint)))
@@ -160,6 +162,7 @@ class FolderBroker:
     root: str
 
     def topic(self, name: str) -> FolderTopic:
+        """The topic of this name, which is empty until something is sent to it."""
         folder = f"{self.root}/topic={name}"
         FileSystem(self.spark).ensure_folder(folder)
         return FolderTopic(self.spark, name, folder)

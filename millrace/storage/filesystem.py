@@ -41,14 +41,17 @@ class FileSystem:
         return system.listStatus(location) if system.exists(location) else []
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         system, location = self._locate(path)
         return system.exists(location)
 
     def is_file(self, path: str) -> bool:
+        """Whether there is a file, and not a folder, at the path."""
         system, location = self._locate(path)
         return system.isFile(location)
 
     def is_local(self, path: str) -> bool:
+        """Whether the path lies on a file system that the operating system has mounted."""
         system, _ = self._locate(path)
         return system.getUri().getScheme() == "file"
 
@@ -86,6 +89,7 @@ class FileSystem:
         return dict(sorted(sizes.items()))
 
     def ensure_folder(self, folder: str) -> None:
+        """Create a folder and its parents, unless they are there already."""
         system, location = self._locate(folder)
         if not system.exists(location) and not system.mkdirs(location):
             raise OSError(f"could not create {folder}")
@@ -128,10 +132,12 @@ class FileSystem:
                 yield f"{source}/{name}", f"{target}/{name}"
 
     def set_modified(self, path: str, epoch_millis: int) -> None:
+        """Change a file's modification time."""
         system, location = self._locate(path)
         system.setTimes(location, epoch_millis, -1)
 
     def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
         system, location = self._locate(path)
         with closing(system.open(location)) as source:
             return bytes(source.readAllBytes()).decode()

@@ -78,9 +78,11 @@ class KeyedTable:
         self._files = FileSystem(spark)
 
     def declare(self, schema: StructType) -> None:
+        """Fix the table's columns, or refuse ones that differ from those it has."""
         declare_schema(self.spark, self.folder, schema)
 
     def read(self) -> DataFrame:
+        """One row per key, as the table stands now."""
         return self._combine(self._live_layers())
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
@@ -186,6 +188,7 @@ class FolderStore:
     def table(
         self, keyspace: str, name: str, keys: Sequence[str], merge: Sequence[Column] = ()
     ) -> KeyedTable:
+        """The table at this address. Its first write creates it."""
         return KeyedTable(self.spark, f"{self.root}/{keyspace}/{name}", keys, merge)
 
 
@@ -203,6 +206,7 @@ class CassandraTable:
     connector: str = "org.apache.spark.sql.cassandra"
 
     def declare(self, schema: StructType) -> None:
+        """Refuse columns that the table does not have."""
         unknown = sorted(set(schema.names) - set(self.read().columns))
         if unknown:
             raise ValueError(f"{self.keyspace}.{self.name} has no columns {unknown}")
@@ -212,6 +216,7 @@ class CassandraTable:
         rows.write.save(mode="append", **self._address())
 
     def read(self) -> DataFrame:
+        """The whole table. The connector turns filters on the key into lookups."""
         return self.spark.read.load(**self._address())
 
     def _address(self) -> dict[str, str]:

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
+from dataclasses import replace
 from datetime import date, datetime
-from functools import reduce
+from enum import Enum
+from functools import cached_property, reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import utc_day
-from millrace.session import MIB, partitions_for
+from millrace.session import assured_heap_bytes, partitions_for
 from millrace.sources.tables import Table
 from millrace.storage.filesystem import FileSystem
 from millrace.storage.folders import read_folder
@@ -24,10 +26,9 @@ from millrace.streaming.inbox import Inbox, staged_deliveries
 from millrace.streaming.settings import AS_SOON_AS_POSSIBLE, UNTIL_CAUGHT_UP, StreamSettings
 from millrace.streaming.supervisor import Supervisor
 
-# The state that a smaller recording can cause fits on any heap, where it is faster to reach.
-_STATE_ON_DISK_FROM = 32 * MIB
-# What is left of the input once every task has reduced it to a row per window.
-_SMALL_STATE_SHARE = 0.02
+# State is several times faster to reach on the heap. But there it also takes several times its
+# size, and after a restart two copies of it are loaded for a while.
+_HEAP_SHARE_FOR_STATE = 1 / 32
 _STATE_FOR_FEW_LARGE_BATCHES = {
     # Counting the rows costs a read for every write, and only metrics need the count.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
@@ -42,26 +43,32 @@ Job = Callable[..., StreamingQuery]
 Transform = Callable[..., DataFrame]
 
 
+class State(Enum):
+    """How a job's state grows, in about as many bytes per input row."""
+
+    NONE = 0
+    PER_WINDOW = 2
+    PER_KEY = 100
+
+
 class Replay:
     """One replay of recorded tables, with a workspace for its outputs and checkpoints.
 
     A *transform* takes one stream per table as its first arguments and returns a stream. A *job*
     takes the same, and ``settings`` as a keyword, and returns the query that it has started.
 
-    State is sized for the tables. ``small_state`` says that it grows with the time they span and
-    not with their rows, as for counts per window.
+    ``state`` lets the replay size the job's state for the tables.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, *tables: Table, small_state: bool = False
+        self, spark: SparkSession, data_dir: str, *tables: Table, state: State = State.NONE
     ) -> None:
         self._spark = spark
         self._data_dir = data_dir
         self._tables = tables
-        self._small_state = small_state
+        self._state = state
         self._files = FileSystem(spark)
         self._workspace = new_workspace(spark)
-        self._input_bytes = sum(self._files.size(table.path(data_dir)) for table in tables)
         self._restart_at: Column | None = None
 
     def restarted(self, at: datetime | None = None) -> Replay:
@@ -71,7 +78,7 @@ class Replay:
         keeps only the slowest input's watermark, so an input without rows after the restart would
         hold it back for good.
         """
-        self._restart_at = self._half_way() if at is None else F.lit(at)
+        self._restart_at = F.lit(at) if at else F.timestamp_seconds(F.lit(self._extent.half_way))
         return self
 
     def output(self, name: str) -> str:
@@ -80,13 +87,14 @@ class Replay:
 
     def settings(self, name: str | None = None, trigger: str = UNTIL_CAUGHT_UP) -> StreamSettings:
         """Settings with one checkpoint per name."""
-        share = _SMALL_STATE_SHARE if self._small_state else 1
-        return StreamSettings(
-            checkpoint=self.output(f"checkpoints/{name or 'stream'}"),
-            trigger=trigger,
-            name=name,
-            state_partitions=partitions_for(self._spark, self._input_bytes * share),
-            state_on_disk=not self._small_state and self._input_bytes >= _STATE_ON_DISK_FROM,
+        settings = StreamSettings(self.output(f"checkpoints/{name or 'stream'}"), trigger, name)
+        if self._state is State.NONE:
+            return settings
+        state_bytes = self._extent.rows * self._state.value
+        return replace(
+            settings,
+            state_partitions=partitions_for(self._spark, state_bytes),
+            state_on_disk=state_bytes > _HEAP_SHARE_FOR_STATE * assured_heap_bytes(self._spark),
             spark_settings=_STATE_FOR_FEW_LARGE_BATCHES,
         )
 
@@ -156,12 +164,15 @@ class Replay:
         is_later = (arrival >= self._restart_at) | arrival.isNull()
         return earlier.union(table.watch(self._spark, later_path).where(is_later))
 
-    def _half_way(self) -> Column:
+    @cached_property
+    def _extent(self) -> Row:
+        """The ``rows`` of all tables, and the second ``half_way`` to the first table's end."""
         spans = [
             table.read(self._spark, self._data_dir)
             .select(F.unix_seconds(table.arrival).alias("second"))
-            .agg(F.min("second").alias("start"), F.max("second").alias("end"))
+            .agg(F.count("*"), F.min("second"), F.max("second"))
+            .toDF("rows", "start", "end")
             for table in self._tables
         ]
-        [middle] = reduce(DataFrame.union, spans).agg((F.min("start") + F.min("end")) / 2).first()
-        return F.timestamp_seconds(F.lit(middle or 0))
+        half_way = F.coalesce((F.min("start") + F.min("end")) / 2, F.lit(0)).alias("half_way")
+        return reduce(DataFrame.union, spans).agg(F.sum("rows").alias("rows"), half_way).first()

@@ -86,6 +86,7 @@ STATED_RESULTS = {
     topic.offset_gaps: topic_sql.OFFSET_GAPS_SQL,
     topic.read_until_offset: topic_sql.RECORDS_UNTIL_OFFSET_SQL,
     topic.resume_from_commits: topic_sql.UNREAD_RECORDS_SQL,
+    topic.retention_loss: topic_sql.EXPIRED_UNREAD_SQL,
     topic.stream_new_only: topic_sql.RECORDS_AFTER_SUBSCRIBING_SQL,
     users.gender_lookup: users_sql.USERS_BY_GENDER_SQL,
     users.key_list: users_sql.USERS_IN_KEY_LIST_SQL,

@@ -1,12 +1,17 @@
-"""Replays of recordings that are too small or too lopsided to be cut in half."""
+"""Replays of recordings that are empty, lopsided or too large for the heap."""
 
 import pytest
 
 from millrace.jobs.invoices import queries as invoices
 from millrace.jobs.orders import queries as orders
+from millrace.jobs.orders.sql import CLOSE_PAIRS_SQL
 from millrace.jobs.tips import queries as tips
+from millrace.jobs.tips.sql import USER_SESSIONS_SQL
 from millrace.jobs.topic import queries as topic
+from millrace.session import MIB
 from millrace.sources.tables import ORDER_FEED, ORDER_ITEM_LOG, TIP_LOG
+from millrace.streaming import replay
+from tests.support.oracle import assert_matches_sql
 from tests.support.rows import DAY, HOUR, at, record, tuples
 from tests.support.tables import write_data_folder
 
@@ -25,6 +30,19 @@ def test_a_recording_of_one_instant_is_delivered_once(spark, tmp_path):
     assert tuples(tips.window_counts_update(spark, folder)) == [(at(0), at(120), 3)]
 
 
+@pytest.mark.parametrize(
+    ("query", "stated"),
+    [(tips.user_sessions, USER_SESSIONS_SQL), (orders.items_time_range_join, CLOSE_PAIRS_SQL)],
+    ids=["sessions", "join"],
+)
+def test_state_that_is_too_large_for_the_heap_goes_to_disk(spark, data, monkeypatch, query, stated):
+    sized = replay.Replay(spark, data, TIP_LOG, state=replay.State.PER_KEY)
+    assert not sized.settings().state_on_disk
+    monkeypatch.setattr(replay, "assured_heap_bytes", lambda spark: MIB)
+    assert sized.settings().state_on_disk
+    assert_matches_sql(query(spark, data), stated, data)
+
+
 @pytest.mark.parametrize(
     "query",
     [
