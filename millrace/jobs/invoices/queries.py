@@ -15,7 +15,7 @@ from millrace.jobs.invoices.baskets import frequent_sets
 from millrace.jobs.invoices.recommendations import recommend
 from millrace.jobs.invoices.revenue import REVENUE_KEYS, daily_revenue
 from millrace.jobs.invoices.segments import segment_customers
-from millrace.session import CONCURRENT_WRITERS, scoped_settings
+from millrace.session import CONCURRENT_WRITERS, scoped_settings, splitting_skewed_joins
 from millrace.sources.tables import INVOICE_ARCHIVE, INVOICE_CSV
 from millrace.storage.catalog import unique_table_name
 from millrace.storage.folders import read_folder, save
@@ -154,7 +154,7 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of products that are often on one invoice."""
-    with scratch_workspace(spark) as scratch:
+    with scratch_workspace(spark) as scratch, splitting_skewed_joins(spark):
         found = frequent_sets(INVOICE_ARCHIVE.read(spark, data_dir), scratch)
         return save(found, f"{new_workspace(spark)}/frequent_sets")
 
@@ -173,7 +173,7 @@ def product_recommendations(
     """The keyed table of ten new products per customer, learned from the earlier loads."""
     training = INVOICE_ARCHIVE.read(spark, data_dir).where(F.col("p_date") < loads_before)
     table = KeyedTable(spark, f"{new_workspace(spark)}/recommendations", ["customer_id", "place"])
-    with scratch_workspace(spark) as scratch:
+    with scratch_workspace(spark) as scratch, splitting_skewed_joins(spark):
         table.replace(recommend(training, scratch))
     return table.read()
 

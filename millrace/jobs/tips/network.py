@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.jobs.tips.records import select_tips
 from millrace.operators.graph import connected_groups, rank_right_nodes
+from millrace.session import splitting_skewed_joins
 from millrace.storage.folders import save
 from millrace.storage.workspace import scratch_workspace
 
@@ -16,7 +17,8 @@ DAMPING = 0.85
 
 def write_groups(records: DataFrame, folder: str) -> DataFrame:
     """Store every linked user and business with its group, named by its smallest business."""
-    with scratch_workspace(records.sparkSession) as scratch:
+    spark = records.sparkSession
+    with scratch_workspace(spark) as scratch, splitting_skewed_joins(spark):
         members = connected_groups(_links(records), scratch).select(
             F.when(F.col("is_left"), "user").otherwise("business").alias("node_kind"),
             F.col("node").alias("node_id"),

@@ -24,6 +24,7 @@ from millrace.jobs.tips import (
 from millrace.jobs.tips.live import LiveTips
 from millrace.jobs.tips.records import SLIDING, TUMBLING
 from millrace.operators.windows import BOUNDS
+from millrace.session import splitting_skewed_joins
 from millrace.sources.tables import TIP_LOG, USERS
 from millrace.sources.topics import POSITION, FolderBroker
 from millrace.storage.catalog import unique_table_name
@@ -299,7 +300,7 @@ def late_corrected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each candidate watermark delay would leave behind."""
-    with scratch_workspace(spark) as scratch:
+    with scratch_workspace(spark) as scratch, splitting_skewed_joins(spark):
         losses = lateness.watermark_loss(TIP_LOG.read(spark, data_dir), scratch)
         return save(losses, f"{new_workspace(spark)}/losses")
 

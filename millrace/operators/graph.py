@@ -15,7 +15,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.session import cached, partitions_for, scoped_settings
+from millrace.session import SHUFFLE_PARTITIONS, cached, partitions_for, scoped_settings
 from millrace.storage.filesystem import FileSystem
 from millrace.storage.folders import save
 
@@ -89,7 +89,7 @@ def rank_right_nodes(links: DataFrame, scratch: str, iterations: int, damping: f
     slice_links = max(1000, math.ceil(links.count() / (16 * partitions)))
 
     with ExitStack() as stack:
-        stack.enter_context(scoped_settings(spark, {"spark.sql.shuffle.partitions": partitions}))
+        stack.enter_context(scoped_settings(spark, {SHUFFLE_PARTITIONS: str(partitions)}))
         neighbours = {
             side: stack.enter_context(cached(_neighbour_slices(links, side, other, slice_links)))
             for side, other in (("left", "right"), ("right", "left"))

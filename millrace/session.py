@@ -6,7 +6,7 @@ import math
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 MIB = 1024 * 1024
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike Spark's default encoding, this one has statistics by which a time filter skips data.
@@ -41,7 +42,11 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_single_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        # With Spark's default, a stream would commit 200 state partitions in every batch.
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 @contextmanager
@@ -65,6 +70,11 @@ def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, st
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
+def splitting_skewed_joins(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the joins that run inside the block share the rows of a hot key among tasks."""
+    return scoped_settings(spark, unless_set(spark, SPLIT_SKEWED_JOINS))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions read them."""
@@ -96,7 +106,7 @@ def assured_heap_bytes(spark: SparkSession) -> int:
 
 def cluster_width(spark: SparkSession) -> int:
     """How many tasks it takes to keep the session busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shuffle_partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from contextlib import AbstractContextManager
 
@@ -19,7 +20,9 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if not is_single_machine(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
+    own = tempfile.TemporaryDirectory(prefix="millrace-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 

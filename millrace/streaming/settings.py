@@ -11,16 +11,22 @@ from typing import Any
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.session import CONCURRENT_WRITERS, SPLIT_SKEWED_JOINS, scoped_settings, unless_set
+from millrace.session import (
+    CONCURRENT_WRITERS,
+    SHUFFLE_PARTITIONS,
+    SPLIT_SKEWED_JOINS,
+    scoped_settings,
+    unless_set,
+)
 from millrace.storage.filesystem import FileSystem
+from millrace.storage.workspace import new_workspace
 
 UNTIL_CAUGHT_UP = "until caught up"
 AS_SOON_AS_POSSIBLE = "0 seconds"
 
 # Without batches that bring no data, a window would not close until further input came.
 _CLOSE_WINDOWS = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
-_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
-_OTHER_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,7 +47,8 @@ class StreamSettings:
     """The settings of one stream.
 
     Attributes:
-        checkpoint: The folder from which the stream resumes. Each stream needs its own.
+        checkpoint: The folder from which the stream resumes. Each stream needs its own. Only the
+            console and memory sinks run without one, and then start afresh every time.
         trigger: ``UNTIL_CAUGHT_UP`` to process what is there and end, ``AS_SOON_AS_POSSIBLE``,
             or an interval such as ``"10 seconds"``.
         name: The stream's name in logs and metrics.
@@ -86,19 +93,19 @@ class StreamSettings:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=self.trigger)
-        if self.checkpoint:
-            writer = writer.option("checkpointLocation", self.checkpoint)
-        with scoped_settings(spark, self._sql_settings(spark)):
-            return writer.start(queryName=self.name)
+        # Left to itself, Spark would keep the checkpoint in one machine's temporary folder.
+        checkpoint = self.checkpoint or new_workspace(spark)
+        with scoped_settings(spark, self._sql_settings(spark, checkpoint)):
+            return writer.start(queryName=self.name, checkpointLocation=checkpoint)
 
-    def _sql_settings(self, spark: SparkSession) -> dict[str, str]:
+    def _sql_settings(self, spark: SparkSession, checkpoint: str) -> dict[str, str]:
         # Shuffles without state, such as a join with a large table, keep the session's width.
-        width = {_OTHER_PARTITIONS: spark.conf.get(_STATE_PARTITIONS)}
+        width = {_ADAPTIVE_PARTITIONS: spark.conf.get(SHUFFLE_PARTITIONS)}
         settings = unless_set(spark, CONCURRENT_WRITERS | SPLIT_SKEWED_JOINS | width)
         if self.state_on_disk:
             settings |= _STATE_ON_DISK
         if self.state_partitions:
-            settings[_STATE_PARTITIONS] = str(self.state_partitions)
-        if self.checkpoint and FileSystem(spark).is_local(self.checkpoint):
+            settings[SHUFFLE_PARTITIONS] = str(self.state_partitions)
+        if FileSystem(spark).is_local(checkpoint):
             settings |= _MOUNTED_CHECKPOINT
         return settings | _CLOSE_WINDOWS | dict(self.spark_settings)
