@@ -8,13 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# How many tasks share the rows of one hot key.
-SPREAD = 64
+from millrace.session import cluster_width
+
+# How many tasks may share the rows of one hot key: enough for a third of all rows on a cluster with
+# thousands of cores. It is a constant because it decides where rows wait in a checkpoint.
+SPREAD = 1024
 # With this many counters a count is off by less than 0.05% of all rows.
 TRACKED_KEYS = 6000
-# A key counts as hot from this share of all rows on.
+# A key counts as hot from this share of all rows on, or from one task's share if that is less.
 HOT_SHARE = 0.01
 
+# Spark's sketch takes no more counters than this.
+_MOST_TRACKED = 1_000_000
 _PROBED_FRACTION = 0.01
 # A key with fewer rows than this in a probe is no burden for one task, whatever its share.
 _FEWEST_PROBED_ROWS = 100
@@ -30,7 +35,7 @@ def frequent_keys(
     result has about ``1 / share`` rows at most.
     """
     most = F.lit(math.ceil(1 / share) + 1)
-    leaders = F.call_function("approx_top_k", F.col(key), most, F.lit(tracked))
+    leaders = F.call_function("approx_top_k", F.col(key), most, F.lit(min(tracked, _MOST_TRACKED)))
     summary = rows.dropna(subset=key).agg(F.count("*").alias("total"), leaders.alias("leaders"))
     return (
         summary.select("total", F.inline("leaders"))
@@ -48,8 +53,10 @@ def probe(past_rows: DataFrame) -> DataFrame:
 
 
 def find_hot_keys(probed: DataFrame, key: str) -> list:
-    """The hot values of a column of a :func:`probe`; about ``1 / HOT_SHARE`` of them at most."""
-    hot = frequent_keys(probed, key, HOT_SHARE).where(F.col("approx_rows") >= _FEWEST_PROBED_ROWS)
+    """The hot values of a column of a :func:`probe`: at most about a hundred, or one per task."""
+    share = min(HOT_SHARE, 1 / cluster_width(probed.sparkSession))
+    frequent = frequent_keys(probed, key, share, tracked=max(TRACKED_KEYS, math.ceil(10 / share)))
+    hot = frequent.where(F.col("approx_rows") >= _FEWEST_PROBED_ROWS)
     return sorted(row[key] for row in hot.collect())
 
 

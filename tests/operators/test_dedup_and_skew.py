@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace.operators.dedup import keep_one, keep_one_per_window, keep_one_within
 from millrace.operators.skew import SPREAD, find_hot_keys, frequent_keys, probe, spread_for
 from millrace.operators.windows import Windows
+from millrace.session import SHUFFLE_PARTITIONS, scoped_settings
 from millrace.storage.folders import read_folder
 from millrace.streaming import sinks
 from tests.support.rows import HOUR, at, tuples, values
@@ -41,7 +42,7 @@ def test_a_key_may_return_once_its_horizon_has_passed(spark, tmp_path, out, sett
 
 
 def test_the_rows_of_a_hot_key_are_thinned_out_in_several_tasks(spark, tmp_path, out, settings):
-    feed = Feed(spark, tmp_path / "in", SCHEMA).add((n, "hot", at(0)) for n in range(5000))
+    feed = Feed(spark, tmp_path / "in", SCHEMA).add((n, "hot", at(0)) for n in range(20 * SPREAD))
     finish(sinks.to_parquet(keep_one(feed.stream(), ["user"], ["id"]), out, settings))
     first_pass = spark.read.format("statestore").option("operatorId", 1).load(settings.checkpoint)
     assert first_pass.count() == SPREAD
@@ -67,3 +68,11 @@ def test_a_probe_shows_whether_keys_need_spreading(spark):
     assert find_hot_keys(probed, "hot") == [-1]
     assert spread_for(probed, "often_null") == SPREAD
     assert spread_for(probed, "hot", "id") == 1
+
+
+def test_on_a_wide_cluster_a_smaller_share_counts_as_hot(spark):
+    number = F.col("id")
+    probed = spark.range(100_000).select(F.when(number % 500 == 0, -1).otherwise(number).alias("k"))
+    assert find_hot_keys(probed, "k") == []
+    with scoped_settings(spark, {SHUFFLE_PARTITIONS: "4000"}):
+        assert find_hot_keys(probed, "k") == [-1]
