@@ -46,11 +46,19 @@ def join_in_window(
     Pairs are emitted at once. With ``how="left"``, a row without a partner is emitted when the
     watermark, which follows the slower stream, has passed the end of its window.
     """
+    if how not in ("inner", "left"):
+        raise ValueError(f"a window join is 'inner' or 'left', not {how!r}")
     if windows.slide is not None or windows.delay is None:
         raise ValueError("a window join needs tumbling windows with a watermark delay")
-    windowed = [replace(s, rows=in_windows(s.rows, s.time, windows)) for s in (left, right)]
-    left_rows, right_rows, keys = _keyed(*windowed, key, how)
-    return with_bounds(left_rows.join(right_rows, [*keys, "window"], how).drop(*keys[1:]))
+    left, right = (replace(s, rows=in_windows(s.rows, s.time, windows)) for s in (left, right))
+    if how != "left" or not right.hot_keys:
+        return _window_join(left, right, key, how)
+    # Salting the right side copies left rows, and an outer join would report each copy that meets
+    # no partner. So the unmatched rows are found apart, against one count per key and window.
+    counted = Side(right.rows.groupBy(key, "window").agg(F.count("*").alias("_partners")), "window")
+    unmatched = _window_join(left, counted, key, "left").where(F.col("_partners").isNull())
+    pairs = _window_join(left, right, key, "inner")
+    return pairs.unionByName(unmatched.drop("_partners"), allowMissingColumns=True)
 
 
 def join_within(
@@ -104,21 +112,23 @@ def without_partner(
     return joined.where(F.col("_first").isNull()).select(*left.rows.columns)
 
 
-def _keyed(left: Side, right: Side, key: str, how: str) -> tuple[DataFrame, DataFrame, list[str]]:
+def _keyed(left: Side, right: Side, key: str) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides ready to be joined, and the columns to join on: the key and any salts."""
-    if how not in ("inner", "left"):
-        raise ValueError(f"a join of streams is 'inner' or 'left', not {how!r}")
     left_rows, right_rows, keys = left.rows, right.rows.dropna(subset=key), [key]
     if left.hot_keys:
         keys.append("_left_salt")
         left_rows, right_rows = salt_hot_keys(left_rows, right_rows, key, left.hot_keys, keys[-1])
-    # In an outer join each copy of a left row would be reported as unmatched on its own.
-    if right.hot_keys and how == "inner":
+    if right.hot_keys:
         keys.append("_right_salt")
         right_rows, left_rows = salt_hot_keys(right_rows, left_rows, key, right.hot_keys, keys[-1])
     return left_rows, right_rows, keys
 
 
+def _window_join(left: Side, right: Side, key: str, how: str) -> DataFrame:
+    left_rows, right_rows, keys = _keyed(left, right, key)
+    return with_bounds(left_rows.join(right_rows, [*keys, "window"], how).drop(*keys[1:]))
+
+
 def _range_join(
     left: Side,
     right: Side,
@@ -140,7 +150,7 @@ def _range_join(
         micros = F.unix_micros(time)
         return micros - F.pmod(micros, F.lit(slot_micros))
 
-    left_rows, right_rows, keys = _keyed(left, right, key, how)
+    left_rows, right_rows, keys = _keyed(left, right, key)
     reach = F.array(slot(right_time - F.lit(after)), slot(right_time + F.lit(before)))
     each_slot = F.explode(F.array_distinct(reach))
     on_the_right = {name: f"_offered_{name}" for name in (*keys, "_slot")}

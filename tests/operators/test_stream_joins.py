@@ -4,6 +4,7 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.operators.stream_joins import Side, join_in_window, join_within, without_partner
 from millrace.operators.windows import Windows
@@ -105,6 +106,20 @@ def test_rows_without_a_partner_are_reported_once_none_can_come(run_join, hot):
     assert bag(run_join(join, hot), "left_no") == bag(expected)
 
 
+def test_a_burst_on_the_right_of_an_outer_join_is_shared_among_tasks(
+    spark, tmp_path, out, settings
+):
+    left = Feed(spark, tmp_path / "left", "k string, left_time timestamp").add([("hot", at(0))])
+    right = Feed(spark, tmp_path / "right", "k string, right_time timestamp, n int")
+    right.add(("hot", at(0), number) for number in range(1000))
+    sides = Side(left.stream(), "left_time"), Side(right.stream(), "right_time", ["hot"])
+    joined = join_in_window(*sides, "k", Windows(TEN_MINUTES, delay=TEN_MINUTES), "left")
+    finish(sinks.to_parquet(joined.withColumn("task", F.spark_partition_id()), out, settings))
+    per_task = bag(read_folder(spark, out), "task")
+    assert per_task.total() == 1000
+    assert max(per_task.values()) < 600
+
+
 def test_a_window_join_without_a_watermark_is_refused(spark):
     side = Side(spark.range(0), "id")
     with pytest.raises(ValueError, match="watermark"):
