@@ -185,19 +185,24 @@ def read_back(formatted: DataFrame, template: Template = CHATML) -> DataFrame:
     ``loss_sha256`` and ``loss_chars`` the unescaped text under all loss spans.
     """
 
-    def under(span: Column) -> Column:
-        first = F.floor(span["start"] / _BLOCK_CHARS).cast("int") + 1
-        count = F.floor(span["length"] / _BLOCK_CHARS).cast("int") + 2
-        nearby = F.array_join(F.slice("blocks", first, count), "")
-        return template.unescape(F.substr(nearby, span["start"] % _BLOCK_CHARS + 1, span["length"]))
+    def under_spans(blocks: Column) -> Column:
+        def under(span: Column) -> Column:
+            first = F.floor(span["start"] / _BLOCK_CHARS).cast("int") + 1
+            count = F.floor(span["length"] / _BLOCK_CHARS).cast("int") + 2
+            nearby = F.array_join(F.slice(blocks, first, count), "")
+            return F.substr(nearby, span["start"] % _BLOCK_CHARS + 1, span["length"])
+
+        return F.array_join(F.transform(F.transform("loss_spans", under), template.unescape), "")
 
     def as_lines(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
     # Finding a code point takes a scan from the start, so spans are looked up in short blocks.
+    # As a lambda's argument they are cut once; a column would be inlined and cut for each span.
     blocks = F.regexp_extract_all("formatted", F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0)
-    parsed = formatted.withColumns({"turns": template.parse(F.col("formatted")), "blocks": blocks})
-    return parsed.withColumn("loss", F.array_join(F.transform("loss_spans", under), "")).select(
+    loss = F.transform(F.array(blocks), under_spans)[0]
+    parsed = formatted.withColumns({"turns": template.parse(F.col("formatted")), "loss": loss})
+    return parsed.select(
         "conv_id",
         F.size("turns").cast("bigint").alias("n_turns"),
         F.sha2(F.array_join(F.transform("turns", as_lines), ""), 256).alias("turns_sha256"),
