@@ -32,7 +32,7 @@ UNMARKED, IN_ARTICLE, BESIDE_ARTICLE, IN_FURNITURE = range(4)
 _KIND_COUNT = BOX + 1
 # Each feature has a weight for each of up to this many values.
 _VALUES = 16
-_FEATURES = 9
+_FEATURES = 10
 
 
 def zones(forest: Forest) -> numpy.ndarray:
@@ -75,6 +75,9 @@ def node_features(forest: Forest) -> numpy.ndarray:
     has_most_prose = (prose > 0) & (prose == forest.page_max(prose))
     is_title = (kinds == TITLE) & (forest.gathered(plain) > 0)
     has_title = numpy.bincount(parents, is_title, len(kinds)) > 0
+    places = numpy.arange(len(kinds))
+    is_in_prose, wraps_prose = forest.inherited(has_most_prose), forest.gathered(has_most_prose) > 0
+    is_before_prose = places < forest.page_max(places * has_most_prose)
     ends_sentence = numpy.zeros(len(kinds), bool)
     ends_sentence[kinds == TEXT] = [block[-1] in ".!?…。\"”" for block in forest.blocks]
     has_mark = numpy.zeros(len(kinds), bool)
@@ -85,7 +88,8 @@ def node_features(forest: Forest) -> numpy.ndarray:
         numpy.ceil(4 * forest.gathered(forest.link_chars) / numpy.maximum(chars, 1)),
         numpy.log2(chars + 1) // 1.5,
         numpy.ceil(5 * chars / numpy.maximum(forest.page_max(chars), 1)),
-        forest.inherited(has_most_prose) + 2 * forest.inherited(has_title),
+        is_in_prose + 2 * forest.inherited(has_title) + 4 * forest.page_max(has_title),
+        numpy.select([is_in_prose, wraps_prose, is_before_prose], [0, 1, 2], 3),
         numpy.log2(forest.gathered(kinds == PARAGRAPH) + 1),
         ends_sentence,
         has_mark,

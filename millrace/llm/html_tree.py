@@ -110,7 +110,7 @@ class Forest:
 
 
 def parse_pages(pages: Iterable[str]) -> Forest:
-    """Parse pages as forgivingly as browsers do: any text is a page, and end tags may be missing."""
+    """Parse as forgivingly as browsers do: any text is a page, and end tags may be missing."""
     nodes: list[tuple[int, ...]] = []
     blocks: list[str] = []
     for page, html in enumerate(pages):
