@@ -128,7 +128,7 @@ def _reach(reached: _Reached, node: _Node, edits: int) -> None:
 
 
 def _steps(state: _Reached) -> tuple[_Reached, dict[str, _Reached]]:
-    """The state after a letter that no term goes on with, and after each one that some term does."""
+    """The state after a letter that no term goes on with, and after each that some term does."""
     after_any: _Reached = {}
     matches = defaultdict(list)
     for node, edits in state.items():

@@ -15,7 +15,7 @@ import pyarrow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import joined_bytes, text_bytes, unused_name, with_results
+from millrace.llm.batches import joined_bytes, text_bytes, with_results
 from millrace.llm.frames import join_by_key, lasting
 from millrace.operators.ordering import with_position
 from millrace.storage.folders import save
@@ -93,13 +93,10 @@ def mix(
 
     Without a ``size_column``, sizes are the words of the texts.
     """
-    sized = documents
+    packed = documents.select(F.struct("*"), id_column, source_column, size_column or text_column)
+    packed = packed.toDF("row", "doc_id", "source", "size")
     if size_column is None:
-        size_column = unused_name()
-        sized = with_word_count(documents, size_column, text_column)
-    whole = F.struct(*(documents[place] for place in range(len(documents.columns))))
-    packed = sized.select(id_column, source_column, size_column, whole)
-    packed = packed.toDF("doc_id", "source", "size", "row")
+        packed = with_word_count(packed, "size", text_column="size")
     planned = plan_mix(packed, weights, budget, max_repeats, seed)
     each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
     return planned.select("row", each_copy).select("row.*")

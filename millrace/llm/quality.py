@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy
@@ -40,7 +41,7 @@ _SHAPES = bytes.maketrans(
 
 
 class Features(NamedTuple):
-    """Sparse rows: text ``i`` has ``values`` in ``buckets`` from ``offsets[i]`` on, one at least."""
+    """Sparse rows, none empty: text ``i`` has ``values`` in ``buckets`` from ``offsets[i]`` on."""
 
     buckets: numpy.ndarray
     values: numpy.ndarray
@@ -125,8 +126,8 @@ def fit_quality(
         offsets_of(pyarrow.compute.list_value_length(rows["buckets"]).to_numpy()),
     )
     grades = rows["label"].to_numpy()
-    start = numpy.zeros(buckets + top_grade)
-    fitted = minimize(lambda point: ordinal_loss(point, features, grades, buckets), start, ridge, 60)
+    loss = partial(ordinal_loss, features=features, grades=grades, buckets=buckets)
+    fitted = minimize(loss, numpy.zeros(buckets + top_grade), ridge, steps=60)
     return QualityModel(fitted[:buckets], _thresholds(fitted[buckets:]))
 
 

@@ -70,13 +70,13 @@ def count_tokens(
 
 def _splits_before_spaces(settings: dict) -> bool:
     """Whether a text may be cut before any space after a visible character, as byte-level ones."""
-    splitter = settings["pre_tokenizer"] or {}
+    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(" " in token["content"] or token["rstrip"] for token in settings["added_tokens"])
+        and not any(" " in token["content"] or token["rstrip"] for token in added)
     )
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import offsets_of, text_bytes, valid_text, with_results
-from millrace.llm.frames import Store, intermediate_tables
+from millrace.llm.frames import intermediate_tables
 from millrace.llm.lexicon import Term
 from millrace.llm.mentions import Context, Matcher, Mentions
 from millrace.llm.minhash import shingle_set
@@ -47,7 +47,7 @@ _PRECISION = 0.9
 # caller names, and a misspelling of a term that is abusive.
 _ANY_WORD, _NAMED_TERM, _MISSPELLING = -7.0, 5.0, 1.0
 # Without labels, about two plain mentions make a short text toxic.
-_PRIOR_CURVE = numpy.array([-6.0, 2.0, 2.0, 2.0])
+_PRIOR_CURVE = numpy.array([-5.5, 2.0, 2.0, 2.0])
 
 
 @dataclass(frozen=True)

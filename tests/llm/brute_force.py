@@ -40,7 +40,8 @@ def near_duplicates(texts: Mapping[int, str | None], width: int, percent: int =
                 links.append((key, other))
         for shingle in own:
             holders[shingle].append(key)
-    return [(key, len(sets[key]), root, key == root) for key, root in components(sets, links).items()]
+    roots = components(sets, links)
+    return [(key, len(sets[key]), root, key == root) for key, root in roots.items()]
 
 
 def embedding_duplicates(rows: list[tuple], min_cosine: float) -> list[tuple]:
