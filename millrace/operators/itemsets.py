@@ -1,9 +1,10 @@
-"""Sets of items that many baskets contain, found exactly in two passes.
+"""Sets of items that many baskets contain, grown level by level in DataFrames.
 
-Baskets are dealt at random into chunks of bounded size. A set that is frequent overall has its
-share of baskets in at least one chunk, so the first pass proposes the sets that are frequent in
-any chunk and the second counts them in all (Savasere, Omiecinski and Navathe, "An efficient
-algorithm for mining association rules in large databases", 1995).
+A row of a level is a basket, a frequent ``prefix`` in it, and the ``later`` items that each make a
+frequent set with that prefix. Any two of those give a candidate of the next size, so only frequent
+sets are ever extended (Agrawal and Srikant, "Fast algorithms for mining association rules", 1994).
+Work is shared out by basket, and each task counts before the shuffle, so a best seller is no
+burden.
 
 MLlib's FP-growth is no option here: it gathers all baskets of an item in one task, and its
 recursive trees do not survive a basket with a thousand items.
@@ -11,105 +12,76 @@ recursive trees do not survive a basket with a thousand items.
 
 from __future__ import annotations
 
-import math
-import sys
-from collections.abc import Iterator
+from functools import reduce
+from itertools import count
 
-import numpy
-import pyarrow
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.session import cluster_width
 from millrace.storage.folders import save
 
-ROWS_PER_CHUNK = 1_000_000
-# In smaller chunks, chance alone would make very many sets look frequent.
-FEWEST_NEEDED_PER_CHUNK = 25
+# A basket with more frequent items than this is not paired up, but only asked for likely pairs.
+GIANT_BASKET = 256
+_MOST_GIANTS = 100_000
 
-# The functions that run in tasks travel with the job, so executors need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_SET = ["prefix", "item"]
 
 
-def frequent_itemsets(
-    members: DataFrame, needed: int, scratch: str, chunks: int | None = None
-) -> DataFrame:
+def frequent_itemsets(members: DataFrame, needed: int, scratch: str) -> DataFrame:
     """The sorted sets of two or more ``items`` in ``needed`` baskets, and their ``basket_count``.
 
-    ``members`` holds distinct pairs of ``basket`` and ``item``, as text. Rare items are removed
-    first, which bounds even a giant basket. The result reads from ``scratch``.
+    ``members`` holds distinct pairs of ``basket`` and ``item``, as text. The result reads from
+    ``scratch``.
     """
-    width = cluster_width(members.sparkSession)
-    common = members.groupBy("item").count().where(F.col("count") >= needed)
-    kept = members.join(save(common, f"{scratch}/common"), "item", "left_semi")
-    if chunks is None:
-        wanted = max(width, math.ceil(members.count() / ROWS_PER_CHUNK))
-        chunks = max(1, min(wanted, needed // FEWEST_NEEDED_PER_CHUNK))
-    by_chunk = _task_per_chunk(kept, F.pmod(F.hash("basket"), F.lit(chunks)), chunks)
-
-    proposed = by_chunk.applyInArrow(
-        lambda chunk: _propose(chunk, math.ceil(needed / chunks)), "items array<string>"
-    )
-    candidates = proposed.select(F.sort_array("items").alias("items")).distinct()
-    candidates = save(candidates, f"{scratch}/candidates").repartition(min(width, chunks))
-    every_chunk = F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))
-    return (
-        by_chunk.cogroup(_task_per_chunk(candidates, every_chunk, chunks))
-        .applyInArrow(_count, "items array<string>, basket_count bigint")
-        .groupBy("items")
-        .agg(F.sum("basket_count").alias("basket_count"))
-        .where(F.col("basket_count") >= needed)
-    )
-
-
-def _task_per_chunk(rows: DataFrame, chunk: Column, chunks: int) -> GroupedData:
-    return rows.withColumn("chunk", chunk).repartitionById(chunks, "chunk").groupBy("chunk")
-
-
-def _propose(chunk: pyarrow.Table, needed: int) -> pyarrow.Table:
-    """The sets that are frequent in one chunk, each grown from a shorter one that is."""
-    names, baskets, items = _numbered(chunk)
-    basket_ends = numpy.searchsorted(baskets, baskets, side="right")
-
-    def rest_of_baskets(rows: numpy.ndarray) -> numpy.ndarray:
-        lengths = basket_ends[rows] - rows - 1
-        return (basket_ends[rows] - lengths.cumsum()).repeat(lengths) + numpy.arange(lengths.sum())
-
-    def grow(prefix: list[str], rows: numpy.ndarray) -> Iterator[list[str]]:
-        frequent = rows[numpy.bincount(items[rows])[items[rows]] >= needed]
-        for item, own_rows in _by_item(items, frequent):
-            grown = [*prefix, names[item]]
-            yield grown
-            yield from grow(grown, rest_of_baskets(own_rows))
-
-    found = [grown for grown in grow([], numpy.arange(len(items))) if len(grown) > 1]
-    return pyarrow.table({"items": pyarrow.array(found, pyarrow.list_(pyarrow.string()))})
-
-
-def _count(chunk: pyarrow.Table, candidates: pyarrow.Table) -> pyarrow.Table:
-    """How many baskets of one chunk contain each candidate."""
-    names, baskets, items = _numbered(chunk)
-    all_rows = _by_item(items, numpy.arange(len(items)))
-    holders = {names[item]: set(baskets[rows].tolist()) for item, rows in all_rows}
-    counts = [
-        len(set.intersection(*sorted((holders.get(name, set()) for name in candidate), key=len)))
-        for candidate in candidates["items"].to_pylist()
-    ]
-    return pyarrow.table({"items": candidates["items"], "basket_count": numpy.int64(counts)})
-
-
-def _numbered(chunk: pyarrow.Table) -> tuple[list[str], numpy.ndarray, numpy.ndarray]:
-    """The names of the items, and the rows as numbers of baskets and of items, in that order."""
-    baskets = chunk["basket"].combine_chunks().dictionary_encode()
-    items = chunk["item"].combine_chunks().dictionary_encode()
-    basket_numbers, item_numbers = baskets.indices.to_numpy(), items.indices.to_numpy()
-    order = numpy.lexsort((item_numbers, basket_numbers))
-    return items.dictionary.to_pylist(), basket_numbers[order], item_numbers[order]
-
-
-def _by_item(items: numpy.ndarray, rows: numpy.ndarray) -> Iterator[tuple[int, numpy.ndarray]]:
-    """Each item among the given row numbers, with its own row numbers."""
-    rows = rows[numpy.argsort(items[rows])]
-    distinct, starts = numpy.unique(items[rows], return_index=True)
-    return zip(distinct, numpy.split(rows, starts)[1:], strict=True)
+    no_prefix = F.array().cast("array<string>").alias("prefix")
+    occurrences, found = members.select("basket", no_prefix, "item"), []
+    for size in count(1):
+        frequent = save(_counted(occurrences, needed), f"{scratch}/frequent-{size}")
+        found.append(frequent)
+        if frequent.isEmpty():
+            break
+        level = (
+            occurrences.join(frequent, _SET, "left_semi")
+            .repartition(cluster_width(members.sparkSession), "basket", "prefix")
+            .groupBy("basket", "prefix")
+            .agg(F.sort_array(F.collect_list("item")).alias("later"))
+            .where(F.size("later") > 1)
+        )
+        level = save(level, f"{scratch}/level-{size}")
+        occurrences = _pairs(level, needed, scratch) if size == 1 else _grown(level)
+
+    items = F.array_append("prefix", F.col("item")).alias("items")
+    sets = reduce(DataFrame.union, found).where(F.size("prefix") > 0)
+    return sets.select(items, F.col("count").alias("basket_count"))
+
+
+def _counted(occurrences: DataFrame, needed: int) -> DataFrame:
+    return occurrences.groupBy(*_SET).count().where(F.col("count") >= needed)
+
+
+def _grown(level: DataFrame) -> DataFrame:
+    """Each basket with each of its candidates, as a longer ``prefix`` and a last ``item``."""
+    firsts = level.select("*", F.posexplode("later").alias("place", "first"))
+    rest = F.slice("later", F.col("place") + 2, F.size("later"))
+    prefix = F.array_append("prefix", F.col("first")).alias("prefix")
+    return firsts.select("basket", prefix, F.explode(rest).alias("item"))
+
+
+def _pairs(level: DataFrame, needed: int, scratch: str) -> DataFrame:
+    """Like :func:`_grown` for the first level, without the millions of pairs in giant baskets.
+
+    Fewer giants are set aside than a pair needs. A frequent pair thus has the rest of its count in
+    the other baskets, and only such pairs are looked up in the giants.
+    """
+    largest = level.where(F.size("later") > GIANT_BASKET).orderBy(F.size("later").desc(), "basket")
+    giants = largest.select("basket").limit(min(needed // 2, _MOST_GIANTS))
+    giants = F.broadcast(save(giants, f"{scratch}/giants"))
+    if not (giant_count := giants.count()):
+        return _grown(level)
+    ordinary = _grown(level.join(giants, "basket", "left_anti"))
+    likely = save(_counted(ordinary, needed - giant_count), f"{scratch}/likely")
+    held = level.join(giants, "basket").select("basket", F.explode("later").alias("item"))
+    with_first = likely.join(held.select("basket", F.array("item").alias("prefix")), "prefix")
+    in_giants = with_first.join(held, ["basket", "item"], "left_semi")
+    return ordinary.union(in_giants.select(*ordinary.columns))

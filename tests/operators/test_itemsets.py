@@ -1,29 +1,33 @@
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 from random import Random
 
 import pytest
 
-from millrace.operators.itemsets import frequent_itemsets
+from millrace.operators import itemsets
+from millrace.session import cluster_width
 from tests.support.rows import frame, tuples
 
 
-def found_sets(spark, baskets, needed, scratch, chunks=None):
+def found_sets(spark, baskets, needed, scratch):
     members = [(str(number), item) for number, items in enumerate(baskets) for item in items]
     rows = frame(spark, "basket string, item string", members)
-    found = frequent_itemsets(rows, needed, scratch, chunks)
+    found = itemsets.frequent_itemsets(rows, needed, scratch)
     return {tuple(items): count for items, count in tuples(found)}
 
 
-@pytest.mark.parametrize("chunks", [1, 3, 200], ids=["one chunk", "several", "some empty"])
-def test_the_number_of_chunks_changes_no_count(spark, out, chunks):
+@pytest.mark.parametrize("giant", [itemsets.GIANT_BASKET, 4], ids=["none", "more than can go"])
+def test_which_baskets_are_set_aside_as_giants_changes_no_count(spark, out, monkeypatch, giant):
+    monkeypatch.setattr(itemsets, "GIANT_BASKET", giant)
     draw = Random(0)
     baskets = [sorted(draw.sample("ABCDEFGHé", draw.randrange(1, 7))) for _ in range(200)]
     subsets = Counter(
         subset for items in baskets for size in range(2, 7) for subset in combinations(items, size)
     )
     expected = {subset: count for subset, count in subsets.items() if count >= 10}
-    assert found_sets(spark, baskets, 10, out, chunks) == expected
+    assert found_sets(spark, baskets, 10, out) == expected
+    assert len(list(Path(out, "level-1").glob("part-*"))) == cluster_width(spark)
 
 
 def test_a_giant_basket_counts_like_any_other(spark, out):
