@@ -31,10 +31,10 @@ from millrace.storage.folders import save
 RECOMMENDATIONS = 10
 STRAY_PURCHASES = 20
 PRODUCTS_PER_SHELF = 10
+PURCHASES_PER_ID = 1_000_000
 
 _FACTORS = 24
 _ITERATIONS = 5
-_PURCHASES_PER_ID = 1_000_000
 
 
 def purchases_of(lines: DataFrame) -> DataFrame:
@@ -53,20 +53,29 @@ def recommend(lines: DataFrame, scratch: str, count: int = RECOMMENDATIONS) -> D
     return best_unbought(purchases, shelve_products(purchases, scratch, blocks), scratch, count)
 
 
-def shelve_products(purchases: DataFrame, scratch: str, blocks: int, seed: int = 0) -> DataFrame:
+def shelve_products(
+    purchases: DataFrame,
+    scratch: str,
+    blocks: int,
+    seed: int = 0,
+    purchases_per_id: int = PURCHASES_PER_ID,
+) -> DataFrame:
     """Per product: its ``buyers``, its ``rank`` among the best sellers and its ``shelf``."""
     products = purchases.groupBy("stock_code").agg(F.count("*").alias("buyers"))
     ranked = with_position(products, [F.desc("buyers"), "stock_code"], "rank", f"{scratch}/ranking")
     products = save(ranked, f"{scratch}/products")
-    catalog_size = products.count()
-    shelves = min(catalog_size // PRODUCTS_PER_SHELF, 8 * math.isqrt(catalog_size))
-    if shelves < 2:
+    if not (catalog_size := products.count()):
         return products.withColumn("shelf", F.lit(0))
+    shelves = max(2, min(catalog_size // PRODUCTS_PER_SHELF, 8 * math.isqrt(catalog_size)))
 
+    ratings, items = _ratings(purchases.join(products, "stock_code"), purchases_per_id, scratch)
     als = ALS(rank=_FACTORS, maxIter=_ITERATIONS, implicitPrefs=True, alpha=5.0, seed=seed)
-    factors = als.setNumBlocks(blocks).fit(_ratings(purchases, products)).itemFactors
-    factors = factors.select(F.col("id").alias("rank"), array_to_vector("features").alias("taste"))
-    directions = Normalizer(inputCol="taste", outputCol="features").transform(factors)
+    factors = als.setNumBlocks(blocks).fit(ratings).itemFactors.toDF("item", "factors")
+    means = (F.avg(F.col("factors")[place]) for place in range(_FACTORS))
+    taste = array_to_vector(F.array(*means)).alias("taste")
+    tastes = factors.join(items, "item").groupBy("rank").agg(taste).orderBy("rank")
+    directions = Normalizer(inputCol="taste", outputCol="features").transform(tastes)
+    directions = save(directions.drop("taste"), f"{scratch}/directions")
     clustering = KMeans(k=shelves, maxIter=_ITERATIONS, seed=seed, predictionCol="shelf")
     shelved = clustering.fit(directions).transform(directions).select("rank", "shelf")
     return products.join(shelved, "rank")
@@ -99,20 +108,25 @@ def best_unbought(purchases: DataFrame, products: DataFrame, scratch: str, count
     return best.select("customer_id", "place", "stock_code")
 
 
-def _ratings(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """All purchases under the 32-bit ids that ALS wants. A product's id is its rank.
+def _ratings(bought: DataFrame, purchases_per_id: int, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """All purchases under the numbers that ALS wants, and the ``rank`` behind each ``item``.
 
-    ALS handles the purchases of one id in one task. So a best seller shares its buyers at random
-    with stand-ins that have negative ids, and a customer has an id for each stretch of a huge
-    catalog. Two customers who share a hash look to the products like one with two tastes.
+    ALS handles the purchases of one number in one task. So a product has an item for each even
+    share of its buyers, whose factors are averaged afterwards, and a customer has a user for each
+    stretch of the catalog. Both are numbered in sequence, so no two share a number.
     """
-    share = F.pmod(F.xxhash64("customer_id"), F.ceil(F.col("buyers") / _PURCHASES_PER_ID))
-    stand_in = -F.pmod(F.hash("rank", share), F.lit(2**31))
-    return purchases.join(products, "stock_code").select(
-        F.hash("customer_id", F.floor(F.col("rank") / _PURCHASES_PER_ID)).alias("user"),
-        F.when(share == 0, F.col("rank")).otherwise(stand_in).alias("item"),
-        F.lit(1).alias("rating"),
-    )
+    share = F.pmod(F.xxhash64("customer_id"), F.ceil(F.col("buyers") / purchases_per_id))
+    stretch = F.floor(F.col("rank") / purchases_per_id)
+    dealt = bought.select("customer_id", stretch.alias("stretch"), "rank", share.alias("share"))
+    dealt = save(dealt, f"{scratch}/dealt")
+
+    def numbered(name: str, *keys: str) -> DataFrame:
+        rows = with_position(dealt.select(*keys).distinct(), keys, name, f"{scratch}/{name}_order")
+        return save(rows, f"{scratch}/{name}s")
+
+    users, items = numbered("user", "customer_id", "stretch"), numbered("item", "rank", "share")
+    ratings = dealt.join(users, ["customer_id", "stretch"]).join(items, ["rank", "share"])
+    return ratings.select("user", "item", F.lit(1).alias("rating")), items
 
 
 def _with_shelf_ranks(products: DataFrame, scratch: str) -> DataFrame:
