@@ -5,8 +5,8 @@ from __future__ import annotations
 import logging
 import signal
 from argparse import ArgumentParser, Namespace
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from threading import Thread
 
 from pyspark.sql import SparkSession
@@ -38,9 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     job = f"{given.subject} {given.command}"
     log.info("%s started", job)
     try:
-        spark = build_session(f"millrace {job}")
-        if stream := given.run(spark, given):
-            _supervise(spark, stream, given)
+        _run(build_session(f"millrace {job}"), given)
     except Exception:
         log.exception("%s failed", job)
         return 1
@@ -58,10 +56,29 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def _supervise(spark: SparkSession, stream: StreamingQuery, given: Namespace) -> None:
-    record = MetricsTable(spark, given.metrics).record if given.metrics else None
-    with Supervisor([stream], given.heartbeat, record) as supervisor, _stop_on_signal(supervisor):
-        supervisor.wait(given.stop_after)
+def _run(spark: SparkSession, given: Namespace) -> None:
+    """Run a command, and supervise the stream that it may have started."""
+    with ExitStack() as stack:
+        reports: list[Callable[[list[StreamingQuery]], None]] = []
+        if getattr(given, "metrics", None):
+            reports.append(stack.enter_context(MetricsTable(spark, given.metrics)).record)
+        if not (stream := given.run(spark, given)):
+            return
+        if given.explain:
+            reports.append(_print_plans)
+
+        def report(queries: list[StreamingQuery]) -> None:
+            for one_report in reports:
+                one_report(queries)
+
+        supervisor = stack.enter_context(Supervisor([stream], given.heartbeat, report))
+        with _stop_on_signal(supervisor):
+            supervisor.wait(given.stop_after)
+
+
+def _print_plans(queries: list[StreamingQuery]) -> None:
+    for query in queries:
+        query.explain()
 
 
 @contextmanager

@@ -7,10 +7,9 @@ from argparse import Action, Namespace
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.cli.options import add_command, add_stream, stream_settings
+from millrace.cli.options import add_command, add_stream, console
 from millrace.jobs.counter.ticks import label_even_ticks
 from millrace.sources.counter import live_counter
-from millrace.streaming import sinks
 from millrace.streaming.settings import AS_SOON_AS_POSSIBLE
 
 
@@ -25,4 +24,4 @@ def add_commands(commands: Action) -> None:
 def watch(spark: SparkSession, given: Namespace) -> StreamingQuery:
     """Print the even ticks, with every multiple of ten labelled."""
     ticks = label_even_ticks(live_counter(spark, given.ticks_per_second))
-    return sinks.to_console(ticks, stream_settings(given), truncate=not given.untruncated)
+    return console(ticks, given)

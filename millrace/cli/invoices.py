@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.cli.options import add_command, add_report, add_stream, report, stream_settings
 from millrace.functions.times import check_load_stamp, load_stamp
-from millrace.jobs.invoices import archive, loading, records
+from millrace.jobs.invoices import archive, intake, loading, records
 from millrace.jobs.invoices.revenue import REVENUE_KEYS, daily_revenue
 from millrace.storage.keyed import KeyedTable
 from millrace.streaming import sinks
@@ -21,12 +21,14 @@ _ARCHIVE = "the archive, with a sub-folder per load"
 
 def add_commands(commands: Action) -> None:
     """Register this subject's commands and their options."""
-    add_command(commands, load, _add_load_time, source=_DROPS, target=_ARCHIVE)
-    add_command(commands, merge, _add_load_time, source=_DROPS, target=_ARCHIVE)
+    add_command(commands, load, _add_load_time, _add_separator, source=_DROPS, target=_ARCHIVE)
+    add_command(commands, merge, _add_load_time, _add_separator, source=_DROPS, target=_ARCHIVE)
     add_command(
         commands, catch_up, _add_load_time, _add_watching, source=_DROPS, target=_ARCHIVE
     ).set_defaults(trigger=UNTIL_CAUGHT_UP)
     add_command(commands, follow, _add_watching, source=_DROPS, target=_ARCHIVE)
+    targets = {"target": _ARCHIVE, "quarantine": "for broken lines", "ledger": "for a row per file"}
+    add_command(commands, take_in, _add_watching, source=_DROPS, **targets)
     add_command(commands, enrich, _add_watching, source=_DROPS, target="a Parquet folder")
     add_command(commands, revenue, _add_watching, source=_DROPS, target="a keyed table")
     add_command(commands, validate, archive=_ARCHIVE, valid="a new folder", quarantine="another")
@@ -35,12 +37,12 @@ def add_commands(commands: Action) -> None:
 
 def load(spark: SparkSession, given: Namespace) -> None:
     """Load all dropped files into the archive as one load."""
-    loading.load_all(spark, given.source, given.target, given.load_time)
+    loading.load_all(spark, given.source, given.target, given.load_time, given.separator)
 
 
 def merge(spark: SparkSession, given: Namespace) -> None:
     """Load only the lines that the archive does not hold yet."""
-    loading.load_new_rows(spark, given.source, given.target, given.load_time)
+    loading.load_new_rows(spark, given.source, given.target, given.load_time, given.separator)
 
 
 def catch_up(spark: SparkSession, given: Namespace) -> StreamingQuery:
@@ -54,6 +56,13 @@ def follow(spark: SparkSession, given: Namespace) -> StreamingQuery:
     return loading.load_per_batch(_lines(spark, given), given.target, stream_settings(given))
 
 
+def take_in(spark: SparkSession, given: Namespace) -> StreamingQuery:
+    """Load the sound lines that are new, quarantine the broken ones, and account for every file."""
+    lines = intake.watch_files(spark, given.source, given.files_per_batch)
+    targets = intake.Targets(given.target, given.quarantine, given.ledger)
+    return intake.take_in(lines, targets, stream_settings(given), given.separator)
+
+
 def enrich(spark: SparkSession, given: Namespace) -> StreamingQuery:
     """Keep the lines with a long description, and add its length and their weekday."""
     kept = records.long_descriptions(_lines(spark, given))
@@ -86,10 +95,15 @@ def _add_load_time(parser: ArgumentParser) -> None:
     )
 
 
+def _add_separator(parser: ArgumentParser) -> None:
+    parser.add_argument("--separator", default=",", help="what stands between fields (%(default)s)")
+
+
 def _add_watching(parser: ArgumentParser) -> None:
+    _add_separator(parser)
     parser.add_argument("--files-per-batch", type=int, metavar="N", help="unlimited by default")
     add_stream(parser)
 
 
 def _lines(spark: SparkSession, given: Namespace) -> DataFrame:
-    return records.watch_drops(spark, given.source, given.files_per_batch)
+    return records.watch_drops(spark, given.source, given.files_per_batch, given.separator)

@@ -12,6 +12,7 @@ from millrace.sources.kafka import KafkaBroker
 from millrace.sources.offsets import EARLIEST
 from millrace.sources.topics import Broker, FolderBroker, FolderTopic, Topic
 from millrace.storage.folders import save
+from millrace.streaming import sinks
 from millrace.streaming.settings import UNTIL_CAUGHT_UP, StreamSettings
 from millrace.streaming.supervisor import HEARTBEAT_SECONDS
 
@@ -55,14 +56,31 @@ def add_stream(parser: ArgumentParser) -> None:
     add("--state-partitions", type=int, metavar="N", help="fixed by the checkpoint's first start")
     add("--heartbeat", type=float, default=HEARTBEAT_SECONDS, help="seconds between status lines")
     add("--metrics", metavar="PATH", help="a monitoring table that gets a row for each batch")
+    add("--explain", action="store_true", help="print the latest batch's plan at every heartbeat")
 
 
 def stream_settings(given: Namespace) -> StreamSettings:
     """Settings under the command's name, so that no other command can take over its checkpoint."""
     name = f"{given.subject}_{given.command}".replace("-", "_")
+    if getattr(given, "console", False):
+        name += "_console"
     return StreamSettings(given.checkpoint, given.trigger, name, given.state_partitions)
 
 
+def add_destination(parser: ArgumentParser) -> None:
+    """Where a stream goes: to ``--target``, or with ``--console`` to :func:`console`."""
+    group = parser.add_argument_group("where the stream goes")
+    place = group.add_mutually_exclusive_group(required=True)
+    place.add_argument("--target", metavar="PATH", help="a Parquet folder or that of a keyed table")
+    place.add_argument("--console", action="store_true", help="print the first rows of each batch")
+    group.add_argument("--untruncated", action="store_true", help="print long values in full")
+
+
+def console(stream: DataFrame, given: Namespace, mode: str = "append") -> StreamingQuery:
+    """Print a stream in an output mode."""
+    return sinks.to_console(stream, stream_settings(given), mode, truncate=not given.untruncated)
+
+
 def add_topic(parser: ArgumentParser) -> None:
     """The options behind :func:`topic`."""
     group = parser.add_argument_group("the topic to read")
@@ -71,7 +89,12 @@ def add_topic(parser: ArgumentParser) -> None:
     place.add_argument("--kafka", metavar="SERVERS", help="the bootstrap servers of its cluster")
     place.add_argument("--records", metavar="PATH", help="Parquet files that hold its records")
     group.add_argument("--partitions", type=int, metavar="N", help="its partitions in Kafka")
-    group.add_argument("--segment-records", type=int, metavar="N", help="most records in a file")
+    group.add_argument(
+        "--segment-records",
+        type=int,
+        metavar="N",
+        help="the most records in a file, if files appear in the order of their offsets",
+    )
 
 
 def topic(spark: SparkSession, given: Namespace) -> Topic:
@@ -85,7 +108,7 @@ def add_topic_stream(parser: ArgumentParser) -> None:
     """The options behind :func:`topic_stream` and :func:`stream_settings`."""
     add_topic(parser)
     parser.add_argument("--start", default=EARLIEST, help="earliest, latest or offsets as JSON")
-    parser.add_argument("--records-per-batch", type=int, metavar="N", help="unlimited by default")
+    parser.add_argument("--records-per-batch", type=int, metavar="N", help="the most in a batch")
     add_stream(parser)
 
 

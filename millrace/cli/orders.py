@@ -9,14 +9,19 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.cli.options import (
+    add_broker,
     add_command,
+    add_destination,
     add_stream,
     add_topic_stream,
+    broker,
+    console,
     stream_settings,
     topic_stream,
 )
-from millrace.jobs.orders import matching, status
+from millrace.jobs.orders import matching, status, totals
 from millrace.sources.tables import ORDER_FEED
+from millrace.storage.workspace import new_workspace
 from millrace.streaming import sinks
 
 _ORDERS, _FOLDER = "the watched folder of status messages, as Parquet", "a Parquet folder"
@@ -31,7 +36,11 @@ _JOINS = {
 
 def add_commands(commands: Action) -> None:
     """Register this subject's commands and their options."""
-    add_command(commands, join_topic, _add_join, add_topic_stream, orders=_ORDERS, target=_FOLDER)
+    parser = add_command(commands, join_topic, _add_join, add_destination, orders=_ORDERS)
+    parser.add_argument("--how", choices=_JOINS, default="inner")
+    parser = add_command(commands, publish_totals, _add_join, add_broker, orders=_ORDERS)
+    parser.add_argument("--to-topic", required=True, metavar="TOPIC")
+    parser.add_argument("--also-print", action="store_true", help="show them, untruncated")
     parser = add_command(commands, join_table, add_stream, orders=_ORDERS, target=_FOLDER)
     parser.add_argument("--table", required=True, help="the catalog table of order lines")
     add_command(commands, track, add_stream, orders=_ORDERS, target="the folder of a keyed table")
@@ -39,11 +48,24 @@ def add_commands(commands: Action) -> None:
 
 def join_topic(spark: SparkSession, given: Namespace) -> StreamingQuery:
     """Match orders with the topic of their lines, by window or by closeness in time."""
-    settings = stream_settings(given)
-    hot = settings.decide_once(spark, "hot_orders", lambda: [given.hot_in_feed, given.hot_in_items])
     orders, lines = ORDER_FEED.watch(spark, given.orders), topic_stream(spark, given)
-    joined = _JOINS[given.how](orders, lines, hot=matching.HotOrders(*hot))
-    return sinks.to_parquet(joined, given.target, settings)
+    joined = _JOINS[given.how](orders, lines, hot=_hot_orders(spark, given))
+    if given.console:
+        return console(joined, given)
+    return sinks.to_parquet(joined, given.target, stream_settings(given))
+
+
+def publish_totals(spark: SparkSession, given: Namespace) -> StreamingQuery:
+    """Publish each new order's number of lines and total, once no further line can come."""
+    return totals.publish_totals(
+        ORDER_FEED.watch(spark, given.orders),
+        topic_stream(spark, given),
+        broker(spark, given),
+        given.to_topic,
+        stream_settings(given),
+        _hot_orders(spark, given),
+        also_print=given.also_print,
+    )
 
 
 def join_table(spark: SparkSession, given: Namespace) -> StreamingQuery:
@@ -59,7 +81,12 @@ def track(spark: SparkSession, given: Namespace) -> StreamingQuery:
 
 
 def _add_join(parser: ArgumentParser) -> None:
-    parser.add_argument("--how", choices=_JOINS, default="inner")
-    hot = parser.add_argument_group("orders to spread over many tasks, fixed by the first start")
+    add_topic_stream(parser)
+    hot = parser.add_argument_group("orders to spread over many tasks; a restart may add more")
     hot.add_argument("--hot-in-feed", nargs="+", default=[], metavar="ID")
     hot.add_argument("--hot-in-items", nargs="+", default=[], metavar="ID")
+
+
+def _hot_orders(spark: SparkSession, given: Namespace) -> matching.HotOrders:
+    folder = given.checkpoint or new_workspace(spark)
+    return matching.remember_hot_orders(spark, folder, given.hot_in_feed, given.hot_in_items)

@@ -10,6 +10,7 @@ from millrace.cli.options import add_command, add_report, report
 from millrace.jobs.animals import tables
 from millrace.jobs.users import lookups
 from millrace.operators.ordering import latest_per_key
+from millrace.plans.pushdown import measure_scan
 from millrace.session import MIB
 from millrace.storage import compaction
 from millrace.storage.keyed import CassandraTable, FolderStore, UpsertTable
@@ -68,6 +69,8 @@ def look_up(spark: SparkSession, given: Namespace) -> None:
         found = lookups.where_listed(rows, _VIEW, given.column, given.among)
     else:
         found = lookups.where_equal(rows, given.column, given.equals)
+    if given.measure:
+        print(measure_scan(found, rows.count()))
     report(found, given)
 
 
@@ -107,6 +110,7 @@ def _table(spark: SparkSession, given: Namespace) -> UpsertTable:
 
 def _add_condition(parser: ArgumentParser) -> None:
     parser.add_argument("--column", required=True)
+    parser.add_argument("--measure", action="store_true", help="say how many rows had to be read")
     condition = parser.add_mutually_exclusive_group(required=True)
     condition.add_argument("--equals", metavar="VALUE")
     condition.add_argument("--between", nargs=2, type=int, metavar=("LOW", "HIGH"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Action, ArgumentParser, Namespace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -11,12 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.cli.options import (
     add_broker,
     add_command,
+    add_destination,
+    add_stream,
+    add_topic,
     add_topic_stream,
     broker,
+    console,
     stream_settings,
+    topic,
     topic_stream,
 )
-from millrace.jobs.tips import authors, counts, dedup, fanout, ingest, lateness, publish
+from millrace.jobs.tips import authors, counts, dedup, fanout, ingest, lateness, profiles, publish
 from millrace.jobs.tips.records import SLIDING, TUMBLING
 from millrace.operators.skew import SPREAD
 from millrace.operators.windows import BOUNDS
@@ -35,7 +41,7 @@ _DEDUPLICATIONS = {
     "tumbling": partial(dedup.one_per_window, windows=TUMBLING),
     "sliding": partial(dedup.one_per_window, windows=SLIDING),
     "content": dedup.without_resends,
-    "recent-content": dedup.without_recent_resends,
+    "recent-content": lambda records, spread: dedup.without_recent_resends(records),
 }
 
 
@@ -44,8 +50,9 @@ def add_commands(commands: Action) -> None:
     add_command(commands, store, add_topic_stream, target=_FOLDER)
     add_command(commands, validate, add_topic_stream, clean=_FOLDER, quarantine=_FOLDER)
     add_command(commands, split, _add_split, add_topic_stream, target=_FOLDER)
-    add_command(commands, deduplicate, _add_deduplication, add_topic_stream, target=_FOLDER)
-    add_command(commands, count, _add_counting, add_topic_stream, target=f"{_FOLDER} or {_TABLE}")
+    add_command(commands, deduplicate, _add_deduplication, add_topic_stream, add_destination)
+    add_command(commands, count, _add_counting, add_topic_stream, add_destination)
+    add_command(commands, profile, _add_history, add_topic, add_stream, target="their folder")
     add_command(commands, capture_late, add_topic_stream, target=_FOLDER)
     add_command(commands, add_authors, add_topic_stream, users="the user table", target=_FOLDER)
     add_command(commands, totals, add_topic_stream, target=_TABLE)
@@ -73,13 +80,17 @@ def split(spark: SparkSession, given: Namespace) -> StreamingQuery:
 def deduplicate(spark: SparkSession, given: Namespace) -> StreamingQuery:
     """Keep one tip per user and arrival or window, or one per content."""
     kept = _DEDUPLICATIONS[given.by](topic_stream(spark, given), spread=given.spread)
+    if given.console:
+        return console(kept, given, given.mode)
     return sinks.to_parquet(kept, given.target, stream_settings(given))
 
 
 def count(spark: SparkSession, given: Namespace) -> StreamingQuery:
     """Count tips per window of arrival."""
-    records, settings = topic_stream(spark, given), stream_settings(given)
-    windows, table = _WINDOWS[given.windows], KeyedTable(spark, given.target, BOUNDS)
+    records, windows = topic_stream(spark, given), _WINDOWS[given.windows]
+    if given.console:
+        return console(counts.per_window(records, windows), given, given.mode)
+    settings, table = stream_settings(given), KeyedTable(spark, given.target, BOUNDS)
     if given.mode == "complete":
         return counts.replace_all_counts(records, table, settings, windows)
     if given.mode == "update":
@@ -87,6 +98,12 @@ def count(spark: SparkSession, given: Namespace) -> StreamingQuery:
     return sinks.to_parquet(counts.per_window(records, windows), given.target, settings)
 
 
+def profile(spark: SparkSession, given: Namespace) -> StreamingQuery:
+    """Load a profile of each business from the topic's history, then keep it up to date."""
+    table, settings = profiles.BusinessProfiles(spark, given.target), stream_settings(given)
+    return table.follow(topic(spark, given), given.history_before, settings)
+
+
 def capture_late(spark: SparkSession, given: Namespace) -> StreamingQuery:
     """Keep the records that a count by the producer's time would drop as late."""
     return lateness.capture_late(topic_stream(spark, given), given.target, stream_settings(given))
@@ -132,6 +149,17 @@ def _add_deduplication(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--spread", type=int, default=SPREAD, help="tasks per hot key; 1 if none is (%(default)s)"
     )
+    parser.add_argument("--mode", choices=("append", "update"), default="append", help="on console")
+
+
+def _add_history(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--history-before",
+        required=True,
+        type=datetime.fromisoformat,
+        metavar="TIME",
+        help="where the history ends, such as 2024-03-01T00:00Z; fixed by the first start",
+    )
 
 
 def _add_counting(parser: ArgumentParser) -> None:

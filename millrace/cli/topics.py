@@ -13,16 +13,16 @@ from millrace.cli.options import (
     add_report,
     add_topic,
     add_topic_stream,
+    console,
     report,
     stream_settings,
     topic,
     topic_stream,
 )
-from millrace.jobs.topic import consumers, health
+from millrace.jobs.topic import consumers, copying, health
 from millrace.sources.files import read_parquet
 from millrace.sources.offsets import EARLIEST, LATEST
 from millrace.sources.tables import TIP_LOG_COMMITS
-from millrace.streaming import sinks
 
 _COMMITS = "the positions that consumer groups have stored, as Parquet"
 
@@ -34,6 +34,8 @@ def add_commands(commands: Action) -> None:
     parser.add_argument("--end", default=LATEST, help="latest, or excluded offsets as JSON")
     parser = add_command(commands, watch, add_topic_stream)
     parser.add_argument("--untruncated", action="store_true", help="print long values in full")
+    parser = add_command(commands, copy, add_topic_stream, target="a Parquet folder")
+    parser.set_defaults(records_per_batch=copying.RECORDS_PER_BATCH)
     add_command(commands, gaps, add_topic, add_report)
     add_command(commands, lag, add_topic, add_report, commits=_COMMITS)
     parser = add_command(commands, take_over, add_topic, commits=_COMMITS, target="for the records")
@@ -48,8 +50,13 @@ def read(spark: SparkSession, given: Namespace) -> None:
 
 def watch(spark: SparkSession, given: Namespace) -> StreamingQuery:
     """Print the first records of each batch."""
-    records = _legible(topic_stream(spark, given))
-    return sinks.to_console(records, stream_settings(given), truncate=not given.untruncated)
+    return console(_legible(topic_stream(spark, given)), given)
+
+
+def copy(spark: SparkSession, given: Namespace) -> StreamingQuery:
+    """Store the records with the number of their batch, by default five in each."""
+    source, settings, limit = topic(spark, given), stream_settings(given), given.records_per_batch
+    return copying.copy_records(source, given.target, settings, limit, given.start)
 
 
 def gaps(spark: SparkSession, given: Namespace) -> None:

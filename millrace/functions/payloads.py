@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import secrets
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ RFC_4180 = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_QUOTED_FIELD = '"(?:[^"]++|"")*+"'
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # No payload can know this name, and so none can pretend that the text has ended.
 _END = secrets.token_hex(6)
@@ -57,6 +60,31 @@ def csv_fields(message: Column, schema: str) -> Column:
     return F.from_csv(message, schema, RFC_4180)
 
 
+def raw_csv_fields(line: Column, wanted: int, separator: str) -> Column:
+    """The first ``wanted`` fields of a line with their quotes, followed by more if it has more.
+
+    A field whose quoting is broken ends at the next separator.
+    """
+    if not separator or '"' in separator:
+        raise ValueError("a separator can neither be empty nor hold a quote")
+    field = F.lit(f"(?s)({_QUOTED_FIELD}|.*?){re.escape(separator)}")
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(separator)), field)
+    plain = F.split(line, re.escape(separator), wanted + 1)
+    return F.when(line.contains('"'), quoted).otherwise(plain)
+
+
+def has_sound_quoting(raw_field: Column) -> Column:
+    """Whether a field has no quotes, or is quoted as a whole with all inner ones doubled."""
+    return ~raw_field.contains('"') | raw_field.rlike(rf"\A{_QUOTED_FIELD}\z")
+
+
+def unquoted(raw_field: Column) -> Column:
+    """The value of a field: null if it is empty, and its raw text if its quoting is broken."""
+    inner = F.replace(raw_field.substr(F.lit(2), F.length(raw_field) - 2), F.lit('""'), F.lit('"'))
+    value = F.when(raw_field.startswith('"') & has_sound_quoting(raw_field), inner)
+    return F.when(~raw_field.isin("", '""'), value.otherwise(raw_field))
+
+
 def fingerprint(*fields: str) -> Column:
     """The SHA-256 of the fields, which tells null from empty text and one field from the next."""
     return F.unhex(F.sha2(json_message(*fields), 256))

@@ -40,6 +40,13 @@ def day_stamp(instant: Column | str) -> Column:
     return F.date_format(utc_day(instant), DAY_STAMP_FORMAT)
 
 
+def load_stamp_of(instant: Column | str) -> Column:
+    """An instant, in UTC, as the name of a load folder."""
+    second = F.pmod(F.unix_seconds(instant), F.lit(_SECONDS_PER_DAY))
+    clock = F.floor(second / 3600) * 10_000 + F.floor(second / 60) % 60 * 100 + second % 60
+    return F.concat(day_stamp(instant), F.lpad(clock.cast("string"), 6, "0"))
+
+
 def load_stamp(moment: datetime | None = None) -> str:
     """A moment, by default the present one, as the name of a load folder."""
     return (moment or datetime.now(UTC)).astimezone(UTC).strftime(LOAD_STAMP_FORMAT)

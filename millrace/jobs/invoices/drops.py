@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.times import utc_day
 from millrace.jobs.invoices.records import HEADER
+from millrace.operators.ordering import with_position
+from millrace.session import splitting_skewed_joins
 from millrace.sources.files import percent_decoded
+from millrace.storage.folders import save
+from millrace.storage.workspace import scratch_workspace
 from millrace.streaming.inbox import Inbox, staged_deliveries
 
-LINES_PER_WRITER = 250_000
+LINES_PER_PART = 1_000_000
 
 # The CSV writer starts every file with a header, which the text writer cannot do. All its special
 # characters are set to ones that no line holds, so that it passes a single column on unchanged.
@@ -34,30 +40,49 @@ def dropped_lines(recorded: DataFrame, delivery: Column) -> AbstractContextManag
     Each task writes its own share of a delivery as a file with a header. Nothing is shuffled, and
     a giant recorded file costs no more than many small ones.
     """
-    return _staged(recorded.where(F.col("line_no") > 1), delivery)
+    lines = recorded.where(F.col("line_no") > 1)
+    labelled = lines.select(F.col("line_text").alias(HEADER), delivery.alias("delivery"))
+    return staged_deliveries(labelled, "csv", _LINES_AS_THEY_ARE)
 
 
+@contextmanager
 def dropped_files(
-    recorded: DataFrame, lines_per_writer: int = LINES_PER_WRITER
-) -> AbstractContextManager[Inbox]:
-    """Stage each recorded file as a delivery that is named after it.
-
-    The delivery is one file again, unless the recorded one has more than ``lines_per_writer``
-    lines. Then several tasks each write a part with its own header.
+    recorded: DataFrame,
+    files_per_delivery: int | None = None,
+    lines_per_part: int = LINES_PER_PART,
+) -> Iterator[Inbox]:
+    """Stage whole recorded files in the order of their drops, so many in each delivery.
+
+    By default a delivery is the files of one day. Each file becomes a folder of parts, which all
+    have a header, so that a giant one is written and read by many tasks.
     """
-    lines = recorded.where(F.col("line_no") > 1)
-    named = lines.withColumn("delivery", F.concat(F.lit("file-"), "file_name"))
-    by_writer = named.repartition("delivery", F.floor((F.col("line_no") - 1) / lines_per_writer))
-    return _staged(by_writer.sortWithinPartitions("delivery", "line_no"), F.col("delivery"))
-
-
-def recorded_file_name() -> Column:
-    """For a line read from :func:`dropped_files`, the name under which its file was recorded."""
-    label = F.regexp_extract("_metadata.file_path", "/delivery=file-([^/]*)/[^/]*$", 1)
+    lines = recorded.select("file_name", F.when(F.col("line_no") > 1, F.col("line_text")))
+    # A first line stays as a blank one, so that a file without records still appears.
+    lines = lines.toDF("file_name", "line_text").fillna(" ", "line_text")
+    files = recorded.groupBy("file_name").agg(F.min("dropped_at").alias("dropped_at"))
+    with ExitStack() as stack:
+        scratch = stack.enter_context(scratch_workspace(recorded.sparkSession))
+        delivery = utc_day("dropped_at")
+        if files_per_delivery is not None:
+            files = with_position(files, ["dropped_at", "file_name"], "place", f"{scratch}/order")
+            delivery = F.format_string("%012d", F.floor((F.col("place") - 1) / files_per_delivery))
+        labelled = lines.join(save(files, f"{scratch}/files"), "file_name").select(
+            F.col("line_text").alias(HEADER),
+            delivery.alias("delivery"),
+            F.concat_ws("_", F.unix_micros("dropped_at"), "file_name").alias("file"),
+        )
+        options = {**_LINES_AS_THEY_ARE, "maxRecordsPerFile": str(lines_per_part)}
+        by_file = labelled.hint("rebalance", "file")
+        with splitting_skewed_joins(recorded.sparkSession):
+            inbox = stack.enter_context(staged_deliveries(by_file, "csv", options, ["file"]))
+        yield inbox
+
+
+def with_recorded_file(lines: DataFrame) -> DataFrame:
+    """Add the ``file_name`` and ``dropped_at`` of lines read from :func:`dropped_files`."""
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    micros, name = (F.regexp_extract(folder, "file=([^_]*)_(.*)", group) for group in (1, 2))
     # The name was escaped once to make a folder name, and again to make a URI.
-    return percent_decoded(percent_decoded(label))
-
-
-def _staged(lines: DataFrame, delivery: Column) -> AbstractContextManager[Inbox]:
-    labelled = lines.select(F.col("line_text").alias(HEADER), delivery.alias("delivery"))
-    return staged_deliveries(labelled, "csv", _LINES_AS_THEY_ARE)
+    file_name = percent_decoded(percent_decoded(name))
+    dropped_at = F.timestamp_micros(micros.cast("bigint"))
+    return lines.withColumns({"file_name": file_name, "dropped_at": dropped_at})

@@ -31,14 +31,19 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     return _read(spark, archive, [archive] if FileSystem(spark).exists(archive) else [])
 
 
-def load_all(spark: SparkSession, source: str, archive: str, load_time: str) -> None:
+def load_all(
+    spark: SparkSession, source: str, archive: str, load_time: str, separator: str = ","
+) -> None:
     """Load every file in ``source``. Running a load time again completes it and adds nothing."""
-    _append(Journal(spark), read_drops(spark, source), archive, load_time, f"load-{load_time}")
+    lines = read_drops(spark, source, separator)
+    _append(Journal(spark), lines, archive, load_time, f"load-{load_time}")
 
 
-def load_new_rows(spark: SparkSession, source: str, archive: str, load_time: str) -> DataFrame:
+def load_new_rows(
+    spark: SparkSession, source: str, archive: str, load_time: str, separator: str = ","
+) -> DataFrame:
     """Load only the lines that no earlier load has, once each, and return them."""
-    lines = new_rows(read_drops(spark, source), read_archive(spark, archive))
+    lines = new_rows(read_drops(spark, source, separator), read_archive(spark, archive))
     added = _append(Journal(spark), lines, archive, load_time, f"merge-{uuid.uuid4().hex}")
     return _read(spark, archive, added)
 

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import load_stamp
-from millrace.jobs.invoices import archive, drops, loading, records, resends
+from millrace.jobs.invoices import archive, drops, intake, loading, records, resends
 from millrace.jobs.invoices.baskets import frequent_sets
 from millrace.jobs.invoices.recommendations import recommend
 from millrace.jobs.invoices.revenue import REVENUE_KEYS, daily_revenue
 from millrace.jobs.invoices.segments import segment_customers
 from millrace.session import CONCURRENT_WRITERS, scoped_settings, splitting_skewed_joins
+from millrace.sources.files import watch_lines
 from millrace.sources.tables import INVOICE_ARCHIVE, INVOICE_CSV
 from millrace.storage.catalog import unique_table_name
 from millrace.storage.folders import read_folder, save
@@ -81,26 +82,31 @@ def stream_file_by_file(
     spark: SparkSession,
     data_dir: str,
     files_per_batch: int = 1,
-    lines_per_writer: int = drops.LINES_PER_WRITER,
+    lines_per_part: int = drops.LINES_PER_PART,
 ) -> DataFrame:
-    """Every dropped line, with its file and the batch in which a throttled stream read it.
-
-    A recorded file that was too long for one writer comes last, with its parts as one batch.
-    """
-    replay = Replay(spark, data_dir, INVOICE_CSV)
-    target = replay.output("lines")
+    """Every dropped line, with its file and the batch in which one running stream read it."""
+    replay, recorded = Replay(spark, data_dir, INVOICE_CSV), INVOICE_CSV.read(spark, data_dir)
+    target, settings = replay.output("lines"), replay.settings(trigger=AS_SOON_AS_POSSIBLE)
+    with drops.dropped_files(recorded, files_per_batch, lines_per_part) as inbox:
+        lines = drops.with_recorded_file(records.watch_drops(spark, inbox.folder))
+        query = sinks.to_folder(lines, target, settings, with_batch_id=True)
+        with Supervisor([query]) as supervisor:
+            for _ in inbox.one_by_one():
+                supervisor.catch_up()
+    return read_folder(spark, target).select("file_name", "batch_id", *records.FIELDS)
 
-    def load(folder: str, throttle: int | None) -> None:
-        lines = records.watch_drops(spark, folder, throttle)
-        named = lines.withColumn("file_name", drops.recorded_file_name())
-        replay.catch_up(sinks.to_folder, named, target, with_batch_id=True)
 
-    with drops.dropped_files(INVOICE_CSV.read(spark, data_dir), lines_per_writer) as inbox:
-        inbox.release(*(name for name in inbox.pending() if inbox.file_count(name) == 1))
-        load(inbox.folder, files_per_batch)
+def ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of the lines of each dropped file, in an intake that is run once a day."""
+    replay = Replay(spark, data_dir, INVOICE_CSV)
+    targets = intake.Targets(
+        _copy_of_archive(spark, data_dir), replay.output("quarantine"), replay.output("ledger")
+    )
+    with drops.dropped_files(INVOICE_CSV.read(spark, data_dir)) as inbox:
+        lines = drops.with_recorded_file(watch_lines(spark, inbox.folder))
         for _ in inbox.one_by_one():
-            load(inbox.folder, throttle=None)
-    return read_folder(spark, target).select("file_name", "batch_id", *records.FIELDS)
+            replay.catch_up(intake.take_in, lines, targets)
+    return intake.read_ledger(spark, targets.ledger)
 
 
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

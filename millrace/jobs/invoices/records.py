@@ -27,14 +27,16 @@ LINE_SCHEMA = ", ".join(f"{name} string" for name in FIELDS)
 SHORT_DESCRIPTION = 10
 
 
-def read_drops(spark: SparkSession, folder: str) -> DataFrame:
+def read_drops(spark: SparkSession, folder: str, separator: str = ",") -> DataFrame:
     """The lines of all files that have been dropped into a folder."""
-    return read_csv(spark, folder, LINE_SCHEMA)
+    return read_csv(spark, folder, LINE_SCHEMA, separator)
 
 
-def watch_drops(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_drops(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, separator: str = ","
+) -> DataFrame:
     """The lines of the files in a folder, and of those that are dropped later, as a stream."""
-    return watch_csv(spark, folder, LINE_SCHEMA, files_per_batch)
+    return watch_csv(spark, folder, LINE_SCHEMA, files_per_batch, separator)
 
 
 def long_descriptions(lines: DataFrame, longer_than: int = SHORT_DESCRIPTION) -> DataFrame:

@@ -14,7 +14,7 @@ _DROPPED = """
 dropped AS (
     SELECT f[1] AS invoice_no, f[2] AS stock_code, f[3] AS description, f[4] AS quantity,
            f[5] AS invoice_date, f[6] AS unit_price, f[7] AS customer_id, f[8] AS country,
-           file_name, dropped_at
+           file_name, dropped_at, line_text
     FROM (
         SELECT *, list_transform(
             regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
@@ -132,3 +132,30 @@ SELECT file_name, dropped_at, line_count,
 FROM files
 QUALIFY file_name <> original_file
 """
+
+_SOUND_FIELD = '("(?:[^"]|"")*"|[^,"]*)'
+_NUMBER = r"-?[0-9]+(\.[0-9]+)?"
+
+LEDGER_SQL = f"""
+WITH {_DROPPED}, files AS (
+    SELECT file_name, min({utc("dropped_at")}) AS first_drop,
+           row_number() OVER (ORDER BY first_drop, file_name) AS place
+    FROM invoice_csv GROUP BY file_name
+), checked AS (
+    SELECT file_name, place, to_json([{_FIELDS}]) AS fields,
+           coalesce(regexp_full_match(line_text, '({_SOUND_FIELD},){{7}}{_SOUND_FIELD}')
+                    AND regexp_full_match(quantity, '{_NUMBER}')
+                    AND regexp_full_match(unit_price, '{_NUMBER}'), false) AS is_sound
+    FROM dropped JOIN files USING (file_name)
+), judged AS (
+    SELECT *, place > min(place) OVER (PARTITION BY fields, is_sound)
+              OR fields IN (SELECT to_json([{_FIELDS}]) FROM invoice_archive) AS is_known
+    FROM checked
+)
+SELECT file_name, strftime(first_drop, '%Y%m%d%H%M%S') AS p_date,
+       count(*) FILTER (NOT is_sound) AS quarantined_rows,
+       count(*) FILTER (is_sound AND is_known) AS known_rows,
+       count(*) FILTER (is_sound AND NOT is_known) AS loaded_rows
+FROM files LEFT JOIN judged USING (file_name)
+GROUP BY file_name, first_drop
+"""

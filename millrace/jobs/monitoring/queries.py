@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.jobs.tips import counts, records
-from millrace.sources.tables import ORDER_FEED, RATE_TICKS, TIP_LOG
+from millrace.jobs.orders import matching
+from millrace.jobs.tips import counts, dedup, records
+from millrace.plans.pushdown import running_plan
+from millrace.sources.tables import ORDER_FEED, ORDER_ITEM_LOG, RATE_TICKS, TIP_LOG
 from millrace.storage.folders import read_folder, save
 from millrace.streaming import sinks
 from millrace.streaming.progress import (
     METRICS_SCHEMA,
+    BatchLog,
     MetricsTable,
-    batch_metrics,
     report_rows,
     window_progress,
 )
@@ -24,22 +27,27 @@ from millrace.streaming.settings import AS_SOON_AS_POSSIBLE, StreamSettings
 from millrace.streaming.supervisor import Supervisor
 
 COPIES_SCHEMA = "stream_name string, rows_written bigint, is_active boolean"
+WATCHED_SCHEMA = (
+    "stream_name string, output_mode string, input_rows bigint, state_rows bigint, plan string"
+)
+# A count can be watched in any mode, a deduplication in all but "complete", a join in "append".
+WATCHED_MODES = {"window_counts": "update", "unique_users": "append", "order_lines": "append"}
 
 
 def progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a windowed count of tips reports about itself after each day's delivery."""
     replay = Replay(spark, data_dir, TIP_LOG, state=State.PER_WINDOW)
-    batches: dict[int, dict[str, Any]] = {}
+    batches: list[dict[str, Any]] = []
 
     def count_tips(arrivals: DataFrame, settings: StreamSettings) -> StreamingQuery:
         return sinks.to_parquet(counts.per_window(arrivals), replay.output("windows"), settings)
 
     def note_batches(day: date, query: StreamingQuery) -> None:
-        for batch in batch_metrics(query):
-            batches.setdefault(batch["batch_id"], {"delivery_day": day, **batch})
+        batches.extend({"delivery_day": day, **batch} for batch in heard.new_batches(query))
 
-    replay.run_day_by_day(count_tips, columns=["received_at"], after_day=note_batches)
-    metrics = report_rows(spark, list(batches.values()), f"delivery_day date, {METRICS_SCHEMA}")
+    with BatchLog(spark) as heard:
+        replay.run_day_by_day(count_tips, columns=["received_at"], after_day=note_batches)
+    metrics = report_rows(spark, batches, f"delivery_day date, {METRICS_SCHEMA}")
     return save(window_progress(metrics, "delivery_day"), replay.output("report"))
 
 
@@ -47,7 +55,8 @@ def runtime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring table of an ingest and a windowed count that share each day's delivery."""
     replay = Replay(spark, data_dir, TIP_LOG, state=State.PER_WINDOW)
     metrics = MetricsTable(spark, replay.output("metrics"))
-    with replay.daily_deliveries() as inbox, Supervisor(on_heartbeat=metrics.record) as supervisor:
+    supervisor = Supervisor(on_heartbeat=metrics.record)
+    with metrics, replay.daily_deliveries() as inbox, supervisor:
         tips = TIP_LOG.watch(spark, inbox.folder)
         streams = {"tips_ingest": records.tip_rows(tips), "tips_counts": counts.per_window(tips)}
         _start_copies(replay, streams, supervisor)
@@ -76,6 +85,37 @@ def supervise_stop_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_rows(spark, copies, COPIES_SCHEMA)
 
 
+def console_watch(
+    spark: SparkSession, data_dir: str, modes: Mapping[str, str] = WATCHED_MODES
+) -> DataFrame:
+    """Print the batches of a count, a deduplication and a join, and report the plan of each."""
+    tables = TIP_LOG, ORDER_FEED, ORDER_ITEM_LOG
+    replay = Replay(spark, data_dir, *tables, state=State.PER_KEY)
+    past_tips, *past_orders = (table.read(spark, data_dir) for table in tables)
+    spread, hot = dedup.spread_for_users(past_tips), matching.find_hot_orders(*past_orders)
+    watched = {
+        name: {"stream_name": name, "output_mode": mode, "input_rows": 0}
+        for name, mode in modes.items()
+    }
+    for tips, orders, items in replay.runs():
+        streams = {
+            "window_counts": counts.per_window(tips),
+            "unique_users": dedup.one_per_window(tips, records.TUMBLING, spread),
+            "order_lines": matching.in_same_window(orders, items, hot=hot),
+        }
+        with BatchLog(spark) as heard, Supervisor() as supervisor:
+            for name, mode in modes.items():
+                settings = replay.settings(name, AS_SOON_AS_POSSIBLE)
+                supervisor.add(sinks.to_console(streams[name], settings, mode, rows_shown=3))
+            supervisor.catch_up()
+            for query in supervisor.queries:
+                watched[query.name]["plan"] = running_plan(query)
+                for batch in heard.new_batches(query):
+                    watched[query.name]["input_rows"] += batch["input_rows"]
+                    watched[query.name]["state_rows"] = batch["state_rows"]
+    return report_rows(spark, list(watched.values()), WATCHED_SCHEMA)
+
+
 def _start_copies(replay: Replay, streams: dict[str, DataFrame], supervisor: Supervisor) -> None:
     """Keep writing each stream to the folder of its name, until it is stopped."""
     for name, rows in streams.items():

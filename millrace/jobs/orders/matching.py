@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+import math
+import time
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.jobs.orders.records import ITEM_TIME, ORDER_TIME, TEN_MINUTES, select_items
-from millrace.operators.skew import find_hot_keys, probe
+from millrace.operators.skew import Burst, find_bursts, probe
 from millrace.operators.stream_joins import Side, join_in_window, join_within, without_partner
 from millrace.operators.windows import BOUNDS, Windows
+from millrace.session import cluster_width
+from millrace.storage.filesystem import FileSystem
 
 TOLERANCE = timedelta(minutes=10)
 
@@ -20,21 +27,47 @@ _LINE = ("order_id", "order_item_id")
 
 
 class HotOrders(NamedTuple):
-    """The ids with a large share of the status messages, and of the lines. Joins salt them."""
+    """The bursts of status messages and of lines, which joins share among several tasks."""
 
-    in_feed: Sequence[str] = ()
-    in_items: Sequence[str] = ()
+    in_feed: Sequence[Burst] | None = None
+    in_items: Sequence[Burst] | None = None
 
 
 NO_HOT_ORDERS = HotOrders()
 
 
 def find_hot_orders(past_orders: DataFrame, past_item_records: DataFrame) -> HotOrders:
-    """The orders that are hot in the history of each stream."""
-    return HotOrders(
-        in_feed=find_hot_keys(probe(past_orders), "order_id"),
-        in_items=find_hot_keys(select_items(probe(past_item_records), "order_id"), "order_id"),
+    """The ten-minute windows of a recording in which one order is too much for one task."""
+    in_feed, in_items = find_bursts(
+        probe(past_orders).select("order_id", ORDER_TIME),
+        select_items(probe(past_item_records), "order_id", ITEM_TIME),
+        TEN_MINUTES.length,
     )
+    return HotOrders(in_feed or None, in_items or None)
+
+
+def remember_hot_orders(
+    spark: SparkSession, checkpoint: str, in_feed: Sequence[str], in_items: Sequence[str]
+) -> HotOrders:
+    """Add orders to those that a live join spreads, and return all that its starts have named.
+
+    Each side of such an order gets the root of the cluster's width. Rows may already be waiting
+    for an order that a restart adds, so it is spread only from beyond their reach on.
+    """
+    files, shares = FileSystem(spark), math.ceil(math.sqrt(cluster_width(spark)))
+    since = {}
+    if files.exists(f"{checkpoint}/offsets"):
+        since["start"] = math.ceil(time.time() + 2 * TOLERANCE.total_seconds())
+
+    def remembered(side: str, ids: Sequence[str]) -> list[Burst]:
+        folder = f"{checkpoint}/hot_{side}"
+        for order_id in ids:
+            path = f"{folder}/{hashlib.sha256(order_id.encode()).hexdigest()}"
+            files.remember(path, partial(json.dumps, Burst(order_id, shares, **since)))
+        noted = (files.read_text(f"{folder}/{name}") for name in files.names(folder))
+        return [Burst(*json.loads(text)) for text in noted]
+
+    return HotOrders(remembered("in_feed", in_feed), remembered("in_items", in_items))
 
 
 def with_catalog_lines(orders: DataFrame, table: str) -> DataFrame:

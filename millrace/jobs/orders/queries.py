@@ -6,11 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.jobs.orders import matching, records, revenue, status
+from millrace.jobs.orders import matching, records, revenue, status, totals
 from millrace.sources.tables import ORDER_FEED, ORDER_ITEM_LOG, ORDER_ITEMS
-from millrace.storage.catalog import register_parquet, unique_table_name
+from millrace.sources.topics import FolderBroker
+from millrace.storage.catalog import temporary_table
 from millrace.streaming.replay import Replay, State, Transform
 
+TOTALS_TOPIC = "order_totals"
+
 
 def items_parse_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic of order lines as columns, with arrival time and ten-minute window."""
@@ -19,10 +22,9 @@ def items_parse_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def static_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of orders joined to the catalog table of their lines."""
-    table, lines = unique_table_name(ORDER_ITEMS.name), ORDER_ITEMS.read(spark, data_dir)
-    register_parquet(spark, table, ORDER_ITEMS.path(data_dir), lines.schema)
     replay = Replay(spark, data_dir, ORDER_FEED).restarted()
-    return replay.appended(matching.with_catalog_lines, table)
+    with temporary_table(spark, ORDER_ITEMS.path(data_dir), ORDER_ITEMS.schema) as table:
+        return replay.appended(matching.with_catalog_lines, table)
 
 
 def stream_inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +47,14 @@ def missing_items_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _joined(spark, data_dir, matching.created_without_lines)
 
 
+def publish_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decoded messages that give each new order's lines and total when their wait is over."""
+    replay, hot = _both_streams(spark, data_dir)
+    broker = FolderBroker(spark, replay.output("topics"))
+    replay.run(totals.publish_totals, broker, TOTALS_TOPIC, hot=hot)
+    return totals.decode_totals(broker.topic(TOTALS_TOPIC).read())
+
+
 def latest_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table of each order's latest status."""
     replay = Replay(spark, data_dir, ORDER_FEED).restarted()
@@ -68,8 +78,12 @@ def items_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _joined(spark: SparkSession, data_dir: str, join: Transform) -> DataFrame:
-    """Replay both streams through a join that salts the orders which are hot in the recording."""
+    replay, hot = _both_streams(spark, data_dir)
+    return replay.appended(partial(join, hot=hot))
+
+
+def _both_streams(spark: SparkSession, data_dir: str) -> tuple[Replay, matching.HotOrders]:
+    """A replay of orders and lines, and the bursts in the recording that a join has to spread."""
     tables = ORDER_FEED, ORDER_ITEM_LOG
     hot = matching.find_hot_orders(*(table.read(spark, data_dir) for table in tables))
-    replay = Replay(spark, data_dir, *tables, state=State.PER_KEY).restarted()
-    return replay.appended(partial(join, hot=hot))
+    return Replay(spark, data_dir, *tables, state=State.PER_KEY).restarted(), hot

@@ -111,3 +111,24 @@ SELECT order_id, order_item_id,
 FROM logged FULL JOIN listed USING (order_id, order_item_id)
 WHERE order_id IS NOT NULL AND order_item_id IS NOT NULL AND finding IS NOT NULL
 """
+
+ORDER_TOTALS_SQL = rf"""
+WITH {_FEED}, {_ITEMS}, created AS (
+    SELECT order_id, date_trunc('millisecond', min(order_receive_time)) AS created_at
+    FROM feed WHERE order_status = 'created' GROUP BY order_id
+), lines AS (
+    SELECT order_id, created_at,
+           max(CASE WHEN regexp_full_match(price, '[0-9]{{1,8}}(\.[0-9]{{1,2}})?')
+                    THEN CAST(price AS DECIMAL(10, 2)) END) AS price
+    FROM created JOIN items USING (order_id)
+    WHERE order_item_id IS NOT NULL
+      AND date_trunc('millisecond', order_items_receive_time)
+          BETWEEN created_at - INTERVAL 10 MINUTE AND created_at + INTERVAL 10 MINUTE
+    GROUP BY order_id, created_at, order_item_id
+)
+SELECT order_id, created_at, count(*) AS line_count,
+       CAST(coalesce(sum(price), 0) AS DECIMAL(24, 2)) AS order_total
+FROM lines
+WHERE created_at < date_trunc('millisecond', {_BOTH_STREAMS_REACHED}) - INTERVAL 20 MINUTE
+GROUP BY order_id, created_at
+"""

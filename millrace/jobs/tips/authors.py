@@ -15,20 +15,14 @@ from millrace.operators.joins import sieve
 from millrace.operators.windows import with_watermark
 from millrace.session import cached
 from millrace.sources.topics import POSITION
-from millrace.storage.filesystem import FileSystem
-from millrace.storage.folders import read_folder
 from millrace.streaming import sinks
 from millrace.streaming.batches import Batch, for_each_batch
+from millrace.streaming.sessions import read_with_unfinished
 from millrace.streaming.settings import StreamSettings
 
 SESSION_PAUSE = timedelta(minutes=10)
 SESSION_DELAY = timedelta(minutes=1)
 
-# Each task merges its own records into sessions, so a busy user sends few rows to their partition.
-_MERGE_BEFORE_SHUFFLE = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
-
 
 def add_authors(
     records: DataFrame, read_users: Callable[[], DataFrame], folder: str, settings: StreamSettings
@@ -86,17 +80,12 @@ def track_sessions(
         .groupBy("user_id", F.session_window("received_at", interval(pause)))
         .count()
     )
-    merging = settings.with_spark_settings(_MERGE_BEFORE_SHUFFLE)
-    return sinks.to_parquet(_session_rows(sessions), folder, merging)
+    return sinks.to_parquet(_session_rows(sessions), folder, settings)
 
 
 def read_sessions(spark: SparkSession, folder: str, checkpoint: str) -> DataFrame:
     """All sessions of a stopped :func:`track_sessions`; the unfinished ones are in its state."""
-    finished = read_folder(spark, folder)
-    if not FileSystem(spark).names(f"{checkpoint}/commits"):
-        return finished
-    unfinished = spark.read.format("statestore").load(checkpoint).select("value.*")
-    return finished.unionByName(_session_rows(unfinished))
+    return read_with_unfinished(spark, folder, checkpoint, _session_rows)
 
 
 def _session_rows(sessions: DataFrame) -> DataFrame:

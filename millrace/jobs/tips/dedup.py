@@ -8,14 +8,18 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.payloads import fingerprint
 from millrace.jobs.tips.records import TUMBLING, select_tips, tip_rows, with_arrival
-from millrace.operators.dedup import keep_one, keep_one_per_window, keep_one_within
+from millrace.operators.dedup import first_per_session, keep_one, keep_one_per_window
 from millrace.operators.skew import SPREAD, probe, spread_for
 from millrace.operators.windows import BOUNDS, Windows, tag_windows, with_watermark
 from millrace.sources.topics import POSITION
+from millrace.streaming import sinks
+from millrace.streaming.sessions import read_with_unfinished
+from millrace.streaming.settings import StreamSettings
 
 ARRIVALS_REMEMBERED = timedelta(days=1)
 RESENDS_EXPECTED_WITHIN = timedelta(hours=1)
@@ -51,15 +55,28 @@ def without_resends(records: DataFrame, spread: int = SPREAD) -> DataFrame:
 
 
 def without_recent_resends(
-    records: DataFrame, spread: int = SPREAD, horizon: timedelta = RESENDS_EXPECTED_WITHIN
+    records: DataFrame, horizon: timedelta = RESENDS_EXPECTED_WITHIN
 ) -> DataFrame:
-    """Like :func:`without_resends`, but a copy that comes after ``horizon`` may be kept.
+    """Like :func:`without_resends`, but a copy over ``horizon`` after the one before is kept.
 
     In return the state holds only the tips of that last stretch, so the stream can run for ever.
+    A tip is emitted when its horizon has passed.
     """
     tips = _fingerprinted(records, "received_at")
-    kept = keep_one_within(tips, ["fingerprint"], "received_at", horizon, POSITION, spread)
-    return kept.drop("fingerprint")
+    kept = first_per_session(tips, ["fingerprint"], "received_at", horizon, TUMBLING.delay)
+    return kept.select("first.*").select(*SAME_TIP, *POSITION, "received_at")
+
+
+def store_without_recent_resends(
+    records: DataFrame, folder: str, settings: StreamSettings
+) -> StreamingQuery:
+    """Append the tips of :func:`without_recent_resends` to a folder."""
+    return sinks.to_parquet(without_recent_resends(records), folder, settings)
+
+
+def read_without_recent_resends(spark: SparkSession, folder: str, checkpoint: str) -> DataFrame:
+    """All tips that a stopped :func:`store_without_recent_resends` has kept, the youngest too."""
+    return read_with_unfinished(spark, folder, checkpoint, lambda state: state.select("min.*"))
 
 
 def spread_for_users(backlog: DataFrame) -> int:

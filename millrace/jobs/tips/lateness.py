@@ -27,6 +27,9 @@ CANDIDATE_DELAYS = (
     timedelta(minutes=10),
     timedelta(days=1),
 )
+# To let stateful operators be chained, Spark judges lateness by the watermark of the batch before.
+# A record could then be both counted and captured.
+_LATE_BY_CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
 class _HighMarks:
@@ -54,7 +57,8 @@ def count_in_time(
     records: DataFrame, folder: str, settings: StreamSettings, windows: Windows = TUMBLING
 ) -> StreamingQuery:
     """Append each window of ``sent_at`` once it has closed; what comes after that is dropped."""
-    return sinks.to_parquet(per_window(records, windows, "sent_at"), folder, settings)
+    strict = settings.with_spark_settings(_LATE_BY_CURRENT_WATERMARK)
+    return sinks.to_parquet(per_window(records, windows, "sent_at"), folder, strict)
 
 
 def capture_late(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from millrace.jobs.tips import (
     lateness,
     network,
     praise,
+    profiles,
     publish,
     records,
     sketches,
@@ -39,6 +41,7 @@ START_OFFSETS = '{"tips": {"0": 10}}'
 RELAY_TOPIC = "active_users"
 TODAY = date(2024, 3, 3)
 COMPACTED_AT = datetime(2024, 3, 1, 12, tzinfo=UTC)
+HANDED_OVER_AT = datetime(2024, 3, 1, tzinfo=UTC)
 TRAINED_AT = datetime(2024, 3, 2, tzinfo=UTC)
 
 GROWTH_SCHEMA = "delivery_day date, table_rows bigint, one_compliment_tips bigint"
@@ -201,10 +204,11 @@ def drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_recent_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tips without copies that arrive within an hour, from state that covers only that hour."""
+    """The tips without the copies that arrive at most an hour after the copy before."""
     replay = Replay(spark, data_dir, TIP_LOG, state=State.PER_KEY).restarted()
-    spread = dedup.spread_for_resends(TIP_LOG.read(spark, data_dir))
-    return replay.appended(dedup.without_recent_resends, spread)
+    folder = replay.output("tips")
+    replay.run(dedup.store_without_recent_resends, folder)
+    return dedup.read_without_recent_resends(spark, folder, replay.settings().checkpoint)
 
 
 def dedup_per_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,21 +285,26 @@ def window_top_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tips per closed window of the producer's time, without those that came after it closed."""
     replay = Replay(spark, data_dir, TIP_LOG, state=State.PER_WINDOW)
-    replay.run_day_by_day(lateness.count_in_time, replay.output("windows"), columns=["sent_at"])
+    count = partial(lateness.count_in_time, folder=replay.output("windows"))
+    replay.run_day_by_day(count, columns=["sent_at"])
     return read_folder(spark, replay.output("windows"))
 
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that :func:`event_time_counts` drops, with the watermark that they missed."""
     replay = Replay(spark, data_dir, TIP_LOG)
-    replay.run_day_by_day(lateness.capture_late, replay.output("late"))
+    replay.run_day_by_day(partial(lateness.capture_late, folder=replay.output("late")))
     late = read_folder(spark, replay.output("late"))
     return late.select(*POSITION, "sent_at", *BOUNDS, "watermark")
 
 
 def late_corrected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed windows of :func:`event_time_counts` once the late records are replayed."""
-    return lateness.with_late(event_time_counts(spark, data_dir), late_records(spark, data_dir))
+    replay = Replay(spark, data_dir, TIP_LOG, state=State.PER_WINDOW)
+    windows, late = replay.output("windows"), replay.output("late")
+    count = partial(lateness.count_in_time, folder=windows)
+    replay.run_day_by_day(count, partial(lateness.capture_late, folder=late), columns=["sent_at"])
+    return lateness.with_late(read_folder(spark, windows), read_folder(spark, late))
 
 
 def watermark_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,6 +330,16 @@ def user_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.upserted(authors.totals_per_user, keys=["user_id"])
 
 
+def backfill_handover(
+    spark: SparkSession, data_dir: str, handed_over_at: datetime = HANDED_OVER_AT
+) -> DataFrame:
+    """The keyed table of business profiles: loaded from history, then kept up by a stream."""
+    replay, topic = Replay(spark, data_dir, TIP_LOG), TIP_LOG.topic(spark, data_dir)
+    table = profiles.BusinessProfiles(spark, replay.output("profiles"))
+    replay.catch_up(table.follow, topic, handed_over_at)
+    return table.read()
+
+
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions of activity, finished or not."""
     replay = Replay(spark, data_dir, TIP_LOG, state=State.PER_KEY).restarted()

@@ -258,3 +258,29 @@ SELECT business_id, count(*) AS user_count, score
 FROM links JOIN scores ON node = 'b' || business_id AND iteration = 10
 GROUP BY business_id, score
 """
+
+TIPS_WITHOUT_RECENT_RESENDS_SQL = f"""
+WITH {_TIPS}
+SELECT user_id, business_id, date, text, partition_no, msg_offset,
+       {utc("received_at")} AS received_at
+FROM tips
+WHERE coalesce(user_id, business_id, date, text) IS NOT NULL
+QUALIFY coalesce(epoch_us(tips.received_at) - lag(epoch_us(tips.received_at)) OVER (
+    PARTITION BY user_id, business_id, date, text
+    ORDER BY tips.received_at, partition_no, msg_offset) > 3600000000, true)
+"""
+
+BUSINESS_PROFILES_SQL = f"""
+WITH {_TIPS}, phased AS (
+    SELECT *, [user_id, date, text] AS tip,
+           msg_offset <= max(msg_offset) FILTER ({utc("received_at")} < TIMESTAMP '2024-03-01')
+               OVER (PARTITION BY partition_no) AS is_history
+    FROM tips
+)
+SELECT business_id, count(DISTINCT tip) AS tip_count, count(DISTINCT user_id) AS user_count,
+       count(DISTINCT tip) FILTER (is_history) AS backfilled_tips,
+       max({utc("received_at")}) AS last_received
+FROM phased
+WHERE user_id IS NOT NULL AND business_id IS NOT NULL
+GROUP BY business_id
+"""

@@ -17,7 +17,8 @@ from millrace.sources.offsets import offsets_json
 from millrace.sources.tables import TIP_LOG_COMMITS
 from millrace.sources.topics import RECORD_SCHEMA, Topic, end_offsets, fetch_per_partition
 from millrace.storage.filesystem import FileSystem
-from millrace.storage.folders import write_once
+from millrace.storage.folders import save, write_once
+from millrace.storage.workspace import new_workspace
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +50,8 @@ def consumer_lag(
 
     Offsets have gaps, so records must be counted. The groups' positions cut a partition into
     stretches. Each record is counted once, in its stretch, however many groups there are, and a
-    group's lag is the sum of the stretches from its position on.
+    group's lag is the sum of the stretches from its position on. The stretches also give the ends
+    of the partitions, so the records are scanned once.
     """
     positions = current_positions(commits).drop("committed_at")
     position_count = positions.count()
@@ -62,10 +64,11 @@ def consumer_lag(
     stretches = (
         with_count_at_most(located, "passed", "cuts", "msg_offset", position_count)
         .groupBy("partition_no", F.get("cuts", F.col("passed") - 1).alias("next_offset"))
-        .agg(F.count("*").alias("records"))
+        .agg(F.count("*").alias("records"), F.max("msg_offset").alias("msg_offset"))
     )
+    stretches = save(stretches, f"{new_workspace(records.sparkSession)}/stretches")
 
-    ends = F.from_json(F.lit(json.dumps(end_offsets(records))), "map<string, bigint>")
+    ends = F.from_json(F.lit(json.dumps(end_offsets(stretches))), "map<string, bigint>")
     partitions = F.explode(ends.cast("map<bigint, bigint>"))
     groups = positions.select("consumer_group").distinct()
     report = groups.select("*", partitions.alias("partition_no", "end_offset")).join(

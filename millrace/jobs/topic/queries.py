@@ -8,12 +8,12 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.jobs.topic import consumers, health
+from millrace.jobs.topic import consumers, copying, health
 from millrace.sources import offsets
 from millrace.sources.tables import TIP_LOG, TIP_LOG_COMMITS
 from millrace.sources.topics import FolderTopic, end_offsets
 from millrace.storage.folders import read_folder
-from millrace.storage.workspace import new_workspace, scratch_workspace
+from millrace.storage.workspace import new_workspace
 from millrace.streaming import sinks
 from millrace.streaming.inbox import staged_deliveries
 from millrace.streaming.replay import Replay
@@ -38,16 +38,10 @@ def stream_throttled(
     spark: SparkSession, data_dir: str, records_per_batch: int | None = None
 ) -> DataFrame:
     """The backlog with the batch that delivered each record; by default a fifth per batch."""
-    replay, backlog = Replay(spark, data_dir, TIP_LOG), TIP_LOG.read(spark, data_dir)
-    total = backlog.count()
-    limit = records_per_batch or max(1, math.ceil(total / 5))
-    with scratch_workspace(spark) as segments:
-        topic = FolderTopic(spark, TIP_LOG.topic_name, segments, None if total else limit)
-        # Several segments make up a batch, so that the short ones do not leave it half empty.
-        topic.append(backlog, records_per_file=max(1, limit // 4))
-        records = _as_stored(topic.stream(offsets.EARLIEST, limit))
-        replay.catch_up(sinks.to_folder, records, replay.output("records"), with_batch_id=True)
-    return read_folder(spark, replay.output("records"))
+    replay, topic = Replay(spark, data_dir, TIP_LOG), TIP_LOG.topic(spark, data_dir)
+    limit = records_per_batch or max(1, math.ceil(topic.read().count() / 5))
+    replay.catch_up(copying.copy_records, topic, replay.output("records"), records_per_batch=limit)
+    return _as_stored(read_folder(spark, replay.output("records")))
 
 
 def stream_new_only(

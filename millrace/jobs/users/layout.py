@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
+from contextlib import suppress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from millrace.sources.files import read_parquet
 from millrace.storage.compaction import TARGET_FILE_BYTES
+from millrace.storage.filesystem import FileSystem
+from millrace.storage.workspace import shared_root
 
-MIN_FILES = 4
+# Even in a small table, a lookup that touches two files then skips seven eighths of the rows.
+MIN_FILES = 16
 
 
 def write_in_key_order(
@@ -20,3 +26,22 @@ def write_in_key_order(
     """
     file_count = max(MIN_FILES, math.ceil(table_bytes / file_bytes))
     rows.repartitionByRange(file_count, key).sortWithinPartitions(key).write.parquet(folder)
+
+
+def in_key_order(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:
+    """A Parquet table's copy in key order, which only the first call has to write.
+
+    The copy lies in the shared folder under a name made of the table's path, size and time. So
+    all later lookups find it, those of other sessions too, until the table changes.
+    """
+    files, parent = FileSystem(spark), f"{shared_root(spark)}/millrace-layouts"
+    table_bytes = files.size(path)
+    version = files.qualified(path), table_bytes, files.modified(path), schema, key
+    folder = f"{parent}/{hashlib.sha256(repr(version).encode()).hexdigest()}"
+    if not files.exists(folder):
+        with files.scratch(parent) as draft:
+            write_in_key_order(read_parquet(spark, path, schema), key, f"{draft}/rows", table_bytes)
+            # Another session may have finished the same copy meanwhile.
+            with suppress(FileExistsError):
+                files.move(f"{draft}/rows", folder)
+    return read_parquet(spark, folder, schema)

@@ -1,46 +1,62 @@
-"""Lookups in the recorded user table of a data folder."""
+"""Lookups in the user table of a data folder, which is stored in key order once for them all."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs.users import lookups
-from millrace.jobs.users.layout import write_in_key_order
-from millrace.sources.files import read_parquet, source_file_name
+from millrace.jobs.users.layout import in_key_order
+from millrace.plans.pushdown import measure_scan
+from millrace.sources.files import source_file_name
 from millrace.sources.tables import USERS
-from millrace.storage.filesystem import FileSystem
-from millrace.storage.workspace import new_workspace
+from millrace.streaming.progress import report_rows
 
 VIEW = "keyed_users"
+SCAN_REPORT_SCHEMA = (
+    "lookup_name string, table_rows bigint, matched_rows bigint, rows_read bigint, speed string"
+)
 
 
 def key_lookup(spark: SparkSession, data_dir: str, user_id: str = "10") -> DataFrame:
     """The user with a key that is given as text and compared as a number."""
-    return lookups.where_equal(USERS.read(spark, data_dir), "user_id", user_id)
+    return lookups.where_equal(_stored(spark, data_dir), "user_id", user_id)
 
 
 def gender_lookup(spark: SparkSession, data_dir: str, gender: str = "10") -> DataFrame:
     """The users whose gender is exactly this text."""
-    return lookups.where_equal(USERS.read(spark, data_dir), "gender", gender)
+    return lookups.where_equal(_stored(spark, data_dir), "gender", gender)
 
 
 def key_range(spark: SparkSession, data_dir: str, low: int = 1999, high: int = 2000) -> DataFrame:
     """The users with keys from ``low`` to ``high``, fetched through SQL."""
-    return lookups.where_between(USERS.read(spark, data_dir), VIEW, "user_id", low, high)
+    return lookups.where_between(_stored(spark, data_dir), VIEW, "user_id", low, high)
 
 
 def key_list(
     spark: SparkSession, data_dir: str, user_ids: Sequence[int] = (3884632855, 3562535987)
 ) -> DataFrame:
     """The users with the listed keys, fetched through SQL."""
-    return lookups.where_listed(USERS.read(spark, data_dir), VIEW, "user_id", user_ids)
+    return lookups.where_listed(_stored(spark, data_dir), VIEW, "user_id", user_ids)
 
 
 def keyed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user, with the file that holds them once the table is stored in key order."""
-    folder = f"{new_workspace(spark)}/users_by_key"
-    table_bytes = FileSystem(spark).size(USERS.path(data_dir))
-    write_in_key_order(USERS.read(spark, data_dir), "user_id", folder, table_bytes)
-    return read_parquet(spark, folder, USERS.schema).withColumn("file_name", source_file_name())
+    return _stored(spark, data_dir).withColumn("file_name", source_file_name())
+
+
+def lookup_scan_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of the four lookups, how much of the stored table it really read."""
+    table_rows = _stored(spark, data_dir).count()
+    named = {"key": key_lookup, "list": key_list, "range": key_range, "gender": gender_lookup}
+    report = []
+    for name, lookup in named.items():
+        cost = measure_scan(lookup(spark, data_dir), table_rows)
+        report.append({"lookup_name": name, **asdict(cost), "speed": cost.speed})
+    return report_rows(spark, report, SCAN_REPORT_SCHEMA)
+
+
+def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return in_key_order(spark, USERS.path(data_dir), USERS.schema, "user_id")

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.times import interval
 from millrace.operators.skew import SPREAD
 from millrace.operators.windows import Windows, in_windows, with_bounds, with_watermark
 
@@ -40,23 +41,19 @@ def keep_one_per_window(
     return with_bounds(keep_one(windowed, [*keys, "window"], identity, spread))
 
 
-def keep_one_within(
-    stream: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    horizon: timedelta,
-    identity: Sequence[str],
-    spread: int = SPREAD,
+def first_per_session(
+    rows: DataFrame, keys: Sequence[str], time: str, pause: timedelta, delay: timedelta
 ) -> DataFrame:
-    """Keep one of the rows of a key that lie within ``horizon`` of each other, then forget the key.
+    """Keep a key's row unless it comes at most ``pause`` after the row before, as ``first``.
 
-    A row that comes later than that may be kept again. Hot keys are sliced as in :func:`keep_one`.
+    ``first`` is a struct of the time and the columns besides the keys; the least one wins a tie.
+    The rule does not depend on where batches end. A stream emits the row once the watermark has
+    passed the pause after the last copy, and then forgets the key.
     """
-    rows = with_watermark(stream, time, horizon)
-    if spread > 1:
-        sliced = _sliced(rows, identity, spread)
-        rows = sliced.dropDuplicatesWithinWatermark([*keys, "_slice"]).drop("_slice")
-    return rows.dropDuplicatesWithinWatermark(list(keys))
+    others = [name for name in rows.columns if name not in (*keys, time)]
+    session = F.session_window(time, interval(pause))
+    first = F.min(F.struct(time, *others)).alias("first")
+    return with_watermark(rows, time, delay).groupBy(*keys, session).agg(first)
 
 
 def _sliced(rows: DataFrame, identity: Sequence[str], spread: int) -> DataFrame:

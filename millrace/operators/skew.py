@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import math
+from collections import defaultdict
 from collections.abc import Sequence
+from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.session import cluster_width
+from millrace.session import cached, cluster_width
 
-# How many tasks may share the rows of one hot key: enough for a third of all rows on a cluster with
-# thousands of cores. It is a constant because it decides where rows wait in a checkpoint.
+# How many tasks may thin out the rows of one hot key: enough for a third of all rows on a cluster
+# with thousands of cores. It is a constant because it decides where rows wait in a checkpoint.
 SPREAD = 1024
 # With this many counters a count is off by less than 0.05% of all rows.
 TRACKED_KEYS = 6000
@@ -23,6 +27,11 @@ _MOST_TRACKED = 1_000_000
 _PROBED_FRACTION = 0.01
 # A key with fewer rows than this in a probe is no burden for one task, whatever its share.
 _FEWEST_PROBED_ROWS = 100
+# Fewer rows than this of one key and window in a probe may be there by chance.
+_FEWEST_BURST_ROWS = 10
+# So many rows and pairs of a join are no burden for one task.
+_LEAST_TASK_LOAD = 10_000
+_FOR_EVER = 2**60
 
 
 def frequent_keys(
@@ -65,17 +74,87 @@ def spread_for(probed: DataFrame, *keys: Column | str) -> int:
     return SPREAD if find_hot_keys(probed.select(F.xxhash64(*keys).alias("key")), "key") else 1
 
 
-def salt_hot_keys(
-    skewed: DataFrame, partners: DataFrame, key: str, hot_keys: Sequence[object], salt: str
-) -> tuple[DataFrame, DataFrame]:
-    """Give both sides of a join the column ``salt``, to be joined on together with ``key``.
+class Burst(NamedTuple):
+    """A key whose rows so many tasks share, from one second up to another; by default always."""
 
-    Skewed rows with a hot key are dealt out over :data:`SPREAD` values, and their partners are
-    copied to each, so every pair still meets exactly once. All other rows get 0. The deal goes by a
-    row's content and the task that read it: that also spreads exact copies, and a retry repeats it.
+    key: str
+    shares: int
+    start: int = -_FOR_EVER
+    end: int = _FOR_EVER
+
+
+def find_bursts(
+    left: DataFrame, right: DataFrame, window: timedelta
+) -> tuple[list[Burst], list[Burst]]:
+    """The bursts of both sides of a join, from a :func:`probe` of each with a key and a time.
+
+    Time spreads a key already, so only its rows and pairs within one ``window`` count. A burst
+    gets tasks in proportion to that load, at most the cluster's width, in a grid whose sides
+    follow the two row counts. That copies the fewest rows. There are at most four bursts per task.
+    """
+    width, seconds = cluster_width(left.sparkSession), math.ceil(window.total_seconds())
+    both = left.toDF("key", "time").withColumn("is_left", F.lit(True))
+    both = both.union(right.withColumn("is_left", F.lit(False))).dropna()
+    start = (F.floor(F.unix_seconds("time") / seconds) * seconds).alias("start")
+    lefts, rights, load = F.col("lefts"), F.col("rights"), F.col("load")
+    loads = (
+        both.groupBy(F.col("key").cast("string").alias("key"), start)
+        .agg(
+            (F.count_if("is_left") / _PROBED_FRACTION).alias("lefts"),
+            (F.count_if(~F.col("is_left")) / _PROBED_FRACTION).alias("rights"),
+        )
+        .withColumn("is_sure", (lefts + rights) * _PROBED_FRACTION >= _FEWEST_BURST_ROWS)
+        .withColumn("load", lefts + rights + F.when(F.col("is_sure"), lefts * rights).otherwise(0))
+    )
+    with cached(loads):
+        heaviest = loads.where(F.col("is_sure") & (load > _LEAST_TASK_LOAD)).orderBy(load.desc())
+        if not (candidates := heaviest.take(4 * width)):
+            return [], []
+        task_load = max(_LEAST_TASK_LOAD, loads.agg(F.sum(load)).first()[0] / (4 * width))
+
+    found: tuple[list[Burst], list[Burst]] = [], []
+    for row in candidates:
+        tasks = min(width, math.ceil(row.load / task_load))
+        across = max(1, min(tasks, round(math.sqrt(tasks * row.lefts / max(row.rights, 1)))))
+        for bursts, shares in zip(found, (across, tasks // across), strict=True):
+            if shares > 1:
+                bursts.append(Burst(row.key, shares, row.start, row.start + seconds))
+    return found
+
+
+def dealt_salt(rows: DataFrame, key: str, time: Column, bursts: Sequence[Burst]) -> Column:
+    """The share that each row of a burst goes to, and 0 for all other rows.
+
+    The deal goes by a row's content and the task that read it: that also spreads exact copies,
+    and a retry repeats it.
     """
-    is_hot = F.col(key).isin(*hot_keys)
-    dealt = F.pmod(F.hash(F.spark_partition_id(), *skewed.columns), F.lit(SPREAD))
-    own = F.when(is_hot, dealt).otherwise(0)
-    each = F.explode(F.sequence(F.lit(0), F.when(is_hot, SPREAD - 1).otherwise(0)))
-    return skewed.withColumn(salt, own), partners.withColumn(salt, each)
+    shares = _shares(key, time, bursts, reach_seconds=0)
+    dealt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), shares)
+    return F.when(_is_hot(key, bursts), dealt).otherwise(0)
+
+
+def every_salt(key: str, time: Column, bursts: Sequence[Burst], reach: timedelta) -> Column:
+    """Copies a partner row to each share of the bursts within ``reach`` of its time.
+
+    Joined on with :func:`dealt_salt`, every pair within that reach still meets exactly once.
+    """
+    shares = _shares(key, time, bursts, math.ceil(reach.total_seconds()))
+    return F.explode(F.sequence(F.lit(0), F.when(_is_hot(key, bursts), shares - 1).otherwise(0)))
+
+
+def _is_hot(key: str, bursts: Sequence[Burst]) -> Column:
+    return F.col(key).cast("string").isin(sorted({burst.key for burst in bursts}))
+
+
+def _shares(key: str, time: Column, bursts: Sequence[Burst], reach_seconds: int) -> Column:
+    by_key = defaultdict(list)
+    for burst in bursts:
+        by_key[burst.key].append(burst[1:])
+    listed = F.from_json(F.lit(json.dumps(by_key)), "map<string, array<array<bigint>>>")
+    second = F.unix_seconds(time)
+
+    def widest(shares: Column, burst: Column) -> Column:
+        is_near = (second >= burst[1] - reach_seconds) & (second < burst[2] + reach_seconds)
+        return F.greatest(shares, F.when(is_near, burst[0].cast("int")))
+
+    return F.aggregate(F.try_element_at(listed, F.col(key).cast("string")), F.lit(1), widest)

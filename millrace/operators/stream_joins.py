@@ -2,7 +2,7 @@
 
 Time is always part of the join key, so a row is compared only with the rows of its key that are
 close in time, and a backlog of one key is spread over all state partitions. A key that is too
-busy for one task even within minutes is salted as well, if its side names it.
+busy for one task even within minutes is salted as well, for the bursts that its side names.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import interval
-from millrace.operators.skew import salt_hot_keys
+from millrace.operators.skew import Burst, dealt_salt, every_salt
 from millrace.operators.windows import Windows, in_windows, with_bounds, with_watermark
 
 # Longer slots mean fewer rows that wait twice, but more comparisons for a busy key.
@@ -29,13 +29,14 @@ class Side:
     Attributes:
         rows: The stream.
         time: The name of its event time.
-        hot_keys: The keys with a large share of its rows. They decide where rows wait, so they
-            must stay the same for the life of a checkpoint.
+        bursts: Where several tasks share the rows of a key. They decide where rows wait, so a
+            restart may only add bursts that begin beyond the reach of all rows so far. It may do
+            so to an empty list, but not to None.
     """
 
     rows: DataFrame
     time: str
-    hot_keys: Sequence[object] = ()
+    bursts: Sequence[Burst] | None = None
 
 
 def join_in_window(
@@ -51,7 +52,7 @@ def join_in_window(
     if windows.slide is not None or windows.delay is None:
         raise ValueError("a window join needs tumbling windows with a watermark delay")
     left, right = (replace(s, rows=in_windows(s.rows, s.time, windows)) for s in (left, right))
-    if how != "left" or not right.hot_keys:
+    if how != "left" or right.bursts is None:
         return _window_join(left, right, key, how)
     # Salting the right side copies left rows, and an outer join would report each copy that meets
     # no partner. So the unmatched rows are found apart, against one count per key and window.
@@ -69,6 +70,28 @@ def join_within(
     return _range_join(*marked, key, tolerance, tolerance, F.lit(True), "inner")
 
 
+def aggregate_within(
+    left: Side,
+    right: Side,
+    key: str,
+    tolerance: timedelta,
+    delay: timedelta,
+    expects_partner: Column,
+    by: Sequence[str],
+    *aggregates: Column,
+) -> DataFrame:
+    """Per key and time of the left rows that expect partners, group those ``by`` some columns.
+
+    Partners are the right rows within ``tolerance``. All groups of a left time are emitted
+    together, once the watermark has passed that range. A left row without partners gives a group
+    of nulls, and one near a burst may give such a group as well.
+    """
+    left, right = (replace(s, rows=with_watermark(s.rows, s.time, delay)) for s in (left, right))
+    waiting = replace(left, rows=left.rows.where(expects_partner))
+    pairs = _range_join(waiting, right, key, tolerance, tolerance, F.lit(True), "left")
+    return pairs.drop(right.time).groupBy(key, left.time, *by).agg(*aggregates)
+
+
 def without_partner(
     left: Side,
     right: Side,
@@ -96,12 +119,14 @@ def without_partner(
         .agg(F.min(seen).alias("_first"), F.max(seen).alias("_last"))
         .select(key, "_first", "_last", F.window_time("window").alias("_span_end"))
     )
-    waiting = with_watermark(left.rows, left.time, span).where(expects_partner)
+    # Watermarks count milliseconds, and would hold a row back for the fraction that it has more.
+    in_millis = left.rows.withColumn("_millisecond", F.date_trunc("millisecond", left.time))
+    waiting = with_watermark(in_millis, "_millisecond", span).where(expects_partner)
     # A span is no longer than the range searched, so if they overlap one of its ends is inside.
     at, reach = F.unix_micros(left.time), tolerance // timedelta(microseconds=1)
     overlaps = (F.col("_first") <= at + reach) & (F.col("_last") >= at - reach)
     joined = _range_join(
-        replace(left, rows=waiting),
+        replace(left, rows=waiting, time="_millisecond"),
         Side(spans, "_span_end"),
         key,
         before=tolerance,
@@ -112,20 +137,25 @@ def without_partner(
     return joined.where(F.col("_first").isNull()).select(*left.rows.columns)
 
 
-def _keyed(left: Side, right: Side, key: str) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides ready to be joined, and the columns to join on: the key and any salts."""
-    left_rows, right_rows, keys = left.rows, right.rows.dropna(subset=key), [key]
-    if left.hot_keys:
-        keys.append("_left_salt")
-        left_rows, right_rows = salt_hot_keys(left_rows, right_rows, key, left.hot_keys, keys[-1])
-    if right.hot_keys:
-        keys.append("_right_salt")
-        right_rows, left_rows = salt_hot_keys(right_rows, left_rows, key, right.hot_keys, keys[-1])
-    return left_rows, right_rows, keys
+def _keyed(
+    left: Side, right: Side, key: str, times: Sequence[Column], reach: timedelta = timedelta(0)
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides ready to be joined, and the columns to join on: the key and any salts.
+
+    The ``times`` of a left row and of its partner differ by at most ``reach``.
+    """
+    rows, keys = [left.rows, right.rows.dropna(subset=key)], [key]
+    for own, other, bursts in ((0, 1, left.bursts), (1, 0, right.bursts)):
+        if bursts is not None:
+            salt = f"_salt_{own}"
+            rows[own] = rows[own].withColumn(salt, dealt_salt(rows[own], key, times[own], bursts))
+            rows[other] = rows[other].withColumn(salt, every_salt(key, times[other], bursts, reach))
+            keys.append(salt)
+    return *rows, keys
 
 
 def _window_join(left: Side, right: Side, key: str, how: str) -> DataFrame:
-    left_rows, right_rows, keys = _keyed(left, right, key)
+    left_rows, right_rows, keys = _keyed(left, right, key, [F.col("window.start")] * 2)
     return with_bounds(left_rows.join(right_rows, [*keys, "window"], how).drop(*keys[1:]))
 
 
@@ -150,7 +180,8 @@ def _range_join(
         micros = F.unix_micros(time)
         return micros - F.pmod(micros, F.lit(slot_micros))
 
-    left_rows, right_rows, keys = _keyed(left, right, key)
+    times = [left_time, right_time]
+    left_rows, right_rows, keys = _keyed(left, right, key, times, max(before, after))
     reach = F.array(slot(right_time - F.lit(after)), slot(right_time + F.lit(before)))
     each_slot = F.explode(F.array_distinct(reach))
     on_the_right = {name: f"_offered_{name}" for name in (*keys, "_slot")}

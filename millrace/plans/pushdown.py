@@ -1,4 +1,4 @@
-"""Whether a filter reaches the data source, or Spark has to read everything to apply it."""
+"""Whether a filter reaches the data source, and how much of the data it lets the source skip."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ from contextlib import redirect_stdout
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from millrace.session import scoped_settings
 
 # A comparison as Spark prints it among a scan's pushed filters, such as "EqualTo(user_id,10)".
 _COMPARISON = re.compile(r"\b(\w+)\(`?([\w.]+)`?,")
@@ -22,7 +25,7 @@ class Pushdown:
 
     @property
     def applied(self) -> bool:
-        """Whether the source can skip data by this column."""
+        """Whether the source filters by this column. :func:`measure_scan` tells if that helps."""
         return bool(self.comparisons)
 
     def __str__(self) -> str:
@@ -31,6 +34,31 @@ class Pushdown:
         return f"the source does not filter {self.column}; every row is read"
 
 
+@dataclass(frozen=True)
+class ScanCost:
+    """How many rows a table has, how many a lookup returned, and how many it read for that."""
+
+    table_rows: int
+    matched_rows: int
+    rows_read: int
+
+    @property
+    def speed(self) -> str:
+        """A lookup is "fast" if it read at most a quarter of the table, and otherwise "slow"."""
+        return "fast" if 4 * self.rows_read <= self.table_rows else "slow"
+
+    def __str__(self) -> str:
+        read = f"read {self.rows_read} of {self.table_rows} rows"
+        return f"a {self.speed} lookup: it {read} and matched {self.matched_rows}"
+
+
+def running_plan(query: StreamingQuery) -> str:
+    """The physical plan of a stream's latest batch."""
+    with redirect_stdout(io.StringIO()) as printed:
+        query.explain()
+    return printed.getvalue()
+
+
 def plan_text(rows: DataFrame, mode: str = "formatted") -> str:
     """What ``rows.explain(mode)`` prints."""
     with redirect_stdout(io.StringIO()) as printed:
@@ -43,3 +71,15 @@ def pushdown(rows: DataFrame, column: str) -> Pushdown:
     pushed = " ".join(re.findall(r"PushedFilters: (.*)", plan_text(rows)))
     found = (kind for kind, name in _COMPARISON.findall(pushed) if name == column)
     return Pushdown(column, tuple(dict.fromkeys(found)))
+
+
+def measure_scan(rows: DataFrame, table_rows: int) -> ScanCost:
+    """Run a lookup, and take from its scans how many stored rows they could not skip."""
+    # Unlike count(), this keeps the plan that ran. An adaptive one would hide its scans in stages.
+    counted = rows.groupBy().count()
+    with scoped_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        [[matched_rows]] = counted.collect()
+    scans = counted._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = (scans.apply(number).metrics().get("numOutputRows") for number in range(scans.size()))
+    rows_read = sum(metric.get().value() for metric in metrics if metric.isDefined())
+    return ScanCost(table_rows, matched_rows, rows_read)

@@ -99,11 +99,6 @@ def is_single_machine(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def assured_heap_bytes(spark: SparkSession) -> int:
-    """The heap that tasks can count on: all of it on one machine, Spark's default on a cluster."""
-    return spark._jvm.Runtime.getRuntime().maxMemory() if is_single_machine(spark) else 1024 * MIB
-
-
 def cluster_width(spark: SparkSession) -> int:
     """How many tasks it takes to keep the session busy."""
     shuffle_partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy
+import pyarrow
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from millrace.functions.payloads import RFC_4180
+from millrace.functions.payloads import raw_csv_fields, unquoted
 from millrace.storage.filesystem import FileSystem
 
-_HEADERED_CSV = {**RFC_4180, "header": "true", "mode": "PERMISSIVE", "recursiveFileLookup": "true"}
-
 # By default a file stream skips files dated a week before the newest one, and a file that is
 # copied in with its original date would be lost without a word.
 _ANY_FILE_AGE = "36500d"
 
 
 def read_csv(spark: SparkSession, folder: str, schema: str, separator: str = ",") -> DataFrame:
-    """All headered CSV files below a folder. Missing fields are null and extra ones dropped."""
-    reader = spark.read.schema(_required(schema)).options(sep=separator, **_HEADERED_CSV)
-    return reader.csv(folder)
+    """A record for each line of the CSV files below a folder, but for first lines and blank ones.
+
+    Empty and missing fields are null, and extra ones are dropped however many there are.
+    """
+    lines = _with_is_record(spark.read.text(folder, recursiveFileLookup=True))
+    return _records(lines, _required(schema), separator)
 
 
 def watch_csv(
@@ -29,8 +35,51 @@ def watch_csv(
     separator: str = ",",
 ) -> DataFrame:
     """The records of :func:`read_csv` as a stream that picks up each file once, oldest first."""
-    reader = spark.readStream.schema(_required(schema)).options(sep=separator, **_HEADERED_CSV)
-    return reader.options(**_watch_options(files_per_batch)).csv(folder)
+    return _records(watch_lines(spark, folder, files_per_batch), _required(schema), separator)
+
+
+def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Each ``line`` of the headered files in a folder, and whether it ``is_record``."""
+    reader = spark.readStream.options(**watch_options(files_per_batch))
+    return _with_is_record(reader.text(folder, recursiveFileLookup=True))
+
+
+def with_fields(lines: DataFrame, schema: str, separator: str) -> DataFrame:
+    """Add the columns of ``schema``, and the ``raw_fields`` of the ``line`` that they come from."""
+    columns = StructType.fromDDL(schema)
+    raw = raw_csv_fields(F.col("line"), len(columns), separator)
+    fields = {
+        field.name: unquoted(F.get("raw_fields", place)).try_cast(field.dataType)
+        for place, field in enumerate(columns)
+    }
+    # Behind a generator the line is split once, and not again for each filter on a field.
+    return lines.withColumn("raw_fields", F.explode(F.array(raw))).withColumns(fields)
+
+
+def _records(lines: DataFrame, schema: str, separator: str) -> DataFrame:
+    records = with_fields(lines.where("is_record"), schema, separator)
+    return records.select(*StructType.fromDDL(schema).names)
+
+
+def _with_is_record(text: DataFrame) -> DataFrame:
+    """A line is a record unless it is the first of its file, or is empty or only spaces.
+
+    Spark's CSV reader would also pass over a line of tabs, and fail on one with very many fields.
+    Its text reader numbers no lines, so a first line is known by following one of another file.
+    Only a number per line goes to Python for that.
+    """
+
+    @F.arrow_udf("boolean")
+    def starts_run(batches: Iterator[pyarrow.Array]) -> Iterator[pyarrow.Array]:
+        marks = numpy.zeros(1, numpy.int64)
+        for batch in batches:
+            marks = numpy.append(marks[-1], batch.to_numpy())
+            yield pyarrow.array((marks[1:] != marks[:-1]) & (marks[1:] != 0))
+
+    in_first_split = F.col("_metadata.file_block_start") == 0
+    mark = F.when(in_first_split, F.xxhash64("_metadata.file_path")).otherwise(0)
+    is_record = ~starts_run.asNondeterministic()(mark) & (F.trim("value") != "")
+    return text.select(F.col("value").alias("line"), is_record.alias("is_record"))
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -46,7 +95,7 @@ def watch_parquet(
         # A file stream takes a folder or a glob, so the file is written as a glob of itself.
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(_required(schema)).option("recursiveFileLookup", "true")
-    return reader.options(**_watch_options(files_per_batch)).parquet(path)
+    return reader.options(**watch_options(files_per_batch)).parquet(path)
 
 
 def source_file_name() -> Column:
@@ -65,7 +114,8 @@ def _required(schema: str) -> str:
     return schema
 
 
-def _watch_options(files_per_batch: int | None) -> dict[str, str]:
+def watch_options(files_per_batch: int | None) -> dict[str, str]:
+    """The options of a file stream that misses no file and takes so many in a batch."""
     options = {"maxFileAge": _ANY_FILE_AGE}
     if files_per_batch is not None:
         if files_per_batch < 1:

@@ -6,19 +6,20 @@ broker (see :mod:`millrace.sources.kafka`).
 
 from __future__ import annotations
 
-import re
-import time
+import json
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.sources import offsets
 from millrace.sources.files import read_parquet, watch_parquet
 from millrace.sources.offsets import EARLIEST, LATEST, Position
+from millrace.sources.ranges import stream_ranges
 from millrace.storage.filesystem import FileSystem
-from millrace.storage.folders import Journal
+from millrace.storage.folders import Journal, save
+from millrace.storage.workspace import new_workspace
 
 # sent_at is the producer's clock; received_at is when the reader fetched the record.
 RECORD_SCHEMA = (
@@ -30,8 +31,9 @@ POSITION = ("partition_no", "msg_offset")
 # Positions hold one number per partition, and no broker runs a topic with more partitions.
 MAX_PARTITIONS = 200_000
 
-# The low bits of Spark's monotonically increasing id count the rows within a task.
-_ROW_BITS = 33
+_LOG = ("topic", "partition_no")
+# The next offset, by topic and partition.
+_Ends = dict[tuple[str, int], int]
 
 
 class Topic(Protocol):
@@ -79,9 +81,8 @@ def end_offsets(records: DataFrame) -> dict[int, int]:
 class FolderTopic:
     """A topic held as Parquet files of records, such as an archived or recorded topic.
 
-    A folder is streamed in whole files, so a limit on records per batch has to know how many
-    records one file can hold. That is ``segment_records``, or else the most that any file holds
-    when the stream starts.
+    Give ``segment_records`` if the files appear in the order of their offsets and hold at most so
+    many records. A limit on records per batch that is no smaller is then kept in whole files.
     """
 
     spark: SparkSession
@@ -101,39 +102,35 @@ class FolderTopic:
         records_per_batch: int | None = None,
         checkpoint: str | None = None,
     ) -> DataFrame:
-        """The records from ``start`` on. With a ``checkpoint``, only the first start counts."""
-        segments = None if records_per_batch is None else self._segments_within(records_per_batch)
+        """The records from ``start`` on. With a ``checkpoint``, only the first start counts.
+
+        A limit that whole files cannot keep is kept by :meth:`offset_ranges`. Each batch then
+        scans the folder, and records that are added meanwhile wait for the next start.
+        """
+        if records_per_batch is None:
+            segments = None
+        elif self.segment_records and self.segment_records <= records_per_batch:
+            segments = records_per_batch // self.segment_records
+        else:
+            # A batch has at most one range for each partition, which bounds the broadcast.
+            ranges = F.broadcast(self.offset_ranges(start, records_per_batch, checkpoint))
+            is_due = F.col("msg_offset").between(F.col("first_offset"), F.col("last_offset"))
+            held = self.read()
+            return ranges.join(held, "partition_no").where(is_due).select(*held.columns)
         records = self._named(watch_parquet(self.spark, self.path, RECORD_SCHEMA, segments))
         return records.where(offsets.at_or_after(self._first_start(start, checkpoint)))
 
-    def append(self, records: DataFrame, records_per_file: int) -> None:
-        """Add records that have their offsets already, so that a stream meets them in order."""
-        files = FileSystem(self.spark)
-        in_order = records.repartitionByRange(*POSITION).sortWithinPartitions(*POSITION)
-        with files.scratch(self.path) as draft:
-            writer = in_order.write.option("maxRecordsPerFile", records_per_file)
-            writer.mode("append").parquet(draft)
-            # A file stream goes by modification time, but the tasks finished in any order.
-            now = time.time_ns() // 1_000_000
-            for step, name in enumerate(sorted(files.names(draft), key=_task_and_sequence)):
-                files.set_modified(f"{draft}/{name}", now + step)
-            files.move(draft, f"{self.path}/segments-{now}")
+    def offset_ranges(
+        self, start: str, records_per_batch: int, checkpoint: str | None = None
+    ) -> DataFrame:
+        """The present backlog as a stream of ranges, with so many records in those of a batch."""
+        backlog = self.read().where(offsets.at_or_after(self._first_start(start, checkpoint)))
+        folder = f"{checkpoint or new_workspace(self.spark)}/ranges-{self.name}"
+        return stream_ranges(backlog, records_per_batch, folder)
 
     def _named(self, records: DataFrame) -> DataFrame:
         return records.withColumn("topic", F.coalesce("topic", F.lit(self.name)))
 
-    def _segments_within(self, records_per_batch: int) -> int:
-        largest = self.segment_records or self._largest_segment()
-        if largest is None or largest > records_per_batch:
-            raise ValueError(
-                f"batches of {records_per_batch} records need segments known to be no larger"
-            )
-        return records_per_batch // largest
-
-    def _largest_segment(self) -> int | None:
-        by_file = read_parquet(self.spark, self.path, RECORD_SCHEMA).groupBy("_metadata.file_path")
-        return by_file.count().agg(F.max("count")).first()[0]
-
     def _first_start(self, start: str, checkpoint: str | None) -> Position:
         """Turn ``start`` into offsets once, and keep them with the checkpoint for restarts."""
         position = offsets.parse_start(start, self.name)
@@ -148,37 +145,72 @@ class FolderTopic:
         return offsets.parse_start(kept, self.name)
 
 
-def _task_and_sequence(file_name: str) -> tuple[int, int]:
-    """The two counters in a file name like ``part-00003-<id>-c001.snappy.parquet``."""
-    task, sequence = re.match(r"part-(\d+)-.*-c(\d+)\.", file_name).groups()
-    return int(task), int(sequence)
-
-
-@dataclass(frozen=True)
 class FolderBroker:
-    """Topics as the sub-folders of one root folder, for one producer at a time."""
+    """Topics as the sub-folders of one root folder, for one producer at a time.
 
-    spark: SparkSession
-    root: str
+    Messages with the same key go to the same one of the ``partitions``, in the order of sending.
+    Those without a key go by their value. Offsets run from 0 without gaps.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partitions: int = 16) -> None:
+        self.spark = spark
+        self.root = root
+        self._partitions = partitions
+        self._files = FileSystem(spark)
+        self._journal = Journal(spark)
+        self._last_tag: str | None = None
+        self._known_ends: _Ends | None = None
 
     def topic(self, name: str) -> FolderTopic:
         """The topic of this name, which is empty until something is sent to it."""
         folder = f"{self.root}/topic={name}"
-        FileSystem(self.spark).ensure_folder(folder)
+        self._files.ensure_folder(folder)
         return FolderTopic(self.spark, name, folder)
 
     def send(self, messages: DataFrame, tag: str) -> None:
-        """Publish exactly once per tag.
-
-        Each task writes a partition of its own, so nothing is shuffled. Each send takes the next
-        range of 2**33 offsets, which is as many rows as Spark numbers within one task.
+        """Publish exactly once, however often the latest tag is sent again."""
+        if tag != self._last_tag:
+            self._journal.forget()
+        self._files.ensure_folder(self.root)
+        # A send that fails half-way leaves the ends unknown, and the next one reads them anew.
+        ends, self._known_ends, self._last_tag = self._known_ends, None, tag
+        if ends is None:
+            ends = self._ends_in([f"{self.root}/{name}" for name in self._files.names(self.root)])
+        with self._files.scratch(self.root) as scratch:
+            records = self._as_records(messages, ends, f"{scratch}/messages")
+            added = self._journal.append(records, self.root, tag, partition_by=["topic"])
+        reached = self._ends_in(added).items()
+        self._known_ends = ends | {log: max(end, ends.get(log, 0)) for log, end in reached}
+
+    def _ends_in(self, paths: list[str]) -> _Ends:
+        if not paths:
+            return {}
+        held = self.spark.read.schema(RECORD_SCHEMA).option("basePath", self.root).parquet(*paths)
+        ends = fetch_per_partition(held.groupBy(*_LOG).agg(F.max("msg_offset") + 1))
+        return {(topic, partition): end for topic, partition, end in ends}
+
+    def _as_records(self, messages: DataFrame, ends: _Ends, scratch: str) -> DataFrame:
+        """Each task numbers its own run of each partition, so that not even a hot key is shuffled.
+
+        One row per task and partition is then added up in order and broadcast.
         """
-        journal = Journal(self.spark)
-        first_offset = journal.entry_count(self.root) << _ROW_BITS
-        row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-        records = messages.select(
-            F.spark_partition_id().cast("bigint").alias("partition_no"),
-            (row_in_task + first_offset).alias("msg_offset"),
+        partition = F.pmod(F.xxhash64(F.coalesce("key", "value")), F.lit(self._partitions))
+        row_number = F.monotonically_increasing_id()
+        dealt = messages.withColumns({"partition_no": partition, "row": row_number})
+        in_runs = dealt.sortWithinPartitions(*_LOG, "row")
+        marks = {"task": F.spark_partition_id(), "row": row_number}
+        numbered = save(in_runs.withColumns(marks), scratch)
+
+        runs = numbered.groupBy(*_LOG, "task").agg(F.count("*"), F.max("row"))
+        runs = runs.toDF(*_LOG, "task", "size", "last_row")
+        held = json.dumps([{"topic": t, "no": p, "end": end} for (t, p), end in ends.items()])
+        held = F.from_json(F.lit(held), "array<struct<topic: string, no: bigint, end: bigint>>")
+        earlier = self.spark.tvf.inline(held).select("topic", "no", F.lit(-1), "end", F.lit(None))
+        so_far = F.sum("size").over(Window.partitionBy(*_LOG).orderBy("task"))
+        shifts = runs.union(earlier).withColumn("shift", so_far - 1 - F.col("last_row"))
+        return numbered.join(F.broadcast(shifts), [*_LOG, "task"]).select(
+            "partition_no",
+            (F.col("row") + F.col("shift")).alias("msg_offset"),
             "topic",
             F.col("key").alias("msg_key"),
             F.col("value").alias("msg_value"),
@@ -186,4 +218,3 @@ class FolderBroker:
             F.lit(0).alias("timestamp_type"),
             F.current_timestamp().alias("received_at"),
         )
-        journal.append(records, self.root, tag, partition_by=["topic"])

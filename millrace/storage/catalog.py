@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,6 +24,17 @@ def register_parquet(spark: SparkSession, name: str, path: str, schema: StructTy
         spark.catalog.createTable(name, _location(spark, path), source="parquet", schema=schema)
 
 
+@contextmanager
+def temporary_table(spark: SparkSession, path: str, schema: str) -> Iterator[str]:
+    """A new table name for Parquet data, which is given up after the block. The data stays."""
+    name = unique_table_name("temporary")
+    register_parquet(spark, name, path, StructType.fromDDL(schema))
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def create_partitioned_table(
     rows: DataFrame, name: str, folder: str, partition: str, compression: str
 ) -> None:

@@ -65,15 +65,16 @@ class FileSystem:
         system, location = self._locate(path)
         return system.getContentSummary(location).getLength()
 
+    def modified(self, path: str) -> int:
+        """When a file last changed, or the entries of a folder, in milliseconds since the epoch."""
+        system, location = self._locate(path)
+        return system.getFileStatus(location).getModificationTime()
+
     def names(self, folder: str) -> list[str]:
         """The sorted visible entries of a folder; none if the folder is missing."""
         names = (status.getPath().getName() for status in self._entries(folder))
         return sorted(name for name in names if not is_hidden(name))
 
-    def count(self, folder: str) -> int:
-        """How many entries a folder has, hidden ones included, without fetching their names."""
-        return len(self._entries(folder))
-
     def data_files(self, folder: str) -> dict[str, int]:
         """The size of every visible file below a folder, by its path relative to the folder."""
         sizes: dict[str, int] = {}
@@ -131,11 +132,6 @@ class FileSystem:
             else:
                 yield f"{source}/{name}", f"{target}/{name}"
 
-    def set_modified(self, path: str, epoch_millis: int) -> None:
-        """Change a file's modification time."""
-        system, location = self._locate(path)
-        system.setTimes(location, epoch_millis, -1)
-
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         system, location = self._locate(path)

@@ -92,10 +92,6 @@ class Journal:
         write_once(self._files, rows, entry, partition_by)
         return self._files.move_content(entry, folder)
 
-    def entry_count(self, folder: str) -> int:
-        """A number that grows with every new tag of a folder, as long as none is forgotten."""
-        return self._files.count(f"{folder}/{JOURNAL_FOLDER}")
-
     def forget(self) -> None:
         """Remove the emptied entries that this object wrote, once their tags cannot come again."""
         self._files.discard_all()

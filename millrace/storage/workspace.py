@@ -5,6 +5,7 @@ from __future__ import annotations
 import atexit
 import tempfile
 from contextlib import AbstractContextManager
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -14,16 +15,19 @@ from millrace.storage.filesystem import FileSystem
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a single-machine session falls back to a temporary one."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
     if not is_single_machine(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
     own = tempfile.TemporaryDirectory(prefix="millrace-", ignore_cleanup_errors=True)
     atexit.register(own.cleanup)
-    context.setCheckpointDir(own.name)
-    return context.getCheckpointDir()
+    return f"file:{own.name}"
 
 
 def new_workspace(spark: SparkSession) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +28,6 @@ class Inbox:
         """The labels of the deliveries that have not appeared yet."""
         return [name.removeprefix("delivery=") for name in self._files.names(self.staged)]
 
-    def file_count(self, label: str) -> int:
-        """How many files a pending delivery has."""
-        return len(self._files.names(f"{self.staged}/delivery={label}"))
-
     def release(self, *labels: str) -> None:
         """Let the given deliveries appear."""
         for label in labels:
@@ -50,15 +46,19 @@ class Inbox:
 
 @contextmanager
 def staged_deliveries(
-    rows: DataFrame, file_format: str = "parquet", options: Mapping[str, str] | None = None
+    rows: DataFrame,
+    file_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+    sub_folders: Sequence[str] = (),
 ) -> Iterator[Inbox]:
     """Cut rows into deliveries by their column ``delivery``, without a shuffle.
 
-    The files are removed when the block ends.
+    The columns ``sub_folders`` divide each delivery. The files are removed when the block ends.
     """
     spark = rows.sparkSession
     with scratch_workspace(spark) as root:
         inbox = Inbox(spark, root)
         with scoped_settings(spark, CONCURRENT_WRITERS):
-            rows.write.partitionBy("delivery").save(inbox.staged, file_format, **(options or {}))
+            writer = rows.write.partitionBy("delivery", *sub_folders)
+            writer.save(inbox.staged, file_format, **(options or {}))
         yield inbox

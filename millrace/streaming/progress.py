@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import json
+import logging
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
-from typing import Any
+from threading import Condition
+from typing import Any, Self
 
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent
 from pyspark.sql.types import StructType
 
 from millrace.storage.folders import declare_schema, read_folder
 from millrace.streaming.supervisor import stream_label
 
+log = logging.getLogger(__name__)
+
 METRICS_SCHEMA = (
     "stream_name string, run_id string, batch_id bigint, batch_time timestamp, "
     "input_rows bigint, input_rows_per_second double, processed_rows_per_second double, "
@@ -25,18 +31,65 @@ METRICS_SCHEMA = (
     "late_groups_dropped bigint, recorded_at timestamp, is_active boolean, status string"
 )
 
+# Spark drops a listener's events if ten thousand are waiting, so one may never come.
+_PATIENCE_SECONDS = 60
 
-def batch_metrics(query: StreamingQuery) -> list[dict[str, Any]]:
-    """The figures of the batches that the query still remembers, 100 by default, oldest first."""
-    status = {
-        "stream_name": stream_label(query),
-        "recorded_at": datetime.now(UTC),
-        "is_active": query.isActive,
-        "status": query.status["message"],
-    }
-    reports = (json.loads(progress.json) for progress in query.recentProgress)
-    # An idle stream reports too, under the number of a batch that has not run yet.
-    return [status | _figures(report) for report in reports if "addBatch" in report["durationMs"]]
+
+class BatchLog(StreamingQueryListener):
+    """Hears of every batch that the session's streams finish within its ``with`` block.
+
+    A query itself remembers only its last hundred.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._streams = spark.streams
+        self._heard = Condition()
+        self._unread: defaultdict[str, list[dict[str, Any]]] = defaultdict(list)
+        self._last_heard: dict[str, int] = {}
+
+    def __enter__(self) -> Self:
+        self._streams.addListener(self)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._streams.removeListener(self)
+
+    def new_batches(self, query: StreamingQuery) -> list[dict[str, Any]]:
+        """The figures of the batches that the query has finished since the last call."""
+        reports = (json.loads(progress.json) for progress in reversed(query.recentProgress))
+        latest = next((report["batchId"] for report in reports if _has_run(report)), -1)
+        run, name = query.runId, stream_label(query)
+        with self._heard:
+            self._heard.wait_for(lambda: self._last_heard.get(run, -1) >= latest, _PATIENCE_SECONDS)
+            if self._last_heard.get(run, -1) < latest:
+                log.warning("stream %s has not reported its batch %d", name, latest)
+            batches = self._unread.pop(run, [])
+        status = {
+            "stream_name": name,
+            "recorded_at": datetime.now(UTC),
+            "is_active": query.isActive,
+            "status": query.status["message"],
+        }
+        return [status | figures for figures in batches]
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        report = json.loads(event.progress.json)
+        if _has_run(report):
+            with self._heard:
+                self._unread[report["runId"]].append(_figures(report))
+                self._last_heard[report["runId"]] = report["batchId"]
+                self._heard.notify_all()
+
+    def onQueryStarted(self, event: object) -> None:
+        """A start has no figures."""
+
+    def onQueryTerminated(self, event: object) -> None:
+        """Nor has an end."""
+
+
+def _has_run(report: Mapping[str, Any]) -> bool:
+    """An idle stream reports too, under the number of a batch that has not run yet."""
+    return "addBatch" in report["durationMs"]
 
 
 def _figures(report: Mapping[str, Any]) -> dict[str, Any]:
@@ -82,29 +135,23 @@ def report_rows(spark: SparkSession, rows: list[dict[str, Any]], schema: str) ->
     return spark.createDataFrame(table, columns).coalesce(1)
 
 
-class MetricsTable:
+class MetricsTable(BatchLog):
     """A monitoring table with one row per stream and batch.
 
-    Pass :meth:`record` to a supervisor as ``on_heartbeat``.
+    Start the streams within its ``with`` block, and pass :meth:`record` to their supervisor as
+    ``on_heartbeat``.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark)
         self._spark = spark
         self._folder = folder
-        self._last_recorded: dict[str, int] = {}
         declare_schema(spark, folder, StructType.fromDDL(METRICS_SCHEMA))
 
     def record(self, queries: Iterable[StreamingQuery]) -> None:
         """Append the batches that have finished since the last call."""
-        new = [
-            batch
-            for query in queries
-            for batch in batch_metrics(query)
-            if batch["batch_id"] > self._last_recorded.get(batch["run_id"], -1)
-        ]
-        if new:
+        if new := [batch for query in queries for batch in self.new_batches(query)]:
             report_rows(self._spark, new, METRICS_SCHEMA).write.parquet(self._folder, mode="append")
-            self._last_recorded.update({batch["run_id"]: batch["batch_id"] for batch in new})
 
     def read(self) -> DataFrame:
         """All batches recorded so far."""

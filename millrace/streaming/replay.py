@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import replace
 from datetime import date, datetime
 from enum import Enum
 from functools import cached_property, reduce
+from itertools import pairwise
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import utc_day
-from millrace.session import assured_heap_bytes, partitions_for
+from millrace.session import cluster_width, partitions_for
 from millrace.sources.tables import Table
 from millrace.storage.filesystem import FileSystem
 from millrace.storage.folders import read_folder
@@ -26,12 +28,10 @@ from millrace.streaming.inbox import Inbox, staged_deliveries
 from millrace.streaming.settings import AS_SOON_AS_POSSIBLE, UNTIL_CAUGHT_UP, StreamSettings
 from millrace.streaming.supervisor import Supervisor
 
-# State is several times faster to reach on the heap. But there it also takes several times its
-# size, and after a restart two copies of it are loaded for a while.
-_HEAP_SHARE_FOR_STATE = 1 / 32
+# State is evicted only between batches, so a batch brings each task about so many rows at most.
+BATCH_ROWS_PER_TASK = 1_000_000
+
 _STATE_FOR_FEW_LARGE_BATCHES = {
-    # Counting the rows costs a read for every write, and only metrics need the count.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A batch changes most of the state, so a changelog would be as long as a snapshot, and a
     # restart would have to play it back row by row.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
@@ -57,7 +57,9 @@ class Replay:
     A *transform* takes one stream per table as its first arguments and returns a stream. A *job*
     takes the same, and ``settings`` as a keyword, and returns the query that it has started.
 
-    ``state`` lets the replay size the job's state for the tables.
+    ``state`` lets the replay size the job's state for the tables. A job with state per key gets
+    them in spans of arrival time that are short enough for ``BATCH_ROWS_PER_TASK``, so that its
+    state peaks no higher for a long recording than for a short one.
     """
 
     def __init__(
@@ -69,7 +71,7 @@ class Replay:
         self._state = state
         self._files = FileSystem(spark)
         self._workspace = new_workspace(spark)
-        self._restart_at: Column | None = None
+        self._restart_seconds: set[float] = set()
 
     def restarted(self, at: datetime | None = None) -> Replay:
         """End the job after the rows that arrived before ``at``, and resume it for the rest.
@@ -78,7 +80,7 @@ class Replay:
         keeps only the slowest input's watermark, so an input without rows after the restart would
         hold it back for good.
         """
-        self._restart_at = F.lit(at) if at else F.timestamp_seconds(F.lit(self._extent.half_way))
+        self._restart_seconds.add(at.timestamp() if at else self._extent.half_way)
         return self
 
     def output(self, name: str) -> str:
@@ -90,22 +92,21 @@ class Replay:
         settings = StreamSettings(self.output(f"checkpoints/{name or 'stream'}"), trigger, name)
         if self._state is State.NONE:
             return settings
-        state_bytes = self._extent.rows * self._state.value
         return replace(
             settings,
-            state_partitions=partitions_for(self._spark, state_bytes),
-            state_on_disk=state_bytes > _HEAP_SHARE_FOR_STATE * assured_heap_bytes(self._spark),
+            state_partitions=partitions_for(self._spark, self._extent.rows * self._state.value),
             spark_settings=_STATE_FOR_FEW_LARGE_BATCHES,
         )
 
     def runs(self) -> Iterator[list[DataFrame]]:
         """For each start of the job, one stream per table. No table is copied for this."""
-        if self._restart_at is None:
+        cuts = sorted(self._restart_seconds.union(self._batch_bounds()))
+        if not cuts:
             yield [table.stream(self._spark, self._data_dir) for table in self._tables]
             return
         nothing_yet = self._files.new_folder(self._workspace, "empty")
-        yield [self._in_two_parts(table, nothing_yet) for table in self._tables]
-        yield [self._in_two_parts(table, table.path(self._data_dir)) for table in self._tables]
+        for spans_due in range(1, len(cuts) + 2):
+            yield [self._in_spans(table, cuts, spans_due, nothing_yet) for table in self._tables]
 
     def catch_up(self, job: Job, *arguments: Any, **keywords: Any) -> None:
         """Start a job with exactly these arguments and wait until it has processed its input."""
@@ -139,40 +140,65 @@ class Replay:
 
     def run_day_by_day(
         self,
-        job: Job,
-        *arguments: Any,
+        *jobs: Job,
         columns: Sequence[str] = ("*",),
-        after_day: Callable[[date, StreamingQuery], None] = lambda day, query: None,
+        after_day: Callable[..., None] = lambda day, *queries: None,
     ) -> None:
-        """Keep a job running while the :meth:`daily_deliveries` appear.
+        """Keep jobs running while the :meth:`daily_deliveries` appear, which they all share.
 
-        The job finishes each delivery, and ``after_day`` is called, before the next one appears.
+        They finish each delivery, and ``after_day`` is called with its date and their queries,
+        before the next one appears.
         """
         [table] = self._tables
-        with self.daily_deliveries(columns) as inbox:
+        with self.daily_deliveries(columns) as inbox, Supervisor() as supervisor:
             stream = table.watch(self._spark, inbox.folder).select(*columns)
-            query = job(stream, *arguments, settings=self.settings(trigger=AS_SOON_AS_POSSIBLE))
-            with Supervisor([query]) as supervisor:
-                for day in inbox.one_by_one():
-                    supervisor.catch_up()
-                    after_day(date.fromisoformat(day), query)
-
-    def _in_two_parts(self, table: Table, later_path: str) -> DataFrame:
-        """Two sources, split at the restart. Only the checkpoint knows that the first is read."""
+            settings = self.settings(trigger=AS_SOON_AS_POSSIBLE)
+            for number, job in enumerate(jobs):
+                own = replace(settings, checkpoint=f"{settings.checkpoint}-{number}")
+                supervisor.add(job(stream, settings=own))
+            for day in inbox.one_by_one():
+                supervisor.catch_up()
+                after_day(date.fromisoformat(day), *supervisor.queries)
+
+    def _in_spans(
+        self, table: Table, cuts: Sequence[float], spans_due: int, nothing_yet: str
+    ) -> DataFrame:
+        """A source for each span of arrival. Only the checkpoint knows which ones are read."""
         arrival = F.col(table.arrival)
-        earlier = table.stream(self._spark, self._data_dir).where(arrival < self._restart_at)
-        is_later = (arrival >= self._restart_at) | arrival.isNull()
-        return earlier.union(table.watch(self._spark, later_path).where(is_later))
+        times = [F.timestamp_micros(F.lit(round(second * 1_000_000))) for second in cuts]
+        spans = [
+            arrival < times[0],
+            *((arrival >= start) & (arrival < end) for start, end in pairwise(times)),
+            (arrival >= times[-1]) | arrival.isNull(),
+        ]
+        paths = [table.path(self._data_dir)] * spans_due + [nothing_yet] * (len(spans) - spans_due)
+        sources = (table.watch(self._spark, path) for path in paths)
+        return reduce(DataFrame.union, map(DataFrame.where, sources, spans))
+
+    def _batch_bounds(self) -> list[int]:
+        """The seconds that cut the recording into batches of even size, before any table ends."""
+        if self._state is not State.PER_KEY:
+            return []
+        batches = math.ceil(self._extent.rows / (BATCH_ROWS_PER_TASK * cluster_width(self._spark)))
+        if batches <= 1:
+            return []
+        shares = [number / batches for number in range(1, batches)]
+        seconds = reduce(DataFrame.union, self._arrival_seconds())
+        [bounds] = seconds.agg(F.percentile_approx("second", shares)).first()
+        return [bound for bound in bounds if bound <= self._extent.first_end]
+
+    def _arrival_seconds(self) -> Iterator[DataFrame]:
+        for table in self._tables:
+            rows = table.read(self._spark, self._data_dir)
+            yield rows.select(F.unix_seconds(table.arrival).alias("second"))
 
     @cached_property
     def _extent(self) -> Row:
-        """The ``rows`` of all tables, and the second ``half_way`` to the first table's end."""
+        """The ``rows`` of all tables, the second of the ``first_end``, and that ``half_way``."""
         spans = [
-            table.read(self._spark, self._data_dir)
-            .select(F.unix_seconds(table.arrival).alias("second"))
-            .agg(F.count("*"), F.min("second"), F.max("second"))
-            .toDF("rows", "start", "end")
-            for table in self._tables
+            seconds.agg(F.count("*"), F.min("second"), F.max("second")).toDF("rows", "start", "end")
+            for seconds in self._arrival_seconds()
         ]
-        half_way = F.coalesce((F.min("start") + F.min("end")) / 2, F.lit(0)).alias("half_way")
-        return reduce(DataFrame.union, spans).agg(F.sum("rows").alias("rows"), half_way).first()
+        half_way = F.coalesce((F.min("start") + F.min("end")) / 2, F.lit(0))
+        extent = reduce(DataFrame.union, spans).agg(F.sum("rows"), F.min("end"), half_way)
+        return extent.toDF("rows", "first_end", "half_way").first()

@@ -26,7 +26,10 @@ AS_SOON_AS_POSSIBLE = "0 seconds"
 
 # Without batches that bring no data, a window would not close until further input came.
 _CLOSE_WINDOWS = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+# Each task merges its own rows into sessions, so a busy key sends few rows to its partition.
+_MERGE_SESSIONS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 _ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# State lives in RocksDB, where it may outgrow the executors' heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -54,7 +57,6 @@ class StreamSettings:
         name: The stream's name in logs and metrics.
         state_partitions: How many partitions hold state; the session's shuffle partitions by
             default. The first start fixes the number for the life of the checkpoint.
-        state_on_disk: Keep state in RocksDB, where it may outgrow the executors' heaps.
         spark_settings: Further SQL settings for this stream only.
     """
 
@@ -62,7 +64,6 @@ class StreamSettings:
     trigger: str = UNTIL_CAUGHT_UP
     name: str | None = None
     state_partitions: int | None = None
-    state_on_disk: bool = True
     spark_settings: Mapping[str, str] = field(default_factory=dict)
 
     def with_spark_settings(self, more: Mapping[str, str]) -> StreamSettings:
@@ -101,11 +102,10 @@ class StreamSettings:
     def _sql_settings(self, spark: SparkSession, checkpoint: str) -> dict[str, str]:
         # Shuffles without state, such as a join with a large table, keep the session's width.
         width = {_ADAPTIVE_PARTITIONS: spark.conf.get(SHUFFLE_PARTITIONS)}
-        settings = unless_set(spark, CONCURRENT_WRITERS | SPLIT_SKEWED_JOINS | width)
-        if self.state_on_disk:
-            settings |= _STATE_ON_DISK
+        defaults = CONCURRENT_WRITERS | SPLIT_SKEWED_JOINS | _MERGE_SESSIONS | width
+        settings = unless_set(spark, defaults)
         if self.state_partitions:
             settings[SHUFFLE_PARTITIONS] = str(self.state_partitions)
         if FileSystem(spark).is_local(checkpoint):
             settings |= _MOUNTED_CHECKPOINT
-        return settings | _CLOSE_WINDOWS | dict(self.spark_settings)
+        return settings | _STATE_ON_DISK | _CLOSE_WINDOWS | dict(self.spark_settings)

@@ -44,12 +44,14 @@ def spark(session: SparkSession) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the data folders sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture
 def settings(tmp_path: Path) -> StreamSettings:
-    return StreamSettings(str(tmp_path / "checkpoint"), state_partitions=2, state_on_disk=False)
+    return StreamSettings(str(tmp_path / "checkpoint"), state_partitions=2)
 
 
 @pytest.fixture

@@ -1,3 +1,4 @@
+import os
 from collections import Counter, defaultdict
 from itertools import combinations
 from pathlib import Path
@@ -5,16 +6,19 @@ from random import Random
 
 import numpy
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from millrace.jobs.invoices import archive, loading, queries, records, sql
+from millrace.jobs.invoices import archive, intake, loading, queries, records, sql
 from millrace.jobs.invoices.baskets import frequent_sets
-from millrace.jobs.invoices.recommendations import recommend
+from millrace.jobs.invoices.drops import dropped_files
+from millrace.jobs.invoices.recommendations import recommend, shelve_products
 from millrace.jobs.invoices.segments import segment_customers
-from millrace.sources.tables import INVOICE_ARCHIVE
+from millrace.sources.tables import INVOICE_ARCHIVE, INVOICE_CSV
+from millrace.storage.folders import read_folder
 from tests.support.oracle import assert_matches_sql, sql_rows
-from tests.support.rows import bag, frame, tuples, values
-from tests.support.streams import finish, lose_last_commit
+from tests.support.rows import at, bag, frame, tuples, values
+from tests.support.streams import failing_move, finish, lose_last_commit
 
 MONDAY, TUESDAY = "20240304010000", "20240305010000"
 
@@ -50,12 +54,47 @@ def test_a_retried_batch_adds_no_rows_and_no_folder(spark, drops, out, settings)
     assert loading.read_archive(spark, out).count() == 3
 
 
-@pytest.mark.parametrize("lines_per_writer", [10_000, 60], ids=["whole", "in parts"])
-def test_every_file_has_a_batch_of_its_own(spark, data, lines_per_writer):
-    lines = queries.stream_file_by_file(spark, data, lines_per_writer=lines_per_writer)
+@pytest.mark.parametrize(("files_per_batch", "lines_per_part"), [(1, 10_000), (1, 8), (3, 8)])
+def test_a_batch_takes_its_number_of_whole_files(spark, data, files_per_batch, lines_per_part):
+    lines = queries.stream_file_by_file(spark, data, files_per_batch, lines_per_part)
     assert_matches_sql(lines.drop("batch_id"), sql.LINES_BY_FILE_SQL, data)
-    files, batches = zip(*set(tuples(lines, "file_name", "batch_id")), strict=True)
-    assert len(set(files)) == len(set(batches)) == len(files)
+    by_drop = "SELECT file_name FROM invoice_csv GROUP BY 1 ORDER BY min(dropped_at), 1"
+    due = {(name, place // files_per_batch) for place, [name] in enumerate(sql_rows(by_drop, data))}
+    assert set(tuples(lines, "file_name", "batch_id")) <= due
+
+
+def test_a_long_file_is_staged_in_parts(spark, data):
+    with dropped_files(INVOICE_CSV.read(spark, data), 1, lines_per_part=8) as inbox:
+        parts = Counter(path.parent for path in Path(inbox.staged).rglob("part-*"))
+    assert max(parts.values()) > 1
+
+
+@pytest.mark.parametrize("dies_at", ["/ledger/_appends", "/archive/_appends", "/archive/p_date"])
+def test_an_intake_that_fails_between_its_writes_loses_and_repeats_nothing(
+    spark, tmp_path, out, settings, dies_at
+):
+    sound, broken = "1;A;;2;;3.5;;", ['1;A;5" nail;2;;3;;', "1;A", "1;A;;two;;3;;", "1;A;;2;;3.;;"]
+    files = {"first": [sound, sound, *broken], "again": [sound, "2" + sound], "empty": []}
+    (tmp_path / "drops").mkdir()
+    for second, (name, lines) in enumerate(files.items()):
+        (tmp_path / "drops" / name).write_text("\n".join([records.HEADER, *lines]))
+        os.utime(tmp_path / "drops" / name, (at(second).timestamp(),) * 2)
+    targets = intake.Targets(f"{out}/archive", f"{out}/quarantine", f"{out}/ledger")
+    lines = intake.watch_files(spark, f"{tmp_path}/drops")
+    failure = failing_move(dies_at.count("p_date"), OSError("made up for the test"), dies_at)
+    with failure, pytest.raises(StreamingQueryException):
+        finish(intake.take_in(lines, targets, settings, ";"))
+    finish(intake.take_in(lines, targets, settings, ";"))
+
+    assert sorted(tuples(intake.read_ledger(spark, targets.ledger))) == [
+        ("again", "20240301000001", 0, 1, 1),
+        ("empty", "20240301000002", 0, 0, 0),
+        ("first", "20240301000000", 4, 0, 2),
+    ]
+    assert values(loading.read_archive(spark, targets.archive), "invoice_no") == ["1", "1", "21"]
+    reasons = ["bad_quoting", "wrong_field_count", "bad_quantity", "bad_price"]
+    quarantined = bag(read_folder(spark, targets.quarantine), "line", "reason")
+    assert quarantined == bag(zip(broken, reasons, strict=True))
 
 
 def test_the_quarantine_keeps_the_raw_text(spark, out):
@@ -110,6 +149,14 @@ def test_a_small_catalog_is_recommended_whole(spark, out):
     assert bag(found) == bag([("one", 1, "C"), ("one", 2, "B"), ("two", 1, "A"), ("two", 2, "B")])
 
 
+def test_products_whose_buyers_are_shared_out_are_still_shelved_by_taste(spark, out):
+    bought = [(str(who), code) for who in range(120) for code in ("ABC", "XYZ")[who % 2]]
+    purchases = frame(spark, "customer_id string, stock_code string", bought)
+    shelved = shelve_products(purchases, out, blocks=2, purchases_per_id=20)
+    codes = F.sort_array(F.collect_list("stock_code")).alias("codes")
+    assert values(shelved.groupBy("shelf").agg(codes), "codes") == [list("ABC"), list("XYZ")]
+
+
 def test_recommendations_foresee_more_purchases_than_the_best_sellers_do(spark, data_root):
     folder = str(data_root / "sf0.1")
     earlier, later = defaultdict(set), defaultdict(set)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from millrace.jobs.animals import tables
 from millrace.jobs.users import lookups
 from millrace.jobs.users import queries as users
+from millrace.jobs.users import sql as users_sql
 from millrace.jobs.users.layout import write_in_key_order
-from millrace.jobs.users.sql import ALL_USERS_SQL
 from millrace.plans.pushdown import pushdown
 from millrace.sources.tables import ANIMAL_WRITES, ANIMALS
 from millrace.storage.folders import read_folder
 from millrace.storage.keyed import FolderStore
-from tests.support.oracle import assert_matches_sql
+from tests.support.oracle import assert_matches_sql, sql_rows
 from tests.support.rows import at, bag, frame, tuples
 from tests.support.streams import Feed, finish, lose_last_commit
 
@@ -91,6 +91,26 @@ def test_a_lookup_that_reads_everything_warns(spark, caplog):
     assert "does not filter id" in caplog.text
 
 
+def test_lookups_by_key_skip_most_of_the_table_and_the_one_by_gender_cannot(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    report = {name: rest for name, *rest in tuples(users.lookup_scan_report(spark, folder))}
+    stated = {
+        "key": users_sql.USER_BY_KEY_SQL,
+        "list": users_sql.USERS_IN_KEY_LIST_SQL,
+        "range": users_sql.USERS_IN_KEY_RANGE_SQL,
+        "gender": users_sql.USERS_BY_GENDER_SQL,
+    }
+    assert report.keys() == stated.keys()
+    for name, (table_rows, matched, read, speed) in report.items():
+        assert matched == len(sql_rows(stated[name], folder)) <= read
+        assert speed == ("slow" if name == "gender" else "fast")
+        assert read == table_rows if name == "gender" else read < table_rows / 6
+
+
+def test_all_lookups_share_one_stored_copy(spark, data):
+    assert users.key_lookup(spark, data).inputFiles() == users.key_range(spark, data).inputFiles()
+
+
 def test_no_key_and_an_unreadable_key_match_nothing(spark, data):
     assert users.key_list(spark, data, []).isEmpty()
     assert users.key_lookup(spark, data, "ten").isEmpty()
@@ -98,7 +118,7 @@ def test_no_key_and_an_unreadable_key_match_nothing(spark, data):
 
 def test_the_files_of_a_keyed_layout_hold_separate_ranges(spark, data):
     stored = users.keyed_layout(spark, data)
-    assert_matches_sql(stored.drop("file_name"), ALL_USERS_SQL, data)
+    assert_matches_sql(stored.drop("file_name"), users_sql.ALL_USERS_SQL, data)
     per_file = stored.groupBy("file_name").agg(F.min("user_id"), F.max("user_id"), F.count("*"))
     files = sorted(tuples(per_file.drop("file_name")))
     assert len(files) >= 4
@@ -107,7 +127,7 @@ def test_the_files_of_a_keyed_layout_hold_separate_ranges(spark, data):
 
 
 def test_the_number_of_sorted_files_follows_the_size_of_the_table(spark, out):
-    write_in_key_order(spark.range(900, 0, -1), "id", out, table_bytes=900, file_bytes=100)
+    write_in_key_order(spark.range(900, 0, -1), "id", out, table_bytes=900, file_bytes=45)
     files = [parquet.read_table(path)["id"] for path in sorted(Path(out).glob("part-*"))]
-    assert len(files) == 9
+    assert len(files) == 20
     assert [key for keys in files for key in keys.to_pylist()] == list(range(1, 901))

@@ -9,3 +9,18 @@ def test_the_metrics_of_each_stream_account_for_all_its_input(spark, data):
     assert read == {"tips_ingest": records, "tips_counts": records}
     state = dict(tuples(metrics.groupBy("stream_name").max("state_memory_bytes")))
     assert state["tips_counts"] > state["tips_ingest"] == 0
+    held = dict(tuples(metrics.groupBy("stream_name").max("state_rows")))
+    assert held["tips_counts"] > held["tips_ingest"] == 0
+
+
+def test_watched_streams_print_their_batches_and_show_their_plans(spark, data, capsys):
+    watched = {name: rest for name, *rest in tuples(queries.console_watch(spark, data))}
+    stateful_steps = {
+        "window_counts": "StateStoreSave",
+        "unique_users": "StreamingDeduplicate",
+        "order_lines": "StreamingSymmetricHashJoin",
+    }
+    assert all(step in watched[name][-1] for name, step in stateful_steps.items())
+    assert watched["window_counts"][:2] == ["update", TIP_LOG.read(spark, data).count()]
+    printed = capsys.readouterr().out
+    assert all(column in printed for column in ("tip_count|", "user_id|", "product_id|"))

@@ -1,11 +1,16 @@
+import time
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from millrace.functions.payloads import json_message
-from millrace.jobs.orders import matching, revenue, status
+from millrace.jobs.orders import matching, revenue, status, totals
+from millrace.jobs.orders.records import ORDER_TIME
+from millrace.operators.skew import Burst
+from millrace.session import SHUFFLE_PARTITIONS, cluster_width, scoped_settings
 from millrace.sources.tables import ORDER_FEED, ORDER_ITEMS
-from tests.support.rows import DAY, at, bag, frame, tuples
+from millrace.sources.topics import FolderBroker
+from tests.support.rows import DAY, HOUR, at, bag, frame, record, tuples
 from tests.support.streams import Feed, finish, lose_last_commit
 
 
@@ -35,12 +40,64 @@ def test_an_order_is_booked_once_at_its_first_approval(spark, tmp_path, out, set
     assert tuples(table.read()) == [(at(0), at(600), "s", 2, Decimal(5))]
 
 
+def recording(spark, rows, hot_order, seconds):
+    """Messages and lines, evenly over so many seconds. Every third is of the hot order."""
+    number = F.col("id")
+    order_id = F.when(number % 3 == 0, hot_order).otherwise(number.cast("string"))
+    arrival = F.timestamp_seconds(F.floor(number * seconds / rows))
+    orders = spark.range(rows).select(order_id.alias("order_id"), arrival.alias(ORDER_TIME))
+    lines = orders.select(json_message("order_id"), ORDER_TIME).toDF("msg_value", "received_at")
+    return orders, lines
+
+
 def test_hot_orders_are_found_on_each_side(spark):
-    def with_hot(order):
-        number = F.col("id")
-        order_id = F.when(number % 3 == 0, order).otherwise(number.cast("string"))
-        return spark.range(60_000).select(order_id.alias("order_id"))
-
-    records = with_hot("many lines").select(json_message("order_id").alias("msg_value"))
-    hot = matching.find_hot_orders(with_hot("many messages"), records)
-    assert hot == matching.HotOrders(in_feed=["many messages"], in_items=["many lines"])
+    orders, _ = recording(spark, 90_000, "many messages", 600)
+    _, lines = recording(spark, 90_000, "many lines", 600)
+    [in_feed], [in_items] = matching.find_hot_orders(orders, lines)
+    assert (in_feed.key, in_feed.start, in_feed.end) == ("many messages", 0, 600)
+    assert in_items.key == "many lines"
+    assert 1 < in_feed.shares <= cluster_width(spark)
+
+
+def test_an_order_that_time_spreads_already_is_not_salted(spark):
+    assert matching.find_hot_orders(*recording(spark, 39_000, "steady", 5 * DAY)) == (None, None)
+
+
+def test_an_order_that_is_hot_on_both_sides_gets_a_grid_the_size_of_the_cluster(spark):
+    with scoped_settings(spark, {SHUFFLE_PARTITIONS: "100"}):
+        [in_feed], [in_items] = matching.find_hot_orders(*recording(spark, 90_000, "hot", 600))
+    assert 80 <= in_feed.shares * in_items.shares <= 100
+    assert max(in_feed.shares, in_items.shares) <= 12
+
+
+def test_a_restart_adds_hot_orders_only_for_rows_that_are_still_to_come(spark, tmp_path):
+    first = matching.remember_hot_orders(spark, str(tmp_path), ["old"], [])
+    (tmp_path / "offsets").mkdir()
+    in_feed, [added] = matching.remember_hot_orders(spark, str(tmp_path), [], ["new"])
+    assert in_feed == first.in_feed == [Burst("old", 2)]
+    assert added.start > time.time() + matching.TOLERANCE.total_seconds()
+
+
+def test_a_total_is_published_once_for_the_first_creation_only(spark, tmp_path, out, settings):
+    def line(order, number, price, second):
+        return record(0, {"order_id": order, "order_item_id": number, "price": price}, second)
+
+    orders, items = Feed(spark, tmp_path / "in", ORDER_FEED.schema), Feed(spark, tmp_path / "items")
+
+    def publish():
+        broker, hot = FolderBroker(spark, out), matching.HotOrders([Burst("a", 2)], [Burst("a", 3)])
+        finish(totals.publish_totals(orders.stream(), items.stream(), broker, "t", settings, hot))
+        return broker.topic("t").read()
+
+    created = [("a", 0), ("a", 500), ("without lines", 0), ("waiting", HOUR)]
+    orders.add(message(order, "created", second) for order, second in created)
+    of_a = [("1", "2.5", -600), ("1", "3", 5), ("2", "n/a", 600.0009), ("3", "9", 600.001)]
+    items.add([*(line("a", *fields) for fields in of_a), line("waiting", 1, "4", HOUR)])
+    assert tuples(publish(), "msg_key") == [(b"a",)]
+
+    lose_last_commit(settings)
+    created = [("without lines", 2 * HOUR), ("due", DAY - 1200.001), ("young", DAY - 1200)]
+    orders.add(message(order, "created", second) for order, second in [*created, (None, DAY)])
+    items.add(line(order, "1", "1", second) for order, second in [*created, (None, DAY)])
+    expected = [("a", at(0), 2, 3), ("waiting", at(HOUR), 1, 4), ("due", at(DAY - 1200.001), 1, 1)]
+    assert bag(totals.decode_totals(publish())) == bag(expected)

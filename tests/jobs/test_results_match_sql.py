@@ -36,6 +36,7 @@ STATED_RESULTS = {
     invoices.batch_load: invoices_sql.ARCHIVE_AFTER_LOAD_SQL,
     invoices.daily_revenue_stream: invoices_sql.DAILY_REVENUE_SQL,
     invoices.day_partitioned_table: invoices_sql.LINES_BY_DAY_SQL,
+    invoices.ingest_ledger: invoices_sql.LEDGER_SQL,
     invoices.load_audit: invoices_sql.LOAD_AUDIT_SQL,
     invoices.merge_new_rows: invoices_sql.NEW_ROWS_SQL,
     invoices.resent_files: invoices_sql.RESENT_FILES_SQL,
@@ -50,13 +51,16 @@ STATED_RESULTS = {
     orders.items_time_range_join: orders_sql.CLOSE_PAIRS_SQL,
     orders.latest_status_upsert: orders_sql.LATEST_STATUS_SQL,
     orders.missing_items_alert: orders_sql.ORDERS_WITHOUT_LINES_SQL,
+    orders.publish_totals: orders_sql.ORDER_TOTALS_SQL,
     orders.seller_window_revenue: orders_sql.SELLER_REVENUE_SQL,
     orders.static_join: orders_sql.ORDERS_WITH_CATALOG_LINES_SQL,
     orders.stream_inner_join: orders_sql.SAME_WINDOW_PAIRS_SQL,
     orders.stream_left_join: orders_sql.SAME_WINDOW_PAIRS_AND_UNMATCHED_SQL,
+    tips.backfill_handover: tips_sql.BUSINESS_PROFILES_SQL,
     tips.business_rank: tips_sql.BUSINESS_RANK_SQL,
     tips.compact_closed_days: tips_sql.TIPS_BY_DAY_SQL,
     tips.daily_folders: tips_sql.TIPS_BY_DAY_SQL,
+    tips.drop_recent_resends: tips_sql.TIPS_WITHOUT_RECENT_RESENDS_SQL,
     tips.enrich_users: tips_sql.TIPS_WITH_AUTHORS_SQL,
     tips.event_time_counts: tips_sql.EVENT_TIME_COUNTS_SQL,
     tips.late_corrected_counts: tips_sql.CORRECTED_COUNTS_SQL,

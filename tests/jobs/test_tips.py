@@ -5,6 +5,7 @@ import io
 import json
 import math
 from collections import Counter
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -13,16 +14,17 @@ from pyspark.errors import StreamingQueryException
 
 from millrace.jobs.tips import authors, counts, ingest, lateness, queries, sql
 from millrace.jobs.tips.dedup import SAME_TIP
+from millrace.jobs.tips.profiles import BusinessProfiles
 from millrace.jobs.tips.records import KEPT_FIELDS
 from millrace.operators.windows import BOUNDS
 from millrace.sources.files import read_parquet
 from millrace.sources.tables import USERS
-from millrace.sources.topics import POSITION
+from millrace.sources.topics import POSITION, FolderTopic
 from millrace.storage.folders import read_folder
 from millrace.storage.keyed import KeyedTable
 from tests.support.oracle import assert_matches_sql, sql_rows
 from tests.support.rows import DAY, HOUR, at, bag, record, tuples, values
-from tests.support.streams import Feed, failing_move, finish, lose_last_commit, state_rows
+from tests.support.streams import Crash, Feed, failing_move, finish, lose_last_commit, state_rows
 
 
 @pytest.fixture
@@ -194,6 +196,38 @@ def test_capturing_late_records_keeps_only_the_marks_that_a_retry_needs(spark, f
     assert len(list(Path(settings.checkpoint, "high_marks").iterdir())) == 2
 
 
+def test_a_record_is_either_counted_or_captured_when_batches_follow_directly(
+    spark, feed, out, settings
+):
+    feed.add([record(0, sent=10), record(1, sent=HOUR)])
+    feed.add([record(2, sent=20), record(3, sent=2 * HOUR)])
+    for job, name in ((lateness.count_in_time, "counted"), (lateness.capture_late, "late")):
+        own = replace(settings, checkpoint=f"{settings.checkpoint}/{name}")
+        finish(job(feed.stream(), f"{out}/{name}", own))
+    both = (read_folder(spark, f"{out}/{name}") for name in ("counted", "late"))
+    assert min(tuples(lateness.with_late(*both))) == (at(0), at(120), 2, 1)
+
+
+def test_a_profile_counts_nothing_twice_across_failures_and_phases(spark, feed, out, settings):
+    def tip(offset, user, text, received):
+        return record(offset, {"user_id": user, "business_id": "b", "text": text}, received)
+
+    feed.add([tip(0, "u", "one", DAY), tip(1, "u", "two", 0), tip(2, "u", "one", 2 * DAY)])
+    topic = FolderTopic(spark, "tips", feed.path)
+    with failing_move(0, Crash(), into="/counted/_appends"), pytest.raises(Crash):
+        BusinessProfiles(spark, out).backfill(topic, at(1))
+    profiles = BusinessProfiles(spark, out)
+    assert profiles.backfill(topic, at(9 * DAY)) == '{"tips": {"0": 2}}'
+    assert tuples(profiles.read()) == [("b", 2, 1, 2, at(DAY))]
+
+    feed.add([tip(3, "v", None, DAY)])
+    finish(profiles.follow(topic, at(1), settings))
+    lose_last_commit(settings)
+    feed.add([tip(4, "v", None, 3 * DAY), tip(5, "u", "three", DAY)])
+    finish(BusinessProfiles(spark, out).follow(topic, at(1), settings))
+    assert tuples(profiles.read()) == [("b", 4, 2, 2, at(3 * DAY))]
+
+
 def test_a_session_spans_a_restart_and_is_forgotten_once_finished(spark, feed, out, settings):
     for arrivals in ([0], [600, HOUR]):
         feed.add(record(0, {"user_id": "u"}, received) for received in arrivals)

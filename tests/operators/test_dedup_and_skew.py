@@ -1,9 +1,10 @@
 from datetime import timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators.dedup import keep_one, keep_one_per_window, keep_one_within
+from millrace.operators.dedup import first_per_session, keep_one, keep_one_per_window
 from millrace.operators.skew import SPREAD, find_hot_keys, frequent_keys, probe, spread_for
 from millrace.operators.windows import Windows
 from millrace.session import SHUFFLE_PARTITIONS, scoped_settings
@@ -30,15 +31,16 @@ def test_a_key_is_kept_once_per_window_across_restarts_and_then_forgotten(
     assert state_rows(resumed) == passes
 
 
-@pytest.mark.parametrize("spread", [1, SPREAD])
-def test_a_key_may_return_once_its_horizon_has_passed(spark, tmp_path, out, settings, spread):
+@pytest.mark.parametrize("cuts", [[], [1], [3]], ids=["one batch", "between copies", "later"])
+def test_a_key_returns_after_a_pause_wherever_batches_end(spark, tmp_path, out, settings, cuts):
+    rows = [(n, "a", at(hours * HOUR)) for n, hours in enumerate([0, 0.5, 10, 30, 99])]
     feed = Feed(spark, tmp_path / "in", SCHEMA)
-    kept = keep_one_within(feed.stream(), ["user"], "t", timedelta(minutes=10), ["id"], spread)
-    feed.add([(1, "a", at(0))]).add([(2, "a", at(590)), (3, "b", at(HOUR))])
-    finish(sinks.to_parquet(kept, out, settings))
-    feed.add([(4, "a", at(HOUR))])
-    finish(sinks.to_parquet(kept, out, settings))
-    assert values(read_folder(spark, out), "id") == [1, 3, 4]
+    for start, end in pairwise([0, *cuts, len(rows)]):
+        feed.add(reversed(rows[start:end]))
+    kept = first_per_session(feed.stream(), ["user"], "t", timedelta(hours=1), timedelta(0))
+    query = finish(sinks.to_parquet(kept.select("first.*"), out, settings))
+    assert values(read_folder(spark, out), "id") == [0, 2, 3]
+    assert state_rows(query) == 1
 
 
 def test_the_rows_of_a_hot_key_are_thinned_out_in_several_tasks(spark, tmp_path, out, settings):

@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.operators.skew import Burst
 from millrace.operators.stream_joins import Side, join_in_window, join_within, without_partner
 from millrace.operators.windows import Windows
 from millrace.storage.folders import read_folder
@@ -27,6 +28,8 @@ LEFT = random_rows(1, ["hot", "hot", "a", "b", "c", "lonely", None]) + [
     ("a moment more", 1000),
     ("across the restart", RESTART - 1),
     ("just closed", RIGHT_END - 1200.01),
+    ("closed by a microsecond", RIGHT_END - 1200.000001),
+    ("closed by half a millisecond", RIGHT_END - 1200.0005),
     ("still waiting", RIGHT_END - 1200),
     ("last", LEFT_END),
 ]
@@ -39,7 +42,14 @@ RIGHT = random_rows(2, ["hot", "a", "b", "c", "d", "e", None]) + [
     (None, RIGHT_END),
 ]
 
-with_and_without_salt = pytest.mark.parametrize("hot", [(), ("hot",)], ids=["plain", "salted"])
+MIDNIGHT = int(at(0).timestamp())
+BURSTS = [
+    Burst("hot", 3, MIDNIGHT + 1200, MIDNIGHT + 9600),
+    Burst("hot", 5, MIDNIGHT + 9000, MIDNIGHT + 12_345),
+    Burst("a", 2),
+]
+
+with_and_without_salt = pytest.mark.parametrize("hot", [None, BURSTS], ids=["plain", "salted"])
 
 
 @pytest.fixture
@@ -112,7 +122,8 @@ def test_a_burst_on_the_right_of_an_outer_join_is_shared_among_tasks(
     left = Feed(spark, tmp_path / "left", "k string, left_time timestamp").add([("hot", at(0))])
     right = Feed(spark, tmp_path / "right", "k string, right_time timestamp, n int")
     right.add(("hot", at(0), number) for number in range(1000))
-    sides = Side(left.stream(), "left_time"), Side(right.stream(), "right_time", ["hot"])
+    bursts = [Burst("hot", 64)]
+    sides = Side(left.stream(), "left_time"), Side(right.stream(), "right_time", bursts)
     joined = join_in_window(*sides, "k", Windows(TEN_MINUTES, delay=TEN_MINUTES), "left")
     finish(sinks.to_parquet(joined.withColumn("task", F.spark_partition_id()), out, settings))
     per_task = bag(read_folder(spark, out), "task")
@@ -120,6 +131,17 @@ def test_a_burst_on_the_right_of_an_outer_join_is_shared_among_tasks(
     assert max(per_task.values()) < 600
 
 
+def test_only_the_partners_within_a_burst_are_copied(spark, tmp_path, out, settings):
+    left = Feed(spark, tmp_path / "left", "k string, left_time timestamp").add([("hot", at(0))])
+    right = Feed(spark, tmp_path / "right", "k string, right_time timestamp")
+    right.add([("cold", at(0)), *(("hot", at(600 * window)) for window in range(20))])
+    bursts = [Burst("hot", 4, MIDNIGHT, MIDNIGHT + 600)]
+    sides = Side(left.stream(), "left_time", bursts), Side(right.stream(), "right_time")
+    joined = join_in_window(*sides, "k", Windows(TEN_MINUTES, delay=TEN_MINUTES))
+    assert state_rows(finish(sinks.to_parquet(joined, out, settings))) == 1 + 21 + 3
+    assert read_folder(spark, out).count() == 1
+
+
 def test_a_window_join_without_a_watermark_is_refused(spark):
     side = Side(spark.range(0), "id")
     with pytest.raises(ValueError, match="watermark"):

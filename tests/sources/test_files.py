@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from millrace.session import scoped_settings
 from millrace.sources.files import read_csv, read_parquet, source_file_name, watch_csv
 from millrace.storage.folders import read_folder
 from millrace.streaming import sinks
@@ -19,6 +20,10 @@ RECORDS = {
     ',""': (None, None),
     "#1,A": ("#1", "A"),
     "A,B": ("A", "B"),
+    "\t": ("\t", None),
+    "wide," * 30_000: ("wide", "wide"),
+    '"quoted",' * 30_000: ("quoted", "quoted"),
+    '"never closed,x': ('"never closed', "x"),
 }
 
 
@@ -32,6 +37,18 @@ def test_batch_and_stream_read_the_same_records(spark, tmp_path, out, settings):
     assert bag(read_csv(spark, str(drops), SCHEMA)) == bag(RECORDS.values())
 
 
+def test_only_the_first_line_of_a_file_that_many_tasks_read_is_a_header(spark, tmp_path):
+    for name, lines in (("long", 900), ("short", 2), ("shorter", 1)):
+        (tmp_path / f"{name}.csv").write_text("A,B\n" * lines)
+    in_pieces = {
+        "spark.sql.files.maxPartitionBytes": "1000",
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with scoped_settings(spark, in_pieces):
+        assert read_csv(spark, str(tmp_path), SCHEMA).count() == 899 + 1
+
+
 def test_a_throttled_stream_takes_files_by_age_and_misses_no_old_one(
     spark, tmp_path, out, settings
 ):

@@ -1,15 +1,20 @@
 from collections import Counter
+from itertools import pairwise
+from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.jobs.topic.copying import copy_records
+from millrace.jobs.topic.health import offset_gaps
 from millrace.plans.pushdown import pushdown
 from millrace.sources.offsets import EARLIEST, LATEST, offsets_json, parse_range
 from millrace.sources.topics import POSITION, FolderBroker, FolderTopic
 from millrace.storage.folders import read_folder
 from millrace.streaming import sinks
 from tests.support.rows import bag, record, tuples, values
-from tests.support.streams import Feed, finish
+from tests.support.streams import Crash, Feed, failing_move, finish, lose_last_commit
 
 
 def records(*positions):
@@ -61,32 +66,72 @@ def test_only_the_first_start_decides_where_a_stream_begins(spark, tmp_path, out
     assert bag(read_folder(spark, out), *POSITION) == bag([(0, 6), (1, 0)])
 
 
-@pytest.mark.parametrize(("segment_records", "stored"), [(None, 0), (None, 6), (6, 1)])
-def test_a_limit_that_whole_segments_cannot_keep_is_refused(
-    spark, tmp_path, segment_records, stored
-):
-    feed = Feed(spark, tmp_path / "in").add(map(record, range(stored)))
-    with pytest.raises(ValueError, match="segments"):
-        FolderTopic(spark, "tips", feed.path, segment_records).stream(records_per_batch=5)
+def as_stream(topic, out, settings):
+    limited = topic.stream(EARLIEST, 5, settings.checkpoint)
+    return sinks.to_folder(limited, out, settings, with_batch_id=True)
+
+
+@pytest.mark.parametrize("copy", [as_stream, copy_records])
+def test_a_limit_below_the_size_of_a_file_is_kept_in_order(spark, tmp_path, out, settings, copy):
+    backlog = [(0, 3 * n) for n in range(12)] + [(7, 2**40 + n) for n in range(6)]
+    feed = Feed(spark, tmp_path / "in").add(records(*Random(0).sample(backlog, len(backlog))))
+    topic = FolderTopic(spark, "tips", feed.path)
+    finish(copy(topic, out, settings))
+    lose_last_commit(settings)
+    feed.add(records((0, 99), (8, 0)))
+    finish(copy(topic, out, settings))
+
+    rows = sorted(tuples(read_folder(spark, out), *POSITION, "batch_id"))
+    assert [row[:2] for row in rows] == sorted([*backlog, (0, 99), (8, 0)])
+    assert Counter(batch for *_, batch in rows) == {0: 5, 1: 5, 2: 5, 3: 3, 4: 2}
+    assert all(a[2] <= b[2] for a, b in pairwise(rows) if a[0] == b[0])
+    assert {partition for partition, _, batch in rows if batch == 0} == {0, 7}
+
+
+def test_a_limit_of_no_records_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="at least one record"):
+        FolderTopic(spark, "tips", str(tmp_path)).stream(records_per_batch=0)
 
 
 def test_a_batch_takes_as_many_segments_as_its_limit_allows(spark, tmp_path, out, settings):
     feed = Feed(spark, tmp_path / "in")
     for first in range(0, 10, 2):
         feed.add([record(first), record(first + 1)])
-    limited = FolderTopic(spark, "tips", feed.path).stream(records_per_batch=7)
+    limited = FolderTopic(spark, "tips", feed.path, segment_records=2).stream(records_per_batch=7)
     finish(sinks.to_folder(limited, out, settings, with_batch_id=True))
     assert values(read_folder(spark, out), "batch_id") == [0] * 6 + [1] * 4
 
 
-def test_a_folder_of_topics_takes_each_tag_once_under_rising_offsets(spark, out):
+def numbered_messages(spark, first, count):
+    """Half of them have one key, and the others a key each."""
+    number = F.col("id").cast("string")
+    key = F.when(F.col("id") % 2 == 0, "hot").otherwise(number)
+    rows = spark.range(first, first + count, numPartitions=3)
+    return sinks.as_messages(rows.select(key.alias("key"), number.alias("value")), "news")
+
+
+def test_a_folder_of_topics_takes_each_tag_once_and_keeps_the_order_of_a_key(spark, out):
     broker = FolderBroker(spark, out)
-    for tag in ("first", "first", "second"):
-        messages = spark.range(4, numPartitions=2).select(F.lit(tag).alias("value"))
-        broker.send(sinks.as_messages(messages, "news"), tag)
+    for tag, first in (("first", 0), ("first", 0), ("second", 40)):
+        broker.send(numbered_messages(spark, first, 40), tag)
     published = broker.topic("news").read()
-    in_order = [value for *_, value in sorted(tuples(published, *POSITION, "msg_value"))]
-    assert in_order == [b"first", b"first", b"second", b"second"] * 2
-    assert set(Counter(tuples(published, *POSITION)).values()) == {1}
+    assert len(set(tuples(published, *POSITION))) == published.count() == 80
+    assert offset_gaps(published).isEmpty()
+    of_one_key = sorted(tuples(published.where("msg_key = 'hot'"), *POSITION, "msg_value"))
+    assert len({partition for partition, *_ in of_one_key}) == 1
+    assert [int(value) for *_, value in of_one_key] == list(range(0, 80, 2))
     assert set(values(published, "topic")) == {"news"}
+    assert [entry.name for entry in Path(out, "_appends").iterdir()] == ["second"]
     assert broker.topic("unused").read().isEmpty()
+
+
+def test_offsets_go_on_after_a_producer_has_died_in_a_send(spark, out):
+    FolderBroker(spark, out).send(numbered_messages(spark, 0, 20), "first")
+    with failing_move(1, Crash(), into="/topic=news/"), pytest.raises(Crash):
+        FolderBroker(spark, out).send(numbered_messages(spark, 20, 20), "second")
+    broker = FolderBroker(spark, out)
+    for tag, first in (("second", 20), ("third", 40)):
+        broker.send(numbered_messages(spark, first, 20), tag)
+    published = broker.topic("news").read()
+    assert len(set(tuples(published, *POSITION))) == published.count() == 60
+    assert offset_gaps(published).isEmpty()

@@ -34,7 +34,7 @@ def test_forgetting_tags_keeps_their_rows(spark, out):
     for tag in ("first", "second"):
         journal.append(rows, out, tag, ["day"])
     journal.forget()
-    assert journal.entry_count(out) == 0
+    assert not any(Path(out, "_appends").iterdir())
     assert bag(read_folder(spark, out)) == bag(ROWS * 2)
 
 

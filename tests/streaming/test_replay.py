@@ -1,16 +1,19 @@
-"""Replays of recordings that are empty, lopsided or too large for the heap."""
+"""Replays of recordings that are empty, lopsided or too long for one batch."""
 
 import pytest
 
 from millrace.jobs.invoices import queries as invoices
 from millrace.jobs.orders import queries as orders
 from millrace.jobs.orders.sql import CLOSE_PAIRS_SQL
+from millrace.jobs.tips import dedup
 from millrace.jobs.tips import queries as tips
+from millrace.jobs.tips.records import TUMBLING
 from millrace.jobs.tips.sql import USER_SESSIONS_SQL
 from millrace.jobs.topic import queries as topic
-from millrace.session import MIB
+from millrace.session import cluster_width
 from millrace.sources.tables import ORDER_FEED, ORDER_ITEM_LOG, TIP_LOG
-from millrace.streaming import replay
+from millrace.storage.folders import read_folder
+from millrace.streaming import replay, sinks
 from tests.support.oracle import assert_matches_sql
 from tests.support.rows import DAY, HOUR, at, record, tuples
 from tests.support.tables import write_data_folder
@@ -35,19 +38,40 @@ def test_a_recording_of_one_instant_is_delivered_once(spark, tmp_path):
     [(tips.user_sessions, USER_SESSIONS_SQL), (orders.items_time_range_join, CLOSE_PAIRS_SQL)],
     ids=["sessions", "join"],
 )
-def test_state_that_is_too_large_for_the_heap_goes_to_disk(spark, data, monkeypatch, query, stated):
-    sized = replay.Replay(spark, data, TIP_LOG, state=replay.State.PER_KEY)
-    assert not sized.settings().state_on_disk
-    monkeypatch.setattr(replay, "assured_heap_bytes", lambda spark: MIB)
-    assert sized.settings().state_on_disk
+def test_more_batches_give_the_same_result(spark, data, monkeypatch, query, stated):
+    monkeypatch.setattr(replay, "BATCH_ROWS_PER_TASK", 60)
     assert_matches_sql(query(spark, data), stated, data)
 
 
+@pytest.mark.parametrize("hours", [4, 10])
+def test_state_peaks_no_higher_for_a_longer_recording(spark, tmp_path, out, monkeypatch, hours):
+    monkeypatch.setattr(replay, "BATCH_ROWS_PER_TASK", 120 // cluster_width(spark))
+    minutes = range(60 * hours)
+    recording = {TIP_LOG: [record(n, {"user_id": str(n)}, received=60 * n) for n in minutes]}
+    folder, started = write_data_folder(tmp_path, recording), []
+
+    def keep_one_per_window(records, settings):
+        kept = dedup.one_per_window(records, TUMBLING, spread=1)
+        started.append(sinks.to_parquet(kept, out, settings))
+        return started[-1]
+
+    replay.Replay(spark, folder, TIP_LOG, state=replay.State.PER_KEY).run(keep_one_per_window)
+    states = [batch.stateOperators[0] for query in started for batch in query.recentProgress]
+    assert max(state.numRowsTotal + state.numRowsRemoved for state in states) <= 125
+    assert all("rocksdbSstFileSize" in state.customMetrics for state in states)
+    assert read_folder(spark, out).count() == len(minutes)
+
+
 @pytest.mark.parametrize(
     "query",
     [
+        invoices.frequent_baskets,
+        invoices.ingest_ledger,
+        invoices.product_recommendations,
         invoices.stream_file_by_file,
         invoices.stream_run_folder,
+        orders.publish_totals,
+        tips.backfill_handover,
         tips.late_records,
         tips.user_sessions,
         topic.stream_new_only,

@@ -35,11 +35,10 @@ def test_a_batch_that_runs_again_adds_no_row(spark, feed, out, settings, sink):
 @pytest.mark.parametrize("sink", [sinks.to_keyed_table, sinks.to_snapshot])
 def test_a_batch_that_runs_again_counts_nothing_twice(spark, feed, out, settings, sink):
     counts, table = feed.stream().groupBy("kind").count(), KeyedTable(spark, out, ["kind"])
-    on_disk = replace(settings, state_on_disk=True)
-    finish(sink(counts, table, on_disk))
+    finish(sink(counts, table, settings))
     lose_last_commit(settings)
     feed.add([(3, "a")])
-    finish(sink(counts, table, on_disk))
+    finish(sink(counts, table, settings))
     assert dict(tuples(table.read())) == {"a": 2, "b": 1}
 
 
@@ -61,7 +60,7 @@ def test_streams_share_neither_a_checkpoint_nor_a_file_sink(feed, out, settings)
 
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, feed, out, settings):
     before = spark.conf.getAll
-    finish(sinks.to_folder(feed.stream(), out, replace(settings, state_on_disk=True)))
+    finish(sinks.to_folder(feed.stream(), out, settings))
     assert spark.conf.getAll == before
 
 

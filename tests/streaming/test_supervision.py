@@ -4,6 +4,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.session import scoped_settings
 from millrace.sources.counter import live_counter
 from millrace.streaming import sinks
 from millrace.streaming.progress import MetricsTable
@@ -45,10 +46,22 @@ def test_one_failure_is_reported_and_stops_the_other_streams(spark, tmp_path):
 
 def test_every_batch_gets_one_row_of_metrics(spark, tmp_path, out, settings):
     counts = Feed(spark, tmp_path / "in", "n int").add([[1], [2]]).add([[3]]).stream().groupBy("n")
-    query = sinks.to_memory(counts.count(), replace(settings, name="measured"), "complete")
-    metrics = MetricsTable(spark, out)
-    Supervisor([query], heartbeat_seconds=0.2, on_heartbeat=metrics.record).wait()
-    metrics.record([query])
+    with MetricsTable(spark, out) as metrics:
+        query = sinks.to_memory(counts.count(), replace(settings, name="measured"), "complete")
+        Supervisor([query], heartbeat_seconds=0.2, on_heartbeat=metrics.record).wait()
+        metrics.record([query])
     figures = bag(metrics.read(), "stream_name", "batch_id", "input_rows", "state_rows")
     assert figures == bag([("measured", 0, 2, 2), ("measured", 1, 1, 3)])
     assert min(values(metrics.read(), "state_memory_bytes")) > 0
+
+
+def test_no_batch_is_lost_between_two_heartbeats(spark, tmp_path, out, settings):
+    feed = Feed(spark, tmp_path / "in", "n int")
+    for number in range(6):
+        feed.add([[number]])
+    short_memory = {"spark.sql.streaming.numRecentProgressUpdates": "2"}
+    with scoped_settings(spark, short_memory), MetricsTable(spark, out) as metrics:
+        query = sinks.to_memory(feed.stream(), replace(settings, name="forgetful"))
+        Supervisor([query], heartbeat_seconds=600, on_heartbeat=metrics.record).wait()
+    assert len(query.recentProgress) <= 2
+    assert values(metrics.read(), "batch_id") == list(range(6))

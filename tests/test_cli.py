@@ -14,7 +14,9 @@ from millrace.cli import build_parser, main
 from millrace.jobs.invoices.loading import read_archive
 from millrace.jobs.invoices.records import HEADER
 from millrace.jobs.orders import sql as orders_sql
+from millrace.jobs.orders.totals import decode_totals
 from millrace.jobs.tips import sql as tips_sql
+from millrace.jobs.tips.profiles import BusinessProfiles
 from millrace.jobs.topic import sql as topic_sql
 from millrace.operators.windows import BOUNDS
 from millrace.sources.tables import ORDER_ITEMS, TIP_LOG
@@ -180,6 +182,53 @@ def test_a_stream_resumes_with_its_watermark(spark, run, tmp_path, out, command)
     assert read_folder(spark, out).count() == 1
 
 
+@pytest.mark.parametrize(
+    ("command", "column", "step"),
+    [
+        (f"tips count --mode complete {TIPS}", "tip_count", "StateStoreSave"),
+        (f"tips deduplicate --by tumbling --mode update {TIPS}", "user_id", "StreamingDeduplicate"),
+        (f"orders join-topic {ORDERS} {ITEMS}", "product_id", "StreamingSymmetricHashJoin"),
+    ],
+    ids=["count", "deduplicate", "join"],
+)
+def test_a_stateful_stream_can_be_watched_with_its_plan(run, capsys, command, column, step):
+    run(f"{command} --console --untruncated --explain --until-caught-up --state-partitions 1")
+    printed = capsys.readouterr().out
+    assert f"|{column}" in printed and step in printed
+
+
+def test_a_topic_is_copied_and_watched_five_records_at_a_time(spark, run, tmp_path, out, capsys):
+    Feed(spark, tmp_path / "in").add(map(record, range(7)))
+    topic = "--topic tips --records {tmp}/in"
+    run(f"topics copy {topic} --target {{out}} {ONCE}")
+    assert values(read_folder(spark, out), "batch_id") == [0] * 5 + [1] * 2
+    run(f"topics watch {topic} --records-per-batch 5 --until-caught-up")
+    assert {"Batch 0: 5 rows", "Batch 1: 2 rows"} <= set(capsys.readouterr().out.splitlines())
+
+
+def test_files_with_another_separator_are_loaded_and_taken_in(spark, run, tmp_path, out):
+    (tmp_path / "drops").mkdir()
+    (tmp_path / "drops" / "shop.csv").write_text(f"{HEADER}\n1;A;a,b;2;;1.5;;\n")
+    folders = "--source {tmp}/drops --target {out} --separator ;"
+    run(f"invoices load {folders}")
+    run(f"invoices take-in {folders} --quarantine {{tmp}}/broken --ledger {{tmp}}/ledger {ONCE}")
+    assert values(read_archive(spark, out), "description") == ["a,b"]
+    assert values(read_folder(spark, f"{tmp_path}/ledger"), "known_rows") == [1]
+
+
+def test_totals_are_published_and_profiles_built(spark, data, run, out, capsys):
+    to_topic = "--to-folder {out}/topics --to-topic totals --also-print"
+    run(f"orders publish-totals {ORDERS} {ITEMS} {to_topic} {ONCE}")
+    published = FolderBroker(spark, f"{out}/topics").topic("totals").read()
+    assert_matches_sql(decode_totals(published), orders_sql.ORDER_TOTALS_SQL, data)
+    assert "|order_total|" in capsys.readouterr().out
+
+    history = "--history-before 2024-03-01T00:00Z --target {out}/profiles"
+    run(f"tips profile {TIPS} {history} {ONCE} --checkpoint {{tmp}}/its-own")
+    profiles = BusinessProfiles(spark, f"{out}/profiles").read()
+    assert_matches_sql(profiles, tips_sql.BUSINESS_PROFILES_SQL, data)
+
+
 def test_a_group_that_was_taken_over_has_no_lag(spark, run, out):
     run(f"topics take-over {TIPS} --group new --commits {{tmp}}/commits --target {{tmp}}/records")
     run(f"topics lag {TIPS} --commits {{tmp}}/commits --output {{out}}")
@@ -214,9 +263,10 @@ def test_a_keyed_table_is_written_searched_and_exported(spark, run, tmp_path, ou
     run(f"tables upsert {TABLE} --source {{tmp}}/in --latest-by name")
     run(f"tables put {TABLE} --values 2 Yak")
     for condition in ("--equals 2", "--between 2 9", "--among 2 7"):
-        run(f"tables look-up {TABLE} --column id {condition} --explain")
+        run(f"tables look-up {TABLE} --column id {condition} --explain --measure")
         printed = capsys.readouterr().out
         assert "PushedFilters" in printed and "|Yak " in printed and "|Elk " not in printed
+        assert "rows and matched 1" in printed
     run(f"tables export {TABLE} --target {{out}}")
     run(f"tables export {TABLE} --target {{out}}", status=1)
     assert bag(spark.read.parquet(out)) == bag([(1, "Elk"), (2, "Yak")])
