@@ -6,7 +6,8 @@ which it has the longest common prefix.
 
 The first ``TRUNK_DIGITS`` digits make a bucket. Within it the depth adapts: a document's region is
 the shallowest subtree around it with at most ``REGION_SIZE`` leaves. A bucket that is larger than
-a region is reported as crowded, since its members do not all meet.
+a region is reported as crowded, since its members do not all meet. They do all meet its hub: the
+member that lies in the most crowded buckets, and so is closest to the text that they share.
 """
 
 from __future__ import annotations
@@ -64,12 +65,15 @@ def search(signatures: DataFrame, trees: int, store: Store) -> tuple[DataFrame,
     found = store(in_order.mapInArrow(_walk, "a bigint, b bigint, trunk bigint"))
 
     crowded = found.where(F.isnull("b")).groupBy(F.col("a").alias("id"))
-    crowds = (
+    crowds = store(
         crowded.agg(F.collect_set("trunk").alias("trunks"))
         .where(F.size("trunks") >= CROWDED_TREES)
-        .select("id", F.explode("trunks").alias("trunk"))
+        .select("id", F.size("trunks").alias("trees"), F.explode("trunks").alias("trunk"))
     )
-    return found.where(F.col("a") < F.col("b")).select("a", "b").distinct(), crowds
+    hubs = store(crowds.groupBy("trunk").agg(F.max(F.struct("trees", "id"))["id"].alias("hub")))
+    spokes = crowds.join(hubs, "trunk").select(F.least("id", "hub"), F.greatest("id", "hub"))
+    pairs = found.select("a", "b").union(spokes).where(F.col("a") < F.col("b"))
+    return pairs.distinct(), crowds.drop("trees")
 
 
 def _walk(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:

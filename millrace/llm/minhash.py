@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+from typing import TypeVar
+
 import numpy
 import pyarrow
 import xxhash
+from pyspark.sql import Column
 
 from millrace.llm.batches import scrambled
 
+Count = TypeVar("Count", int, numpy.ndarray, Column)
+
 _SHINGLES_AT_ONCE = 2048
 _COLUMNS_AT_ONCE = 4096
 # The golden ratio in 64 and in 32 bits, a common odd multiplier.
@@ -54,6 +60,11 @@ def signature(shingles: numpy.ndarray, orders: numpy.ndarray) -> numpy.ndarray:
     return (least * _GOLDEN_32 >> 24).astype(numpy.uint8)
 
 
+def is_similar(shared: Count, both_sizes: Count, needed: Fraction) -> Count:
+    """Whether two sets reach a Jaccard similarity, by their overlap and the sum of their sizes."""
+    return shared * needed.denominator >= (both_sizes - shared) * needed.numerator
+
+
 def overlap(first: numpy.ndarray, second: numpy.ndarray) -> int:
     """How many shingles two sets share."""
     merged = numpy.sort(numpy.concatenate([first, second]), kind="stable")

@@ -5,12 +5,11 @@
 3. A few candidates per document are confirmed on the full sets. That connects almost everything:
    such a sample leaves few edges between its components (Holm, King, Thorup, Zamir and Zwick,
    "Random k-out subgraph leaves only O(n/k) inter-component edges", 2019).
-4. All other candidates between components are confirmed too, and in crowded buckets each document
-   outside the largest component is compared with every member.
+4. All other candidates between components are confirmed too, and the buckets that were too
+   crowded for all their members to meet are searched exactly (see :mod:`millrace.llm.crowds`).
 
-So no candidate is dropped unless its ends are connected already, and a group of near copies costs
-in proportion to its size. Only a crowd of documents that are almost alike, and yet do not link,
-takes work that grows with its square; that work is done in tiles.
+So no plausible candidate is dropped unless its ends are connected already, and a group of near
+copies costs in proportion to its size.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-import numpy
 import pyarrow
 import xxhash
 from pyspark.sql import DataFrame
@@ -26,23 +24,21 @@ from pyspark.sql import functions as F
 
 from millrace.llm import lsh_forest
 from millrace.llm.batches import joined_bytes, text_bytes, with_results
-from millrace.llm.components import connected_components, least_reachable, with_component
+from millrace.llm.components import connected_components, with_component
+from millrace.llm.crowds import links_in_crowds
 from millrace.llm.frames import Store, broadcast_if_few, intermediate_tables, lasting, survivors
 from millrace.llm.minhash import (
+    is_similar,
     overlap,
-    overlaps,
     permutations,
     shingle_set,
     shingle_sets,
     signature,
 )
-from millrace.llm.tiles import compare_in_tiles
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 MISS_CHANCE = 1e-4
-# The most documents, and the most bytes of shingles, on one side of a tile.
-BLOCK_ROWS, BLOCK_BYTES = 512, 8 << 20
 
 
 def near_duplicates(
@@ -79,15 +75,15 @@ def near_duplicates(
         distinct = store(alike.agg(F.min("id").alias("id")))
 
         pairs, crowds = lsh_forest.search(distinct, trees, store)
-        candidates, crowds = store(_plausible(pairs, distinct, needed, digits)), store(crowds)
+        candidates = store(_plausible(pairs, distinct, needed, digits))
         involved = crowds.select("id").union(candidates.select(F.explode(F.array("a", "b"))))
         involved = texts.join(broadcast_if_few(store(involved.distinct())), "id", "semi")
-        sets = store(_with_sets(involved, shingle_words))
+        sets = _sets(involved, shingle_words, store)
 
         links = store(_confirmed(_few_per_document(candidates, similarity), sets, needed))
         components = connected_components(links, store)
         more = _confirmed(_between_components(candidates, components), sets, needed)
-        more = store(more.union(_links_in_crowds(crowds, components, sets, needed, store)))
+        more = store(more.union(links_in_crowds(crowds, components, sets, needed, store)))
         if not more.isEmpty():
             components = connected_components(links.union(more), store)
 
@@ -131,12 +127,17 @@ def _signed(texts: DataFrame, shingle_words: int, digits: int) -> DataFrame:
     ).drop("text")
 
 
-def _with_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
-    def sets(batch: pyarrow.Array) -> list[list]:
-        found = [shingle_set(text, shingle_words).tobytes() for text in batch.to_pylist()]
-        return [found, [*map(len, found)]]
+def _sets(texts: DataFrame, shingle_words: int, store: Store) -> DataFrame:
+    """The ``shingles`` and ``n_shingles`` of each id, once even if its ``row`` is repeated."""
 
-    return with_results(texts, F.col("text"), sets, "shingles binary, bytes bigint").drop("text")
+    def shingle(batch: pyarrow.Array) -> list[list]:
+        found = [shingle_set(text, shingle_words) for text in batch.to_pylist()]
+        return [[shingles.tobytes() for shingles in found], [*map(len, found)]]
+
+    sets = with_results(texts, F.col("text"), shingle, "shingles binary, n_shingles bigint")
+    sets = store(sets.drop("text").withColumn("row", F.xxhash64("id", "shingles")))
+    repeated = sets.groupBy("row").count().where("count > 1")
+    return sets if repeated.isEmpty() else store(sets.distinct())
 
 
 def _with_both_ends(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
@@ -165,10 +166,10 @@ def _plausible(pairs: DataFrame, distinct: DataFrame, needed: Fraction, digits:
 
 
 def _few_per_document(candidates: DataFrame, similarity: float) -> DataFrame:
-    """Of each document's likely candidates, the best one and two more at random."""
-    likely = candidates.where(F.col("estimate") >= similarity)
-    both_ways = likely.union(likely.select("b", "a", "estimate"))
-    orders = F.col("estimate"), F.xxhash64("a", "b"), F.hash("a", "b")
+    """Each document's best candidate, and two of its likely ones at random."""
+    both_ways = candidates.union(candidates.select("b", "a", "estimate"))
+    estimate, draws = F.col("estimate"), (F.xxhash64("a", "b"), F.hash("a", "b"))
+    orders = estimate, *(F.when(estimate >= similarity, draw) for draw in draws)
     picks = both_ways.groupBy("a").agg(F.array(*(F.max_by("b", by) for by in orders)).alias("b"))
     pairs = picks.withColumn("b", F.explode("b")).select(F.least("a", "b"), F.greatest("a", "b"))
     return pairs.toDF("a", "b").distinct()
@@ -180,58 +181,12 @@ def _between_components(pairs: DataFrame, components: DataFrame) -> DataFrame:
     return pairs.where(F.col("a_component") != F.col("b_component")).select("a", "b")
 
 
-def _similar(shared: numpy.ndarray, both_sizes: numpy.ndarray, needed: Fraction) -> numpy.ndarray:
-    return shared * needed.denominator >= (both_sizes - shared) * needed.numerator
-
-
 def _confirmed(pairs: DataFrame, sets: DataFrame, needed: Fraction) -> DataFrame:
     @F.arrow_udf("boolean")
     def linked(first: pyarrow.Array, second: pyarrow.Array) -> pyarrow.Array:
         both = zip(shingle_sets(first), shingle_sets(second), strict=True)
-        verdicts = [_similar(overlap(a, b), len(a) + len(b), needed) for a, b in both]
+        verdicts = [is_similar(overlap(a, b), len(a) + len(b), needed) for a, b in both]
         return pyarrow.array(verdicts, pyarrow.bool_())
 
     loaded = _with_both_ends(pairs, sets, "shingles")
     return loaded.where(linked.asNondeterministic()("a_shingles", "b_shingles")).select("a", "b")
-
-
-def _links_in_crowds(
-    crowds: DataFrame, components: DataFrame, sets: DataFrame, needed: Fraction, store: Store
-) -> DataFrame:
-    """Links between the components that meet in a crowded bucket.
-
-    Buckets with the same largest component are taken together, so a crowd is searched once and
-    not once per tree.
-    """
-    members = crowds.join(components, "id", "left").fillna(1, "size")
-    members = store(members.withColumn("component", F.coalesce("component", "id")))
-    buckets = members.groupBy("trunk").agg(
-        F.max(F.struct("size", "component"))["component"].alias("crowd"),
-        (F.min("component") < F.max("component")).alias("mixed"),
-    )
-    unsettled = members.join(store(buckets.where("mixed")), "trunk")
-    unsettled = store(unsettled.select("crowd", "id", "component").distinct())
-    is_outside = F.col("component") != F.col("crowd")
-    sides = F.explode(F.array_distinct(F.array(F.lit(False), is_outside)))
-    return compare_in_tiles(
-        unsettled.join(sets, "id").withColumn("is_probe", sides),
-        ["crowd"],
-        F.greatest(F.lit(1 / BLOCK_ROWS), F.least(F.col("bytes") / BLOCK_BYTES, F.lit(1))),
-        lambda probes, others: _spanning_links(probes, others, needed),
-        "a bigint, b bigint",
-        store,
-    )
-
-
-def _spanning_links(
-    probes: pyarrow.Table, members: pyarrow.Table, needed: Fraction
-) -> pyarrow.Table:
-    """As few links between components as connect all that are similar in one tile."""
-    both, firsts = pyarrow.concat_tables([probes, members]), len(probes)
-    sets = shingle_sets(both["shingles"])
-    sizes = numpy.array([*map(len, sets)])
-    names, groups = numpy.unique(both["component"].to_numpy(), return_inverse=True)
-    shared = overlaps(sets, firsts, groups)
-    probe, member = _similar(shared, sizes[:firsts, None] + sizes[firsts:], needed).nonzero()
-    roots = names[least_reachable(len(names), groups[probe], groups[firsts + member])]
-    return pyarrow.table({"a": roots, "b": names}).filter(roots != names)

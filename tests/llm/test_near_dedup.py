@@ -5,13 +5,14 @@ from random import Random
 
 import numpy
 
-from millrace.llm import lsh_forest, near_dedup, queries, sql
+from millrace.llm import crowds, lsh_forest, queries, sql
 from millrace.llm.minhash import permutations, shingle_set, signature
 from millrace.llm.near_dedup import near_duplicates
+from millrace.llm.tiles import compare_in_tiles
 from tests.llm import brute_force
 from tests.llm.texts import TRICKY_TEXTS, edited, prose, words
 from tests.support.oracle import assert_matches_sql
-from tests.support.rows import bag, frame
+from tests.support.rows import bag, frame, values
 
 
 def test_the_groups_of_a_corpus_are_those_of_comparing_all_pairs(spark, corpus):
@@ -20,7 +21,7 @@ def test_the_groups_of_a_corpus_are_those_of_comparing_all_pairs(spark, corpus):
 
 
 def test_no_link_is_lost_in_crowds_chains_or_at_the_threshold(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 200)
+    monkeypatch.setattr(crowds, "BLOCK_ROWS", 200)
     original, passage, road = prose(1, 120), prose(2, 80), words(3, 500)
     texts = [edited(original, 2 + seed % 2, seed) for seed in range(900)]
     texts += [f"{passage} {prose(seed, 5 + seed % 40)}" for seed in range(1000, 1300)]
@@ -34,6 +35,23 @@ def test_no_link_is_lost_in_crowds_chains_or_at_the_threshold(spark, monkeypatch
     assert bag(near_duplicates(documents, shingle_words=4)) == bag(expected)
 
 
+def test_crowds_around_one_text_are_settled_without_comparing_their_members(spark, monkeypatch):
+    probes = []
+
+    def counting(rows, *arguments):
+        probes.append(rows.where("is_probe").count())
+        return compare_in_tiles(rows, *arguments)
+
+    monkeypatch.setattr(crowds, "compare_in_tiles", counting)
+    # These link with their template and not with each other; those below link with nothing.
+    texts = [prose(1, 103), *(f"{prose(1, 103)} {prose(seed, 15)}" for seed in range(10, 1010))]
+    texts += [f"{prose(2, 103)} {prose(seed, 20)}" for seed in range(2000, 3000)]
+    documents = frame(spark, "doc_id bigint, text string", enumerate(texts))
+    found = near_duplicates(documents, shingle_words=4)
+    assert values(found, "component_id") == [0] * 1001 + list(range(1001, 2001))
+    assert sum(probes) < 100
+
+
 def test_odd_rows_each_get_a_verdict(odd_documents):
     found = near_duplicates(odd_documents.withColumnRenamed("doc_id", "no"), id_column="no")
     least, greatest = -(2**63), 2**63 - 1
