@@ -166,9 +166,10 @@ def _votes(toxic_share: float) -> numpy.ndarray:
 def _telling_terms(
     vocabulary: DataFrame, votes: numpy.ndarray, max_terms: int
 ) -> list[tuple[str, bool]]:
-    """The likeliest words and stems, best first, and whether each is a stem.
+    """The likeliest words and stems, and whether each is a stem.
 
-    A stem is judged without its most toxic word, so that it cannot ride on that word alone.
+    A stem is judged without its most toxic word, so that it cannot ride on that word alone. Words
+    come first and short stems last, so that a mention counts for its most specific term.
     """
     letters = F.length("word")
     words = vocabulary.where(letters.between(_SHORTEST_TERM, _LONGEST_TERM))
@@ -182,7 +183,8 @@ def _telling_terms(
     both = words.withColumn("is_stem", F.lit(False)).union(stems.withColumn("is_stem", F.lit(True)))
     odds = _ANY_WORD + F.col("toxic") * float(votes[0]) + F.col("clean") * float(votes[1])
     best = both.where(odds > math.log(1 / 4)).orderBy(odds.desc(), "word", "is_stem")
-    return [(row.word, row.is_stem) for row in best.limit(max_terms).collect()]
+    chosen = [(row.word, row.is_stem) for row in best.limit(max_terms).collect()]
+    return sorted(chosen, key=lambda term: (term[1], -len(term[0]) * term[1]))
 
 
 def _form_counts(sample: DataFrame, matcher: Matcher) -> numpy.ndarray:
