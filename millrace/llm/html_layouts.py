@@ -53,7 +53,7 @@ class _Layout:
         tag, usual_class = _PARTS[name]
         if self._random.random() >= self._share_marked:
             return f"<div>{inner}</div>"
-        named = f'<div class="{usual_class}">{inner}</div>'
+        named = f'<div class="{usual_class}">{inner}<div>{self._links(8)}</div></div>'
         return self._random.choice([f"<{tag}>{inner}</{tag}>", named])
 
     def _words(self, fewest: int, most: int) -> str:
@@ -104,7 +104,8 @@ class _Layout:
 
     def _main(self, template: str, text: str) -> str:
         self.main_blocks.append(text)
-        return template.format(text)
+        linked = int(len(text) * self._random.choice([0, 0, 0, 0, 0.1, 0.3, 0.6]))
+        return template.format(f"<a>{text[:linked]}</a>{text[linked:]}")
 
     def _article(self) -> str:
         random = self._random
@@ -117,6 +118,7 @@ class _Layout:
                 [("{}", paragraph, 1, 150)] * 8
                 + [
                     ("{}", "<h2>{}</h2>", 1, 8),
+                    ("<section>{}</section>", paragraph, 2, 150),
                     ("<blockquote>{}</blockquote>", "<p>{}</p>", 1, 40),
                     ("<ul>{}</ul>", "<li>{}</li>", 3, 15),
                     ("<table><tr>{}</tr></table>", "<td>{}</td>", 3, 4),

@@ -26,13 +26,14 @@ from millrace.llm.html_tree import (
 )
 from millrace.llm.training import minimize, sigmoid
 
-# Where the page's own markup puts a node.
-UNMARKED, IN_ARTICLE, BESIDE_ARTICLE, IN_FURNITURE = range(4)
+# Where the page's own markup puts a node. A wrapper holds the article, and perhaps menus too.
+_ZONES = range(5)
+UNMARKED, IN_ARTICLE, IN_WRAPPER, BESIDE_ARTICLE, IN_FURNITURE = _ZONES
 
 _KIND_COUNT = BOX + 1
-# Each feature has a weight for each of up to this many values.
+# In each zone, each feature has a weight for each of up to this many values.
 _VALUES = 16
-_FEATURES = 10
+_FEATURES = 11
 
 
 def zones(forest: Forest) -> numpy.ndarray:
@@ -52,17 +53,18 @@ def zones(forest: Forest) -> numpy.ndarray:
     is_slight = (claims == NAMED_ARTICLE) & (3 * held < forest.page_max(held))
     strength = claims * ((claims <= ARTICLE) & ~is_furniture & ~is_slight)
     strongest = forest.page_max(strength)
+    is_beside = ~forest.inherited(strength == strongest)
     return numpy.select(
-        [is_furniture, strongest == 0, forest.inherited(strength == strongest)],
-        [IN_FURNITURE, UNMARKED, IN_ARTICLE],
-        BESIDE_ARTICLE,
+        [is_furniture, strongest == 0, is_beside, strongest == ARTICLE],
+        [IN_FURNITURE, UNMARKED, BESIDE_ARTICLE, IN_ARTICLE],
+        IN_WRAPPER,
     )
 
 
 def node_features(forest: Forest) -> numpy.ndarray:
     """For each node, the numbers of the weights that apply to it.
 
-    The shape of the text has weights of its own where the markup says nothing.
+    The whole shape of the text counts where the markup says nothing, and its links in a wrapper.
     """
     kinds, parents = forest.kinds, forest.parents
     plain = forest.chars - forest.link_chars
@@ -72,6 +74,7 @@ def node_features(forest: Forest) -> numpy.ndarray:
     holders = numpy.where(kinds[parents] == PARAGRAPH, parents[parents], parents)
     is_prose = (zone != IN_FURNITURE) & (kinds[parents] != TITLE)
     prose = numpy.bincount(holders, plain * is_prose, len(kinds))
+    prose_blocks = numpy.bincount(holders, is_prose & (plain > forest.link_chars), len(kinds))
     has_most_prose = (prose > 0) & (prose == forest.page_max(prose))
     is_title = (kinds == TITLE) & (forest.gathered(plain) > 0)
     has_title = numpy.bincount(parents, is_title, len(kinds)) > 0
@@ -84,8 +87,9 @@ def node_features(forest: Forest) -> numpy.ndarray:
     has_mark[kinds == TEXT] = ["©" in block for block in forest.blocks]
 
     shape = [
-        numpy.where(kinds == TEXT, _KIND_COUNT + kinds[parents], kinds),
         numpy.ceil(4 * forest.gathered(forest.link_chars) / numpy.maximum(chars, 1)),
+        numpy.where(kinds == TEXT, _KIND_COUNT + kinds[parents], kinds),
+        numpy.where(kinds == BOX, numpy.ceil(numpy.log2(prose_blocks + 1)) + 1, 0),
         numpy.log2(chars + 1) // 1.5,
         numpy.ceil(5 * chars / numpy.maximum(forest.page_max(chars), 1)),
         is_in_prose + 2 * forest.inherited(has_title) + 4 * forest.page_max(has_title),
@@ -95,8 +99,9 @@ def node_features(forest: Forest) -> numpy.ndarray:
         has_mark,
     ]
     values = numpy.minimum(numpy.column_stack([zone, *shape]), _VALUES - 1).astype(numpy.int64)
-    values[zone != UNMARKED, 1:] = _VALUES + zone[zone != UNMARKED, None]
-    return values + 2 * _VALUES * numpy.arange(_FEATURES)
+    values[zone != UNMARKED, 2:] = 0
+    values[(zone != UNMARKED) & (zone != IN_WRAPPER), 1] = 0
+    return values + _VALUES * (numpy.arange(_FEATURES) + _FEATURES * zone[:, None])
 
 
 @dataclass(frozen=True)
@@ -153,7 +158,7 @@ def fit_content_model(forest: Forest, is_content: numpy.ndarray, ridge: float) -
     features, edges, is_child = node_features(forest), _edge_kinds(forest), forest.depths > 0
     seen = numpy.zeros((len(states), 2, 2))
     seen[numpy.arange(len(states)), states[forest.parents], states] = 1
-    weight_count, table_shape = 2 * _VALUES * _FEATURES, (_KIND_COUNT**2, 2, 2)
+    weight_count, table_shape = len(_ZONES) * _FEATURES * _VALUES, (_KIND_COUNT**2, 2, 2)
     table_cells = (4 * edges[is_child, None] + numpy.arange(4)).ravel()
 
     def unpacked(point: numpy.ndarray) -> ContentModel:

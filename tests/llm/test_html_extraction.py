@@ -37,6 +37,7 @@ PAGES = {
         f"<div>{LINKS}</div><div>{STORY}</div><div><h3>More</h3>{LINKS}</div><div>© Site</div>",
         STORY_TEXT,
     ),
+    "bare links within main": (f"<main><div>{LINKS}</div>{STORY}</main>", STORY_TEXT),
     "a form around the page": (f"<form><nav>{LINKS}</nav><main>{STORY}</main></form>", STORY_TEXT),
     "nothing but a story": (STORY, STORY_TEXT),
     "one short paragraph": ("<html><body><p>Hello there</p></body></html>", "Hello there"),
