@@ -13,7 +13,7 @@ from millrace.operators.ordering import latest_per_key
 from millrace.plans.pushdown import measure_scan
 from millrace.session import MIB
 from millrace.storage import compaction
-from millrace.storage.keyed import CassandraTable, FolderStore, UpsertTable
+from millrace.storage.keyed import CassandraTable, FolderStore, KeyedTable, UpsertTable
 
 _PARENT = "a folder with one sub-folder per partition"
 _BACKUP = "a folder outside it that takes the replaced files"
@@ -33,6 +33,7 @@ def add_commands(commands: Action) -> None:
     parser.add_argument("--values", nargs="+", required=True, help="in the order of the columns")
     add_command(commands, look_up, _add_condition, _add_table, add_report)
     add_command(commands, export, _add_table, target="a Parquet folder that does not exist yet")
+    add_command(commands, superseded, folder="the folder of a keyed table")
 
     parser = add_command(commands, compact, _add_size, folder="a flat folder", backup=_BACKUP)
     parser.add_argument(
@@ -79,6 +80,12 @@ def export(spark: SparkSession, given: Namespace) -> None:
     tables.export(_table(spark, given), given.target)
 
 
+def superseded(spark: SparkSession, given: Namespace) -> None:
+    """List the folders of a keyed table that no new reader needs, for a retention job."""
+    for folder in KeyedTable(spark, given.folder, keys=[]).superseded():
+        print(folder)
+
+
 def compact(spark: SparkSession, given: Namespace) -> None:
     """Rewrite the small files of a Parquet folder as few large ones."""
     size = given.file_mib * MIB

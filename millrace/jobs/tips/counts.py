@@ -53,7 +53,8 @@ def rank_businesses(
     """Keep each window's leading businesses in a table keyed by :data:`RANKING_KEYS`.
 
     Counts only grow, so the new leaders are among the stored ones and the leaders of the counts
-    that the batch changed. The full counts never leave the stream's state.
+    that the batch changed. The full counts never leave the stream's state, and the scan of the
+    table skips the windows before the batch's first.
     """
     tips = select_tips(records, "business_id", "received_at").dropna()
     counts = count_per_window(tips, "received_at", windows, "tip_count", ["business_id"])
@@ -64,7 +65,9 @@ def rank_businesses(
 
     def rerank(batch: Batch) -> None:
         with cached(leaders(batch.rows)) as risen:
-            stored = matching(ranking.read(), risen, ["window_start"])
+            [since] = risen.agg(F.min(F.unix_micros("window_start"))).first()
+            is_recent = F.col("window_start") >= F.timestamp_micros(F.lit(since).cast("bigint"))
+            stored = matching(ranking.read().where(is_recent), risen, ["window_start"])
             contenders = risen.unionByName(stored).groupBy(*BOUNDS, "business_id")
             latest = contenders.agg(F.max("tip_count").alias("tip_count"))
             ranking.upsert(leaders(latest), batch.tag)

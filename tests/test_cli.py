@@ -270,6 +270,9 @@ def test_a_keyed_table_is_written_searched_and_exported(spark, run, tmp_path, ou
     run(f"tables export {TABLE} --target {{out}}")
     run(f"tables export {TABLE} --target {{out}}", status=1)
     assert bag(spark.read.parquet(out)) == bag([(1, "Elk"), (2, "Yak")])
+    KeyedTable(spark, f"{tmp_path}/store/zoo/animals", ["id"]).consolidate()
+    run("tables superseded --folder {tmp}/store/zoo/animals")
+    assert capsys.readouterr().out.count("/layer=") == 2
 
 
 def test_folders_are_compacted(spark, run, tmp_path):
