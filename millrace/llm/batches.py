@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 2 << 20
 # For work that is done once per distinct word of a slice, and so gains from larger ones.
 WIDE_SLICE_BYTES = 16 << 20
+MEMO_BYTES = 8 << 20
 
 
 def unused_name() -> str:
@@ -121,6 +122,28 @@ def distinct_parts(content: numpy.ndarray, offsets: numpy.ndarray, cuts: numpy.n
     return Parts(distinct, parts.indices.to_numpy(), numpy.searchsorted(starts, offsets))
 
 
+class Memo:
+    """Keeps what a function gives for the first ``MEMO_BYTES`` of words that a task meets."""
+
+    def __init__(self, kind: pyarrow.DataType) -> None:
+        self._words, self._results = pyarrow.array([], pyarrow.string()), pyarrow.array([], kind)
+
+    def get(
+        self, distinct: pyarrow.StringArray, compute: Callable[[pyarrow.Array], pyarrow.Array]
+    ) -> pyarrow.Array:
+        """The result for each of some distinct words; ``compute`` gets only the new ones."""
+        met = pyarrow.compute.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = numpy.full(len(distinct), -1)
+        places[met[met >= 0]] = numpy.flatnonzero(met >= 0)
+        results, new = self._results, distinct.filter(places < 0)
+        if len(new):
+            places[places < 0] = len(results) + numpy.arange(len(new))
+            results = pyarrow.concat_arrays([results, compute(new)])
+            if self._words.nbytes + new.nbytes <= MEMO_BYTES:
+                self._words, self._results = pyarrow.concat_arrays([self._words, new]), results
+        return results.take(places)
+
+
 def scrambled(values: numpy.ndarray) -> numpy.ndarray:
     """A one-to-one hash of 64-bit integers, with the constants of SplitMix64."""
     values = values.astype(numpy.uint64)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Encoding, Tokenizer
 
 from millrace.llm.batches import (
-    WIDE_SLICE_BYTES,
+    Memo,
     bounded_slices,
     distinct_parts,
     joined_bytes,
@@ -38,6 +38,8 @@ OVERLAP_CHARS = 256
 # How far a word pattern may look beyond its match, as for "'ll" or for space before a word.
 _LOOKAHEAD_CHARS = 4
 _BYTES_PER_CALL = 1 << 17
+# How a byte-level vocabulary writes a space.
+_SPACE = "Ġ"
 
 
 def count_tokens(
@@ -61,15 +63,17 @@ def count_tokens(
     added = [token["content"] for token in settings["added_tokens"]]
     guard_chars = max(map(len, added), default=0) + _LOOKAHEAD_CHARS
     counter = _Counter(
-        definition, chunk_chars, overlap_chars, guard_chars, _splits_before_spaces(settings)
-    )
-    return with_results(
-        documents, valid_text(text_column), counter.count, "n_tokens bigint", WIDE_SLICE_BYTES
+        definition, chunk_chars, overlap_chars, guard_chars, _has_plain_words(settings)
     )
+    return with_results(documents, valid_text(text_column), counter.count, "n_tokens bigint")
+
 
+def _has_plain_words(settings: dict) -> bool:
+    """Whether the byte-level pattern alone splits words, as far as letters and spaces go.
 
-def _splits_before_spaces(settings: dict) -> bool:
-    """Whether a text may be cut before any space after a visible character, as byte-level ones."""
+    A word then ends at any space after a visible character, and a run of ASCII letters is one
+    word together with the space before it.
+    """
     splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
     return (
         settings["normalizer"] is None
@@ -77,6 +81,7 @@ def _splits_before_spaces(settings: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(" " in token["content"] or token["rstrip"] for token in added)
+        and not any(token["content"].isalpha() for token in added)
     )
 
 
@@ -104,7 +109,7 @@ class _Counter:
     chunk_chars: int
     overlap_chars: int
     guard_chars: int
-    splits_before_spaces: bool
+    has_plain_words: bool
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -115,6 +120,10 @@ class _Counter:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _memo(self) -> Memo:
+        return Memo(pyarrow.int64())
+
     def count(self, texts: pyarrow.Array) -> list[numpy.ndarray]:
         is_huge = pyarrow.compute.utf8_length(texts).to_numpy() > self.chunk_chars
         counts = numpy.zeros(len(texts), numpy.int64)
@@ -124,13 +133,24 @@ class _Counter:
 
     def _count_single_chunks(self, texts: pyarrow.Array) -> numpy.ndarray:
         """Where the tokenizer allows it, a word that many texts use is encoded only once."""
-        if not self.splits_before_spaces:
+        if not self.has_plain_words:
             return self._lengths(texts)
         content, offsets = joined_bytes(texts)
         after_visible = (content[:-1] > 0x20) & (content[:-1] < 0x7F)
         cuts = numpy.flatnonzero(after_visible & (content[1:] == 0x20)) + 1
         words = distinct_parts(content, offsets, cuts)
-        return numpy.diff(offsets_of(self._lengths(words.distinct)[words.uses])[words.offsets])
+        lengths = self._memo.get(words.distinct, self._count_words).to_numpy()
+        return numpy.diff(offsets_of(lengths[words.uses])[words.offsets])
+
+    def _count_words(self, words: pyarrow.Array) -> pyarrow.Array:
+        """What is known to be one word goes straight to the model, which is much faster."""
+        is_plain = pyarrow.compute.match_substring_regex(words, "^ [A-Za-z]+$")
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        plain = pyarrow.compute.replace_substring(words.filter(is_plain), " ", _SPACE)
+        lengths = numpy.zeros(len(words), numpy.int64)
+        lengths[is_plain] = [*map(len, map(self._tokenizer.model.tokenize, plain.to_pylist()))]
+        lengths[~is_plain] = self._lengths(words.filter(~is_plain))
+        return pyarrow.array(lengths)
 
     def _lengths(self, texts: pyarrow.Array) -> numpy.ndarray:
         encode = self._tokenizer.encode_batch_fast
