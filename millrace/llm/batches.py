@@ -16,8 +16,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
-# For work that is done once per distinct word of a slice, and so gains from larger ones.
-WIDE_SLICE_BYTES = 16 << 20
 MEMO_BYTES = 8 << 20
 
 
@@ -37,11 +35,7 @@ def text_bytes(column: str) -> Column:
 
 
 def with_results(
-    rows: DataFrame,
-    text: Column,
-    compute: Callable[[pyarrow.Array], Sequence],
-    schema: str,
-    slice_bytes: int = SLICE_BYTES,
+    rows: DataFrame, text: Column, compute: Callable[[pyarrow.Array], Sequence], schema: str
 ) -> DataFrame:
     """Add the columns of ``schema``, which replace any of the same name.
 
@@ -53,10 +47,11 @@ def with_results(
 
     def results(batches: Iterator[pyarrow.Array]) -> Iterator[pyarrow.Array]:
         for batch in batches:
-            for texts in bounded_slices(batch, slice_bytes):
+            for texts in bounded_slices(batch, SLICE_BYTES):
                 typed = zip(compute(texts), fields, strict=True)
                 arrays = [pyarrow.array(values, field.type) for values, field in typed]
                 yield pyarrow.StructArray.from_arrays(arrays, fields=fields)
+            _release_memory()
 
     # The mark keeps the optimizer from running the function a second time for a filter.
     computed = F.arrow_udf(results, columns).asNondeterministic()
@@ -65,6 +60,12 @@ def with_results(
     return rows.withColumn(held, computed(text)).withColumns(unpacked).drop(held)
 
 
+def _release_memory() -> None:
+    """Workers are reused, and would carry what their allocators hoard into all later stages."""
+    pyarrow.default_memory_pool().release_unused()
+    pyarrow.system_memory_pool().release_unused()
+
+
 def bounded_slices(texts: pyarrow.Array, slice_bytes: int) -> Iterator[pyarrow.Array]:
     """Runs of whole texts; each has at most ``slice_bytes`` besides its last text."""
     offsets = offsets_of(pyarrow.compute.binary_length(texts).to_numpy())

@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding of whole batches, with the ids that the library gives.
 
-No piece reaches from one word into the next, so the text that a batch indexes is its distinct
-words, laid end to end. The ``sentencepiece`` package is used only to normalize text.
+No piece reaches from one word into the next, so the text that a batch indexes is the words that
+are new to its task, laid end to end. The ``sentencepiece`` package only normalizes text.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.batches import (
     SLICE_BYTES,
-    WIDE_SLICE_BYTES,
+    Memo,
     Parts,
     bounded_slices,
     distinct_parts,
@@ -53,7 +53,7 @@ def encode_pieces(
         return [ids, ids.value_lengths(), *checks]
 
     schema = "piece_ids array<int>, n_pieces bigint" + (", round_trip boolean" if verify else "")
-    return with_results(documents, valid_text(text_column), encode, schema, WIDE_SLICE_BYTES)
+    return with_results(documents, valid_text(text_column), encode, schema)
 
 
 def decode_pieces(
@@ -87,12 +87,14 @@ class Encoder:
     def _normalizer(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self._model_file)
 
+    @cached_property
+    def _memo(self) -> Memo:
+        return Memo(pyarrow.list_(pyarrow.int32()))
+
     def encode(self, texts: pyarrow.Array) -> pyarrow.ListArray:
         """The ids of each text."""
         words = self._words(texts)
-        blocks = [*map(self._encode_words, bounded_slices(words.distinct, _INDEXED_BYTES))]
-        known = pyarrow.chunked_array(blocks, pyarrow.list_(pyarrow.int32())).combine_chunks()
-        used = known.take(words.uses)
+        used = self._memo.get(words.distinct, self._encode_words).take(words.uses)
         return pyarrow.ListArray.from_arrays(used.offsets.take(words.offsets), used.values)
 
     def _words(self, texts: pyarrow.Array) -> Parts:
@@ -104,6 +106,10 @@ class Encoder:
         return distinct_parts(content, offsets, numpy.flatnonzero(is_space[1:] > is_space[:-1]) + 1)
 
     def _encode_words(self, words: pyarrow.Array) -> pyarrow.ListArray:
+        blocks = bounded_slices(words, _INDEXED_BYTES)
+        return pyarrow.concat_arrays([*map(self._encode_block, blocks)])
+
+    def _encode_block(self, words: pyarrow.Array) -> pyarrow.ListArray:
         codes, offsets = joined_code_points(words)
         codes = numpy.where(codes == 0x20, ord(SPACE), codes)
         pieces, starts = self._lattice.best_path(codes)
