@@ -7,17 +7,22 @@ stage a null text counts as an empty one, and an empty table stays empty.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.llm.exact_dedup import drop_exact_duplicates
-from millrace.llm.frames import intermediate_tables, lasting
 from millrace.llm.mixing import mix
 from millrace.llm.near_dedup import drop_near_duplicates
 from millrace.llm.pieces import encode_pieces
 from millrace.llm.queries import DOCUMENTS, SOURCE_WEIGHTS, piece_model, toxicity_model
 from millrace.llm.toxicity import drop_toxic
+from millrace.storage.filesystem import FileSystem
+from millrace.storage.folders import save
+from millrace.storage.workspace import shared_root
+
+log = logging.getLogger(__name__)
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -60,10 +65,16 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, each written as Parquet and read again."""
-    docs = DOCUMENTS.read(spark, sf_dir)
-    *earlier, last = (stage for _, stage in STAGES)
-    with intermediate_tables(spark) as store:
-        for stage in earlier:
-            docs = store(stage(spark, docs, sf_dir))
-        return lasting(last(spark, docs, sf_dir))
+    """Apply all stages to the folder's documents, each written as Parquet and read again.
+
+    A stage's files in the shared folder are removed once the next stage has written its own.
+    """
+    files, docs, previous = FileSystem(spark), DOCUMENTS.read(spark, sf_dir), None
+    for name, stage in STAGES:
+        folder = files.new_folder(shared_root(spark), f"corpus-{name}")
+        docs = save(stage(spark, docs, sf_dir), f"{folder}/rows")
+        log.info("stage %s has written %d rows", name, docs.count())
+        if previous:
+            files.discard(previous)
+        previous = folder
+    return docs
