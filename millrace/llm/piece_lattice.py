@@ -2,7 +2,7 @@
 
 All occurrences of a piece are one range of the suffix array, so two binary searches per piece give
 every edge. The edges are sorted by position and relaxed from left to right. A place that no edge
-spans ends a segment, and all segments advance side by side.
+spans ends a segment, and all segments advance side by side, one column at a time.
 
 For a unigram model an edge wins by its score, as in Viterbi's algorithm. For a BPE model it wins
 if BPE would leave it and the piece before it as they are. Exactly one path has only such pairs,
@@ -12,8 +12,7 @@ and it is the one that merging gives (Berglund and van der Merwe, "Formalizing B
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import pairwise
 
 import numpy
@@ -25,9 +24,8 @@ from millrace.llm.piece_model import BPE, NORMAL, UNKNOWN, PieceModel
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_PAIRS = 2_097_143
 _NEVER = numpy.float32(-numpy.inf)
-
-# The starts, ends and pieces of the edges that begin equally far into their segments.
-_Step = tuple[numpy.ndarray, numpy.ndarray, numpy.ndarray]
+# Beyond this many letters so few segments are left that going edge by edge is faster.
+_SHARED_COLUMNS = 4096
 
 
 def suffix_array(letters: numpy.ndarray, depth: int) -> numpy.ndarray:
@@ -95,12 +93,9 @@ class Lattice:
         columns = columns.astype(numpy.min_scalar_type(columns.max()))[starts]
         order = numpy.argsort(columns, kind="stable")
         starts, ends, pieces = starts[order], ends[order], pieces[order]
-        steps = (
-            (starts[low:high], ends[low:high], pieces[low:high])
-            for low, high in pairwise(offsets_of(numpy.bincount(columns)))
-        )
         last_piece = numpy.full(len(reach), self.unknown, numpy.int32)
-        (self._relax_by_merges if self._merges else self._relax_by_scores)(steps, last_piece)
+        relax = self._relax_by_merges if self._merges else self._relax_by_scores
+        relax(numpy.stack([starts, ends, pieces]), offsets_of(numpy.bincount(columns)), last_piece)
 
         is_boundary = is_cut.copy()
         reached = places[is_cut][1:]
@@ -127,18 +122,35 @@ class Lattice:
             numpy.pad(pieces, (0, len(unknown)), constant_values=self.unknown),
         )
 
-    def _relax_by_scores(self, steps: Iterator[_Step], last_piece: numpy.ndarray) -> None:
+    def _relax_by_scores(
+        self, edges: numpy.ndarray, columns: numpy.ndarray, last_piece: numpy.ndarray
+    ) -> None:
+        """``edges`` has their starts, ends and pieces, and ``columns`` where each column begins."""
         best = numpy.full(len(last_piece), -numpy.inf)
-        for column, (starts, ends, pieces) in enumerate(steps):
-            scores = self._scores[pieces] + (best[starts] if column else 0)
+        for low, high in pairwise(columns):
+            starts, ends, pieces = edges[:, low:high]
+            scores = self._scores[pieces] + (best[starts] if low else 0)
             wins = scores > best[ends]
             best[ends[wins]], last_piece[ends[wins]] = scores[wins], pieces[wins]
 
-    def _relax_by_merges(self, steps: Iterator[_Step], last_piece: numpy.ndarray) -> None:
-        for starts, ends, pieces in steps:
+    def _relax_by_merges(
+        self, edges: numpy.ndarray, columns: numpy.ndarray, last_piece: numpy.ndarray
+    ) -> None:
+        columns = columns[:_SHARED_COLUMNS]
+        for low, high in pairwise(columns):
+            starts, ends, pieces = edges[:, low:high]
             wins = self._merges.stay_apart(last_piece[starts], pieces)
             last_piece[ends[wins]] = pieces[wins]
 
+        @cache
+        def stay_apart(left: int, right: int) -> bool:
+            return self._merges.stay_apart(numpy.array([left]), numpy.array([right])).item()
+
+        last = memoryview(last_piece)
+        for start, end, piece in zip(*map(memoryview, edges[:, columns[-1] :]), strict=True):
+            if stay_apart(last[start], piece):
+                last[end] = piece
+
 
 class _Merges:
     """How BPE builds each piece from its letters, which tells whether two pieces stay apart."""

@@ -7,11 +7,11 @@ import pyarrow
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from millrace.llm import piece_model, queries
+from millrace.llm import batches, piece_model, queries
 from millrace.llm.piece_lattice import suffix_array
 from millrace.llm.piece_model import read_piece_model
 from millrace.llm.pieces import Decoder, Encoder, decode_pieces, encode_pieces
-from tests.llm.texts import ODD_ROWS, TRICKY_TEXTS
+from tests.llm.texts import ODD_ROWS, TRICKY_TEXTS, prose
 from tests.support.rows import tuples
 
 
@@ -53,6 +53,7 @@ def test_any_run_of_pieces_is_encoded_as_the_library_does(model):
     draw, known = Random(0), model.pieces[259:]
     texts = ["".join(draw.choices(known[: 3**n], k=12)) for n in range(2, 11) for _ in range(400)]
     texts += [*TRICKY_TEXTS, *(" " * count + "a" for count in range(40))]
+    texts += ["a" * 50_000, " " * 9000, "".join(draw.choices("acgt", k=20_000))]
     assert Encoder(model).encode(pyarrow.array(texts)).to_pylist() == library(model).encode(texts)
 
 
@@ -99,3 +100,11 @@ def test_a_model_with_further_rules_is_refused(tmp_path):
         written_model(tmp_path / "own.model", piece_model.BPE, {"a": 0}, piece_model.USER_DEFINED)
     with pytest.raises(ValueError, match="one word into the next"):
         written_model(tmp_path / "phrases.model", piece_model.BPE, {"a▁b": 0})
+
+
+def test_a_full_memo_changes_no_encoding(model, monkeypatch):
+    monkeypatch.setattr(batches, "MEMO_BYTES", 3000)
+    encoder = Encoder(model)
+    for seed in (0, 1, 2, 0, 2, 3):
+        texts = [prose(seed, 100), ""]
+        assert encoder.encode(pyarrow.array(texts)).to_pylist() == library(model).encode(texts)
