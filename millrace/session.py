@@ -20,6 +20,9 @@ SESSION_SETTINGS = {
     # Unlike Spark's default encoding, this one has statistics by which a time filter skips data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
+    # Each stream would otherwise compile the same code again and start Python workers of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 # Lets a task write a few partition folders side by side instead of sorting its rows first.
 CONCURRENT_WRITERS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}

@@ -25,9 +25,6 @@ def session(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
-        # Hundreds of short streams would otherwise each compile the same generated code again.
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     # Four threads, and a second attempt for a task that fails.
     spark = build_session("millrace tests", "local[4,2]", settings)
