@@ -5,7 +5,7 @@ import pytest
 from millrace.operators.windows import Windows, count_per_window, tag_windows, with_watermark
 from millrace.storage.folders import read_folder
 from millrace.streaming import sinks
-from millrace.streaming.progress import batch_metrics
+from millrace.streaming.progress import BatchLog
 from tests.support.rows import at, bag, frame
 from tests.support.streams import Feed, finish, state_rows
 
@@ -55,5 +55,6 @@ def test_rows_that_are_filtered_out_still_advance_the_watermark(spark, tmp_path,
     feed = Feed(spark, tmp_path / "in", "t timestamp, wanted boolean")
     marked = with_watermark(feed.stream(), "t", timedelta(minutes=1))
     feed.add([(at(0), True), (at(600), False)])
-    query = finish(sinks.to_parquet(marked.where("wanted").distinct(), out, settings))
-    assert batch_metrics(query)[-1]["watermark"] == at(540)
+    with BatchLog(spark) as heard:
+        query = finish(sinks.to_parquet(marked.where("wanted").distinct(), out, settings))
+        assert heard.new_batches(query)[-1]["watermark"] == at(540)

@@ -82,7 +82,8 @@ def test_dropped_lines_are_enriched_and_totalled(spark, run, drop, tmp_path, out
     run(revenue, status=1)
     run(revenue + " --checkpoint {tmp}/its-own --metrics {tmp}/metrics")
     assert values(KeyedTable(spark, f"{out}/revenue", ["country"]).read(), "revenue") == [3]
-    assert values(read_folder(spark, f"{tmp_path}/metrics"), "input_rows") == [1]
+    # The source reads lines, so its input is the header and the record.
+    assert values(read_folder(spark, f"{tmp_path}/metrics"), "input_rows") == [2]
 
 
 def test_a_failure_is_logged_and_gives_a_non_zero_status(run, caplog):
