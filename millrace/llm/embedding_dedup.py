@@ -1,8 +1,9 @@
 """Near duplicates by the cosine of embeddings, found with an inverted multi-index.
 
-Equal vectors are folded into one. Every vector is then filed in its cell and sent to the cells
-that it visits, where the cosines are verified in tiles. A tile returns a count and one link per
-vector, never its pairs. How far the traversal goes is set by a measurement against brute force.
+Equal vectors are folded into one. Every vector is then filed in its cell, and its cosines with the
+cells that it visits are verified. The cells with one first code form a strip, which is handled in
+tiles; a tile returns a count and one link per vector, never its pairs. How far the traversal goes
+is set by a measurement against brute force.
 
 A large group of near copies would still need all its cosines. So the densest clumps get a core:
 a ball in which the triangle inequality proves that all vectors link with each other. Its members
@@ -44,12 +45,14 @@ TARGET_RECALL = 0.98
 MAX_SAMPLE_ROWS = 65_536
 # The grid gets so fine that a cell holds about this many vectors of the largest group.
 CELL_ROWS = 32
-BLOCK_ROWS = 1024
+# The most components of all vectors on one side of a tile.
+BLOCK_VALUES = 1 << 22
 # So many vectors of the sample are held against all rows to measure recall.
 RECALL_QUERIES = 512
-# A clump gets a core if it has so many members among so many vectors of the sample.
-_CORE_MEMBERS, _CORE_SAMPLE_ROWS = 16, 4096
-_SAMPLE_ROWS_PER_CODE = 32
+# So many vectors of the sample try out the grid, and a clump with so many of them gets a core.
+_TRIAL_ROWS, _CORE_MEMBERS = 4096, 16
+_FEWEST_FITTED_ROWS, _SAMPLE_ROWS_PER_CODE = 1024, 32
+_COSINES_AT_ONCE = 1 << 20
 _SLACK_STEP = 1 / 1024
 
 
@@ -166,17 +169,18 @@ def fit_index(
     sizes = vectors.groupBy("group", "length").count()
     largest = sizes.agg(F.max(F.struct("count", "length"))).first()[0]
     if largest is None:
-        return Index(fit_grid(numpy.eye(2), 1), 0.0, None, numpy.empty((0, 2)), min_cosine)
+        return Index(fit_grid(numpy.eye(2), 1, 1), 0.0, None, numpy.empty((0, 2)), min_cosine)
     group_rows, dimension = largest
-    codes = math.ceil(math.sqrt(group_rows / CELL_ROWS))
-    codes = min(codes, math.ceil(max_sample_rows / _SAMPLE_ROWS_PER_CODE))
-    sample_rows = min(max_sample_rows, max(_CORE_SAMPLE_ROWS, codes * _SAMPLE_ROWS_PER_CODE))
+    codes = _codebook_sizes(group_rows, dimension, max_sample_rows)
+    fitted_rows = max(_FEWEST_FITTED_ROWS, _SAMPLE_ROWS_PER_CODE * max(codes))
+    sample_rows = min(max_sample_rows, _TRIAL_ROWS + fitted_rows)
     vectors = vectors.select("digest", "node", "vector", F.xxhash64("group", "length").alias("key"))
     sample = bounded_sample(vectors, "digest", sample_rows).drop("digest").toArrow()
     units = unit_vectors(sample["vector"], dimension)
 
-    grid = fit_grid(units, codes)
-    trials = numpy.resize(units, (_CORE_SAMPLE_ROWS, dimension))
+    # Vectors that shaped the codebooks lie deeper in their cells, so others are tried if possible.
+    grid = fit_grid(units[-fitted_rows:], *codes)
+    trials = numpy.resize(units, (_TRIAL_ROWS, dimension))
     slack = numpy.quantile(grid.slacks_at(trials, min_cosine), target_recall, method="higher")
     queries = sample.take(numpy.arange(min(RECALL_QUERIES, len(sample))))
     slacks, pairs = _slacks_of_true_pairs(vectors, queries, grid, min_cosine)
@@ -186,10 +190,17 @@ def fit_index(
         slack = max(slack, enough)
         recall = float(pairs[slacks <= slack].sum() / pairs.sum())
     closeness = math.cos(_core_radius(min_cosine))
-    centres = dense_centres(units[:_CORE_SAMPLE_ROWS], closeness, _CORE_MEMBERS)
+    centres = dense_centres(units[:_TRIAL_ROWS], closeness, _CORE_MEMBERS)
     return Index(grid, float(slack), recall, centres, min_cosine)
 
 
+def _codebook_sizes(rows: int, dimension: int, max_sample_rows: int) -> tuple[int, int]:
+    """Fewer first codes mean less to shuffle, as long as each one's strip fits into a block."""
+    most = math.ceil(max_sample_rows / _SAMPLE_ROWS_PER_CODE)
+    first = min(most, math.ceil(max(rows**0.25, rows * dimension / BLOCK_VALUES)))
+    return first, min(most, max(2, math.ceil(rows / first / CELL_ROWS)))
+
+
 def _slacks_of_true_pairs(
     vectors: DataFrame, queries: pyarrow.Table, grid: Grid, min_cosine: float
 ) -> tuple[numpy.ndarray, numpy.ndarray]:
@@ -228,16 +239,24 @@ def _routed(vectors: DataFrame, index: Index) -> DataFrame:
 
 
 def _links_in_lists(routed: DataFrame, index: Index, store: Store) -> DataFrame:
-    home = F.col("cell") + F.col("core") * index.grid.cell_count
-    columns = "group", "length", "node", "id", "copies", "cell", "vector"
-    members = routed.select(*columns, home.alias("list"), F.lit(False).alias("is_probe"))
-    probes = routed.select(*columns, F.explode("visits"), F.lit(True))
-    min_cosine = index.min_cosine
+    """A vector travels once to each strip of the grid, with the lists that it visits there."""
+    cells_per_strip, min_cosine = len(index.grid.second), index.min_cosine
+
+    def strip_of(number: Column) -> Column:
+        return F.floor(number / cells_per_strip)
+
+    def sent_to(lists: Column, is_probe: bool) -> DataFrame:
+        strips = F.explode(F.array_distinct(F.transform(lists, strip_of)))
+        there = F.filter(lists, lambda number: strip_of(number) == F.col("strip"))
+        marks = {"lists": there, "is_probe": F.lit(is_probe)}
+        return routed.withColumn("strip", strips).withColumns(marks).drop("digest", "visits")
+
+    home = F.array(F.col("cell") + F.col("core") * index.grid.cell_count)
     return compare_in_tiles(
-        members.union(probes),
-        ["group", "length", "list"],
-        F.lit(1 / BLOCK_ROWS),
-        lambda visitors, residents: _verified(visitors, residents, min_cosine),
+        sent_to(home, False).union(sent_to(F.col("visits"), True)),
+        ["group", "length", "strip"],
+        F.col("length") / BLOCK_VALUES,
+        lambda probes, members: _verified(probes, members, min_cosine),
         "node bigint, links bigint, a bigint, b bigint",
         store,
     )
@@ -245,19 +264,37 @@ def _links_in_lists(routed: DataFrame, index: Index, store: Store) -> DataFrame:
 
 def _verified(probes: pyarrow.Table, members: pyarrow.Table, min_cosine: float) -> pyarrow.Table:
     """For each vector with links in a tile: their number, and one that keeps it connected."""
-    both, firsts = pyarrow.concat_tables([probes, members]), len(probes)
+    both = pyarrow.concat_tables([probes, members])
     units = unit_vectors(both["vector"], both["length"][0].as_py())
     nodes, ids, copies, cells = (both[name].to_numpy() for name in ("node", "id", "copies", "cell"))
-    a, b = (units[:firsts] @ units[firsts:].T >= min_cosine).nonzero()
-    b += firsts
-    # Vectors of one cell visit each other, so one of the two meetings is left out.
-    once = (cells[a] < cells[b]) | (nodes[a] < nodes[b])
-    a, b = a[once], b[once]
-    links = numpy.bincount(a, copies[b], len(both)) + numpy.bincount(b, copies[a], len(both))
-    columns = [nodes, links.astype(numpy.int64), ids, ids[least_reachable(len(both), a, b)]]
+    links, roots = numpy.zeros(len(both), numpy.int64), numpy.arange(len(both))
+    for visitors, residents in _meetings(both["lists"].combine_chunks(), len(probes)):
+        a, b = (units[visitors] @ units[residents].T >= min_cosine).nonzero()
+        a, b = visitors[a], residents[b]
+        # Vectors of one cell visit each other, so one of the two meetings is left out.
+        once = (cells[a] < cells[b]) | (nodes[a] < nodes[b])
+        a, b = a[once], b[once]
+        numpy.add.at(links, a, copies[b])
+        numpy.add.at(links, b, copies[a])
+        if (roots[a] != roots[b]).any():
+            roots = least_reachable(len(both), roots[a], roots[b])[roots]
+    columns = [nodes, links, ids, ids[roots]]
     return pyarrow.table(columns, ["node", "links", "a", "b"]).filter(links > 0)
 
 
+def _meetings(lists: pyarrow.ListArray, probes: int) -> Iterator[tuple[numpy.ndarray, ...]]:
+    """For each list, its visitors among the first rows, in short runs, with all its residents."""
+    numbers = lists.flatten().to_numpy()
+    order = numpy.argsort(numbers)
+    rows = lists.value_parent_indices().to_numpy()[order]
+    for present in numpy.split(rows, numpy.flatnonzero(numpy.diff(numbers[order])) + 1):
+        visitors, residents = present[present < probes], present[present >= probes]
+        if len(residents):
+            step = math.ceil(_COSINES_AT_ONCE / len(residents))
+            for start in range(0, len(visitors), step):
+                yield visitors[start : start + step], residents
+
+
 def _links_in_cores(routed: DataFrame, store: Store) -> DataFrame:
     members, keys = routed.where(F.col("core") > 0), ["group", "length", "core"]
     cores = members.groupBy(*keys).agg(F.sum("copies").alias("rows"), F.min("id").alias("least"))

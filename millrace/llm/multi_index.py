@@ -26,6 +26,14 @@ def unit_vectors(vectors: pyarrow.Array | pyarrow.ChunkedArray, dimension: int)
     Shorter lists are padded with zeros and longer ones are wrapped around, so that an index can
     place every vector.
     """
+    units = numpy.empty((len(vectors), dimension))
+    for start in range(0, len(vectors), ROWS_AT_ONCE):
+        run = slice(start, start + ROWS_AT_ONCE)
+        units[run] = _unit_run(vectors[run], dimension)
+    return units
+
+
+def _unit_run(vectors: pyarrow.Array | pyarrow.ChunkedArray, dimension: int) -> numpy.ndarray:
     lengths = pyarrow.compute.list_value_length(vectors).to_numpy()
     values = pyarrow.compute.list_flatten(vectors).to_numpy().astype(numpy.float64)
     # Scaling by the largest component first keeps the squares from overflowing or vanishing.
@@ -133,9 +141,10 @@ class Grid:
         return numpy.concatenate(slacks)
 
 
-def fit_grid(units: numpy.ndarray, codes: int) -> Grid:
+def fit_grid(units: numpy.ndarray, first_codes: int, second_codes: int) -> Grid:
     """Run k-means on either half of a sample that is in random order."""
-    return Grid(*(_codebook(half, codes) for half in numpy.hsplit(units, [units.shape[1] // 2])))
+    first, second = numpy.hsplit(units, [units.shape[1] // 2])
+    return Grid(_codebook(first, first_codes), _codebook(second, second_codes))
 
 
 def _excess(points: numpy.ndarray, codebook: numpy.ndarray) -> numpy.ndarray:

@@ -26,7 +26,7 @@ def turned(rows, cosine, seed):
 
 
 def test_the_traversal_lists_exactly_the_cells_within_the_slack_from_the_nearest_on():
-    grid = fit_grid(units(500, 0), 12)
+    grid = fit_grid(units(500, 0), 9, 12)
     placed = grid.place(units(50, 1))
     rows, cells = placed.visits(0.15)
     for row in range(50):
@@ -47,7 +47,8 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it(spark):
 
 
 def test_links_are_counted_exactly_in_and_around_a_large_group_of_copies(spark, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(embedding_dedup, "BLOCK_VALUES", 100 * 64)
+    monkeypatch.setattr(embedding_dedup, "_COSINES_AT_ONCE", 500)
     centre = units(1, 0)
     rings = [(1, 50), (0.995, 400), (0.98, 60), (0.96, 60), (0.935, 60)]
     around = [turned(centre.repeat(n, 0), cosine, at) for at, (cosine, n) in enumerate(rings, 1)]
