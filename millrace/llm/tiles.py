@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 import pyarrow
@@ -10,6 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.frames import Store, broadcast_if_few
+from millrace.session import cluster_width
+
+_FINEST = 8
 
 
 def compare_in_tiles(
@@ -25,15 +29,19 @@ def compare_in_tiles(
     The column ``is_probe`` tells the two sides apart, and ``block_share`` says how much of a
     block a row fills. Both sides of a key are cut into as many blocks as they fill, and every
     pair of blocks is a tile of its own. A hot key thus spreads over many tasks and loses no pair.
+    If there would be fewer tiles than tasks, blocks are cut up to eight times finer.
     """
     is_probe = F.col("is_probe")
-    blocks = rows.groupBy(*keys).agg(
-        F.ceil(F.sum(F.when(is_probe, block_share))).alias("probe_blocks"),
-        F.ceil(F.sum(F.when(~is_probe, block_share))).alias("member_blocks"),
+    sizes = rows.groupBy(*keys).agg(
+        F.sum(F.when(is_probe, block_share)).alias("probe_blocks"),
+        F.sum(F.when(~is_probe, block_share)).alias("member_blocks"),
     )
-    tiled = rows.join(broadcast_if_few(store(blocks.dropna())), list(keys))
+    sizes = store(sizes.dropna())
+    [tiles] = sizes.agg(F.sum(F.ceil("probe_blocks") * F.ceil("member_blocks"))).first()
+    finer = min(max(math.sqrt(cluster_width(rows.sparkSession) / (tiles or 1)), 1), _FINEST)
+    tiled = rows.join(broadcast_if_few(sizes), list(keys))
     for side, is_own in (("probe", is_probe), ("member", ~is_probe)):
-        count = F.col(f"{side}_blocks")
+        count = F.ceil(F.col(f"{side}_blocks") * finer)
         own, every = F.array(F.pmod(F.xxhash64("id"), count)), F.sequence(F.lit(0), count - 1)
         tiled = tiled.withColumn(f"{side}_block", F.explode(F.when(is_own, own).otherwise(every)))
 
