@@ -43,9 +43,9 @@ _SHORTEST_TERM, _LONGEST_TERM = 3, 30
 _STEM_LETTERS = range(4, 9)
 # The share of an abusive term's documents that are taken to be toxic.
 _PRECISION = 0.9
-# Log odds that a form is abusive before any label is seen: a word at random, a term that the
-# caller names, and a misspelling of a term that is abusive.
-_ANY_WORD, _NAMED_TERM, _MISSPELLING = -7.0, 5.0, 1.0
+# Log odds that a form is abusive before any label is seen: a word at random, a stem that several
+# words vouch for, a term that the caller names, and a misspelling of a term that is abusive.
+_ANY_WORD, _STEM, _NAMED_TERM, _MISSPELLING = -7.0, -2.0, 5.0, 1.0
 # Without labels, about two plain mentions make a short text toxic.
 _PRIOR_CURVE = numpy.array([-5.5, 2.0, 2.0, 2.0])
 
@@ -124,6 +124,7 @@ def fit_toxicity(
         ]
         matcher = Matcher(terms, context or Context())
         odds = numpy.full((len(terms), 2), [_ANY_WORD, _MISSPELLING])
+        odds[[term.is_stem for term in terms], 0] = _STEM
         odds[: len(named), 0] = _NAMED_TERM
         counts = _form_counts(sample, matcher)
         curve = _fit_curve(sample, matcher, odds, counts, votes) if can_learn else _PRIOR_CURVE
