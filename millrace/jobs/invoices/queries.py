@@ -97,16 +97,18 @@ def stream_file_by_file(
 
 
 def ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of the lines of each dropped file, in an intake that is run once a day."""
+    """What became of the lines of each dropped file, in an intake that is restarted half-way."""
     replay = Replay(spark, data_dir, INVOICE_CSV)
     targets = intake.Targets(
         _copy_of_archive(spark, data_dir), replay.output("quarantine"), replay.output("ledger")
     )
     with drops.dropped_files(INVOICE_CSV.read(spark, data_dir)) as inbox:
         lines = drops.with_recorded_file(watch_lines(spark, inbox.folder))
-        for _ in inbox.one_by_one():
+        days = inbox.pending()
+        for due in (days[: len(days) // 2], days[len(days) // 2 :]):
+            inbox.release(*due)
             replay.catch_up(intake.take_in, lines, targets)
-    return intake.read_ledger(spark, targets.ledger)
+    return read_folder(spark, targets.ledger)
 
 
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,7 @@ def test_an_intake_that_fails_between_its_writes_loses_and_repeats_nothing(
         finish(intake.take_in(lines, targets, settings, ";"))
     finish(intake.take_in(lines, targets, settings, ";"))
 
-    assert sorted(tuples(intake.read_ledger(spark, targets.ledger))) == [
+    assert sorted(tuples(read_folder(spark, targets.ledger))) == [
         ("again", "20240301000001", 0, 1, 1),
         ("empty", "20240301000002", 0, 0, 0),
         ("first", "20240301000000", 4, 0, 2),
