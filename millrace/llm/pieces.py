@@ -31,8 +31,8 @@ from millrace.llm.batches import (
 from millrace.llm.piece_lattice import Lattice
 from millrace.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, PieceModel
 
-# The text under one suffix array. More would no longer fit a processor's cache.
-_INDEXED_BYTES = 1 << 19
+# The text under one suffix array, whose lattice takes some 150 times as much memory.
+_INDEXED_BYTES = 1 << 18
 
 
 def encode_pieces(
