@@ -82,8 +82,8 @@ def near_duplicates(
 
         links = store(_confirmed(_few_per_document(candidates, similarity), sets, needed))
         components = connected_components(links, store)
-        more = _confirmed(_between_components(candidates, components), sets, needed)
-        more = store(more.union(links_in_crowds(crowds, components, sets, needed, store)))
+        more = store(_confirmed(_between_components(candidates, components), sets, needed))
+        more = more.union(store(links_in_crowds(crowds, components, sets, needed, store)))
         if not more.isEmpty():
             components = connected_components(links.union(more), store)
 
