@@ -3,6 +3,11 @@
 Sizes are summed per source, each source gets its weighted share of a budget, and the quotient of
 the two is the rate at which its documents are repeated. Texts are never shuffled unless there
 are too many sources to broadcast one row for each.
+
+Independent draws average out over a large source. One with few documents, or with a few very long
+ones, can miss its target by half. So each source's draw is checked on the sizes alone, and is made
+again with another hash seed if it misses (rejective sampling; Fuller, "Some design properties of a
+rejective sampling procedure", 2009).
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from pyspark.sql import functions as F
 from millrace.llm.batches import joined_bytes, text_bytes, with_results
 from millrace.llm.frames import join_by_key, lasting
 from millrace.operators.ordering import with_position
+from millrace.session import splitting_skewed_joins
 from millrace.storage.folders import save
 from millrace.storage.workspace import scratch_workspace
 
@@ -25,6 +31,9 @@ from millrace.storage.workspace import scratch_workspace
 Weights = Mapping[str | None, float] | Sequence[float]
 
 MAX_REPEATS = 3
+ATTEMPTS = 64
+# A draw is accepted if it misses its source's target by no more than this share.
+TOLERANCE = 0.01
 
 
 def with_word_count(documents: DataFrame, name: str, text_column: str = "text") -> DataFrame:
@@ -47,11 +56,12 @@ def plan_mix(
     budget: float = 1.0,
     max_repeats: float = MAX_REPEATS,
     seed: int = 0,
+    attempts: int = ATTEMPTS,
     id_column: str = "doc_id",
     source_column: str = "source",
     size_column: str = "size",
 ) -> DataFrame:
-    """Add the ``source_size``, ``target`` and ``rate`` of each row's source, and its ``copies``.
+    """Add a row's ``copies`` and its source's ``source_size``, ``target``, ``rate``, ``attempt``.
 
     ``size_column`` holds words or tokens, and the sources share ``budget`` times the sum of it.
     A sequence of weights is dealt to the sources in the order of their code points, again and
@@ -59,6 +69,10 @@ def plan_mix(
     its source, and the excess goes to the others by weight. A row has ``floor(rate)`` copies, and
     one more with the chance of the fraction, drawn from a hash so that reruns and retries agree.
 
+    Of ``attempts`` such draws, a source takes the first that is within ``TOLERANCE`` of its target,
+    or else the nearest. That shifts the chance of a row which is itself a large part of its source;
+    with one attempt, every chance is exactly the fraction.
+
     Null is a source of its own and the last in order. A null size counts as 0, and a source of
     size 0 has no copies. Repeated rows all count, and draw alike. The new columns replace any of
     the same name, and an empty table stays empty.
@@ -66,16 +80,18 @@ def plan_mix(
     given = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not given or not all(0 <= value < math.inf for value in [*given, budget, max_repeats]):
         raise ValueError("weights, budget and max_repeats must be given, finite and not negative")
-    sources = documents.groupBy(F.col(source_column).alias("key"))
-    sources = sources.agg(F.coalesce(F.sum(size_column), F.lit(0)).alias("source_size"))
-    with scratch_workspace(documents.sparkSession) as scratch:
+    if attempts < 1:
+        raise ValueError("a source takes at least one of its attempts")
+    spark = documents.sparkSession
+    lot = F.xxhash64(F.lit(seed), id_column, source_column, size_column)
+    rows = documents.select(source_column, F.coalesce(size_column, F.lit(0)), lot)
+    with scratch_workspace(spark) as scratch, splitting_skewed_joins(spark):
+        rows = save(rows.toDF("key", "size", "lot"), f"{scratch}/rows")
+        sources = rows.groupBy("key").agg(F.sum("size").alias("source_size"))
         weighted = _with_weight(save(sources, f"{scratch}/sizes"), weights, f"{scratch}/order")
-        rates = lasting(_rates(save(weighted, f"{scratch}/weights"), budget, max_repeats))
-
-    hashed = F.xxhash64(F.lit(seed), id_column, source_column, size_column)
-    draw = F.shiftrightunsigned(hashed, 11) / 2.0**53
-    copies = F.floor("rate") + (draw < F.col("rate") % 1).cast("bigint")
-    return join_by_key(documents, F.col(source_column), rates).withColumn("copies", copies)
+        rates = _rates(save(weighted, f"{scratch}/weights"), budget, max_repeats)
+        rates = lasting(_with_attempt(rates, rows, attempts))
+    return join_by_key(documents, F.col(source_column), rates).withColumn("copies", _copies(lot))
 
 
 def mix(
@@ -84,6 +100,7 @@ def mix(
     budget: float = 1.0,
     max_repeats: float = MAX_REPEATS,
     seed: int = 0,
+    attempts: int = ATTEMPTS,
     id_column: str = "doc_id",
     source_column: str = "source",
     size_column: str | None = None,
@@ -97,11 +114,28 @@ def mix(
     packed = packed.toDF("row", "doc_id", "source", "size")
     if size_column is None:
         packed = with_word_count(packed, "size", text_column="size")
-    planned = plan_mix(packed, weights, budget, max_repeats, seed)
+    planned = plan_mix(packed, weights, budget, max_repeats, seed, attempts)
     each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
     return planned.select("row", each_copy).select("row.*")
 
 
+def _copies(lot: Column) -> Column:
+    """The whole part of the ``rate``, and one more if the row wins the draw of this ``attempt``."""
+    draw = F.shiftrightunsigned(F.xxhash64(lot, "attempt"), 11) / 2.0**53
+    return F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("bigint")
+
+
+def _with_attempt(rates: DataFrame, rows: DataFrame, attempts: int) -> DataFrame:
+    """Try all draws in one pass. Each task sends one sum per source and attempt."""
+    every_attempt = F.explode(F.sequence(F.lit(0), F.lit(attempts - 1)))
+    tried = join_by_key(rows, F.col("key"), rates).withColumn("attempt", every_attempt)
+    taken = F.sum(_copies(F.col("lot")) * F.col("size")).alias("taken")
+    totals = tried.groupBy(*rates.columns, "attempt").agg(taken)
+    miss = F.greatest(F.abs(F.col("taken") - F.col("target")), F.col("target") * TOLERANCE)
+    accepted = F.min_by("attempt", F.struct(miss, "attempt")).alias("attempt")
+    return totals.groupBy(*rates.columns).agg(accepted)
+
+
 def _with_weight(sources: DataFrame, weights: Weights, scratch: str) -> DataFrame:
     if isinstance(weights, Mapping):
         named = {name: float(weight) for name, weight in weights.items() if name is not None}

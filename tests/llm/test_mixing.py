@@ -37,6 +37,23 @@ def test_what_a_full_source_cannot_take_is_shared_again_and_again(sized):
         assert copies in (math.floor(rate), math.ceil(rate))
 
 
+def test_small_sources_of_uneven_documents_come_near_their_targets(spark):
+    rows = frame(spark, SCHEMA, ((key, str(key % 20), (1 + key % 13) ** 2) for key in range(600)))
+
+    def worst_miss(planned):
+        share = F.sum(F.col("copies") * F.col("size") / F.col("target"))
+        return max(abs(taken - 1) for _, taken in tuples(planned.groupBy("source").agg(share)))
+
+    assert worst_miss(plan_mix(rows, [5, 2, 1], attempts=1)) > 0.2
+    assert worst_miss(plan_mix(rows, [5, 2, 1])) < 0.05
+
+
+def test_a_large_source_keeps_its_first_draw(spark):
+    rows = spark.range(500_000).selectExpr("id AS doc_id", "'web' AS source", "1L AS size")
+    planned = plan_mix(rows, [1], budget=1.3).groupBy("attempt").agg(F.avg("copies"))
+    assert tuples(planned) == [(0, pytest.approx(1.3, abs=0.003))]
+
+
 def test_a_mix_emits_the_planned_copies_however_its_input_is_dealt(sized):
     weights = {"a": 1, None: 1, "absent": 9}
     planned = dict(tuples(plan_mix(sized, weights, budget=0.3), "doc_id", "copies"))
