@@ -4,6 +4,9 @@ A Levenshtein automaton is intersected with the trie of all terms: a state of th
 set of trie nodes that the letters so far can reach, each with the fewest edits that it takes. The
 product is made deterministic once, so matching costs one table lookup per letter however many
 terms there are, and most words fall out after their third letter.
+
+An edit adds, drops or replaces a letter, or swaps two neighbours (Schulz and Mihov, "Fast string
+correction with Levenshtein automata", 2002).
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy
@@ -37,6 +41,9 @@ class _Node:
     max_edits: int = 0
     # After a stem, the node that takes any further letter.
     any_ending: _Node | None = None
+    # For a letter that comes one place too early, the node that awaits the one it has overtaken.
+    swaps: dict[str, _Node] = field(default_factory=dict)
+    is_mid_swap: bool = False
 
 
 _Reached = dict[_Node, int]
@@ -107,10 +114,15 @@ def compile_lexicon(terms: Sequence[Term]) -> Automaton:
 def _trie(terms: Sequence[Term], spellings: Sequence[str]) -> _Node:
     root = _Node(max_edits=max((term.max_edits for term in terms), default=0))
     for number, (term, spelling) in enumerate(zip(terms, spellings, strict=True)):
-        node = root
+        node, path = root, [root]
         for letter in spelling:
             node = node.children.setdefault(letter, _Node())
             node.max_edits = max(node.max_edits, term.max_edits)
+            path.append(node)
+        for place, (overtaken, early) in enumerate(pairwise(spelling)):
+            swap = path[place].swaps.setdefault(early, _Node(is_mid_swap=True))
+            swap.children[overtaken] = path[place + 2]
+            swap.max_edits = max(swap.max_edits, term.max_edits)
         node.terms.append(number)
         if term.is_stem and node.any_ending is None:
             node.any_ending = _Node(terms=[number], max_edits=term.max_edits)
@@ -122,7 +134,7 @@ def _reach(reached: _Reached, node: _Node, edits: int) -> None:
     """Note that ``node`` is reached, and the nodes below it by leaving out their letters."""
     if edits <= node.max_edits and edits < reached.get(node, edits + 1):
         reached[node] = edits
-        if edits < node.max_edits:
+        if edits < node.max_edits and not node.is_mid_swap:
             for child in node.children.values():
                 _reach(reached, child, edits + 1)
 
@@ -132,12 +144,15 @@ def _steps(state: _Reached) -> tuple[_Reached, dict[str, _Reached]]:
     after_any: _Reached = {}
     matches = defaultdict(list)
     for node, edits in state.items():
-        _reach(after_any, node, edits + 1)
         if node.any_ending:
             _reach(after_any, node.any_ending, edits)
         for letter, child in node.children.items():
-            _reach(after_any, child, edits + 1)
             matches[letter].append((child, edits))
+        if edits < node.max_edits and not node.is_mid_swap:
+            for edited in (node, *node.children.values()):
+                _reach(after_any, edited, edits + 1)
+            for letter, swap in node.swaps.items():
+                matches[letter].append((swap, edits + 1))
     after_letter = {letter: after_any.copy() for letter in matches}
     for letter, children in matches.items():
         for child, edits in children:

@@ -1,5 +1,6 @@
 """The insults and the texts around them are made up for the tests."""
 
+from functools import cache
 from random import Random
 
 import numpy
@@ -17,13 +18,18 @@ INSULTS = ["nitwit", "dullard", "buffoon", "crank"]
 DOCUMENTS, LABELS = "doc_id bigint, text string", "doc_id bigint, toxic int"
 
 
+@cache
 def edit_distance(first, second):
-    row = list(range(len(second) + 1))
-    for letter in first:
-        above, row = row, [row[0] + 1]
-        for place, other in enumerate(second):
-            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != other)))
-    return row[-1]
+    if not first or not second:
+        return len(first) + len(second)
+    ways = [
+        edit_distance(first[1:], second) + 1,
+        edit_distance(first, second[1:]) + 1,
+        edit_distance(first[1:], second[1:]) + (first[0] != second[0]),
+    ]
+    if first[:2] == second[1::-1]:
+        ways.append(edit_distance(first[2:], second[2:]) + 1)
+    return min(ways)
 
 
 def matched(terms, candidates):
@@ -71,6 +77,7 @@ def model(session):
         ("What a nitwit, what a BUFFOON!!", True),
         ("What a nitwitt, what a bufoon, such a d*llard", True),
         ("Go away, you n1tw1t", True),
+        ("What a nitiwt, what a bufofon, such a udllard", True),
         (f"{prose(1, 3000)} nitwit dullard buffoon crank nitwit {prose(2, 3000)}", True),
         ('The sign read "stop", nitwit, buffoon, and then "go".', True),
         ("It's a nitwit and a buffoon, isn't it", True),
@@ -108,7 +115,10 @@ def test_without_labels_the_known_terms_decide(spark, odd_documents):
 def test_held_out_documents_are_judged_as_they_are_labelled(spark, data_root):
     folder = str(data_root / "sf0.1")
     scored = queries.toxicity_scores(spark, folder).where("held_out")
-    # Junk is left out, since some of it is labelled toxic without holding any abusive word.
-    labels = queries.LABELS.read(spark, folder).where("quality = 1")
-    outcomes = bag(scored.join(labels, "doc_id"), "toxic", "predicted")
-    assert outcomes[1, 1] >= 0.95 * (outcomes[1, 1] + outcomes[1, 0] + outcomes[0, 1])
+    labelled = scored.join(queries.LABELS.read(spark, folder), "doc_id")
+    rows = tuples(labelled, "toxic", "predicted", "quality")
+    sound, every = bag(row[:2] for row in rows if row[2] == 1), bag(row[:2] for row in rows)
+    assert sound[1, 1] >= 0.95 * (sound.total() - sound[0, 0])
+    # Some junk is labelled toxic without holding any abusive word, and so cannot be caught.
+    assert every[1, 1] >= 0.9 * (every.total() - every[0, 0])
+    assert every[0, 1] <= 0.002 * every[0, 0]
