@@ -16,6 +16,7 @@ from millrace.llm.html_tree import (
     ARTICLE,
     BOX,
     FURNITURE,
+    HEADING,
     MAIN,
     NAMED_ARTICLE,
     NAMED_FURNITURE,
@@ -34,33 +35,55 @@ _KIND_COUNT = BOX + 1
 # In each zone, each feature has a weight for each of up to this many values.
 _VALUES = 16
 _FEATURES = 11
+# So many blocks, such as an author and a date, may stand between a title and its article.
+_BYLINE_BLOCKS = 2
 
 
 def zones(forest: Forest) -> numpy.ndarray:
     """Read the claims of the markup, less those that the page's text belies.
 
     A name like "has-sidebar" is no claim on an element that wraps the title and most of the text,
-    and one like "content" is none on an element with little of it.
+    and one like "content" is none on an element with little of it. Beside an article with a title,
+    those without one are teasers or comments, unless they are far longer.
     """
     claims, plain = forest.claims, forest.chars - forest.link_chars
     held = forest.gathered(plain)
-    wraps_page = (forest.gathered(forest.kinds == TITLE) > 0) & (2 * held > forest.page_max(held))
+    has_title = forest.gathered(forest.kinds == TITLE) > 0
+    wraps_page = has_title & (2 * held > forest.page_max(held))
     wraps_page |= forest.gathered(claims == MAIN) > 0
     is_named = (claims == NAMED_FURNITURE) & ~wraps_page
     is_furniture = forest.inherited((claims == FURNITURE) | is_named)
 
     held = forest.gathered(plain * ~is_furniture)
     is_slight = (claims == NAMED_ARTICLE) & (3 * held < forest.page_max(held))
+    titled_size = forest.page_max(held * (has_title & (claims == ARTICLE)))
+    is_slight |= (claims == ARTICLE) & ~has_title & (held < 3 * titled_size)
     strength = claims * ((claims <= ARTICLE) & ~is_furniture & ~is_slight)
     strongest = forest.page_max(strength)
     is_beside = ~forest.inherited(strength == strongest)
+    # A title that is both in furniture and beside the article is the name of the site.
+    is_stray = _titles_above(forest, ~is_furniture & ~is_beside) & (is_furniture != is_beside)
+    is_stray &= strongest > 0
     return numpy.select(
-        [is_furniture, strongest == 0, is_beside, strongest == ARTICLE],
+        [is_furniture & ~is_stray, strongest == 0, is_beside & ~is_stray, strongest == ARTICLE],
         [IN_FURNITURE, UNMARKED, BESIDE_ARTICLE, IN_ARTICLE],
         IN_WRAPPER,
     )
 
 
+def _titles_above(forest: Forest, is_inside: numpy.ndarray) -> numpy.ndarray:
+    """The nodes that hold only the title just above an article which opens without a heading."""
+    is_text, holders = forest.kinds == TEXT, forest.kinds[forest.parents]
+    numbers, is_own = is_text.cumsum(), is_text & is_inside
+    first = -forest.page_max(numpy.where(is_own, -numbers, -numpy.inf))
+    is_headline = (holders == TITLE) | ((holders == HEADING) & (numbers == first))
+    is_above = (numbers < first) & (numbers >= first - 1 - _BYLINE_BLOCKS)
+    titles = is_text & (holders == TITLE) & (forest.link_chars == 0) & is_above
+    titles &= numbers == forest.page_max(numbers * titles)
+    titles &= ~forest.page_max(is_own & is_headline)
+    return (forest.gathered(titles) == 1) & (forest.gathered(is_text) == 1)
+
+
 def node_features(forest: Forest) -> numpy.ndarray:
     """For each node, the numbers of the weights that apply to it.
 

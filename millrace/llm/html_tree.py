@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy
 
@@ -64,6 +65,18 @@ _FURNITURE_WORDS = {
 }
 _ARTICLE_WORDS = {"article", "content", "main", "post", "entry", "story"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names that describe an element without saying what it is, and parts that only pad a name.
+_DESCRIPTION = re.compile(
+    r"(?<!\S)(?:(?:has|no|with|without|tag|category)-\S+|\S+-(?:open|closed|enabled)(?!\S))"
+)
+_PADDING = re.compile(r"^(?:top|site|main|page)|(?:bar|box|slot|unit|area|list|wrap|wrapper)$")
+# Headings that tell what the box around them is.
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ |reader |user )?comments?(?: \(\d+\))?|\d+ (?:repl(?:y|ies)|responses?)"
+    r"|leave a (?:comment|reply)|(?:related|popular|recent|more) (?:articles|posts|stories)"
+    r"|most (?:read|popular)|you m(?:ay|ight) also like|share this(?: \w+)?",
+    re.IGNORECASE,
+)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SPACES = re.compile(r"[\t-\r][ \t-\r]*| [ \t-\r]+")
 
@@ -109,9 +122,19 @@ class Forest:
         return numpy.maximum.reduceat(values, numpy.flatnonzero(self.depths == 0))[self.pages]
 
 
+class _Node(NamedTuple):
+    page: int
+    parent: int
+    depth: int
+    kind: int
+    claim: int
+    chars: int
+    link_chars: int
+
+
 def parse_pages(pages: Iterable[str]) -> Forest:
     """Parse as forgivingly as browsers do: any text is a page, and end tags may be missing."""
-    nodes: list[tuple[int, ...]] = []
+    nodes: list[_Node] = []
     blocks: list[str] = []
     for page, html in enumerate(pages):
         builder = _Builder(page, nodes, blocks)
@@ -124,11 +147,11 @@ def parse_pages(pages: Iterable[str]) -> Forest:
 class _Builder(HTMLParser):
     """Appends the nodes and text blocks of one page to those of the pages before it."""
 
-    def __init__(self, page: int, nodes: list[tuple[int, ...]], blocks: list[str]) -> None:
+    def __init__(self, page: int, nodes: list[_Node], blocks: list[str]) -> None:
         super().__init__()
         self._page, self._nodes, self._blocks = page, nodes, blocks
         self._path = [len(nodes)]
-        nodes.append((page, len(nodes), 0, ROOT, NO_CLAIM, 0, 0))
+        nodes.append(_Node(page, len(nodes), 0, ROOT, NO_CLAIM, 0, 0))
         # The open elements: each one's tag, whether it is a block, and whether it hides its text.
         self._open: list[tuple[str, bool, bool]] = []
         self._open_tags: Counter[str] = Counter()
@@ -177,7 +200,8 @@ class _Builder(HTMLParser):
     def _claim(self, tag: str, given: dict[str, str | None]) -> int:
         claim = _ROLE_CLAIMS.get(given.get("role")) or _TAG_CLAIMS.get(tag, NO_CLAIM)
         names = f"{given.get('class') or ''} {given.get('id') or ''}"
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
+        words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", names))}
+        words |= {_PADDING.sub("", word) for word in words}
         if self._open_tags["article"]:
             # An article's own header holds its title.
             claim = NO_CLAIM if tag == "header" else claim
@@ -220,11 +244,20 @@ class _Builder(HTMLParser):
         if not self._text:
             return
         text = _SPACES.sub(" ", "".join(self._text)).strip(" ")
+        if _FURNITURE_HEADING.fullmatch(text):
+            self._name_headed_box()
         if text.strip():
             self._add_node(TEXT, NO_CLAIM, len(text), min(self._link_chars, len(text)))
             self._blocks.append(text)
         self._text, self._link_chars = [], 0
 
+    def _name_headed_box(self) -> None:
+        """If the open element is a heading at the very start of a plain box, that is furniture."""
+        box, heading = len(self._nodes) - 2, len(self._nodes) - 1
+        if self._path[-2:] == [box, heading] and self._nodes[heading].kind == HEADING:
+            if self._nodes[box].kind == BOX and self._nodes[box].claim == NO_CLAIM:
+                self._nodes[box] = self._nodes[box]._replace(claim=NAMED_FURNITURE)
+
     def _add_node(self, kind: int, claim: int, chars: int = 0, link_chars: int = 0) -> None:
         parent, depth = self._path[-1], len(self._path)
-        self._nodes.append((self._page, parent, depth, kind, claim, chars, link_chars))
+        self._nodes.append(_Node(self._page, parent, depth, kind, claim, chars, link_chars))

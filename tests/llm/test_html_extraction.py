@@ -16,7 +16,8 @@ from tests.llm.texts import VERY_LONG, prose
 from tests.support.rows import bag, frame, tuples
 
 FIRST, SECOND, REMARK = (prose(seed, 60) + "." for seed in range(3))
-STORY = f"<h1>A title</h1><p>{FIRST}</p><p>{SECOND}</p>"
+BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
+STORY = f"<h1>A title</h1>{BODY}"
 STORY_TEXT = f"A title\n{FIRST}\n{SECOND}"
 LINKS = "<ul><li><a href=/>Home<li><a href=/a>About us<li><a href=/b>Shop</ul>"
 
@@ -39,6 +40,47 @@ PAGES = {
     ),
     "bare links within main": (f"<main><div>{LINKS}</div>{STORY}</main>", STORY_TEXT),
     "a form around the page": (f"<form><nav>{LINKS}</nav><main>{STORY}</main></form>", STORY_TEXT),
+    "a title above the named text": (
+        f"<div>{LINKS}</div><div><h1>A title</h1><div class=entry-content>{BODY}</div></div>",
+        STORY_TEXT,
+    ),
+    "a title in the header of main": (
+        f"<header><h1>Site</h1></header><main><header><h1>A title</h1></header>{BODY}</main>",
+        STORY_TEXT,
+    ),
+    "a title in a named header": (
+        f"<div class=post><div class=post-header><h1>A title</h1></div>{BODY}</div>",
+        STORY_TEXT,
+    ),
+    "a site's name above a story without a title": (
+        f"<header><h1>Site</h1></header><main>{BODY}</main>",
+        f"{FIRST}\n{SECOND}",
+    ),
+    "a site's name above a story with a heading": (
+        f"<h1>Site</h1><div class=post><h2>A title</h2>{BODY}</div>",
+        STORY_TEXT,
+    ),
+    "teasers that are articles too": (
+        f"<article>{STORY}</article><div>{f'<article><h3><a>Next</a></h3>{REMARK}</article>' * 3}",
+        STORY_TEXT,
+    ),
+    "comments known by their heading": (
+        f"<main>{STORY}<section><h2>2 Comments</h2><p>{REMARK}<p>{REMARK}</section></main>",
+        STORY_TEXT,
+    ),
+    "a chapter with a similar heading": (
+        f"<main>{STORY}<section><h2>Related work</h2><p>{REMARK}</section></main>",
+        f"{STORY_TEXT}\nRelated work\n{REMARK}",
+    ),
+    "names that only describe the story": (
+        f"<article class='post tag-social comments-open'>{STORY}</article>"
+        f"<div id=comments>{f'<p>{REMARK}' * 9}</div>",
+        STORY_TEXT,
+    ),
+    "names written as one word": (
+        f"<main><div id=cookiebar>{REMARK}</div>{STORY}<div class=adslot>{REMARK}</div></main>",
+        STORY_TEXT,
+    ),
     "nothing but a story": (STORY, STORY_TEXT),
     "one short paragraph": ("<html><body><p>Hello there</p></body></html>", "Hello there"),
     "no markup": (" just\n some  text ", "just some text"),
