@@ -17,9 +17,11 @@ from millrace.cli.options import (
     broker,
     console,
     stream_settings,
+    topic,
     topic_stream,
 )
 from millrace.jobs.orders import matching, status, totals
+from millrace.sources.files import read_parquet
 from millrace.sources.tables import ORDER_FEED
 from millrace.storage.workspace import new_workspace
 from millrace.streaming import sinks
@@ -85,8 +87,18 @@ def _add_join(parser: ArgumentParser) -> None:
     hot = parser.add_argument_group("orders to spread over many tasks; a restart may add more")
     hot.add_argument("--hot-in-feed", nargs="+", default=[], metavar="ID")
     hot.add_argument("--hot-in-items", nargs="+", default=[], metavar="ID")
+    hot.add_argument("--find-hot", action="store_true", help="sample both inputs for further ones")
 
 
 def _hot_orders(spark: SparkSession, given: Namespace) -> matching.HotOrders:
-    folder = given.checkpoint or new_workspace(spark)
-    return matching.remember_hot_orders(spark, folder, given.hot_in_feed, given.hot_in_items)
+    found = matching.NO_HOT_ORDERS
+    if given.find_hot:
+        past_orders = read_parquet(spark, given.orders, ORDER_FEED.schema)
+        found = matching.find_hot_orders(past_orders, topic(spark, given).read())
+    in_feed, in_items = ([burst.key for burst in bursts or ()] for bursts in found)
+    return matching.remember_hot_orders(
+        spark,
+        given.checkpoint or new_workspace(spark),
+        given.hot_in_feed + in_feed,
+        given.hot_in_items + in_items,
+    )

@@ -14,17 +14,18 @@ from millrace.cli import build_parser, main
 from millrace.jobs.invoices.loading import read_archive
 from millrace.jobs.invoices.records import HEADER
 from millrace.jobs.orders import sql as orders_sql
+from millrace.jobs.orders.matching import remember_hot_orders
 from millrace.jobs.orders.totals import decode_totals
 from millrace.jobs.tips import sql as tips_sql
 from millrace.jobs.tips.profiles import BusinessProfiles
 from millrace.jobs.topic import sql as topic_sql
 from millrace.operators.windows import BOUNDS
-from millrace.sources.tables import ORDER_ITEMS, TIP_LOG
+from millrace.sources.tables import ORDER_FEED, ORDER_ITEMS, TIP_LOG
 from millrace.sources.topics import FolderBroker
 from millrace.storage.folders import read_folder
 from millrace.storage.keyed import KeyedTable
 from tests.support.oracle import assert_matches_sql, sql_rows
-from tests.support.rows import HOUR, bag, record, tuples, values
+from tests.support.rows import HOUR, at, bag, record, tuples, values
 from tests.support.streams import Feed
 
 TIPS = "--topic tips --records {data}/tip_log.parquet"
@@ -138,6 +139,18 @@ def test_a_stream_fills_its_folder(spark, data, run, out, command, stated):
     assert_matches_sql(read_folder(spark, out), stated, data)
 
 
+def test_a_live_join_finds_its_hot_order_and_loses_no_pair(spark, run, tmp_path, out):
+    messages = [("hot", "created", None, at(number / 100)) for number in range(30_000)]
+    Feed(spark, tmp_path / "in", ORDER_FEED.schema).add([*messages, ("calm", None, None, at(0))])
+    Feed(spark, tmp_path / "items").add(record(0, {"order_id": name}) for name in ("hot", "calm"))
+    inputs = "--orders {tmp}/in --topic order_items --records {tmp}/items"
+    run(f"orders join-topic --find-hot {inputs} {ONCE} --target {{out}}")
+    pairs = read_folder(spark, out).groupBy("order_id").count()
+    assert dict(tuples(pairs)) == {"hot": 30_000, "calm": 1}
+    [burst], in_items = remember_hot_orders(spark, f"{tmp_path}/checkpoint", [], [])
+    assert burst.key == "hot" and burst.shares > 1 and not in_items
+
+
 @pytest.mark.parametrize(
     ("command", "keys", "stated"),
     [
