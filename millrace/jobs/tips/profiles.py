@@ -62,7 +62,10 @@ class BusinessProfiles:
             stored = json.loads(files.remember(f"{self._folder}/history_ends.json", history_ends))
             ends = {int(partition): offset for partition, offset in stored.items()}
             is_later = offsets.at_or_after(offsets.Position(offsets.EARLIEST_OFFSET, ends))
-            self._add(topic.read().where(~is_later), _BACKFILL, Journal(self._spark))
+            # Nothing is counted before the backfill, so there is nothing to look up.
+            with cached(_facts(topic.read().where(~is_later))) as facts:
+                marked = facts.withColumn("is_new", F.lit(True))
+                self._count(marked, _BACKFILL, Journal(self._spark))
             return offsets.offsets_json(topic.name, ends)
 
         files = FileSystem(self._spark)
@@ -86,26 +89,34 @@ class BusinessProfiles:
 
     def _add(self, records: DataFrame, tag: str, journal: Journal) -> None:
         """A retry overlooks the fingerprints of its own tag, and so comes to the same counts."""
-        tips = select_tips(records, *SAME_TIP, "received_at")
-        both = F.array(fingerprint(*SAME_TIP, "is_tip"), fingerprint("user_id", "business_id"))
-        facts = (
-            tips.dropna(subset=["user_id", "business_id"])
-            .withColumn("is_tip", F.lit(True))
-            .select("business_id", "received_at", F.posexplode(both).alias("kind", "fingerprint"))
-            .groupBy("fingerprint", "business_id", (F.col("kind") == 0).alias("is_tip"))
-            .agg(F.max("received_at").alias("received_at"))
-        )
-        with cached(facts):
+        with cached(_facts(records)) as facts:
             earlier = read_folder(self._spark, self._counted).where(F.col("tag") != tag)
-            marked = facts.join(sieve(earlier, facts.select("fingerprint")), "fingerprint", "left")
-            is_new, is_tip = F.isnull("tag"), F.col("is_tip")
-            with cached(marked):
-                changes = marked.groupBy("business_id").agg(
-                    F.count_if(is_new & is_tip),
-                    F.count_if(is_new & ~is_tip),
-                    F.count_if(is_new & is_tip & F.lit(tag == _BACKFILL)),
-                    F.max("received_at"),
-                )
-                self._table.upsert(changes.toDF("business_id", *_COUNTS, "last_received"), tag)
-                added = marked.where(is_new).select("fingerprint", F.lit(tag).alias("tag"))
-                journal.append(added, self._counted, tag)
+            joined = facts.join(sieve(earlier, facts.select("fingerprint")), "fingerprint", "left")
+            with cached(joined.withColumn("is_new", F.isnull("tag")).drop("tag")) as marked:
+                self._count(marked, tag, journal)
+
+    def _count(self, marked: DataFrame, tag: str, journal: Journal) -> None:
+        """Add the facts marked ``is_new`` to the profiles, and note them as counted."""
+        is_new, is_tip = F.col("is_new"), F.col("is_tip")
+        changes = marked.groupBy("business_id").agg(
+            F.count_if(is_new & is_tip),
+            F.count_if(is_new & ~is_tip),
+            F.count_if(is_new & is_tip & F.lit(tag == _BACKFILL)),
+            F.max("received_at"),
+        )
+        self._table.upsert(changes.toDF("business_id", *_COUNTS, "last_received"), tag)
+        added = marked.where(is_new).select("fingerprint", F.lit(tag).alias("tag"))
+        journal.append(added, self._counted, tag)
+
+
+def _facts(records: DataFrame) -> DataFrame:
+    """The distinct tips, and the distinct users of each business, with their latest arrival."""
+    tips = select_tips(records, *SAME_TIP, "received_at")
+    both = F.array(fingerprint(*SAME_TIP, "is_tip"), fingerprint("user_id", "business_id"))
+    return (
+        tips.dropna(subset=["user_id", "business_id"])
+        .withColumn("is_tip", F.lit(True))
+        .select("business_id", "received_at", F.posexplode(both).alias("kind", "fingerprint"))
+        .groupBy("fingerprint", "business_id", (F.col("kind") == 0).alias("is_tip"))
+        .agg(F.max("received_at").alias("received_at"))
+    )

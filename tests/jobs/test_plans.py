@@ -6,11 +6,14 @@ import pytest
 
 from millrace.jobs.orders import queries as orders
 from millrace.jobs.tips import authors, counts, records
+from millrace.jobs.tips.profiles import BusinessProfiles
 from millrace.jobs.topic import health
 from millrace.jobs.topic import queries as topic
 from millrace.operators.cells import fold_cells
 from millrace.plans.pushdown import plan_text
 from millrace.sources.tables import ANIMAL_CELLS, TIP_LOG
+from millrace.storage.keyed import KeyedTable
+from tests.support.rows import at
 
 
 def shuffles(rows):
@@ -51,3 +54,22 @@ def test_a_changelog_is_reduced_before_its_one_shuffle(spark, data):
 def test_a_report_neither_pairs_all_rows_nor_gathers_them_in_one_task(spark, data, query):
     plan = plan_text(query(spark, data))
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan)
+
+
+@pytest.fixture
+def upsert_plans(monkeypatch):
+    """The plan of each set of rows that has been written to a keyed table."""
+    plans, upsert = [], KeyedTable.upsert
+
+    def noting(table, rows, tag=""):
+        upsert(table, rows, tag)
+        plans.append(plan_text(rows, "simple"))
+
+    monkeypatch.setattr(KeyedTable, "upsert", noting)
+    return plans
+
+
+def test_a_backfill_of_profiles_looks_nothing_up(spark, data, out, upsert_plans):
+    BusinessProfiles(spark, out).backfill(TIP_LOG.topic(spark, data), at(0))
+    [plan] = upsert_plans
+    assert not re.search("Join|Broadcast", plan)

@@ -228,6 +228,23 @@ def test_a_profile_counts_nothing_twice_across_failures_and_phases(spark, feed,
     assert tuples(profiles.read()) == [("b", 4, 2, 2, at(3 * DAY))]
 
 
+@pytest.mark.parametrize(("moment", "backfilled"), [(0, 0), (HOUR, 2), (9 * DAY, 4)])
+def test_profiles_take_nulls_and_repeats_in_either_phase(
+    spark, feed, out, settings, moment, backfilled
+):
+    # The payloads, the cut-off one included, are made up for this test.
+    tip = {"user_id": "u", "business_id": "b"}
+    early = [tip, tip, tip | {"text": ""}, {"user_id": "u"}, {"business_id": "b"}, None, b'{"use']
+    later = [*early, tip | {"date": ""}, tip | {"user_id": ""}]
+    rows = [record(offset, value) for offset, value in enumerate(early)]
+    rows += [record(offset, value, DAY) for offset, value in enumerate(later, 10)]
+    never_received = (*record(0, tip | {"business_id": "B"}, partition=1)[:-1], None)
+    topic = FolderTopic(spark, "tips", feed.add([*rows, *rows, never_received]).path)
+    profiles = BusinessProfiles(spark, out)
+    finish(profiles.follow(topic, at(moment), settings))
+    assert bag(profiles.read()) == bag([("b", 4, 2, backfilled, at(DAY)), ("B", 1, 1, 0, None)])
+
+
 def test_a_session_spans_a_restart_and_is_forgotten_once_finished(spark, feed, out, settings):
     for arrivals in ([0], [600, HOUR]):
         feed.add(record(0, {"user_id": "u"}, received) for received in arrivals)
