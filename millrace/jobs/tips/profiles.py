@@ -62,8 +62,10 @@ class BusinessProfiles:
             stored = json.loads(files.remember(f"{self._folder}/history_ends.json", history_ends))
             ends = {int(partition): offset for partition, offset in stored.items()}
             is_later = offsets.at_or_after(offsets.Position(offsets.EARLIEST_OFFSET, ends))
+            history = _facts(topic.read().where(~is_later))
+            copies = history.groupBy("fingerprint", "business_id", "is_tip")
             # Nothing is counted before the backfill, so there is nothing to look up.
-            with cached(_facts(topic.read().where(~is_later))) as facts:
+            with cached(copies.agg(F.max("received_at").alias("received_at"))) as facts:
                 marked = facts.withColumn("is_new", F.lit(True))
                 self._count(marked, _BACKFILL, Journal(self._spark))
             return offsets.offsets_json(topic.name, ends)
@@ -89,7 +91,10 @@ class BusinessProfiles:
 
     def _add(self, records: DataFrame, tag: str, journal: Journal) -> None:
         """A retry overlooks the fingerprints of its own tag, and so comes to the same counts."""
-        with cached(_facts(records)) as facts:
+        # A fingerprint implies its business and its kind. Grouped by it alone, the facts are
+        # already partitioned and sorted as the join needs them.
+        folded = [F.max(name).alias(name) for name in ("business_id", "is_tip", "received_at")]
+        with cached(_facts(records).groupBy("fingerprint").agg(*folded)) as facts:
             earlier = read_folder(self._spark, self._counted).where(F.col("tag") != tag)
             joined = facts.join(sieve(earlier, facts.select("fingerprint")), "fingerprint", "left")
             with cached(joined.withColumn("is_new", F.isnull("tag")).drop("tag")) as marked:
@@ -98,11 +103,13 @@ class BusinessProfiles:
     def _count(self, marked: DataFrame, tag: str, journal: Journal) -> None:
         """Add the facts marked ``is_new`` to the profiles, and note them as counted."""
         is_new, is_tip = F.col("is_new"), F.col("is_tip")
-        changes = marked.groupBy("business_id").agg(
-            F.count_if(is_new & is_tip),
-            F.count_if(is_new & ~is_tip),
-            F.count_if(is_new & is_tip & F.lit(tag == _BACKFILL)),
-            F.max("received_at"),
+        # The table sums up the rows of a business before it stores them.
+        changes = marked.select(
+            "business_id",
+            (is_new & is_tip).cast("bigint"),
+            (is_new & ~is_tip).cast("bigint"),
+            (is_new & is_tip & F.lit(tag == _BACKFILL)).cast("bigint"),
+            "received_at",
         )
         self._table.upsert(changes.toDF("business_id", *_COUNTS, "last_received"), tag)
         added = marked.where(is_new).select("fingerprint", F.lit(tag).alias("tag"))
@@ -110,13 +117,12 @@ class BusinessProfiles:
 
 
 def _facts(records: DataFrame) -> DataFrame:
-    """The distinct tips, and the distinct users of each business, with their latest arrival."""
+    """Two rows for each record that counts: one for its tip, and one for its business's user."""
     tips = select_tips(records, *SAME_TIP, "received_at")
     both = F.array(fingerprint(*SAME_TIP, "is_tip"), fingerprint("user_id", "business_id"))
     return (
         tips.dropna(subset=["user_id", "business_id"])
         .withColumn("is_tip", F.lit(True))
         .select("business_id", "received_at", F.posexplode(both).alias("kind", "fingerprint"))
-        .groupBy("fingerprint", "business_id", (F.col("kind") == 0).alias("is_tip"))
-        .agg(F.max("received_at").alias("received_at"))
+        .select("fingerprint", "business_id", (F.col("kind") == 0).alias("is_tip"), "received_at")
     )

@@ -14,6 +14,7 @@ from millrace.plans.pushdown import plan_text
 from millrace.sources.tables import ANIMAL_CELLS, TIP_LOG
 from millrace.storage.keyed import KeyedTable
 from tests.support.rows import at
+from tests.support.streams import finish
 
 
 def shuffles(rows):
@@ -73,3 +74,12 @@ def test_a_backfill_of_profiles_looks_nothing_up(spark, data, out, upsert_plans)
     BusinessProfiles(spark, out).backfill(TIP_LOG.topic(spark, data), at(0))
     [plan] = upsert_plans
     assert not re.search("Join|Broadcast", plan)
+
+
+def test_a_batch_of_profiles_is_not_grouped_twice(spark, data, out, settings, upsert_plans):
+    as_if_large = settings.with_spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    finish(BusinessProfiles(spark, out).follow(TIP_LOG.topic(spark, data), at(0), as_if_large))
+    above_join, below_join = upsert_plans[-1].split("SortMergeJoin", 1)
+    above_cached_facts, _ = below_join.split("InMemoryTableScan", 1)
+    assert "Exchange" not in above_cached_facts
+    assert "Aggregate" not in above_join
