Sort a backlog only once to cut it into batches

Symptom: tip_log_stream_throttled went over every record's position eight times before its first batch.
Evidence: all positions were sampled, sorted, stored and read back twice, by offset and then by progress. On 0.06 GB (639,846 records): 9,597,750 rows read, 12 MB shuffled, 274 CPU s/GB.
Fix: records that are sure to share a batch are folded into one row before the second sort, and with_position takes a weight to number such rows. Every record keeps its batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 790 -> 601 s, shuffle 0.12 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 1.87 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 50 -> 35 MB; at 6 GB of input CPU 9107 -> 4905 s, shuffle 0.78 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 23.57 -> 11.06 GB, longest task 77 -> 51 s, peak JVM execution memory of a task 268 -> 42 MB; with hot keys, at 1 GB of input CPU 763 -> 608 s, shuffle 0.12 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 1.87 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 50 -> 35 MB.

@@ -32,17 +32,27 @@ def top_per_key(
 
 
 def with_position(
-    rows: DataFrame, order: Sequence[Column | str], name: str, scratch: str
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    scratch: str,
+    weight: str | None = None,
 ) -> DataFrame:
     """Number all rows from 1 in ``order``. The result reads from the new folder ``scratch``.
 
     Ranges of rows are numbered in parallel and stored, which pins down the sampled range bounds.
     Only one count per range is then added up in order and broadcast.
+
+    With a ``weight`` column, each row takes up so many numbers and gets the last of them.
     """
     in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     marks = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    numbered = save(in_ranges.withColumns(marks), scratch)
-    ranges = numbered.groupBy("_range").agg(F.count("*").alias("n"), F.max("_row").alias("last"))
+    marked, size = in_ranges.withColumns(marks), F.count("*")
+    if weight is not None:
+        size = F.sum(weight)
+        marked = marked.withColumn("_row", size.over(Window.partitionBy("_range").orderBy("_row")))
+    numbered = save(marked, scratch)
+    ranges = numbered.groupBy("_range").agg(size.alias("n"), F.max("_row").alias("last"))
     shift = F.sum("n").over(Window.orderBy("_range")) - F.col("last")
     shifted = numbered.join(F.broadcast(ranges.select("_range", shift.alias("_shift"))), "_range")
     return shifted.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.ordering import with_position
@@ -46,19 +46,50 @@ def _batches(positions: DataFrame, records_per_batch: int, scratch: str) -> Data
     """Each batch's number and its ranges as JSON, in order.
 
     As with a broker, all partitions advance in proportion to their backlogs, so that none falls
-    behind the watermark that another has set. Tables with a row per partition are broadcast.
+    behind the watermark that another has set.
     """
     in_order = with_position(positions, ["partition_no", "msg_offset"], "place", f"{scratch}/own")
-    extents = F.min("place").alias("first"), F.count("*").alias("records")
-    partitions = F.broadcast(in_order.groupBy("partition_no").agg(*extents))
-    progress = ((F.col("place") - F.col("first")) / F.col("records")).alias("progress")
-    paced = in_order.join(partitions, "partition_no").select(progress, "partition_no", "msg_offset")
-    numbered = with_position(paced, paced.columns, "place", f"{scratch}/all")
+    stretches = _stretches(in_order, records_per_batch)
+    pace = ["progress", "partition_no"]
+    numbered = with_position(stretches, pace, "place", f"{scratch}/all", weight="records")
     batch = F.floor((F.col("place") - 1) / records_per_batch).alias("batch")
     return (
         numbered.groupBy(batch, "partition_no")
-        .agg(F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset"))
+        .agg(F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"))
         .groupBy("batch")
         .agg(F.collect_list(F.to_json(F.struct("partition_no", "first_offset", "last_offset"))))
         .orderBy("batch")
     )
+
+
+def _stretches(in_order: DataFrame, records_per_batch: int) -> DataFrame:
+    """Fold the records of a partition that are sure to share a batch; the others keep a row each.
+
+    Records are due in the order of their progress through their partition. So a record has about
+    its progress times the whole backlog ahead of it, and at most one more for each partition. That
+    settles its batch unless it lies next to a cut. A table with a row per partition is broadcast.
+    """
+    whole = Window.partitionBy()
+    partitions = (
+        in_order.dropna(subset="partition_no")
+        .groupBy("partition_no")
+        .agg(F.min("place").alias("first"), F.count("*").alias("size"))
+        .withColumns({"backlog": F.sum("size").over(whole), "partitions": F.count("*").over(whole)})
+    )
+    progress = (F.col("place") - F.col("first")) / F.col("size")
+    ahead = progress * F.col("backlog")
+    # The one record of slack covers the rounding of the progress.
+    earliest = F.floor((ahead - 1) / records_per_batch)
+    latest = F.floor((ahead + F.col("partitions")) / records_per_batch)
+    unsettled = F.when(earliest < latest, F.col("place"))
+    return (
+        in_order.join(F.broadcast(partitions), "partition_no")
+        .groupBy("partition_no", earliest.alias("earliest_batch"), unsettled.alias("unsettled"))
+        .agg(
+            F.min(progress).alias("progress"),
+            F.count("*").alias("records"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+        )
+        .drop("unsettled")
+    )

@@ -1,5 +1,5 @@
 import random
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +37,13 @@ def test_positions_run_through_all_ranges(spark, out):
         assert bag(numbered) == bag((n, 1000 - n) for n in range(1000))
 
 
+def test_a_weighted_row_gets_the_last_of_its_positions(spark, out):
+    rows = spark.range(1000).withColumn("size", F.col("id") % 7 + 1)
+    with scoped_settings(spark, MANY_TASKS):
+        found = bag(with_position(rows, ["id"], "position", out, weight="size"), "id", "position")
+    assert found == bag(enumerate(accumulate(n % 7 + 1 for n in range(1000))))
+
+
 def test_successors_of_a_hot_key_are_found_by_many_tasks(spark):
     numbers = {"hot": sorted(random.Random(0).sample(range(10**6), 6000)), "a": [5], "b": [1, 9]}
     rows = frame(spark, "k string, n int", [(k, n) for k in numbers for n in numbers[k]])
