Let a throttled batch skip row groups from other times

Symptom: every batch of tip_log_stream_throttled read the whole topic, payloads included.
Evidence: row groups mix partitions with distant offsets, so the offset filter skipped none. On 0.06 GB each of five batches read 639,846 rows; in all 7,678,468 rows read, 3 MB shuffled, 25 MB in the fullest task, 238 CPU s/GB.
Fix: each range notes when its records arrived, and the batch pushes those bounds into its scan. The sort that carries the time keeps the session's partition count, so its tasks stay small. Older checkpoints still resume.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 790 -> 601 s, shuffle 0.12 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 1.87 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 50 -> 35 MB; at 6 GB of input CPU 9107 -> 4905 s, shuffle 0.78 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 23.57 -> 11.06 GB, longest task 77 -> 51 s, peak JVM execution memory of a task 268 -> 42 MB; with hot keys, at 1 GB of input CPU 763 -> 608 s, shuffle 0.12 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 1.87 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 50 -> 35 MB.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,7 +27,8 @@ def copy_records(
     """Append each record exactly once, with the ``batch_id`` that delivered it.
 
     No batch exceeds the limit, and each partition is delivered in the order of its offsets. From
-    a recorded topic each batch reads its own ranges of offsets, by which Parquet skips the rest.
+    a recorded topic each batch reads its own ranges of offsets. Parquet skips the rest by those
+    offsets and by the time in which their records arrived.
     """
     if not isinstance(topic, FolderTopic) or topic.segment_records:
         records = topic.stream(start, records_per_batch, settings.checkpoint)
@@ -36,11 +39,25 @@ def copy_records(
 
     def copy(batch: Batch) -> None:
         ranges = fetch_per_partition(batch.rows)
-        starts = {partition: first for partition, first, _ in ranges}
-        ends = {partition: last + 1 for partition, _, last in ranges}
+        starts = {partition: first for partition, first, *_ in ranges}
+        ends = {partition: last + 1 for partition, _, last, *_ in ranges}
+        arrivals = [arrival for *_, first, last in ranges for arrival in (first, last)]
         due = topic.read(offsets_json(topic.name, starts), offsets_json(topic.name, ends))
-        batch.append(numbered(due.where(F.col("partition_no").isin(*starts)), batch.id), folder)
+        due = due.where(F.col("partition_no").isin(*starts) & _arrived_within(arrivals))
+        batch.append(numbered(due, batch.id), folder)
 
     ranges = topic.offset_ranges(start, records_per_batch, settings.checkpoint)
     folders = {folder: numbered(topic.read(), 0).schema}
     return for_each_batch(ranges, copy, settings, folders=folders)
+
+
+def _arrived_within(arrivals: Sequence[int | None]) -> Column:
+    """A condition that all records of a batch meet, and by which Parquet can skip row groups.
+
+    A row group mixes partitions whose offsets lie far apart, so its statistics on offsets seldom
+    rule it out. Those on time do, since a topic is recorded as its records arrive.
+    """
+    if None in arrivals:
+        return F.lit(True)
+    first, last = (F.timestamp_micros(F.lit(end)) for end in (min(arrivals), max(arrivals)))
+    return F.col("received_at").between(first, last) | F.isnull("received_at")

@@ -8,28 +8,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.ordering import with_position
+from millrace.session import scoped_settings
 from millrace.sources.files import watch_options
 from millrace.storage.filesystem import FileSystem
 from millrace.storage.workspace import scratch_workspace
 
-RANGE_SCHEMA = "partition_no bigint, first_offset bigint, last_offset bigint"
+# The arrivals are the least and greatest received_at in a range, in microseconds; null if unknown.
+RANGE_SCHEMA = (
+    "partition_no bigint, first_offset bigint, last_offset bigint, "
+    "first_arrival bigint, last_arrival bigint"
+)
 
 # A stream takes files by their time, which a file system's clock may advance this seldom.
 _CLOCK_TICK_SECONDS = 0.011
+# Positions compress so well that merging tasks by their shuffled bytes would make for large sorts.
+_UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def stream_ranges(backlog: DataFrame, records_per_batch: int, folder: str) -> DataFrame:
     """A stream whose batches are ranges that hold ``records_per_batch`` records, but for the last.
 
-    Only positions are sorted for this, and no record is copied. The ranges of each batch are noted
-    in a small file in ``folder``. A later call adds those of the records that have come since.
+    No payload is sorted or copied for this. The ranges of each batch are noted in a small file in
+    ``folder``. A later call adds those of the records that have come since.
     """
     if records_per_batch < 1:
         raise ValueError("a batch must be allowed at least one record")
     spark = backlog.sparkSession
     files = FileSystem(spark)
     files.ensure_folder(folder)
-    positions = backlog.select("partition_no", "msg_offset")
+    arrival = F.unix_micros("received_at").alias("arrival")
+    positions = backlog.select("partition_no", "msg_offset", arrival)
     if noted := len(files.names(folder)):
         ranges = spark.read.schema(RANGE_SCHEMA).json(folder)
         reached = ranges.groupBy("partition_no").agg(F.max("last_offset").alias("reached"))
@@ -48,18 +56,20 @@ def _batches(positions: DataFrame, records_per_batch: int, scratch: str) -> Data
     As with a broker, all partitions advance in proportion to their backlogs, so that none falls
     behind the watermark that another has set.
     """
-    in_order = with_position(positions, ["partition_no", "msg_offset"], "place", f"{scratch}/own")
+    by_offset, by_progress = ["partition_no", "msg_offset"], ["progress", "partition_no"]
+    with scoped_settings(positions.sparkSession, _UNMERGED_TASKS):
+        in_order = with_position(positions, by_offset, "place", f"{scratch}/own")
     stretches = _stretches(in_order, records_per_batch)
-    pace = ["progress", "partition_no"]
-    numbered = with_position(stretches, pace, "place", f"{scratch}/all", weight="records")
+    numbered = with_position(stretches, by_progress, "place", f"{scratch}/all", weight="records")
     batch = F.floor((F.col("place") - 1) / records_per_batch).alias("batch")
-    return (
-        numbered.groupBy(batch, "partition_no")
-        .agg(F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"))
-        .groupBy("batch")
-        .agg(F.collect_list(F.to_json(F.struct("partition_no", "first_offset", "last_offset"))))
-        .orderBy("batch")
+    ranges = numbered.groupBy(batch, "partition_no").agg(
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        F.min("first_arrival").alias("first_arrival"),
+        F.max("last_arrival").alias("last_arrival"),
     )
+    lines = F.collect_list(F.to_json(F.struct(*ranges.drop("batch").columns)))
+    return ranges.groupBy("batch").agg(lines).orderBy("batch")
 
 
 def _stretches(in_order: DataFrame, records_per_batch: int) -> DataFrame:
@@ -90,6 +100,8 @@ def _stretches(in_order: DataFrame, records_per_batch: int) -> DataFrame:
             F.count("*").alias("records"),
             F.min("msg_offset").alias("first_offset"),
             F.max("msg_offset").alias("last_offset"),
+            F.min("arrival").alias("first_arrival"),
+            F.max("arrival").alias("last_arrival"),
         )
         .drop("unsettled")
     )

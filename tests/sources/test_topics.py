@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from millrace.jobs.topic.copying import copy_records
 from millrace.jobs.topic.health import offset_gaps
-from millrace.plans.pushdown import pushdown
+from millrace.plans.pushdown import measure_scan, pushdown
 from millrace.sources.offsets import EARLIEST, LATEST, offsets_json, parse_range
 from millrace.sources.topics import POSITION, FolderBroker, FolderTopic
 from millrace.storage.folders import read_folder
 from millrace.streaming import sinks
+from millrace.streaming.batches import Batch
 from tests.support.rows import bag, record, tuples, values
 from tests.support.streams import Crash, Feed, failing_move, finish, lose_last_commit
 
@@ -88,6 +89,41 @@ def test_a_limit_below_the_size_of_a_file_is_kept_in_order(spark, tmp_path, out,
     assert {partition for partition, _, batch in rows if batch == 0} == {0, 7}
 
 
+def test_a_copied_batch_skips_the_files_of_other_times(spark, tmp_path, out, settings, monkeypatch):
+    feed = Feed(spark, tmp_path / "in")
+    for second in range(3):
+        far = record(2**40 + second, received=second, partition=1)
+        feed.add([record(second, received=second), far])
+    rows_read, append = [], Batch.append
+
+    def measuring(batch, rows, folder):
+        rows_read.append(measure_scan(rows, 6).rows_read)
+        append(batch, rows, folder)
+
+    monkeypatch.setattr(Batch, "append", measuring)
+    finish(copy_records(FolderTopic(spark, "tips", feed.path), out, settings, 2))
+    assert values(read_folder(spark, out), "batch_id") == [0, 0, 1, 1, 2, 2]
+    assert rows_read == [2, 2, 2]
+
+
+def test_a_copy_keeps_repeats_and_records_of_any_arrival(spark, tmp_path, out, settings):
+    seconds = [9.000001, None, -1e9, None, None, None, 0.000002, 1e9, 0.000001]
+    rows = [record(offset, received=second or 0) for offset, second in enumerate(seconds)]
+    rows = [row if seconds[row[1]] else (*row[:-1], None) for row in rows] + [record(9)] * 2
+    feed = Feed(spark, tmp_path / "in").add(rows[::2]).add(rows[1::2])
+    finish(copy_records(FolderTopic(spark, "tips", feed.path), out, settings, 3))
+    assert bag(read_folder(spark, out)) == bag((*row, place // 3) for place, row in enumerate(rows))
+
+
+def test_a_copy_resumes_ranges_that_were_noted_without_arrivals(spark, tmp_path, out, settings):
+    noted = Path(settings.checkpoint, "ranges-tips", f"{0:012d}.json")
+    noted.parent.mkdir(parents=True)
+    noted.write_text('{"partition_no": 0, "first_offset": 0, "last_offset": 1}')
+    feed = Feed(spark, tmp_path / "in").add(records((0, 0), (0, 1), (0, 2)))
+    finish(copy_records(FolderTopic(spark, "tips", feed.path), out, settings))
+    assert bag(read_folder(spark, out), "msg_offset", "batch_id") == bag([(0, 0), (1, 0), (2, 1)])
+
+
 def test_a_limit_of_no_records_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="at least one record"):
         FolderTopic(spark, "tips", str(tmp_path)).stream(records_per_batch=0)
