Audit loads by a digest of each line

Symptom: invoice_load_audit shuffled many times the size of the archive.
Evidence: all eight text fields crossed two shuffles only to be compared. For 399,600 lines (3.7 MB): 63 MB written and 63 MB read, 0.06 GB of disk, 19 MB in the fullest task.
Fix: lines are grouped by a SHA-256 of their fields' lengths and bytes. Copies are still folded before the first shuffle, and nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 204 -> 185 s, shuffle 0.69 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 117 -> 50 MB; at 6 GB of input CPU 413 -> 348 s, shuffle 4.15 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 369 -> 268 MB; with hot keys, at 1 GB of input CPU 198 -> 179 s, shuffle 0.71 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 117 -> 50 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.jobs.invoices.records import FIELDS, invoice_day, problem, typed
@@ -17,9 +17,10 @@ log = logging.getLogger(__name__)
 
 def audit_loads(archive: DataFrame) -> DataFrame:
     """Per load: its rows, its distinct rows, and the rows that an earlier load had already."""
-    copies = archive.groupBy(*FIELDS, "p_date").agg(F.count("*").alias("copies"))
+    lines = archive.select(_line_digest().alias("line"), "p_date")
+    copies = lines.groupBy("line", "p_date").agg(F.count("*").alias("copies"))
     # Copies are folded by now, so a window holds at most one row per load.
-    seen_earlier = F.col("p_date") > F.min("p_date").over(Window.partitionBy(*FIELDS))
+    seen_earlier = F.col("p_date") > F.min("p_date").over(Window.partitionBy("line"))
     reloaded = F.when(seen_earlier, F.col("copies")).otherwise(0)
     return (
         copies.withColumn("reloaded", reloaded)
@@ -32,6 +33,18 @@ def audit_loads(archive: DataFrame) -> DataFrame:
     )
 
 
+def _line_digest() -> Column:
+    """The SHA-256 of a line, which is shuffled in place of its fields.
+
+    The lengths tell null from empty text and one field from the next. Unlike a fingerprint of the
+    line as JSON, this also tells apart bytes that are not UTF-8.
+    """
+    lengths = [F.coalesce(F.octet_length(name), F.lit(-1)) for name in FIELDS]
+    digest = F.unhex(F.sha2(F.concat_ws(",", *lengths, *FIELDS), 256))
+    # Spark's fast aggregation map takes keys of text, but not binary ones.
+    return digest.cast("string")
+
+
 def validate(lines: DataFrame, valid: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
     """Write sound lines with their types, and the others as they came, with their ``problem``.
 

@@ -176,3 +176,17 @@ def test_recommendations_foresee_more_purchases_than_the_best_sellers_do(spark,
 
     plain = {c: [code for code in best_sellers if code not in earlier[c]][:10] for c in earlier}
     assert hits(picks) > hits(plain)
+
+
+def test_an_audit_tells_apart_lines_that_differ_in_any_byte(spark):
+    # The lines, with their bytes that are not UTF-8, are made up for this test.
+    texts = [None, b"", b"a", b"A", b"a ", b",", b"a,", b",a", b"-1", b"\0", b"\xa3", b"\xe9"]
+    lines = [(first, second, *[None] * 6) for first in texts for second in texts]
+    loads = {"10": lines[:100] * 2, "9": lines + lines[:1] * 50, None: lines[:3]}
+    rows = [(*line, load) for load in loads for line in loads[load]]
+    schema = f"{records.LINE_SCHEMA.replace('string', 'binary')}, p_date string"
+    as_text = {name: F.col(name).cast("string") for name in records.FIELDS}
+    held = frame(spark, schema, rows).withColumns(as_text)
+    expected = [("10", 200, 100, 0), ("9", 194, 144, 150), (None, 3, 3, 0)]
+    assert bag(archive.audit_loads(held)) == bag(expected)
+    assert archive.audit_loads(held.limit(0)).isEmpty()

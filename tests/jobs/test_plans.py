@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from millrace.jobs.invoices import queries as invoices
+from millrace.jobs.invoices.records import FIELDS
 from millrace.jobs.orders import queries as orders
 from millrace.jobs.tips import authors, counts, records
 from millrace.jobs.tips.profiles import BusinessProfiles
@@ -57,6 +59,12 @@ def test_a_report_neither_pairs_all_rows_nor_gathers_them_in_one_task(spark, dat
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan)
 
 
+def test_an_audit_folds_copies_first_and_shuffles_no_field_of_a_line(spark, data):
+    shuffled, local = plan_text(invoices.load_audit(spark, data), "simple").rsplit("ENSURE_REQ", 1)
+    assert not re.search("|".join(FIELDS), shuffled)
+    assert "partial_count" in local
+
+
 @pytest.fixture
 def upsert_plans(monkeypatch):
     """The plan of each set of rows that has been written to a keyed table."""
